@@ -1,0 +1,218 @@
+"""Minimizing the penalized loss with L-BFGS, and with its orthant-wise form for an L1 penalty.
+
+The weights, the gradient and the method's memory are columns of one feature table. A search
+direction is a linear combination of those columns whose coefficients follow from a few inner
+products (Byrd, Nocedal and Schnabel, 1994), so no vector of model size leaves the cluster. The L1
+penalty is handled as by Andrew and Gao (2007).
+"""
+
+import warnings
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from widelogit.functions.logistic import sigmoid, uncapped_loss
+from widelogit.operators.products import feature_rows
+from widelogit.plans.layout import small_table
+from widelogit.storage.scratch import ScratchTable
+from widelogit.training.fitting import TRAINING_COLUMNS, Fit
+from widelogit.training.matrix import SampleMatrix
+
+# How many past moves shape the search direction.
+MEMORY = 5
+# A trial point is accepted if it gains this share of what the slope promised.
+SUFFICIENT_DECREASE = 1e-4
+# Progress is judged over this many accepted moves.
+STALL_WINDOW = 4
+
+
+@dataclass(frozen=True)
+class Penalty:
+    """What each feature adds to the summed loss.
+
+    That is ``l1 * |w| + (l2 + l2_per_entry * entries) * w ** 2 / 2``.
+    """
+
+    l1: float = 0.0
+    l2: float = 0.0
+    l2_per_entry: float = 0.0
+
+    @property
+    def is_strongly_convex(self) -> bool:
+        """Whether the gradient bounds the distance to the minimum."""
+        return self.l2 > 0 or self.l2_per_entry > 0
+
+
+def minimize(samples: DataFrame, penalty: Penalty, tolerance: float, max_passes: int = 200) -> Fit:
+    """Fit labelled samples until the objective is within the share ``tolerance`` of its minimum.
+
+    With an L2 penalty that is proven by a lower bound on the minimum. Without one, the search
+    ends once several moves in a row have together gained less than half the tolerance. Returns
+    ``(feature_id, entries, weight)`` for every feature, and the ``objective`` after each move.
+    """
+    with SampleMatrix(samples.select(TRAINING_COLUMNS)) as matrix:
+        search = _Search(matrix, penalty)
+        while not search.is_within(tolerance):
+            if search.passes >= max_passes:
+                warnings.warn(f"no convergence in {max_passes} passes", RuntimeWarning, 2)
+                break
+            search.try_move()
+    curve = small_table(matrix.spark, enumerate(search.objectives), "iteration int, objective double")
+    return Fit(search.state.select("feature_id", "entries", "weight"), curve)
+
+
+class _Memory:
+    """Inner products of the remembered moves ``s_i`` and gradient changes ``y_i``, newest first."""
+
+    def __init__(self):
+        self.size = 0
+        self._s_y = np.zeros((0, 0))
+        self._y_y = np.zeros((0, 0))
+
+    def shifted_columns(self) -> list[str]:
+        """SQL that moves each remembered pair one place back, to make room for the next."""
+        kept = range(min(self.size, MEMORY - 1))
+        return [f"{vector}_{i} AS {vector}_{i + 1}" for i in kept for vector in "sy"]
+
+    def products(self) -> list[str]:
+        """SQL for the inner products that ``direction`` needs once the next pair is in place."""
+        pairs = range(min(self.size + 1, MEMORY))
+        terms = {
+            "s_y": "s_{} * y_0",
+            "y_y": "y_{} * scale * y_0",
+            "s_slope": "s_{} * slope",
+            "y_slope": "y_{} * scale * slope",
+        }
+        return [
+            f"array({', '.join(f'coalesce(sum({term.format(i)}), 0d)' for i in pairs)}) AS {name}"
+            for name, term in terms.items()
+        ]
+
+    def direction(self, products: Row) -> str | None:
+        """Take in the new pair and return SQL for the direction; forget all if it is unusable."""
+        if not (products.s_y[0] > 0 and products.y_y[0] > 0):
+            self.size = 0
+            return None
+        self.size = len(products.s_y)
+        old = slice(self.size - 1)
+        self._s_y = np.pad(self._s_y[old, old], (1, 0))
+        self._y_y = np.pad(self._y_y[old, old], (1, 0))
+        self._s_y[:, 0] = products.s_y
+        self._y_y[:, 0] = self._y_y[0, :] = products.y_y
+
+        gamma = products.s_y[0] / products.y_y[0]
+        along_y = np.linalg.solve(self._s_y, products.s_slope)
+        rest = gamma * (products.y_slope - self._y_y @ along_y)
+        along_s = np.linalg.solve(self._s_y.T, np.diag(self._s_y) * along_y - rest)
+        scaled = f"{gamma!r}d * scale * (slope - {_combination('y', along_y)})"
+        return f"-({scaled} + {_combination('s', along_s)})"
+
+
+class _Search:
+    """A backtracking line search along quasi-Newton directions, at one pass per trial point."""
+
+    def __init__(self, matrix: SampleMatrix, penalty: Penalty):
+        self._matrix = matrix
+        self._penalty = penalty
+        self._memory = _Memory()
+        self._table: ScratchTable | None = None
+        self._lower_bound = 0.0
+        self.objectives: list[float] = []
+        self.passes = 0
+
+        label, margin = F.col("label"), F.col("margin")
+        self._error = sigmoid(margin) - label
+        self._loss = uncapped_loss(label, margin)
+
+        features = matrix.feature_table({"squares": F.expr("value * value")})
+        entries = features.agg(F.sum("entries")).first()[0] or 1
+        # Features that occur together overshoot together, by about the length of a sample.
+        self._steepest = f"-{matrix.sample_count / entries!r}d * scale * slope"
+        ridge = float(penalty.l2) + float(penalty.l2_per_entry) * F.col("entries")
+        # The inverse curvature at the origin puts common and rare features on one footing.
+        scale = F.zeroifnull(F.try_divide(F.lit(1.0), F.col("squares") / 4 + ridge))
+        origin = dict.fromkeys(["weight", "gradient", "slope"], F.lit(0.0))
+        self.state = features.withColumns({"ridge": ridge, "scale": scale, **origin})
+        self._accept(*self._evaluate(F.col("weight")))
+
+    def is_within(self, tolerance: float) -> bool:
+        """Whether the search may stop."""
+        current = self.objectives[-1]
+        if self._is_stationary or current <= (1 + tolerance) * self._lower_bound:
+            return True
+        if self._penalty.is_strongly_convex or len(self.objectives) <= STALL_WINDOW:
+            return False
+        return self.objectives[-1 - STALL_WINDOW] - current <= tolerance / 2 * current
+
+    def try_move(self) -> None:
+        """Evaluate the next trial point; move there if it is good, else shorten the step."""
+        table, summary = self._evaluate(self._trial())
+        change, promised = summary.objective - self.objectives[-1], min(summary.promised, 0.0)
+        if change <= SUFFICIENT_DECREASE * promised:
+            self._accept(table, summary)
+        else:
+            table.drop()
+            # The minimum of the parabola that fits both objectives and the slope.
+            self._length *= min(0.5, max(0.1, promised / (2 * (promised - change))))
+
+    def _trial(self) -> Column:
+        weight, move = F.col("weight"), F.expr(f"{self._length!r}d * {self._direction}")
+        if not self._penalty.l1:
+            return weight + move
+        # A weight stops at 0 rather than cross it, and leaves 0 only downhill.
+        side = F.expr("if(weight = 0, -sign(slope), sign(weight))")
+        return side * F.greatest(side * (weight + move), F.lit(0.0))
+
+    def _evaluate(self, trial: Column) -> tuple[ScratchTable, Row]:
+        self.passes += 1
+        l1 = f"{float(self._penalty.l1)!r}d"
+        state = self.state.withColumn("trial", trial)
+        scored = self._matrix.margins(state, {"margin": F.col("trial")})
+        summed = self._matrix.accumulate(
+            state,
+            scored.withColumn("error", self._error),
+            {"push": F.expr("error * value")},
+            {"loss": self._loss},
+        )
+        table = ScratchTable(
+            summed.withColumn("smooth", F.expr("push + ridge * trial")).selectExpr(
+                *("feature_id", "entries", "ridge", "scale", "loss"),
+                "trial AS weight",
+                "smooth AS gradient",
+                f"if(trial = 0, sign(smooth) * greatest(abs(smooth) - {l1}, 0d),"
+                f" smooth + {l1} * sign(trial)) AS slope",
+                "slope * (trial - weight) AS promised",
+                "trial - weight AS s_0",
+                # Weights that stay at 0 are outside the subspace in which the search moves.
+                "if(trial = 0 AND weight = 0, 0d, smooth - gradient) AS y_0",
+                *self._memory.shifted_columns(),
+            )
+        )
+        summary = table.rows.selectExpr(
+            f"coalesce(sum(coalesce(loss, ridge * weight * weight / 2 + {l1} * abs(weight))), 0d)"
+            " AS objective",
+            "coalesce(sum(promised), 0d) AS promised",
+            "coalesce(sum(try_divide(slope * slope, 2 * ridge)), 0d) AS gap",
+            "count_if(slope != 0) AS sloped",
+            *self._memory.products(),
+        )
+        return table, summary.first()
+
+    def _accept(self, table: ScratchTable, summary: Row) -> None:
+        if self._table:
+            self._table.drop()
+        self._table = table
+        self.state = feature_rows(table.rows).drop("loss", "promised")
+        self.objectives.append(summary.objective)
+        self._is_stationary = summary.sloped == 0
+        if self._penalty.is_strongly_convex:
+            self._lower_bound = max(self._lower_bound, summary.objective - summary.gap)
+        self._direction = self._memory.direction(summary) or self._steepest
+        self._length = 1.0
+
+
+def _combination(vector: str, coefficients: np.ndarray) -> str:
+    terms = (f"{value!r}d * {vector}_{i}" for i, value in enumerate(coefficients.tolist()))
+    return f"({' + '.join(terms)})"
