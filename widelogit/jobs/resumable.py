@@ -75,7 +75,7 @@ def daily_training(samples: DataFrame, output: str) -> DataFrame:
         descent = MinibatchDescent(matrix, last.weights if last else None)
         calendar = sorted(matrix.samples.groupBy("event_day").count().collect())
         for step, (day, count) in enumerate(calendar, last.step + 1 if last else 0):
-            losses = descent.visit(F.col("event_day") == day, STEP_DECAY**step / count)
+            losses = descent.visit("event_day", day, STEP_DECAY**step / count)
             facts = {"event_day": day.isoformat(), "samples": count, **read_losses(losses)}
             snapshots.save(step, descent.weights, **facts)
     return snapshots.history("event_day date, samples bigint, loss double")

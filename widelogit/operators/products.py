@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from widelogit.functions.values import is_finite, sum_or_zero, usable_features
+from widelogit.functions.values import is_finite, is_usable_entry, sum_or_zero
 from widelogit.operators.samples import sample_columns
 from widelogit.plans.lookup import lookup
 
@@ -33,20 +33,24 @@ def sample_sums(
 
 
 def compact(samples: DataFrame) -> DataFrame:
-    """Replace ``features`` by two primitive arrays of its usable entries, at half the size.
+    """Replace ``features`` by two primitive arrays, which take half the space to move or cache.
 
-    Both arrays end in a null. That closing slot gives every sample, even an empty one, exactly
-    one exploded row without a feature, through which ``feature_sums`` carries per-sample totals.
+    The ids get a closing null. It gives every sample, even an empty one, exactly one expanded row
+    without a feature, through which ``feature_sums`` carries per-sample totals.
     """
-    closed = samples.withColumn("features", F.array_append(usable_features(), F.lit(None)))
-    arrays = {"feature_ids": F.col("features.feature_id"), "values": F.col("features.value")}
-    return closed.withColumns(arrays).drop("features")
+    ids = F.concat(F.coalesce("features.feature_id", F.array()), F.array(F.lit(None)))
+    arrays = {"feature_ids": ids, "values": F.col("features.value")}
+    return samples.withColumns(arrays).drop("features")
 
 
 def expand(compacted: DataFrame) -> DataFrame:
-    """One row per slot of compacted samples, with ``feature_id`` and ``value``."""
-    slots = compacted.select("*", F.posexplode("feature_ids").alias("_slot", "feature_id"))
-    return slots.withColumn("value", F.get("values", "_slot")).drop("feature_ids", "values", "_slot")
+    """The usable entries of compacted samples and the closing row of each sample."""
+    slots = compacted.selectExpr("*", "posexplode(feature_ids) AS (_slot, feature_id)")
+    return (
+        slots.selectExpr("*", "get(values, _slot) AS value")
+        .where(is_usable_entry() | F.expr("_slot = size(feature_ids) - 1"))
+        .drop("feature_ids", "values", "_slot")
+    )
 
 
 def feature_sums(

@@ -109,12 +109,13 @@ def format_lines(samples: DataFrame) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column as a folder of text files, replacing an earlier one."""
-    line = F.col("line")
     # Text readers swallow a byte order mark at the start of a file, so a first line that begins
-    # with one is given a second. The low 33 bits of the id number the rows of a task.
+    # with one is given a second. The low 33 bits of the id number the rows of a task, provided it
+    # is computed there; the generator keeps Spark from folding it into a local relation.
+    rows, line = lines.select(F.explode(F.array("line")).alias("line")), F.col("line")
     opens_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
     mark = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
-    writer = lines.select(F.concat_ws("", mark, line)).write.option("maxRecordsPerFile", 0)
+    writer = rows.select(F.concat_ws("", mark, line)).write.option("maxRecordsPerFile", 0)
     writer.mode("overwrite").text(path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from widelogit.defaults import INITIAL_WEIGHT, REGULARIZATION, STEP_DECAY
 from widelogit.functions.logistic import cross_entropy, sigmoid
+from widelogit.functions.parameters import parameter
 from widelogit.functions.values import sum_or_zero
 from widelogit.operators.gradients import penalized
 from widelogit.operators.products import feature_rows, total_rows
@@ -46,11 +47,11 @@ class Descent:
 
     ``state`` has one row per feature with learner ``i``'s weight in ``weight_<i>``; loss frames
     have its sums in ``loss_<i>`` and, if it holds samples out, ``held_out_loss_<i>``. A feature
-    starts at ``init``, or stays at 0 for a learner that never trains on it.
+    starts at ``init``, or stays null, which counts as 0, for a learner that never trains on it.
 
     ``start`` may extend the matrix's ``features`` by columns, which are carried along, and by
     rows. Its non-null ``weight`` values replace ``init``. Each update is written to shared storage
-    and frames derived from the last ``keep`` updates stay readable.
+    and the last ``keep`` iterates stay readable.
     """
 
     def __init__(
@@ -66,7 +67,7 @@ class Descent:
     ):
         self._matrix = matrix
         self._decay = decay
-        self._checkpoints = RollingCheckpoints(keep)
+        self._checkpoints = RollingCheckpoints(keep + 1)
         self.iteration = first_iteration
         self.state, counts = _starting_state(matrix, learners, init, start)
 
@@ -84,7 +85,7 @@ class Descent:
             self._losses[f"loss_{i}"] = F.when(held_out, 0.0).otherwise(loss)
             if learner.held_out:
                 self._losses[f"held_out_loss_{i}"] = F.when(held_out, loss).otherwise(0.0)
-            self._steps[f"step_{i}"] = learner.step_size * F.zeroifnull(gradient)
+            self._steps[f"weight_{i}"] = learner.step_size * F.zeroifnull(gradient)
 
     def run(self, iterations: int) -> Iterator[Iterate]:
         """Take the loss until that many iterations are done, updating between each two."""
@@ -101,20 +102,14 @@ class Descent:
     def update(self, measure: bool = True) -> Iterate:
         """Apply one update, in one pass, and return the state and losses from before it."""
         losses = self._losses if measure else {}
-        columns = self.state.columns
         summed = self._matrix.accumulate(self.state, self._scored(), self._pulls, losses)
-        # The decay is applied on reading, so every pass runs the same generated code.
-        saved = self._checkpoints.save(summed.withColumns(self._steps).drop(*self._pulls))
-        features = feature_rows(saved)
+        rate = parameter(self._decay**self.iteration)
+        moved = {weight: F.col(weight) + rate * step for weight, step in self._steps.items()}
+        saved = self._checkpoints.save(summed.withColumns(moved).drop(*self._pulls))
+
         totals = total_rows(saved).select(*self._matrix.group, *losses)
-        before = Iterate(self.iteration, features.select(columns), totals)
-
-        rate = float(self._decay) ** self.iteration
-        moved = {
-            f"weight_{i}": F.expr(f"weight_{i} + {rate!r}d * step_{i}")
-            for i in range(len(self._steps))
-        }
-        self.state = features.withColumns(moved).select(columns)
+        before = Iterate(self.iteration, self.state, totals)
+        self.state = feature_rows(saved).drop(*losses)
         self.iteration += 1
         return before
 
@@ -129,7 +124,8 @@ class Descent:
 
 def weights_of(state: DataFrame, *columns: str) -> DataFrame:
     """The first learner's ``(feature_id, weight)``, after any other named columns of the state."""
-    return state.select(*columns, "feature_id", F.col("weight_0").alias("weight"))
+    weight = F.col("weight_0")
+    return state.where(weight.isNotNull()).select(*columns, "feature_id", weight.alias("weight"))
 
 
 def read_losses(losses: DataFrame) -> dict[str, float]:
@@ -153,7 +149,7 @@ def _starting_state(
     counts = [F.col(splits.get(learner.held_out, "entries")) for learner in learners]
     given = F.col("weight") if "weight" in state.columns else F.lit(None)
     weights = {
-        f"weight_{i}": F.coalesce(given, F.when(entries > 0, float(init)), F.lit(0.0))
+        f"weight_{i}": F.coalesce(given, F.when(entries > 0, float(init)))
         for i, entries in enumerate(counts)
     }
     return state.withColumns(weights).drop("weight"), counts

@@ -27,8 +27,9 @@ class SampleMatrix:
     their weights in a join that has no hot key.
 
     With ``group``, every group of samples has features, and so a model, of its own; group values
-    must not be null. ``cluster_by`` orders the cache so that ``where`` can skip most of it. Sample
-    ids must be unique and stable. Use the matrix in a ``with`` block to release the caches.
+    must not be null. ``cluster_by`` orders the cache so that ``where`` can skip most of it. The
+    ``identity`` columns must be unique and stable. Use the matrix in a ``with`` block, which
+    releases the caches.
 
     Attributes:
         samples: the cached samples, in the form that ``compact`` gives them.
@@ -37,19 +38,25 @@ class SampleMatrix:
     """
 
     def __init__(
-        self, samples: DataFrame, group: Sequence[str] = (), cluster_by: Sequence[str] = ()
+        self,
+        samples: DataFrame,
+        *,
+        identity: Sequence[str] = ("sample_id",),
+        group: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ):
         self.spark = samples.sparkSession
         self.group = list(group)
         self.keys = [*group, "feature_id"]
+        self._identity = list(identity)
 
         sizes = samples.agg(F.count("*"), sum_or_zero(F.array_size("features"))).first()
         self.sample_count, entry_count = sizes
         self._partitions = self._partition_count(self.sample_count + entry_count)
-        placed = samples.repartition(self._partitions, "sample_id")
+        placed = compact(samples).repartition(self._partitions, *identity)
         if cluster_by:
             placed = placed.sortWithinPartitions(*cluster_by)
-        self.samples = compact(placed).persist()
+        self.samples = placed.persist()
         self.features = self.feature_table({})
 
         self._entry_count = entry_count
@@ -87,17 +94,19 @@ class SampleMatrix:
         products = [F.expr(f"coalesce(sum(value * {name}), 0d) AS {name}") for name in weights]
 
         common = F.broadcast(state.where(is_common).select(columns))
-        sums = expand(samples).join(common, self.keys, "left").groupBy("sample_id").agg(*products)
+        matched = expand(samples).join(common, self.keys, "left")
+        sums = matched.groupBy(self._identity).agg(*products)
         if cutoff > 1:
             rare = self._rare(cutoff).where(self._condition)
             rare = rare.join(state.where(~is_common).select(columns).hint("merge"), self.keys)
-            rest = rare.repartition(self._partitions, "sample_id").groupBy("sample_id")
+            rest = rare.repartition(self._partitions, *self._identity).groupBy(self._identity)
             rest = rest.agg(F.struct(*products).alias("rest")).hint("shuffle_hash")
-            sums = sums.join(rest, "sample_id", "left").selectExpr(
-                "sample_id", *(f"{name} + coalesce(rest.{name}, 0d) AS {name}" for name in weights)
+            sums = sums.join(rest, self._identity, "left").selectExpr(
+                *self._identity,
+                *(f"{name} + coalesce(rest.{name}, 0d) AS {name}" for name in weights),
             )
         # Both sides are already partitioned alike, so this join is local to each task.
-        return samples.join(sums.hint("shuffle_hash"), "sample_id")
+        return samples.join(sums.hint("shuffle_hash"), self._identity)
 
     def accumulate(
         self,

@@ -1,10 +1,11 @@
 """Gradient descent that updates after each part of the data instead of after all of it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widelogit.defaults import INITIAL_WEIGHT, REGULARIZATION, STEP_DECAY
 from widelogit.functions.logistic import cross_entropy, sigmoid
+from widelogit.functions.parameters import parameter
 from widelogit.operators.gradients import penalized
 from widelogit.operators.products import feature_rows, total_rows
 from widelogit.storage.scratch import RollingCheckpoints
@@ -40,20 +41,20 @@ class MinibatchDescent:
         """The current weights of the features met so far."""
         return self._state.where(F.isnotnull("weight")).select("feature_id", "weight")
 
-    def visit(self, batch: Column, step_size: float) -> DataFrame:
-        """Step along the gradient of the samples in ``batch``; return their ``loss`` before it."""
+    def visit(self, column: str, batch: object, step_size: float) -> DataFrame:
+        """Learn from the samples whose ``column`` is ``batch``; return their ``loss`` before it."""
+        visited = self._matrix.where(F.col(column) == parameter(batch, column))
         label, probability = F.col("label"), F.col("probability")
-        scored = self._matrix.where(batch).margins(self._state, {"margin": self._weight})
+        scored = visited.margins(self._state, {"margin": self._weight})
         summed = self._matrix.accumulate(
             self._state,
             scored.withColumn("probability", sigmoid(F.col("margin"))),
             {"pull": (label - probability) * F.col("value"), "visited": F.lit(1)},
             {"loss": cross_entropy(label, probability)},
         )
-        summed = summed.withColumn("gradient", self._gradient).drop("pull", "visited")
-        saved = self._checkpoints.save(summed)
-        moved = F.coalesce(self._weight + step_size * F.col("gradient"), "weight")
-        self._state = feature_rows(saved).select("feature_id", "entries", moved.alias("weight"))
+        moved = F.coalesce(self._weight + parameter(step_size) * self._gradient, "weight")
+        saved = self._checkpoints.save(summed.withColumn("weight", moved).drop("pull", "visited"))
+        self._state = feature_rows(saved).drop("loss")
         return total_rows(saved).select("loss")
 
 
@@ -72,5 +73,5 @@ def train_minibatches(
         descent = MinibatchDescent(matrix, reg=reg)
         for epoch in range(epochs):
             for batch in range(batches):
-                descent.visit(F.col("batch") == batch, step_size * decay**epoch)
+                descent.visit("batch", batch, step_size * decay**epoch)
     return descent.weights

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from widelogit.functions.logistic import sigmoid, uncapped_loss
+from widelogit.functions.parameters import parameter
 from widelogit.operators.products import feature_rows
 from widelogit.plans.layout import small_table
 from widelogit.storage.scratch import ScratchTable
@@ -64,50 +65,50 @@ def minimize(samples: DataFrame, penalty: Penalty, tolerance: float, max_passes:
 
 
 class _Memory:
-    """Inner products of the remembered moves ``s_i`` and gradient changes ``y_i``, newest first."""
-
-    def __init__(self):
-        self.size = 0
-        self._s_y = np.zeros((0, 0))
-        self._y_y = np.zeros((0, 0))
-
-    def shifted_columns(self) -> list[str]:
-        """SQL that moves each remembered pair one place back, to make room for the next."""
-        kept = range(min(self.size, MEMORY - 1))
-        return [f"{vector}_{i} AS {vector}_{i + 1}" for i in kept for vector in "sy"]
-
-    def products(self) -> list[str]:
-        """SQL for the inner products that ``direction`` needs once the next pair is in place."""
-        pairs = range(min(self.size + 1, MEMORY))
-        terms = {
-            "s_y": "s_{} * y_0",
-            "y_y": "y_{} * scale * y_0",
-            "s_slope": "s_{} * slope",
-            "y_slope": "y_{} * scale * slope",
-        }
-        return [
-            f"array({', '.join(f'coalesce(sum({term.format(i)}), 0d)' for i in pairs)}) AS {name}"
-            for name, term in terms.items()
+    """Inner products of the remembered moves ``s_i`` and gradient changes ``y_i``, newest first.
+
+    The table always has ``MEMORY`` pairs of columns; those not in use get the coefficient 0.
+    """
+
+    COLUMNS = [f"{vector}_{i}" for i in range(MEMORY) for vector in "sy"]
+    # SQL that moves each pair one place back, to make room for the next.
+    SHIFTED = [f"{old} AS {new}" for old, new in zip(COLUMNS, COLUMNS[2:])]
+    # SQL for the inner products that ``direction`` needs, each as an array over the pairs.
+    PRODUCTS = [
+        f"array({', '.join(f'coalesce(sum({term.format(i)}), 0d)' for i in range(MEMORY))}) {name}"
+        for name, term in [
+            ("s_y", "s_{} * y_0"),
+            ("y_y", "y_{} * scale * y_0"),
+            ("s_slope", "s_{} * slope"),
+            ("y_slope", "y_{} * scale * slope"),
         ]
+    ]
+
+    def __init__(self, first_scale: float):
+        self._gamma = first_scale
+        self._s_y = self._y_y = np.zeros((0, 0))
+
+    def direction(self, products: Row) -> Column:
+        """Take in the newest pair and return the next search direction."""
+        self._remember(products)
+        size = len(self._s_y)
+        along_y = np.linalg.solve(self._s_y, products.s_slope[:size])
+        rest = self._gamma * (products.y_slope[:size] - self._y_y @ along_y)
+        along_s = np.linalg.solve(self._s_y.T, np.diag(self._s_y) * along_y - rest)
+        scaled = F.col("scale") * (F.col("slope") - _combination("y", along_y))
+        return -(parameter(self._gamma) * scaled + _combination("s", along_s))
 
-    def direction(self, products: Row) -> str | None:
-        """Take in the new pair and return SQL for the direction; forget all if it is unusable."""
+    def _remember(self, products: Row) -> None:
         if not (products.s_y[0] > 0 and products.y_y[0] > 0):
-            self.size = 0
-            return None
-        self.size = len(products.s_y)
-        old = slice(self.size - 1)
-        self._s_y = np.pad(self._s_y[old, old], (1, 0))
-        self._y_y = np.pad(self._y_y[old, old], (1, 0))
-        self._s_y[:, 0] = products.s_y
-        self._y_y[:, 0] = self._y_y[0, :] = products.y_y
-
-        gamma = products.s_y[0] / products.y_y[0]
-        along_y = np.linalg.solve(self._s_y, products.s_slope)
-        rest = gamma * (products.y_slope - self._y_y @ along_y)
-        along_s = np.linalg.solve(self._s_y.T, np.diag(self._s_y) * along_y - rest)
-        scaled = f"{gamma!r}d * scale * (slope - {_combination('y', along_y)})"
-        return f"-({scaled} + {_combination('s', along_s)})"
+            # A move that met no curvature says nothing about it, so the memory starts afresh.
+            self._s_y = self._y_y = np.zeros((0, 0))
+            return
+        self._s_y = np.pad(self._s_y, (1, 0))[:MEMORY, :MEMORY]
+        self._y_y = np.pad(self._y_y, (1, 0))[:MEMORY, :MEMORY]
+        size = len(self._s_y)
+        self._s_y[:, 0] = products.s_y[:size]
+        self._y_y[:, 0] = self._y_y[0, :] = products.y_y[:size]
+        self._gamma = products.s_y[0] / products.y_y[0]
 
 
 class _Search:
@@ -116,7 +117,6 @@ class _Search:
     def __init__(self, matrix: SampleMatrix, penalty: Penalty):
         self._matrix = matrix
         self._penalty = penalty
-        self._memory = _Memory()
         self._table: ScratchTable | None = None
         self._lower_bound = 0.0
         self.objectives: list[float] = []
@@ -129,11 +129,11 @@ class _Search:
         features = matrix.feature_table({"squares": F.expr("value * value")})
         entries = features.agg(F.sum("entries")).first()[0] or 1
         # Features that occur together overshoot together, by about the length of a sample.
-        self._steepest = f"-{matrix.sample_count / entries!r}d * scale * slope"
+        self._memory = _Memory(first_scale=matrix.sample_count / entries)
         ridge = float(penalty.l2) + float(penalty.l2_per_entry) * F.col("entries")
         # The inverse curvature at the origin puts common and rare features on one footing.
         scale = F.zeroifnull(F.try_divide(F.lit(1.0), F.col("squares") / 4 + ridge))
-        origin = dict.fromkeys(["weight", "gradient", "slope"], F.lit(0.0))
+        origin = dict.fromkeys(["weight", "gradient", "slope", *_Memory.COLUMNS], F.lit(0.0))
         self.state = features.withColumns({"ridge": ridge, "scale": scale, **origin})
         self._accept(*self._evaluate(F.col("weight")))
 
@@ -158,7 +158,7 @@ class _Search:
             self._length *= min(0.5, max(0.1, promised / (2 * (promised - change))))
 
     def _trial(self) -> Column:
-        weight, move = F.col("weight"), F.expr(f"{self._length!r}d * {self._direction}")
+        weight, move = F.col("weight"), parameter(self._length) * self._direction
         if not self._penalty.l1:
             return weight + move
         # A weight stops at 0 rather than cross it, and leaves 0 only downhill.
@@ -187,7 +187,7 @@ class _Search:
                 "trial - weight AS s_0",
                 # Weights that stay at 0 are outside the subspace in which the search moves.
                 "if(trial = 0 AND weight = 0, 0d, smooth - gradient) AS y_0",
-                *self._memory.shifted_columns(),
+                *_Memory.SHIFTED,
             )
         )
         summary = table.rows.selectExpr(
@@ -196,7 +196,7 @@ class _Search:
             "coalesce(sum(promised), 0d) AS promised",
             "coalesce(sum(try_divide(slope * slope, 2 * ridge)), 0d) AS gap",
             "count_if(slope != 0) AS sloped",
-            *self._memory.products(),
+            *_Memory.PRODUCTS,
         )
         return table, summary.first()
 
@@ -209,10 +209,10 @@ class _Search:
         self._is_stationary = summary.sloped == 0
         if self._penalty.is_strongly_convex:
             self._lower_bound = max(self._lower_bound, summary.objective - summary.gap)
-        self._direction = self._memory.direction(summary) or self._steepest
+        self._direction = self._memory.direction(summary)
         self._length = 1.0
 
 
-def _combination(vector: str, coefficients: np.ndarray) -> str:
-    terms = (f"{value!r}d * {vector}_{i}" for i, value in enumerate(coefficients.tolist()))
-    return f"({' + '.join(terms)})"
+def _combination(vector: str, coefficients: np.ndarray) -> Column:
+    padded = np.pad(coefficients, (0, MEMORY - len(coefficients))).tolist()
+    return sum(parameter(value) * F.col(f"{vector}_{i}") for i, value in enumerate(padded))
