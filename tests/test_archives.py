@@ -38,7 +38,7 @@ def unpack(content, packing):
         pytest.param(gzip.compress(b""), "tar.gz", id="nothing inside"),
         pytest.param(gzip.compress(TAR[:700]), "tar.gz", id="cut member"),
         pytest.param(gzip.compress(TAR[:1600]), "tar.gz", id="cut later header"),
-        pytest.param(gzip.compress(TAR[:1536] + b"?" + TAR[1537:]), "tar.gz", id="bad later header"),
+        pytest.param(gzip.compress(TAR[:1536] + b"?" + TAR[1537:]), "tar.gz", id="bad header"),
         pytest.param(gzip.compress(TAR + bytes(50_000))[:-2], "tar.gz", id="cut after the tar"),
     ],
 )
@@ -75,7 +75,7 @@ def test_audit_gives_the_first_status_that_applies(spark, odd_dir):
 
 
 def test_gzip_staging_matches_plain_unpacking(spark, tables):
-    expected = [(d, f, n, line) for d, f, _, name, n, line in plain.staged_rows(tables) if name is None]
+    expected = [row[:2] + row[4:] for row in plain.staged_rows(tables) if row[3] is None]
     assert_rows(staging.stage_gzip_dataset(spark, tables), expected)
 
 

@@ -13,8 +13,8 @@ from widelogit.queries import sql_parts as sql
 
 
 def scored(tables, table):
-    statement = f"WITH {sql.samples(table)}, {sql.SCORED_BY_ALL} SELECT * EXCLUDE features FROM scored"
-    return run_sql(tables, statement).to_pandas()
+    statement = f"WITH {sql.samples(table)}, {sql.SCORED_BY_ALL} FROM scored"
+    return run_sql(tables, statement).drop_columns("features").to_pandas()
 
 
 def cells(tables):
@@ -33,7 +33,7 @@ def test_vocabulary_sizes(spark, tables):
         assert row.distinct_features == pytest.approx(exact.nunique(), rel=0.05, abs=2)
 
 
-def test_hot_features(spark, tables):
+def test_hot_features(spark, tables, as_if_huge):
     check_hot(profiles.approx_hot_features(spark, tables), cells(tables).feature_id.value_counts())
 
 
@@ -43,6 +43,11 @@ def test_hot_features_among_far_more_features_than_counters(spark):
     check_hot(estimates.hot_features(entries, 0.002), entries.toPandas().feature_id.value_counts())
 
 
+def test_no_entries_have_no_hot_features(spark):
+    entries = spark.range(9).selectExpr("id AS feature_id", "double('nan') AS value")
+    assert estimates.hot_features(entries, 0.002).isEmpty()
+
+
 def check_hot(found, counts):
     found, total = found.collect(), counts.sum()
     reported = {row.feature_id for row in found}

@@ -31,7 +31,8 @@ def test_valid_lines_keep_order_repeats_and_zeros(spark):
 def test_invalid_lines_get_their_reason_and_token(spark):
     lines = lines_frame(spark, VALID_LINES + [line for line, _, _ in INVALID_LINES])
     assert_rows(libsvm.invalid_lines(lines).drop("line_id"), INVALID_LINES)
-    assert_rows(libsvm.load_lines(lines).rejects.select("line", "reason", "token_no"), INVALID_LINES)
+    rejects = libsvm.load_lines(lines).rejects
+    assert_rows(rejects.select("line", "reason", "token_no"), INVALID_LINES)
 
 
 def test_mangled_lines_are_judged_like_a_plain_parser(spark):
@@ -77,7 +78,8 @@ def test_lines_survive_being_written_as_files(spark, tmp_path):
     assert_rows(libsvm.read_lines(spark, str(tmp_path)).select("line"), zip(lines))
 
 
-ENTRIES = st.tuples(st.integers(-(10**17), 10**17), st.floats(allow_nan=False, allow_infinity=False))
+VALUES = st.floats(allow_nan=False, allow_infinity=False)
+ENTRIES = st.tuples(st.integers(-(10**17), 10**17), VALUES)
 
 
 @settings(max_examples=15, deadline=None, database=None)

@@ -27,7 +27,8 @@ def test_strict_normalizing_fails_on_other_labels(spark):
 
 def test_packing_inverts_exploding(spark):
     samples = samples_frame(spark, [(1, [(2, 0.0), (2, 1.0), (2, 1.0)]), (0, [(2**40, -1.0)])])
-    assert_rows(wl.pack_vectors(wl.explode_features(samples), "sample_id", "label"), rows_of(samples))
+    packed = wl.pack_vectors(wl.explode_features(samples), "sample_id", "label")
+    assert_rows(packed, rows_of(samples))
 
 
 def test_extreme_and_empty_samples_score_without_error(spark):

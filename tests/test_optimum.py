@@ -15,7 +15,8 @@ from widelogit.training.spectrum import safe_step_size
 
 @pytest.fixture(params=["odd", "smallest"])
 def small_tables(request, odd_dir):
-    return odd_dir if request.param == "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    smallest = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return odd_dir if request.param == "odd" else smallest
 
 
 def test_the_ridge_fit_is_within_one_percent_of_the_minimum(spark, small_tables):

@@ -4,12 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parameter(value: object, column: str = "feature_id") -> Column:
-    """A literal that generated code looks up at run time, for rows that have ``column``.
+def parameter(value: float) -> Column:
+    """A number that generated code looks up at run time, for rows with a ``feature_id``.
 
     Spark writes a plain literal into the Java source of its stage, so a new step size means new
-    classes that start out interpreted. An array is passed by reference instead, and an index that
-    is always 0, but not visibly so, keeps it from being folded. Every pass then runs the same,
-    already compiled, code.
+    classes that start out interpreted. An array is handed in as an object instead, and an index
+    that is always 0, but not visibly so, keeps it from being folded. Every pass then runs the
+    same, already compiled, code.
     """
-    return F.get(F.array(F.lit(value)), F.expr(f"hash({column}) & 0"))
+    return F.get(F.array(F.lit(float(value))), F.expr("hash(feature_id) & 0"))

@@ -1,7 +1,5 @@
 """Training jobs that save their state as they go and carry on from it when started again."""
 
-import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,16 +64,16 @@ def daily_training(samples: DataFrame, output: str) -> DataFrame:
     """
     snapshots = Snapshots(samples.sparkSession, output)
     last = snapshots.latest()
-    samples = samples.select("event_day", *TRAINING_COLUMNS)
     if last:
-        finished = datetime.date.fromisoformat(last.facts["event_day"])
-        samples = samples.where(F.col("event_day") > finished)
+        samples = samples.where(F.col("event_day") > F.lit(last.facts["event_day"]).cast("date"))
+    # Unlike a date, a string is not written into generated code, so all days share theirs.
+    samples = samples.select(F.col("event_day").cast("string"), *TRAINING_COLUMNS)
 
     with SampleMatrix(samples, cluster_by=["event_day"]) as matrix:
         descent = MinibatchDescent(matrix, last.weights if last else None)
         calendar = sorted(matrix.samples.groupBy("event_day").count().collect())
         for step, (day, count) in enumerate(calendar, last.step + 1 if last else 0):
-            losses = descent.visit("event_day", day, STEP_DECAY**step / count)
-            facts = {"event_day": day.isoformat(), "samples": count, **read_losses(losses)}
+            losses = descent.visit(F.col("event_day") == day, STEP_DECAY**step / count)
+            facts = {"event_day": day, "samples": count, **read_losses(losses)}
             snapshots.save(step, descent.weights, **facts)
     return snapshots.history("event_day date, samples bigint, loss double")

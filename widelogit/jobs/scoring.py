@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from widelogit.defaults import REGULARIZATION
 from widelogit.operators.models import model
 from widelogit.operators.samples import labelled
 from widelogit.operators.scoring import predict
@@ -9,9 +10,9 @@ from widelogit.sources.libsvm import load_lines
 from widelogit.sources.tables import write_table
 from widelogit.training.quasi_newton import Penalty, minimize
 
-# A penalty per weight shrinks rare features hardest, which is what generalizing needs; a penalty
-# per entry lets them memorize their few samples.
-GENERALIZING_PENALTY = Penalty(l2=10.0)
+# The penalty per entry alone lets rare features memorize their few samples; a penalty per weight
+# shrinks just those.
+GENERALIZING_PENALTY = Penalty(l2=10.0, l2_per_entry=REGULARIZATION)
 
 
 def scoring_job(lines: DataFrame, models: DataFrame, model_name: str, output: str) -> DataFrame:

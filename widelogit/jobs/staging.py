@@ -41,14 +41,15 @@ def stage_datasets(
         raise UnknownDatasetError(f"{unknown} not in the catalog, which has {sorted(catalog)}")
     archives = archives.where(F.col("dataset").isin(*datasets))
     audit = materialize(audit_archives(archives, catalog))
+    current = audit.where(F.col("status") == CURRENT)
 
     staged = []
     for dataset in datasets:
         folder, own = dataset_folder(root, dataset), F.col("dataset") == dataset
         write_table(refused(audit.where(own)), f"{folder}/refused")
-        lines = unpack_archives(archives.where(own), audit.where(own & (F.col("status") == CURRENT)))
+        lines = unpack_archives(archives.where(own), current.where(own))
         staged.append(write_table(lines, f"{folder}/lines"))
-    return union_all(staged) if staged else unpack_archives(archives, audit)
+    return union_all(staged) if staged else unpack_archives(archives, current)
 
 
 def stage_and_train(

@@ -45,7 +45,10 @@ def hot_features(entries: DataFrame, share: float) -> DataFrame:
         )
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})")
-    merged = partial.agg(F.sum("entries").alias("total_entries"), top.alias("top"))
+    # Sketches cannot be combined over no rows; with a key, an empty partition makes no attempt.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.sum("entries").alias("total_entries"), top.alias("top")
+    )
     features = merged.select(F.inline("top").alias("feature_id", "entries"), "total_entries")
     return features.where(F.col("entries") >= 0.75 * share * F.col("total_entries"))
 

@@ -94,7 +94,7 @@ def gd_step(
 def convergence_check(
     samples: DataFrame, models: ModelSet, reg: float = REGULARIZATION
 ) -> DataFrame:
-    """Each model's ``penalty`` and ``objective``, and the size of its gradient (0 at the optimum)."""
+    """Each model's ``penalty`` and ``objective``, and the size of its gradient."""
 
     def per_feature(panel: Panel) -> DataFrame:
         scored = _with_vectors(samples, panel.margins(samples.select("sample_id", "features")))

@@ -70,12 +70,12 @@ class ModelSet:
     def panel(self, names: Sequence[str | None]) -> Panel:
         """The named models side by side; a name that the table lacks is a model without weights."""
         columns = {f"model{index}": name for index, name in enumerate(names)}
-        stored = F.col("model_name")
+        stored, weight = F.col("model_name"), F.col("weight")
         weights = (
             finite_weights(self._models)
             .where(stored.isin(*names))
             .groupBy("feature_id")
-            .agg(*(F.max(F.when(stored == n, F.col("weight"))).alias(w) for w, n in columns.items()))
+            .agg(*(F.max(F.when(stored == n, weight)).alias(w) for w, n in columns.items()))
         )
         return Panel(weights, columns, sum(self._sizes.get(name, 0) for name in names))
 
@@ -88,7 +88,7 @@ class ModelSet:
         return union_all(evaluate(self.panel(names[at : at + PANEL_WIDTH])) for at in starts)
 
     def margins(self, samples: DataFrame) -> DataFrame:
-        """One row per sample and model, with ``model_name`` and ``margin`` instead of the vector."""
+        """One row per sample and model, with ``model_name`` and ``margin`` but no vector."""
         return self.map_panels(
             lambda panel: panel.margins(samples).select(
                 *sample_columns(samples), panel.stack(margin=lambda w: F.col(f"{w}_margin"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widelogit.functions.values import sum_or_zero, usable_features
@@ -31,15 +31,20 @@ def dataset_profile(classified: DataFrame) -> DataFrame:
         F.count("feature_id").alias("entries"),
         F.max("length").alias("max_entries"),
     )
-    measures = [
-        *(sum_or_zero(name).alias(name) for name in ("lines", "samples", "positives", "entries")),
-        F.count_distinct("feature_id").alias("distinct_features"),
-        F.max("max_entries").alias("max_entries"),
-        (F.max("feature_id") + 1).alias("num_features"),
-    ]
-    per_file = per_feature.groupBy(F.lit(False).alias("is_total"), "file_name").agg(*measures)
-    total = per_feature.agg(F.lit(True).alias("is_total"), F.lit("*").alias("file_name"), *measures)
-    return per_file.unionByName(total)
+
+    def measures(distinct_features: Column) -> list[Column]:
+        return [
+            *(sum_or_zero(n).alias(n) for n in ("lines", "samples", "positives", "entries")),
+            distinct_features.alias("distinct_features"),
+            F.max("max_entries").alias("max_entries"),
+            (F.max("feature_id") + 1).alias("num_features"),
+        ]
+
+    files = per_feature.groupBy("file_name").agg(*measures(F.count("feature_id")))
+    total = per_feature.agg(*measures(F.count_distinct("feature_id")))
+    return files.select(F.lit(False).alias("is_total"), "*").unionByName(
+        total.withColumns({"is_total": F.lit(True), "file_name": F.lit("*")})
+    )
 
 
 def feature_statistics(samples: DataFrame) -> DataFrame:

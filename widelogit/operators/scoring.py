@@ -29,7 +29,7 @@ def entry_margins(entries: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def margins(samples: DataFrame, weights: DataFrame, absent: float = 0.0) -> DataFrame:
-    """Replace each sample's vector by its ``margin``; features not in the model weigh ``absent``."""
+    """Replace each sample's vector by its ``margin``; unknown features weigh ``absent``."""
     product = F.col("value") * F.coalesce("weight", F.lit(absent))
     return sample_sums(samples, weights.select("feature_id", "weight"), {"margin": product})
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from widelogit.storage.scratch import materialize
 
 
-def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
     Spark turns this shape into a limit per group on the map side (for ``k`` up to
@@ -52,7 +54,9 @@ def running_totals(
     )
 
 
-def _carried_sums(ranges: DataFrame, group: Sequence[str], terms: Mapping[str, Column]) -> DataFrame:
+def _carried_sums(
+    ranges: DataFrame, group: Sequence[str], terms: Mapping[str, Column]
+) -> DataFrame:
     """Sums of the groups that cross a range bound: at most two rows per range."""
     parts = ranges.groupBy("_range", *group).agg(
         *(F.sum(term).alias(f"_part_{name}") for name, term in terms.items())

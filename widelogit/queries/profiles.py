@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from widelogit.operators import estimates, profiles
 from widelogit.operators.samples import delivered_once, with_event_day
+from widelogit.plans.layout import spread
 from widelogit.queries import sql_parts as sql
 from widelogit.queries.inputs import daily_samples, stored_models, text_lines, training_samples
 from widelogit.sources.libsvm import classify_lines
@@ -31,7 +32,8 @@ FROM slots GROUP BY ROLLUP (slots.file_name)
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training feature's frequency, reach, class balance and value range."""
-    return profiles.feature_statistics(training_samples(spark, data_dir, "source_id"))
+    samples = training_samples(spark, data_dir, "source_id")
+    return profiles.feature_statistics(spread(samples, "sample_id"))
 
 
 FEATURE_STATISTICS_SQL = f"""
@@ -56,7 +58,8 @@ WITH {sql.samples("sample_feed", sql.DATED)}, {sql.SCORED_BY_ALL},
 slots AS (
     SELECT model_name, {sql.EVENT_DAY} AS event_day, sample_id, feature_id,
         feature_id IS NOT NULL AND weight IS NULL AS unseen
-    FROM scored LEFT JOIN entries USING (sample_id) LEFT JOIN weights USING (model_name, feature_id))
+    FROM scored LEFT JOIN entries USING (sample_id)
+    LEFT JOIN weights USING (model_name, feature_id))
 SELECT model_name, event_day, count(DISTINCT sample_id) AS samples, count(feature_id) AS entries,
     count(*) FILTER (unseen) AS unseen_entries,
     count(DISTINCT feature_id) FILTER (unseen) AS unseen_features,

@@ -75,7 +75,7 @@ scored AS (
     LEFT JOIN products USING (model_name, sample_id))"""
 
 
-# ``scored``: each sample with margin ``z``, probability ``p`` and ``loss`` under each of ``models``.
+# ``scored``: each sample with margin ``z``, probability ``p`` and ``loss`` per model.
 SCORED_BY_ALL = _scored("SELECT DISTINCT model_name FROM model_weights")
 SCORED_BY_LIVE = _scored("SELECT 'live' AS model_name")
 SCORED_BY_BOTH = _scored("SELECT unnest(['live', 'candidate']) AS model_name")

@@ -56,7 +56,8 @@ def stage_and_train(spark: SparkSession, data_dir: str, output: str | None = Non
 def _stage(spark: SparkSession, data_dir: str, packings: list[str], root: str) -> DataFrame:
     catalog = _catalog(spark, data_dir)
     datasets = [name for name, packing in catalog.items() if packing in packings]
-    return staging.stage_datasets(_archive_files(spark, data_dir, datasets), catalog, datasets, root)
+    downloads = _archive_files(spark, data_dir, datasets)
+    return staging.stage_datasets(downloads, catalog, datasets, root)
 
 
 def _archive_files(spark: SparkSession, data_dir: str, datasets: list[str]) -> DataFrame:

@@ -139,7 +139,8 @@ def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_ONLINE_TRAINING_SQL = f"""
 WITH {sql.samples("sample_feed")},
-span AS (SELECT min(epoch_us(received_at)) AS t0, max(epoch_us(received_at)) AS t1 FROM sample_feed),
+span AS (
+    SELECT min(epoch_us(received_at)) AS t0, max(epoch_us(received_at)) AS t1 FROM sample_feed),
 periods AS (
     SELECT *, (epoch_us(received_at) - (SELECT t0 FROM span))
         // (SELECT (t1 - t0) // {ONLINE_PERIODS} + 1 FROM span) AS period

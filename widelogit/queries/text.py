@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widelogit.jobs import scoring, training
+from widelogit.plans.layout import spread
 from widelogit.queries import sql_parts as sql
 from widelogit.queries.inputs import LIVE, step_for, text_lines, training_samples
 from widelogit.sources import libsvm
@@ -58,7 +59,7 @@ FROM checked WHERE reason IS NOT NULL
 
 def export_libsvm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the labelled training samples as text files, and return each one's line."""
-    lines = libsvm.format_lines(training_samples(spark, data_dir))
+    lines = libsvm.format_lines(spread(training_samples(spark, data_dir), "sample_id"))
     libsvm.write_lines(lines, output or output_folder(spark, "export_libsvm"))
     return lines
 

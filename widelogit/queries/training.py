@@ -26,7 +26,7 @@ _TRAINING_RUN = f"{sql.samples('train_samples')}, {sql.one_run(f'1 / {sql.TRAIN_
 
 
 def train(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run ten iterations on the training table, write the model and its losses, return the model."""
+    """Run ten iterations on the training table, and write the model and its losses."""
     samples = read_table(spark, data_dir, "train_samples")
     output = output or output_folder(spark, "train")
     return table_training_job(samples, 10, step_for(samples), output).weights
@@ -87,7 +87,8 @@ _WARM_START = """
 WARM_START_TRAINING_SQL = f"""
 WITH {sql.samples("sample_feed")}, {sql.WEIGHTS}, {sql.one_run("1 / count(*) OVER ()")},
 {sql.descent(5, start=_WARM_START)}
-SELECT feature_id, w5.weight, live.weight IS NULL AS is_new FROM w5 LEFT JOIN live USING (feature_id)
+SELECT feature_id, w5.weight, live.weight IS NULL AS is_new
+FROM w5 LEFT JOIN live USING (feature_id)
 """
 
 

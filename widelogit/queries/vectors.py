@@ -14,7 +14,8 @@ from widelogit.storage.scratch import materialize, output_folder
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training sample's label with -1 turned into 0, and whether it is then binary."""
-    normalized = samples.normalize_labels(read_table(spark, data_dir, "train_samples"), strict=False)
+    stored = read_table(spark, data_dir, "train_samples")
+    normalized = samples.normalize_labels(stored, strict=False)
     is_binary = binary_label(F.col("label")).isNotNull()
     return normalized.select("sample_id", "label", is_binary.alias("is_binary"))
 

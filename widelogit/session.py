@@ -17,7 +17,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(name: str = "widelogit", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session; the master and resources come from ``spark-submit`` or ``settings``."""
+def build_session(
+    name: str = "widelogit", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Get or create a session; its resources come from ``spark-submit`` or ``settings``."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()

@@ -70,7 +70,8 @@ def stage_archives(stream: DataFrame, catalog: archives.Catalog, output: str) ->
     def handle(batch: DataFrame, batch_id: int) -> None:
         audit = archives.audit_archives(batch, catalog)
         append_batch(archives.refused(audit), f"{output}/refused", batch_id)
-        newest = _newest(audit.where(F.col("status") == archives.CURRENT), register.read(), batch_id)
+        candidates = audit.where(F.col("status") == archives.CURRENT)
+        newest = _newest(candidates, register.read(), batch_id)
 
         def restage(stored: DataFrame, chosen: DataFrame) -> DataFrame:
             segments = chosen.select("archive_id", *archives.FILE_KEY, "segment")

@@ -105,7 +105,8 @@ def train_online(
             step_size = max(rate * STEP_DECAY**steps, min_rate) / samples
             weights, loss = gd_step(batch, weights, step_size, new_weight=INITIAL_WEIGHT)
             steps += 1
-        snapshots.save(batch_id, weights, batch_id=batch_id, steps=steps, samples=samples, loss=loss)
+        facts = {"batch_id": batch_id, "steps": steps, "samples": samples, "loss": loss}
+        snapshots.save(batch_id, weights, **facts)
 
     samples = labelled(feed).select("sample_id", "label", "features")
     return for_each_batch(first_delivery(samples, "sample_id"), output, handle)

@@ -34,7 +34,7 @@ def replay(
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
 
     stream = spark.readStream.schema(table.schema).parquet(f"{inbox}/*")
-    numbers = sorted(int(name.removeprefix("delivery=")) for name in files.list_names(spark, outbox))
+    numbers = sorted(int(name.partition("=")[2]) for name in files.list_names(spark, outbox))
     for number in numbers:
         files.move(spark, f"{outbox}/delivery={number}", f"{inbox}/{number}")
         run_available(job(stream))

@@ -143,8 +143,9 @@ def _starting_state(
     splits.pop(None, None)
     if splits:
         terms = {name: (~F.expr(held_out)).cast("int") for held_out, name in splits.items()}
-        counted = matrix.feature_table(terms)
-        state = counted if start is None else start.drop("entries").join(counted, matrix.keys, "left")
+        state = matrix.feature_table(terms)
+        if start is not None:
+            state = start.drop("entries").join(state, matrix.keys, "left")
 
     counts = [F.col(splits.get(learner.held_out, "entries")) for learner in learners]
     given = F.col("weight") if "weight" in state.columns else F.lit(None)

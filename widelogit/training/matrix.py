@@ -59,10 +59,11 @@ class SampleMatrix:
         self.samples = placed.persist()
         self.features = self.feature_table({})
 
+        self._entries = expand(self.samples)
         self._entry_count = entry_count
         self._rare_entries: dict[int, DataFrame] = {}
         self._cutoffs: dict[int, int] = {}
-        self._condition = F.lit(True)
+        self._conditions: tuple[Column, ...] = ()
 
     def __enter__(self) -> Self:
         return self
@@ -74,7 +75,7 @@ class SampleMatrix:
     def where(self, condition: Column) -> Self:
         """A view whose ``margins`` cover only the samples that meet the condition."""
         view = copy.copy(self)
-        view._condition = self._condition & condition
+        view._conditions = (*self._conditions, condition)
         return view
 
     def feature_table(self, terms: Mapping[str, Column]) -> DataFrame:
@@ -87,26 +88,28 @@ class SampleMatrix:
 
         ``state`` extends ``features`` by the columns that the weights are computed from.
         """
-        samples = self.samples.where(self._condition)
         cutoff = self._broadcast_cutoff(len(self.keys) + len(weights))
-        is_common = F.col("entries") >= cutoff
         columns = [*self.keys, *(weight.alias(name) for name, weight in weights.items())]
         products = [F.expr(f"coalesce(sum(value * {name}), 0d) AS {name}") for name in weights]
 
-        common = F.broadcast(state.where(is_common).select(columns))
-        matched = expand(samples).join(common, self.keys, "left")
+        common = F.broadcast(state.where(f"entries >= {cutoff}").select(columns))
+        matched = self._visible(self._entries).join(common, self.keys, "left")
         sums = matched.groupBy(self._identity).agg(*products)
         if cutoff > 1:
-            rare = self._rare(cutoff).where(self._condition)
-            rare = rare.join(state.where(~is_common).select(columns).hint("merge"), self.keys)
-            rest = rare.repartition(self._partitions, *self._identity).groupBy(self._identity)
-            rest = rest.agg(F.struct(*products).alias("rest")).hint("shuffle_hash")
-            sums = sums.join(rest, self._identity, "left").selectExpr(
+            rare = state.where(f"entries < {cutoff}").select(columns)
+            rest = (
+                self._visible(self._rare(cutoff))
+                .join(rare.hint("merge"), self.keys)
+                .repartition(self._partitions, *self._identity)
+                .groupBy(self._identity)
+                .agg(F.struct(*products).alias("rest"))
+            )
+            sums = sums.join(rest.hint("shuffle_hash"), self._identity, "left").selectExpr(
                 *self._identity,
                 *(f"{name} + coalesce(rest.{name}, 0d) AS {name}" for name in weights),
             )
         # Both sides are already partitioned alike, so this join is local to each task.
-        return samples.join(sums.hint("shuffle_hash"), self._identity)
+        return self._visible(self.samples).join(sums.hint("shuffle_hash"), self._identity)
 
     def accumulate(
         self,
@@ -118,6 +121,11 @@ class SampleMatrix:
         """``state`` joined to the ``feature_sums`` of samples that came from ``margins``."""
         return state.join(feature_sums(scored, terms, totals, self.group), self.keys, "full")
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        for condition in self._conditions:
+            rows = rows.where(condition)
+        return rows
+
     def _partition_count(self, slots: int) -> int:
         cores = self.spark.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(slots / MIN_PARTITION_ENTRIES))

@@ -1,6 +1,6 @@
 """Gradient descent that updates after each part of the data instead of after all of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widelogit.defaults import INITIAL_WEIGHT, REGULARIZATION, STEP_DECAY
@@ -41,11 +41,10 @@ class MinibatchDescent:
         """The current weights of the features met so far."""
         return self._state.where(F.isnotnull("weight")).select("feature_id", "weight")
 
-    def visit(self, column: str, batch: object, step_size: float) -> DataFrame:
-        """Learn from the samples whose ``column`` is ``batch``; return their ``loss`` before it."""
-        visited = self._matrix.where(F.col(column) == parameter(batch, column))
+    def visit(self, batch: Column, step_size: float) -> DataFrame:
+        """Learn from the samples for which ``batch`` holds, and return their ``loss`` before it."""
         label, probability = F.col("label"), F.col("probability")
-        scored = visited.margins(self._state, {"margin": self._weight})
+        scored = self._matrix.where(batch).margins(self._state, {"margin": self._weight})
         summed = self._matrix.accumulate(
             self._state,
             scored.withColumn("probability", sigmoid(F.col("margin"))),
@@ -67,11 +66,11 @@ def train_minibatches(
     decay: float = STEP_DECAY,
     reg: float = REGULARIZATION,
 ) -> DataFrame:
-    """The weights after some epochs over all batches; a sample's batch is its id modulo ``batches``."""
+    """The weights after that many epochs; a sample's batch is its id modulo ``batches``."""
     samples = samples.select(*TRAINING_COLUMNS, F.pmod("sample_id", F.lit(batches)).alias("batch"))
     with SampleMatrix(samples, cluster_by=["batch"]) as matrix:
         descent = MinibatchDescent(matrix, reg=reg)
         for epoch in range(epochs):
             for batch in range(batches):
-                descent.visit("batch", batch, step_size * decay**epoch)
+                descent.visit(F.col("batch") == batch, step_size * decay**epoch)
     return descent.weights

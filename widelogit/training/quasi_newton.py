@@ -49,9 +49,10 @@ class Penalty:
 def minimize(samples: DataFrame, penalty: Penalty, tolerance: float, max_passes: int = 200) -> Fit:
     """Fit labelled samples until the objective is within the share ``tolerance`` of its minimum.
 
-    With an L2 penalty that is proven by a lower bound on the minimum. Without one, the search
-    ends once several moves in a row have together gained less than half the tolerance. Returns
-    ``(feature_id, entries, weight)`` for every feature, and the ``objective`` after each move.
+    With an L2 penalty the search goes on until a lower bound on the minimum proves this, or until
+    it all but stands still. Without one, it ends once several moves in a row have together gained
+    less than half the tolerance. Returns ``(feature_id, entries, weight)`` for every feature, and
+    the ``objective`` after each move.
     """
     with SampleMatrix(samples.select(TRAINING_COLUMNS)) as matrix:
         search = _Search(matrix, penalty)
@@ -60,7 +61,8 @@ def minimize(samples: DataFrame, penalty: Penalty, tolerance: float, max_passes:
                 warnings.warn(f"no convergence in {max_passes} passes", RuntimeWarning, 2)
                 break
             search.try_move()
-    curve = small_table(matrix.spark, enumerate(search.objectives), "iteration int, objective double")
+    points = enumerate(search.objectives)
+    curve = small_table(matrix.spark, points, "iteration int, objective double")
     return Fit(search.state.select("feature_id", "entries", "weight"), curve)
 
 
@@ -142,9 +144,10 @@ class _Search:
         current = self.objectives[-1]
         if self._is_stationary or current <= (1 + tolerance) * self._lower_bound:
             return True
-        if self._penalty.is_strongly_convex or len(self.objectives) <= STALL_WINDOW:
+        if len(self.objectives) <= STALL_WINDOW:
             return False
-        return self.objectives[-1 - STALL_WINDOW] - current <= tolerance / 2 * current
+        negligible = tolerance / (100 if self._penalty.is_strongly_convex else 2)
+        return self.objectives[-1 - STALL_WINDOW] - current <= negligible * current
 
     def try_move(self) -> None:
         """Evaluate the next trial point; move there if it is good, else shorten the step."""
