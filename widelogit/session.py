@@ -1,17 +1,20 @@
-"""A Spark session with the settings that suit this library."""
+"""Spark sessions with the settings that suit this library. No result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No job depends on these for its results.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streams remember every id they have seen, which must not have to fit on the heap.
+# Streams remember every id they have seen, which must not have to fit on the heap.
+STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+RECOMMENDED_SETTINGS = {
+    **STATE_STORE_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,3 +26,18 @@ def build_session(
     """Get or create a session; its resources come from ``spark-submit`` or ``settings``."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A copy of a session in which to read a stream, leaving the original's settings alone.
+
+    A stream's checkpoint fixes its number of state partitions and its state store for good. The
+    store is RocksDB unless the session names another.
+    """
+    session = spark.newSession()
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)}
+    for name, value in {**STATE_STORE_SETTINGS, **spark.conf.getAll, **partitions}.items():
+        is_custom = name.startswith("spark.widelogit.") or not name.startswith("spark.")
+        if is_custom or session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

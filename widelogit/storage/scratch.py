@@ -8,8 +8,6 @@ import posixpath
 import tempfile
 import uuid
 from collections import deque
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,15 +41,25 @@ def scratch_folder(spark: SparkSession, name: str) -> OwnedFolder:
 
 
 class ScratchTable:
-    """A frame written to scratch space; ``rows`` reads it back without its lineage."""
+    """A frame written to scratch space; ``rows`` reads it back without its lineage.
 
-    def __init__(self, frame: DataFrame):
-        spark = frame.sparkSession
+    The rows belong to the frame's session unless another is given. A ``with`` block yields them
+    and drops the table at its end.
+    """
+
+    def __init__(self, frame: DataFrame, spark: SparkSession | None = None):
+        spark = spark or frame.sparkSession
         self._folder = scratch_folder(spark, "table")
         # Ids and weights rarely repeat, so building dictionaries would only cost time.
         frame.write.option("parquet.enable.dictionary", False).parquet(self._folder.path)
         self.rows = spark.read.schema(frame.schema).parquet(self._folder.path)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_) -> None:
+        self.drop()
+
     def drop(self) -> None:
         """Free the space before the application ends."""
         self._folder.remove()
@@ -62,15 +70,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return ScratchTable(frame).rows
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame in the executors' cache for the length of a ``with`` block."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
 class RollingCheckpoints:
     """Materializes the successive states of a loop and keeps only the latest ``keep`` of them."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from widelogit.storage.scratch import cached
+from widelogit.storage.scratch import ScratchTable
 
 # Hash partitions of an upserted table that has no natural ones. Fixed for the life of the table.
 BUCKETS = 8
@@ -32,13 +32,16 @@ def first_delivery(stream: DataFrame, key: str) -> DataFrame:
 def for_each_batch(
     stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands each batch, computed once, to ``handle``, which must be idempotent."""
+    """A writer that hands each batch to ``handle``, which must be idempotent.
+
+    The batch is written to scratch space first. Stateful operators thus run exactly once however
+    often ``handle`` reads it, and ``handle`` works in the stream's original session rather than in
+    the running query's, where adaptive execution is off.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # State is committed only when the batch is read in full, even if it is a repeat.
-            batch.count()
-            handle(batch, batch_id)
+        with ScratchTable(batch, stream.sparkSession) as rows:
+            handle(rows, batch_id)
 
     return checkpointed(stream, output).foreachBatch(run)
 
