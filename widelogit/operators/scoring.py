@@ -59,28 +59,31 @@ def total_loss(scored: DataFrame, *group: str) -> DataFrame:
 
 
 def margins_as_of(samples: DataFrame, weights: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each sample's ``margin`` under the weights plus the updates emitted up to its ``event_time``.
+    """Each dated sample's ``margin`` under the weights as updated until its ``event_time``.
 
-    Entries and updates are merged into one timeline per feature, along which a running sum gives
-    every entry the drift of its weight. No entry is paired with more than one row, and a feature
-    that is in every sample is split over many tasks. Features outside the model weigh 0.
+    Weights, updates and entries are merged into one timeline per feature, along which a running
+    sum gives every entry the weight of its moment. Nothing is joined, and a feature that is in
+    every sample is split over many tasks. Features outside the model weigh 0 throughout.
     """
-    reads = explode_features(samples).select(
-        "feature_id", F.col("event_time").alias("time"), "sample_id", "value"
-    )
+    samples = samples.where(F.isnotnull("event_time"))
+    openings = weights.select("feature_id", F.col("weight").alias("delta"))
     changes = (
         updates.where(F.isnotnull("emitted_at"))
         .groupBy("feature_id", F.col("emitted_at").alias("time"))
         .agg(F.sum("delta").alias("delta"))
     )
-    # A change has no sample, and nulls sort first, so it precedes the reads of the same instant.
+    reads = explode_features(samples).select(
+        "feature_id", F.col("event_time").alias("time"), "sample_id", "value"
+    )
+    # Nulls sort first: an opening has no time, and a change, which must precede the reads of the
+    # same instant, has no sample.
     timeline = running_totals(
-        union_all([attach_weights(reads, weights), changes]),
+        union_all([openings, changes, reads]),
         ["feature_id"],
         ["time", "sample_id"],
-        {"delta": F.coalesce("delta", F.lit(0.0))},
+        {"weight": F.zeroifnull("delta"), "openings": F.isnull("time").cast("int")},
     )
-    product = F.col("value") * (F.col("weight") + F.col("running_delta"))
+    product = F.when(F.col("running_openings") > 0, F.col("value") * F.col("running_weight"))
     products = timeline.where(F.isnotnull("sample_id")).select(
         "sample_id", F.col("time").alias("event_time"), product.alias("product")
     )

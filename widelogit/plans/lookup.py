@@ -19,7 +19,7 @@ FRUGAL_BUDGET = 256 << 10
 
 # Share of the rows that is counted to tell common keys from rare ones. It steers the route that
 # a row takes, never the result.
-PROBE_FRACTION = 0.01
+PROBE_FRACTION = 0.05
 
 
 def lookup(
@@ -37,7 +37,8 @@ def lookup(
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or left join, not {how!r}")
     limit = broadcast_row_limit(rows.sparkSession, len(table.columns))
-    if (table.count() if max_table_rows is None else max_table_rows) <= limit:
+    table_rows = table.count() if max_table_rows is None else max_table_rows
+    if table_rows <= limit:
         return rows.join(F.broadcast(table), key, how)
 
     hot_keys = F.broadcast(_hot_keys(rows, key, limit).withColumn("_is_hot", F.lit(True)))
@@ -46,10 +47,18 @@ def lookup(
     # Null keys match nothing, but they would all be shuffled to the same task.
     stays_local = F.isnotnull("_is_hot") | F.isnull(key)
     local = marked.where(stays_local).join(hot_table, key, how)
-    shuffled = marked.where(~stays_local).join(table, key, how)
+    shuffled = marked.where(~stays_local).join(hash_side(table, table_rows), key, how)
     return local.unionByName(shuffled).drop("_is_hot")
 
 
+def hash_side(table: DataFrame, max_rows: int) -> DataFrame:
+    """Spare a shuffle join its sorts if one task's share of this side fits the budget."""
+    spark = table.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fits = max_rows <= tasks * broadcast_row_limit(spark, len(table.columns))
+    return table.hint("shuffle_hash") if fits else table
+
+
 def broadcast_row_limit(spark: SparkSession, columns: int) -> int:
     """How many rows of that many fixed-width columns fit the session's broadcast budget."""
     switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")

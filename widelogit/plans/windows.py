@@ -40,7 +40,7 @@ def running_totals(
     tasks = max(len(ranges.inputFiles()), 1)
     ranges = ranges.withColumn("_group", F.struct(*group))
 
-    whole = Window.partitionBy("_range", *group)
+    whole = Window.partitionBy(*group, "_range")
     so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = []
     for name, term in terms.items():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from widelogit.functions.values import sum_or_zero
 from widelogit.operators.products import compact, expand, feature_rows, feature_sums
-from widelogit.plans.lookup import broadcast_row_limit, frequency_cutoff
+from widelogit.plans.lookup import broadcast_row_limit, frequency_cutoff, hash_side
 from widelogit.storage.scratch import materialize
 
 # A partition is worth a task of its own from the first size, and is split at the second.
@@ -35,6 +35,7 @@ class SampleMatrix:
         samples: the cached samples, in the form that ``compact`` gives them.
         features: the ``keys`` of every feature that occurs, with its number of ``entries``.
         sample_count: the number of samples.
+        entry_count: the number of stored entries, usable or not.
     """
 
     def __init__(
@@ -51,8 +52,8 @@ class SampleMatrix:
         self._identity = list(identity)
 
         sizes = samples.agg(F.count("*"), sum_or_zero(F.array_size("features"))).first()
-        self.sample_count, entry_count = sizes
-        self._partitions = self._partition_count(self.sample_count + entry_count)
+        self.sample_count, self.entry_count = sizes
+        self._partitions = self._partition_count(self.sample_count + self.entry_count)
         placed = compact(samples).repartition(self._partitions, *identity)
         if cluster_by:
             placed = placed.sortWithinPartitions(*cluster_by)
@@ -60,7 +61,7 @@ class SampleMatrix:
         self.features = self.feature_table({})
 
         self._entries = expand(self.samples)
-        self._entry_count = entry_count
+        self._feature_count = self.features.count()
         self._rare_entries: dict[int, DataFrame] = {}
         self._cutoffs: dict[int, int] = {}
         self._conditions: tuple[Column, ...] = ()
@@ -119,7 +120,8 @@ class SampleMatrix:
         totals: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """``state`` joined to the ``feature_sums`` of samples that came from ``margins``."""
-        return state.join(feature_sums(scored, terms, totals, self.group), self.keys, "full")
+        sums = feature_sums(scored, terms, totals, self.group)
+        return state.join(hash_side(sums, self._feature_count), self.keys, "full")
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         for condition in self._conditions:
@@ -135,7 +137,7 @@ class SampleMatrix:
         """The number of entries from which a feature's row of that width is broadcast."""
         if columns not in self._cutoffs:
             limit = broadcast_row_limit(self.spark, columns)
-            all_fit = self._entry_count <= limit
+            all_fit = self._feature_count <= limit
             cutoff = 1 if all_fit else frequency_cutoff(self.features, "entries", limit)
             self._cutoffs[columns] = cutoff
         return self._cutoffs[columns]

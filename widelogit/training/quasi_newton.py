@@ -129,9 +129,8 @@ class _Search:
         self._loss = uncapped_loss(label, margin)
 
         features = matrix.feature_table({"squares": F.expr("value * value")})
-        entries = features.agg(F.sum("entries")).first()[0] or 1
         # Features that occur together overshoot together, by about the length of a sample.
-        self._memory = _Memory(first_scale=matrix.sample_count / entries)
+        self._memory = _Memory(first_scale=matrix.sample_count / max(matrix.entry_count, 1))
         ridge = float(penalty.l2) + float(penalty.l2_per_entry) * F.col("entries")
         # The inverse curvature at the origin puts common and rare features on one footing.
         scale = F.zeroifnull(F.try_divide(F.lit(1.0), F.col("squares") / 4 + ridge))
