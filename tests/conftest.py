@@ -18,6 +18,11 @@ def spark():
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
+            # Tiny tables spend their time compiling and on checksum files, not on rows.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.buffer.pageSize": "1m",
+            "spark.default.parallelism": "4",
             # Neither a whole number of hours from UTC nor free of daylight saving.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -9,7 +9,7 @@ from tests import plain
 from tests.comparing import assert_rows
 from tests.frames import samples_frame
 from widelogit.queries import tuning
-from widelogit.training.quasi_newton import Penalty, minimize
+from widelogit.training.optimum import Penalty, minimize
 from widelogit.training.spectrum import safe_step_size
 
 
@@ -45,6 +45,20 @@ def test_a_fit_that_starts_at_its_minimum_stays_there(spark, samples, penalty):
     assert fit.curve.count() == 1
 
 
+def test_one_huge_value_does_not_end_the_sparse_fit_early(spark):
+    # The outlier makes feature 0 look far more curved than it is once that sample is fitted.
+    samples = [(1, [(0, 3000.0)])] + [(1, [(0, 1.0)])] * 30 + [(0, [(1, 1.0)])] * 30
+    fit = minimize(samples_frame(spark, samples), Penalty(l1=2.0), tolerance=0.02)
+    minimum = 2 * (30 * np.log(30 / 28) + 2 * np.log(14))
+    assert fit.curve.agg({"objective": "min"}).first()[0] <= 1.02 * minimum
+
+
+def test_running_out_of_passes_gives_a_warning(spark):
+    samples = samples_frame(spark, [(1, [(0, 1.0), (1, 5.0)]), (0, [(1, 1.0)])])
+    with pytest.warns(RuntimeWarning, match="no convergence"):
+        minimize(samples, Penalty(l2=1e-3), tolerance=1e-9, max_passes=2)
+
+
 def test_held_out_predictions_rank_well(spark, data_dir):
     predicted = dict(tuning.predict_holdout(spark, data_dir).collect())
     holdout = plain.read_rows(data_dir, "holdout_samples")

@@ -8,7 +8,7 @@ from widelogit.operators.samples import labelled
 from widelogit.operators.scoring import predict
 from widelogit.sources.libsvm import load_lines
 from widelogit.sources.tables import write_table
-from widelogit.training.quasi_newton import Penalty, minimize
+from widelogit.training.optimum import Penalty, minimize
 
 # The penalty per entry alone lets rare features memorize their few samples; a penalty per weight
 # shrinks just those.
