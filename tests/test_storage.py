@@ -40,6 +40,14 @@ def test_rolling_checkpoints_keep_only_the_latest(spark):
     assert [files.exists(spark, path) for path in paths] == [False, True, True]
 
 
+def test_a_scope_removes_only_its_own_tables(spark):
+    outside = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(outside).inputFiles()[0]
+    assert not files.exists(spark, inside)
+    assert outside.count() == scratch.materialize(outside).count() == 1
+
+
 def test_snapshots_reuse_their_slots(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path), slots=2)
     assert snapshots.latest() is None

@@ -53,6 +53,12 @@ def test_nothing_to_learn_from(spark, samples):
     assert_rows(fit.curve.select("loss"), [(len(samples) * math.log(2),)] * 2)
 
 
+def test_another_label_is_a_target_as_it_stands_and_class_0_in_the_loss(spark):
+    fit = wl.train(samples_frame(spark, [(2, [(0, 1.0)])]), 2, 1.0, reg=0.0, init=0.0)
+    assert_rows(fit.weights, [(0, 1.5)])
+    assert_rows(fit.curve.select("loss"), [(math.log(2),), (math.log(1 + math.exp(1.5)),)])
+
+
 def test_training_outlives_the_loss_of_every_cache(spark, odd_dir, rows, as_if_huge):
     with SampleMatrix(training_samples(spark, odd_dir)) as matrix:
         descent = Descent(matrix, [Learner(0.01)])

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from widelogit.defaults import REGULARIZATION
+from widelogit.functions.logistic import sigmoid
 from widelogit.operators.models import model
 from widelogit.operators.samples import labelled
-from widelogit.operators.scoring import predict
+from widelogit.operators.scoring import margins, predict
 from widelogit.sources.libsvm import load_lines
 from widelogit.sources.tables import write_table
 from widelogit.training.optimum import Penalty, minimize
@@ -33,6 +34,8 @@ def fit_and_predict(
     penalty: Penalty = GENERALIZING_PENALTY,
     tolerance: float = 0.05,
 ) -> DataFrame:
-    """Fit and store a model, then predict the unseen samples with the model as read back."""
+    """Fit and store a model, then give each unseen sample its ``probability`` under it."""
     fit = minimize(labelled(training), penalty, tolerance)
-    return predict(unseen.select("sample_id", "features"), write_table(fit.weights, model_path))
+    scored = margins(unseen.select("sample_id", "features"), write_table(fit.weights, model_path))
+    # Rounding gives equal samples equal probabilities, in whatever order their terms were summed.
+    return scored.select("sample_id", sigmoid(F.round("margin", 10)).alias("probability"))

@@ -8,6 +8,9 @@ import posixpath
 import tempfile
 import uuid
 from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,7 @@ from widelogit.storage.files import OwnedFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[str, OwnedFolder] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,15 +40,30 @@ def output_folder(spark: SparkSession, name: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, name: str) -> OwnedFolder:
-    """An unused folder in the shared folder that lasts until the application ends."""
-    return OwnedFolder(spark, _scratch_root(spark), name)
+    """An unused folder in the shared folder that lasts as long as the application or scope."""
+    return OwnedFolder(spark, _scope.get() or _scratch_root(spark), name)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data made inside a ``with`` block at its end.
+
+    Long-lived applications need this. Frames built in the block may read that data, so their
+    results must be stored before it ends.
+    """
+    folder = scratch_folder(spark, "scope")
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 class ScratchTable:
     """A frame written to scratch space; ``rows`` reads it back without its lineage.
 
-    The rows belong to the frame's session unless another is given. A ``with`` block yields them
-    and drops the table at its end.
+    The rows belong to the frame's session unless another is given.
     """
 
     def __init__(self, frame: DataFrame, spark: SparkSession | None = None):
@@ -54,12 +73,6 @@ class ScratchTable:
         frame.write.option("parquet.enable.dictionary", False).parquet(self._folder.path)
         self.rows = spark.read.schema(frame.schema).parquet(self._folder.path)
 
-    def __enter__(self) -> DataFrame:
-        return self.rows
-
-    def __exit__(self, *_) -> None:
-        self.drop()
-
     def drop(self) -> None:
         """Free the space before the application ends."""
         self._folder.remove()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from widelogit.storage import files
-from widelogit.storage.scratch import ScratchTable
+from widelogit.storage.scratch import materialize, scratch_scope
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -57,7 +57,8 @@ class UpsertTable:
         writer.mode("overwrite").partitionBy(self._partition).parquet(self._path)
 
     def _prepare(self, changes: DataFrame, combine: Combine) -> None:
-        with ScratchTable(changes) as changes:
+        with scratch_scope(self._spark):
+            changes = materialize(changes)
             touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
             stored = self.read().where(F.col(self._partition).isin(touched))
             merged = combine(stored, changes).to(self._schema).hint("rebalance", self._partition)

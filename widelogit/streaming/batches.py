@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from widelogit.storage.scratch import ScratchTable
+from widelogit.storage.scratch import ScratchTable, scratch_scope
 
 # Hash partitions of an upserted table that has no natural ones. Fixed for the life of the table.
 BUCKETS = 8
@@ -40,8 +40,8 @@ def for_each_batch(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with ScratchTable(batch, stream.sparkSession) as rows:
-            handle(rows, batch_id)
+        with scratch_scope(stream.sparkSession):
+            handle(ScratchTable(batch, stream.sparkSession).rows, batch_id)
 
     return checkpointed(stream, output).foreachBatch(run)
 

@@ -138,19 +138,17 @@ def _starting_state(
     matrix: SampleMatrix, learners: Sequence[Learner], init: float, start: DataFrame | None
 ) -> tuple[DataFrame, list[Column]]:
     """The first state, and each learner's column of training entries per feature."""
-    state = matrix.features if start is None else start
-    splits = {learner.held_out: f"entries_{i}" for i, learner in enumerate(learners)}
-    splits.pop(None, None)
-    if splits:
+    splits = {each.held_out: f"entries_{i}" for i, each in enumerate(learners) if each.held_out}
+    if start is None:
         terms = {name: (~F.expr(held_out)).cast("int") for held_out, name in splits.items()}
-        state = matrix.feature_table(terms)
-        if start is not None:
-            state = start.drop("entries").join(state, matrix.keys, "left")
+        start = matrix.feature_table(terms) if terms else matrix.features
+    elif splits:
+        raise ValueError("learners that hold samples out cannot be given a starting state")
 
     counts = [F.col(splits.get(learner.held_out, "entries")) for learner in learners]
-    given = F.col("weight") if "weight" in state.columns else F.lit(None)
+    given = F.col("weight") if "weight" in start.columns else F.lit(None)
     weights = {
         f"weight_{i}": F.coalesce(given, F.when(entries > 0, float(init)))
         for i, entries in enumerate(counts)
     }
-    return state.withColumns(weights).drop("weight"), counts
+    return start.withColumns(weights).drop("weight"), counts

@@ -1,6 +1,6 @@
 """Samples laid out once for the many passes of an iterative algorithm."""
 
-import copy
+import functools
 import math
 from collections.abc import Mapping, Sequence
 from typing import Self
@@ -27,13 +27,12 @@ class SampleMatrix:
     their weights in a join that has no hot key.
 
     With ``group``, every group of samples has features, and so a model, of its own; group values
-    must not be null. ``cluster_by`` orders the cache so that ``where`` can skip most of it. The
-    ``identity`` columns must be unique and stable. Use the matrix in a ``with`` block, which
-    releases the caches.
+    must not be null. ``cluster_by`` orders the cache so that a pass over some samples can skip
+    most of it. The ``identity`` columns must be unique and stable. Use the matrix in a ``with``
+    block, which releases the caches.
 
     Attributes:
         samples: the cached samples, in the form that ``compact`` gives them.
-        features: the ``keys`` of every feature that occurs, with its number of ``entries``.
         sample_count: the number of samples.
         entry_count: the number of stored entries, usable or not.
     """
@@ -58,13 +57,11 @@ class SampleMatrix:
         if cluster_by:
             placed = placed.sortWithinPartitions(*cluster_by)
         self.samples = placed.persist()
-        self.features = self.feature_table({})
 
         self._entries = expand(self.samples)
-        self._feature_count = self.features.count()
+        self._features: DataFrame | None = None
         self._rare_entries: dict[int, DataFrame] = {}
         self._cutoffs: dict[int, int] = {}
-        self._conditions: tuple[Column, ...] = ()
 
     def __enter__(self) -> Self:
         return self
@@ -73,33 +70,40 @@ class SampleMatrix:
         for cached in (*self._rare_entries.values(), self.samples):
             cached.unpersist()
 
-    def where(self, condition: Column) -> Self:
-        """A view whose ``margins`` cover only the samples that meet the condition."""
-        view = copy.copy(self)
-        view._conditions = (*self._conditions, condition)
-        return view
+    @property
+    def features(self) -> DataFrame:
+        """The ``keys`` of every feature that occurs, with its number of ``entries``."""
+        return self.feature_table({}) if self._features is None else self._features
 
     def feature_table(self, terms: Mapping[str, Column]) -> DataFrame:
-        """``features`` with further sums over each feature's entries."""
+        """Compute ``features`` along with further sums over each feature's entries."""
         sums = feature_sums(self.samples, {"entries": F.lit(1), **terms}, group=self.group)
-        return materialize(feature_rows(sums))
+        table = materialize(feature_rows(sums))
+        self._features = table.select(*self.keys, "entries")
+        return table
 
-    def margins(self, state: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
-        """The samples with one more column per item of ``weights``: their product with it.
+    def margins(
+        self, state: DataFrame, weights: Mapping[str, Column], only: Column | None = None
+    ) -> DataFrame:
+        """The samples, or ``only`` some, with their product with each item of ``weights``.
 
         ``state`` extends ``features`` by the columns that the weights are computed from.
         """
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.where(only)
+
         cutoff = self._broadcast_cutoff(len(self.keys) + len(weights))
         columns = [*self.keys, *(weight.alias(name) for name, weight in weights.items())]
         products = [F.expr(f"coalesce(sum(value * {name}), 0d) AS {name}") for name in weights]
 
         common = F.broadcast(state.where(f"entries >= {cutoff}").select(columns))
-        matched = self._visible(self._entries).join(common, self.keys, "left")
+        matched = chosen(self._entries).join(common, self.keys, "left")
         sums = matched.groupBy(self._identity).agg(*products)
         if cutoff > 1:
             rare = state.where(f"entries < {cutoff}").select(columns)
             rest = (
-                self._visible(self._rare(cutoff))
+                chosen(self._rare(cutoff))
                 .join(rare.hint("merge"), self.keys)
                 .repartition(self._partitions, *self._identity)
                 .groupBy(self._identity)
@@ -110,7 +114,7 @@ class SampleMatrix:
                 *(f"{name} + coalesce(rest.{name}, 0d) AS {name}" for name in weights),
             )
         # Both sides are already partitioned alike, so this join is local to each task.
-        return self._visible(self.samples).join(sums.hint("shuffle_hash"), self._identity)
+        return chosen(self.samples).join(sums.hint("shuffle_hash"), self._identity)
 
     def accumulate(
         self,
@@ -123,10 +127,9 @@ class SampleMatrix:
         sums = feature_sums(scored, terms, totals, self.group)
         return state.join(hash_side(sums, self._feature_count), self.keys, "full")
 
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        for condition in self._conditions:
-            rows = rows.where(condition)
-        return rows
+    @functools.cached_property
+    def _feature_count(self) -> int:
+        return self.features.count()
 
     def _partition_count(self, slots: int) -> int:
         cores = self.spark.sparkContext.defaultParallelism
@@ -146,7 +149,7 @@ class SampleMatrix:
         """The entries of the features below the cutoff, cached in the order of a merge join."""
         if cutoff not in self._rare_entries:
             common = F.broadcast(self.features.where(F.col("entries") >= cutoff).select(self.keys))
-            rare = feature_rows(expand(self.samples)).join(common, self.keys, "left_anti")
+            rare = feature_rows(self._entries).join(common, self.keys, "left_anti")
             rare = rare.repartition(self._partitions, *self.keys).sortWithinPartitions(self.keys)
             self._rare_entries[cutoff] = rare.persist()
             # The planner learns a cache's partitioning only once it is filled.

@@ -44,7 +44,7 @@ class MinibatchDescent:
     def visit(self, batch: Column, step_size: float) -> DataFrame:
         """Learn from the samples for which ``batch`` holds, and return their ``loss`` before it."""
         label, probability = F.col("label"), F.col("probability")
-        scored = self._matrix.where(batch).margins(self._state, {"margin": self._weight})
+        scored = self._matrix.margins(self._state, {"margin": self._weight}, only=batch)
         summed = self._matrix.accumulate(
             self._state,
             scored.withColumn("probability", sigmoid(F.col("margin"))),
