@@ -4,8 +4,8 @@ import os
 
 import pytest
 
+from tests.frames import huge_table_plans
 from tests.odd_tables import write_odd_tables
-from widelogit.plans.lookup import BROADCAST_BUDGET_SETTING
 from widelogit.session import build_session
 
 
@@ -49,30 +49,6 @@ def tables(request):
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for the length of one test."""
-    earlier = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_huge(configure):
-    """Make small tables take the plans of huge ones: no whole broadcasts, many partitions."""
-    configure(
-        {
-            BROADCAST_BUDGET_SETTING: "400",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def as_if_huge(spark):
+    with huge_table_plans(spark):
+        yield

@@ -1,10 +1,12 @@
 """Building small frames and looking at the plans that ran."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from widelogit.plans.layout import small_table
+from widelogit.plans.lookup import BROADCAST_BUDGET_SETTING
 from widelogit.schemas import FEATURES, WEIGHTS
 
 
@@ -22,6 +24,23 @@ def lines_frame(spark: SparkSession, lines: Sequence[str]) -> DataFrame:
     return small_table(spark, enumerate(lines), "line_id bigint, line string")
 
 
+@contextmanager
+def huge_table_plans(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the plans of huge ones: no whole broadcasts, many partitions."""
+    settings = {
+        BROADCAST_BUDGET_SETTING: "400",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def executed_nodes(frame: DataFrame) -> list[str]:
     """Run a frame and describe each node of its final plan, leaving out how caches were built."""
     frame.collect()

@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 from tests import plain
 from tests.comparing import assert_rows
 from tests.odd_tables import tar_of
-from widelogit.jobs.staging import UnknownDatasetError, dataset_folder, stage_dataset
+from widelogit.jobs.staging import (
+    UnknownDatasetError,
+    dataset_folder,
+    stage_dataset,
+    stage_datasets,
+)
 from widelogit.queries import staging, streams
 from widelogit.sources import unpacking
 from widelogit.sources.archives import list_archives
@@ -132,6 +137,12 @@ def test_staging_again_replaces_the_copy_and_lists_damage(spark, tmp_path):
     assert_rows(refused.select("file_name", "status"), [("b.gz", "damaged")])
 
 
+def test_staging_no_dataset_gives_no_lines(spark, tmp_path):
+    (tmp_path / "a.gz").write_bytes(TEXT)
+    downloads = list_archives(spark, str(tmp_path), "A")
+    assert stage_datasets(downloads, {}, [], str(tmp_path / "staged")).select("line").isEmpty()
+
+
 def test_a_dataset_outside_the_catalog_is_refused(spark, tmp_path):
     with pytest.raises(UnknownDatasetError, match=re.escape("['a']")):
         stage_dataset(list_archives(spark, str(tmp_path), "a"), {"A": "gz"}, "a", str(tmp_path))

@@ -46,7 +46,7 @@ def stage_datasets(
     staged = []
     for dataset in datasets:
         folder, own = dataset_folder(root, dataset), F.col("dataset") == dataset
-        write_table(refused(audit.where(own)), f"{folder}/refused")
+        write_table(refused(archives.where(own), audit), f"{folder}/refused")
         lines = unpack_archives(archives.where(own), current.where(own))
         staged.append(write_table(lines, f"{folder}/lines"))
     return union_all(staged) if staged else unpack_archives(archives, current)

@@ -1,22 +1,38 @@
 """Getting rows onto the right number of tasks."""
 
 import functools
+import math
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from widelogit.storage import files
+
+# The amount of input that makes a task of a sensible size.
+TASK_BYTES = 128 << 20
+
+
+def task_count(spark: SparkSession, input_bytes: int) -> int:
+    """How many tasks that much input deserves: at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / TASK_BYTES))
+
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan of few files over all cores, ahead of work that is costly per row.
+    """Spread a scan of a few small files over all cores, ahead of work that is costly per row.
 
-    A table with at least one file per core already keeps the cluster busy and is not shuffled.
-    ``key`` must be close to unique.
+    A table with a file or a full task per core already keeps the cluster busy and is not
+    shuffled. ``key`` must be close to unique.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if len(scan.inputFiles()) >= cores else scan.repartition(cores, key)
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
+        return scan
+    stored = sum(files.total_bytes(spark, unquote(path)) for path in paths)
+    return scan if stored > cores * TASK_BYTES else scan.repartition(cores, key)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

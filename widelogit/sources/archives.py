@@ -1,8 +1,8 @@
 """Tables of downloaded archives: auditing them, choosing the current ones and unpacking those.
 
 An archive table has ``archive_id``, ``dataset``, ``file_name``, ``fetched_at`` and either the
-bytes in ``content`` or the place of a file in ``path``. Gzip cannot be split, so the unit of
-parallelism is the archive; a task streams it and never holds its unpacked text.
+bytes in ``content`` or a file's ``path`` and ``packed_bytes``. Gzip cannot be split, so the unit
+of parallelism is the archive; a task streams it and never holds its unpacked text.
 """
 
 import io
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from widelogit.functions.values import sum_or_zero
+from widelogit.plans.layout import task_count
 from widelogit.sources import unpacking
 from widelogit.storage import files
 from widelogit.storage.scratch import materialize
@@ -59,6 +61,7 @@ def list_archives(spark: SparkSession, path: str, dataset: str) -> DataFrame:
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("fetched_at"),
         "path",
+        F.col("length").alias("packed_bytes"),
     )
 
 
@@ -79,7 +82,7 @@ def write_archive_files(archives: DataFrame, folder: str) -> DataFrame:
             yield batch.drop_columns("content")
 
     path = F.when(F.isnotnull("content"), F.concat(F.lit(f"{folder}/archive-"), "archive_id"))
-    placed = archives.withColumn("path", path)
+    placed = archives.withColumns({"path": path, "packed_bytes": F.length("content")})
     return materialize(placed.mapInArrow(store, placed.drop("content").schema))
 
 
@@ -92,6 +95,8 @@ def audit_archives(archives: DataFrame, catalog: Catalog) -> DataFrame:
     packings = F.create_map(*(F.lit(text) for pair in catalog.items() for text in pair))
     packing = F.try_element_at(packings.cast("map<string, string>"), F.col("dataset"))
     described = archives.withColumn("packing", packing)
+    if "path" in archives.columns:
+        described = _dealt_out(described, archives, "packed_bytes")
     kept = [*IDENTITY, "packing"]
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,9 +113,10 @@ def audit_archives(archives: DataFrame, catalog: Catalog) -> DataFrame:
     return marked.withColumn("status", F.coalesce("fault", "status", F.lit(REPLACED))).drop("fault")
 
 
-def refused(audit: DataFrame) -> DataFrame:
-    """The audited archives that cannot be staged, with the reason in ``status``."""
-    return audit.where(~F.col("status").isin(CURRENT, REPLACED)).select(*IDENTITY, "status")
+def refused(archives: DataFrame, audit: DataFrame) -> DataFrame:
+    """The archives that cannot be staged, as they came, with the audit's reason in ``status``."""
+    faults = audit.where(~F.col("status").isin(CURRENT, REPLACED))
+    return archives.join(faults.select("archive_id", "status"), "archive_id")
 
 
 def latest_archive_ids(archives: DataFrame) -> DataFrame:
@@ -137,8 +143,7 @@ def unpack_archives(archives: DataFrame, chosen: DataFrame, carry: Sequence[str]
                 for lines in _line_batches(archive):
                     yield pa.RecordBatch.from_pylist([archive | lines], schema)
 
-    tasks = archives.sparkSession.sparkContext.defaultParallelism
-    unpacked = selected.repartition(tasks, "archive_id").mapInArrow(
+    unpacked = _dealt_out(selected, chosen, "text_bytes").mapInArrow(
         unpack, _extended(selected.select(kept), _LINE_BATCH)
     )
     lines = unpacked.hint("rebalance").select("*", F.posexplode("lines").alias("offset", "line"))
@@ -146,6 +151,12 @@ def unpack_archives(archives: DataFrame, chosen: DataFrame, carry: Sequence[str]
     return lines.select(*kept, "member_no", "member_name", line_no, "line")
 
 
+def _dealt_out(archives: DataFrame, sizes: DataFrame, column: str) -> DataFrame:
+    """Partition archives by the work that they stand for, which their rows' size does not show."""
+    total = sizes.agg(sum_or_zero(column)).first()[0]
+    return archives.repartition(task_count(archives.sparkSession, total), "archive_id")
+
+
 def _extended(frame: DataFrame, fields: pa.Schema) -> StructType:
     return StructType([*frame.schema, *from_arrow_schema(fields)])
 

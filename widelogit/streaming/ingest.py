@@ -11,6 +11,7 @@ from widelogit.plans.layout import union_all
 from widelogit.schemas import FEATURES
 from widelogit.sources import archives
 from widelogit.sources.libsvm import REJECT, SAMPLE, classify_lines
+from widelogit.storage.scratch import materialize
 from widelogit.storage.upserts import UpsertTable
 from widelogit.streaming.batches import append_batch, bucket, checkpointed, for_each_batch
 
@@ -59,7 +60,7 @@ def staged_files(spark: SparkSession, output: str) -> UpsertTable:
 
 
 def stage_archives(stream: DataFrame, catalog: archives.Catalog, output: str) -> DataStreamWriter:
-    """Keep ``staged_lines`` current, and list the archives that cannot be staged in ``refused``.
+    """Keep ``staged_lines`` current, and put the archives that cannot be staged in ``refused``.
 
     New files go to new segments, and a newer archive takes the place of the one it replaces, so a
     batch rewrites only the segments in which it replaces something.
@@ -68,10 +69,10 @@ def stage_archives(stream: DataFrame, catalog: archives.Catalog, output: str) ->
     register = staged_files(stream.sparkSession, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        audit = archives.audit_archives(batch, catalog)
-        append_batch(archives.refused(audit), f"{output}/refused", batch_id)
+        audit = materialize(archives.audit_archives(batch, catalog))
+        append_batch(archives.refused(batch, audit), f"{output}/refused", batch_id)
         candidates = audit.where(F.col("status") == archives.CURRENT)
-        newest = _newest(candidates, register.read(), batch_id)
+        newest = materialize(_newest(candidates, register.read(), batch_id))
 
         def restage(stored: DataFrame, chosen: DataFrame) -> DataFrame:
             segments = chosen.select("archive_id", *archives.FILE_KEY, "segment")
@@ -103,6 +104,7 @@ def _newest(candidates: DataFrame, registered: DataFrame, batch_id: int) -> Data
         .select(
             *archives.IDENTITY,
             "packing",
+            "text_bytes",
             F.col("staged.archive_id").alias("replaces"),
             F.coalesce("segment", F.concat_ws("-", F.lit(batch_id), segment_no)).alias("segment"),
             bucket(*archives.FILE_KEY),

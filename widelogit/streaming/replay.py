@@ -2,17 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from widelogit.plans.layout import task_count
 from widelogit.session import stream_session
 from widelogit.storage import files
 from widelogit.storage.scratch import scratch_folder
 
 DELIVERIES = 3
-# Stored input per state partition.
-PARTITION_BYTES = 256 << 20
 
 
 def run_available(writer: DataStreamWriter) -> None:
@@ -36,7 +35,7 @@ def replay(
         delivery = F.monotonically_increasing_id() % DELIVERIES
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
 
-    session = stream_session(spark, _state_partitions(spark, files.total_bytes(spark, outbox)))
+    session = stream_session(spark, task_count(spark, files.total_bytes(spark, outbox)))
     stream = session.readStream.schema(table.schema).parquet(f"{inbox}/*")
     numbers = sorted(int(name.partition("=")[2]) for name in files.list_names(spark, outbox))
     for number in numbers:
@@ -52,7 +51,3 @@ def arrival_period(table: DataFrame, time: str, periods: int) -> Column:
     micros = F.unix_micros(time)
     first, last = table.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
     return F.call_function("div", micros - first, F.lit((last - first) // periods + 1))
-
-
-def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, input_bytes // PARTITION_BYTES)
