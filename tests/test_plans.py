@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, rows_of
 from tests.frames import executed_nodes
 from widelogit.plans.layout import small_table
-from widelogit.plans.lookup import frequency_cutoff, lookup
+from widelogit.plans.lookup import BROADCAST_BUDGET_SETTING, frequency_cutoff, lookup
 from widelogit.plans.windows import running_totals, top_k
 from widelogit.queries import evaluation, scoring
 from widelogit.queries.inputs import training_samples
@@ -37,6 +37,14 @@ def test_lookup_never_gathers_a_hot_or_null_key(skewed, even_keys, as_if_huge):
     assert largest < 30_000 / 8
 
 
+def test_lookup_of_a_few_keys_does_not_shuffle_a_huge_table(spark, even_keys, as_if_huge):
+    spark.conf.set(BROADCAST_BUDGET_SETTING, "8000")
+    batch = spark.range(1000).selectExpr("id % 5 AS feature_id")
+    joined = lookup(batch, even_keys, "left")
+    assert_rows(joined, rows_of(batch.join(even_keys, "feature_id", "left")))
+    assert not [node for node in executed_nodes(joined) if is_shuffle(node)]
+
+
 def test_lookup_within_the_budget_does_not_shuffle(skewed, even_keys):
     assert not [node for node in executed_nodes(lookup(skewed, even_keys)) if is_shuffle(node)]
 

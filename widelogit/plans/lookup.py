@@ -41,7 +41,15 @@ def lookup(
     if table_rows <= limit:
         return rows.join(F.broadcast(table), key, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, key, limit).withColumn("_is_hot", F.lit(True)))
+    probed = _key_counts(rows.select(key).sample(PROBE_FRACTION, seed=0))
+    if probed.count() <= PROBE_FRACTION * limit:
+        # A small batch needs so little of the table that the table need only be scanned.
+        used = _key_counts(rows.select(key))
+        if used.count() <= limit:
+            return rows.join(F.broadcast(table.join(F.broadcast(used), key, "left_semi")), key, how)
+
+    hot = probed.where(F.col("count") >= frequency_cutoff(probed, "count", limit))
+    hot_keys = F.broadcast(hot.select(key, F.lit(True).alias("_is_hot")))
     hot_table = F.broadcast(table.join(hot_keys, key, "left_semi"))
     marked = rows.join(hot_keys, key, "left")
     # Null keys match nothing, but they would all be shuffled to the same task.
@@ -78,6 +86,5 @@ def frequency_cutoff(counts: DataFrame, column: str, limit: int) -> int:
     return 1
 
 
-def _hot_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    counts = materialize(rows.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count())
-    return counts.where(F.col("count") >= frequency_cutoff(counts, "count", limit)).select(key)
+def _key_counts(keys: DataFrame) -> DataFrame:
+    return materialize(keys.groupBy(keys.columns).count())

@@ -108,7 +108,7 @@ def audit_archives(archives: DataFrame, catalog: Catalog) -> DataFrame:
 
     schema = _extended(described.select(kept), _FINDINGS)
     inspected = materialize(described.mapInArrow(inspect, schema))
-    current = latest_archive_ids(inspected.where(F.isnull("fault")))
+    current = _latest_ids(inspected.where(F.isnull("fault")))
     marked = inspected.join(current.withColumn("status", F.lit(CURRENT)), "archive_id", "left")
     return marked.withColumn("status", F.coalesce("fault", "status", F.lit(REPLACED))).drop("fault")
 
@@ -119,12 +119,6 @@ def refused(archives: DataFrame, audit: DataFrame) -> DataFrame:
     return archives.join(faults.select("archive_id", "status"), "archive_id")
 
 
-def latest_archive_ids(archives: DataFrame) -> DataFrame:
-    """The ``archive_id`` of the latest archive of each dataset and file name."""
-    latest = F.max(F.struct("fetched_at", "archive_id"))["archive_id"].alias("archive_id")
-    return archives.groupBy(FILE_KEY).agg(latest).select("archive_id")
-
-
 def unpack_archives(archives: DataFrame, chosen: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per line of the archives whose audit rows are in ``chosen``.
 
@@ -146,11 +140,18 @@ def unpack_archives(archives: DataFrame, chosen: DataFrame, carry: Sequence[str]
     unpacked = _dealt_out(selected, chosen, "text_bytes").mapInArrow(
         unpack, _extended(selected.select(kept), _LINE_BATCH)
     )
-    lines = unpacked.hint("rebalance").select("*", F.posexplode("lines").alias("offset", "line"))
+    balanced = unpacked.hint("rebalance", "archive_id", "member_no", "first_line_no")
+    lines = balanced.select("*", F.posexplode("lines").alias("offset", "line"))
     line_no = (F.col("first_line_no") + F.col("offset")).alias("line_no")
     return lines.select(*kept, "member_no", "member_name", line_no, "line")
 
 
+def _latest_ids(archives: DataFrame) -> DataFrame:
+    """The ``archive_id`` of the latest archive of each dataset and file name."""
+    latest = F.max(F.struct("fetched_at", "archive_id"))["archive_id"].alias("archive_id")
+    return archives.groupBy(FILE_KEY).agg(latest).select("archive_id")
+
+
 def _dealt_out(archives: DataFrame, sizes: DataFrame, column: str) -> DataFrame:
     """Partition archives by the work that they stand for, which their rows' size does not show."""
     total = sizes.agg(sum_or_zero(column)).first()[0]

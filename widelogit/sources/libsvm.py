@@ -37,7 +37,11 @@ def read_libsvm(
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every line under the path as ``(file_name, line)``; compressed files are unpacked."""
     file_name = F.col("_metadata.file_path").alias("file_name")
-    return spark.read.text(path).select(file_name, F.col("value").alias("line"))
+    lines = spark.read.text(path).select(file_name, F.col("value").alias("line"))
+    # One task has to unzip a whole file, but it need not also parse it while cores stand idle.
+    zipped = [name for name in lines.inputFiles() if name.endswith(".gz")]
+    is_starved = 0 < len(zipped) < spark.sparkContext.defaultParallelism
+    return lines.hint("rebalance") if is_starved else lines
 
 
 def load_lines(lines: DataFrame, dest: str | None = None, *, strict: bool = False) -> LoadedText:

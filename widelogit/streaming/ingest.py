@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from widelogit.functions.values import sum_or_zero
 from widelogit.plans.layout import union_all
+from widelogit.plans.lookup import lookup
 from widelogit.schemas import FEATURES
 from widelogit.sources import archives
 from widelogit.sources.libsvm import REJECT, SAMPLE, classify_lines
@@ -75,10 +76,13 @@ def stage_archives(stream: DataFrame, catalog: archives.Catalog, output: str) ->
         newest = materialize(_newest(candidates, register.read(), batch_id))
 
         def restage(stored: DataFrame, chosen: DataFrame) -> DataFrame:
-            segments = chosen.select("archive_id", *archives.FILE_KEY, "segment")
-            outdated = chosen.select(F.col("replaces").alias("archive_id"))
+            replaced = F.col("replaces").alias("archive_id"), F.lit(True).alias("is_replaced")
+            outdated = chosen.where(F.isnotnull("replaces")).select(*replaced)
+            kept = lookup(stored, outdated, "left", key="archive_id").where(F.isnull("is_replaced"))
             fresh = archives.unpack_archives(batch, chosen, carry=["segment"])
-            return union_all([stored.join(outdated, "archive_id", "left_anti"), fresh, segments])
+            # A row without a line stands for the file, so even an empty one replaces its copy.
+            headers = chosen.select("archive_id", *archives.FILE_KEY, "segment")
+            return union_all([kept, fresh, headers])
 
         def reregister(stored: DataFrame, chosen: DataFrame) -> DataFrame:
             return union_all([stored.join(chosen, archives.FILE_KEY, "left_anti"), chosen])
