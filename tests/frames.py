@@ -41,6 +41,14 @@ def huge_table_plans(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Discard every cached block and shuffle output, as the death of all executors would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for cache_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cache_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def executed_nodes(frame: DataFrame) -> list[str]:
     """Run a frame and describe each node of its final plan, leaving out how caches were built."""
     frame.collect()

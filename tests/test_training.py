@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import widelogit as wl
 from tests import plain
 from tests.comparing import assert_rows
-from tests.frames import samples_frame
+from tests.frames import lose_executor_data, samples_frame
 from widelogit.queries import training, tuning
 from widelogit.queries.inputs import training_samples
 from widelogit.training import multiclass, selection
@@ -59,11 +59,11 @@ def test_another_label_is_a_target_as_it_stands_and_class_0_in_the_loss(spark):
     assert_rows(fit.curve.select("loss"), [(math.log(2),), (math.log(1 + math.exp(1.5)),)])
 
 
-def test_training_outlives_the_loss_of_every_cache(spark, odd_dir, rows, as_if_huge):
+def test_training_outlives_the_loss_of_its_executor(spark, odd_dir, rows, as_if_huge):
     with SampleMatrix(training_samples(spark, odd_dir)) as matrix:
         descent = Descent(matrix, [Learner(0.01)])
         descent.advance(2)
-        spark.catalog.clearCache()
+        lose_executor_data(spark)
         descent.advance(1)
     dense = plain.Dense.of(rows)
     assert_rows(weights_of(descent.state), zip(dense.ids, dense.descend(4, 0.01)[-1].tolist()))

@@ -35,7 +35,11 @@ def stage_dataset(spark: SparkSession, data_dir: str, output: str | None = None)
     root = output or output_folder(spark, "stage_dataset")
     loaded = load_lines(_stage(spark, data_dir, [GZIP, TAR_GZIP], root), f"{root}/parsed")
     return loaded.samples.select(
-        *("dataset", "file_name", "member_no", "line_no", "label"),
+        "dataset",
+        "file_name",
+        "member_no",
+        "line_no",
+        "label",
         F.col("features.feature_id").alias("feature_ids"),
         F.col("features.value").alias("feature_values"),
     )

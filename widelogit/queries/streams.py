@@ -61,7 +61,9 @@ def stream_hourly_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(feed, lambda stream: monitoring.monitor_hourly_loss(stream, weights, output))
     hours = monitoring.hourly_sums(spark, output).read()
     return hours.select(
-        *("hour_start", "samples", "positives"),
+        "hour_start",
+        "samples",
+        "positives",
         (F.col("probability") / F.col("samples")).alias("mean_probability"),
         (F.col("loss") / F.col("samples")).alias("mean_loss"),
         "late_samples",

@@ -1,7 +1,7 @@
 """Full-batch gradient descent for one or several models that share their passes over the data."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,32 @@ class Iterate(NamedTuple):
     losses: DataFrame
 
 
+@dataclass
+class _Formulas:
+    """The named expressions of all learners, in the order in which a pass evaluates them."""
+
+    margin_weights: dict[str, Column] = field(default_factory=dict)
+    probabilities: dict[str, Column] = field(default_factory=dict)
+    losses: dict[str, Column] = field(default_factory=dict)
+    pulls: dict[str, Column] = field(default_factory=dict)
+    steps: dict[str, Column] = field(default_factory=dict)
+
+    def add(self, i: int, learner: Learner, entries: Column) -> None:
+        """Take in learner ``i``, whose training entries per feature are in ``entries``."""
+        label, held_out = F.expr(learner.label), F.expr(learner.held_out or "false")
+        weight, probability = F.col(f"weight_{i}"), F.col(f"probability_{i}")
+        loss = cross_entropy(label, probability)
+        gradient = penalized(F.col(f"pull_{i}"), entries, weight, learner.reg)
+
+        self.margin_weights[f"margin_{i}"] = weight
+        self.probabilities[f"probability_{i}"] = sigmoid(F.col(f"margin_{i}"))
+        self.losses[f"loss_{i}"] = F.when(held_out, 0.0).otherwise(loss)
+        if learner.held_out:
+            self.losses[f"held_out_loss_{i}"] = F.when(held_out, loss).otherwise(0.0)
+        self.pulls[f"pull_{i}"] = F.when(~held_out, (label - probability) * F.col("value"))
+        self.steps[f"weight_{i}"] = learner.step_size * F.zeroifnull(gradient)
+
+
 class Descent:
     """Gradient descent with a geometrically decaying step.
 
@@ -70,22 +96,9 @@ class Descent:
         self._checkpoints = RollingCheckpoints(keep + 1)
         self.iteration = first_iteration
         self.state, counts = _starting_state(matrix, learners, init, start)
-
-        self._weights, self._outcomes, self._pulls, self._losses, self._steps = {}, {}, {}, {}, {}
+        self._formulas = _Formulas()
         for i, (learner, entries) in enumerate(zip(learners, counts)):
-            label, weight = F.expr(learner.label), F.col(f"weight_{i}")
-            probability = F.col(f"probability_{i}")
-            gradient = penalized(F.col(f"pull_{i}"), entries, weight, learner.reg)
-            held_out = F.expr(learner.held_out or "false")
-            loss = cross_entropy(label, probability)
-
-            self._weights[f"margin_{i}"] = weight
-            self._outcomes[f"probability_{i}"] = sigmoid(F.col(f"margin_{i}"))
-            self._pulls[f"pull_{i}"] = F.when(~held_out, (label - probability) * F.col("value"))
-            self._losses[f"loss_{i}"] = F.when(held_out, 0.0).otherwise(loss)
-            if learner.held_out:
-                self._losses[f"held_out_loss_{i}"] = F.when(held_out, loss).otherwise(0.0)
-            self._steps[f"weight_{i}"] = learner.step_size * F.zeroifnull(gradient)
+            self._formulas.add(i, learner, entries)
 
     def run(self, iterations: int) -> Iterator[Iterate]:
         """Take the loss until that many iterations are done, updating between each two."""
@@ -101,11 +114,12 @@ class Descent:
 
     def update(self, measure: bool = True) -> Iterate:
         """Apply one update, in one pass, and return the state and losses from before it."""
-        losses = self._losses if measure else {}
-        summed = self._matrix.accumulate(self.state, self._scored(), self._pulls, losses)
+        formulas = self._formulas
+        losses = formulas.losses if measure else {}
+        summed = self._matrix.accumulate(self.state, self._scored(), formulas.pulls, losses)
         rate = parameter(self._decay**self.iteration)
-        moved = {weight: F.col(weight) + rate * step for weight, step in self._steps.items()}
-        saved = self._checkpoints.save(summed.withColumns(moved).drop(*self._pulls))
+        moved = {weight: F.col(weight) + rate * step for weight, step in formulas.steps.items()}
+        saved = self._checkpoints.save(summed.withColumns(moved).drop(*formulas.pulls))
 
         totals = total_rows(saved).select(*self._matrix.group, *losses)
         before = Iterate(self.iteration, self.state, totals)
@@ -115,11 +129,12 @@ class Descent:
 
     def losses(self) -> DataFrame:
         """The losses of the current state; read them before the matrix is released."""
-        sums = [sum_or_zero(loss).alias(name) for name, loss in self._losses.items()]
+        sums = [sum_or_zero(loss).alias(name) for name, loss in self._formulas.losses.items()]
         return self._scored().groupBy(self._matrix.group).agg(*sums)
 
     def _scored(self) -> DataFrame:
-        return self._matrix.margins(self.state, self._weights).withColumns(self._outcomes)
+        margins = self._matrix.margins(self.state, self._formulas.margin_weights)
+        return margins.withColumns(self._formulas.probabilities)
 
 
 def weights_of(state: DataFrame, *columns: str) -> DataFrame:
