@@ -59,7 +59,9 @@ def parse_features(line: Column) -> Column:
 
 def format_line(label: Column, features: Column) -> Column:
     """The line that parses back to exactly this label and sparse vector."""
-    tokens = F.transform(features, lambda e: F.concat_ws(":", e["feature_id"] + 1, e["value"]))
+    tokens = F.transform(
+        features, lambda e: F.concat_ws(":", e["feature_id"].cast("decimal(19)") + 1, e["value"])
+    )
     return F.concat_ws(" ", label, tokens)
 
 

@@ -71,7 +71,8 @@ def daily_training(samples: DataFrame, output: str) -> DataFrame:
 
     with SampleMatrix(samples, cluster_by=["event_day"]) as matrix:
         descent = MinibatchDescent(matrix, last.weights if last else None)
-        calendar = sorted(matrix.samples.groupBy("event_day").count().collect())
+        days = matrix.samples.groupBy("event_day").count()
+        calendar = days.orderBy(F.col("event_day").cast("date")).collect()
         for step, (day, count) in enumerate(calendar, last.step + 1 if last else 0):
             losses = descent.visit(F.col("event_day") == day, STEP_DECAY**step / count)
             facts = {"event_day": day, "samples": count, **read_losses(losses)}

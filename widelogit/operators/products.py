@@ -45,7 +45,7 @@ def compact(samples: DataFrame) -> DataFrame:
 
 def expand(compacted: DataFrame) -> DataFrame:
     """The usable entries of compacted samples and the closing row of each sample."""
-    slots = compacted.selectExpr("*", "posexplode(feature_ids) AS (_slot, feature_id)")
+    slots = compacted.selectExpr("*", "posexplode_outer(feature_ids) AS (_slot, feature_id)")
     return (
         slots.selectExpr("*", "get(values, _slot) AS value")
         .where(is_usable_entry() | F.expr("_slot = size(feature_ids) - 1"))

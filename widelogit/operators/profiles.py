@@ -50,12 +50,13 @@ def dataset_profile(classified: DataFrame) -> DataFrame:
 def feature_statistics(samples: DataFrame) -> DataFrame:
     """Frequency, reach, class balance and value range of every feature of labelled samples."""
     ordered = samples.withColumn("features", F.sort_array(usable_features()))
+    # For an inner explode, Spark would infer a filter that sorts every vector a second time.
     entries = ordered.select(
         "source_id",
         "label",
         F.col("features.feature_id").alias("ids"),
-        F.posexplode("features").alias("slot", "entry"),
-    )
+        F.posexplode_outer("features").alias("slot", "entry"),
+    ).where(F.isnotnull("slot"))
     feature_id, value = F.col("entry.feature_id"), F.col("entry.value")
     # Sorting puts a sample's repeats side by side, so samples are counted without a distinct.
     is_first = ~feature_id.eqNullSafe(F.get("ids", F.col("slot") - 1))

@@ -38,7 +38,7 @@ def validate_lines(
 
     With ``strict``, any such line raises ``InvalidLineError``.
     """
-    rejects = libsvm.invalid_lines(text_lines(spark, data_dir))
+    rejects = libsvm.invalid_lines(read_table(spark, data_dir, "sample_lines"))
     quarantine = write_table(
         rejects.select("line_id", "file_name", "line_no", "reason", "token_no", "line"),
         output or output_folder(spark, "validate_lines"),

@@ -59,8 +59,9 @@ class UpsertTable:
     def _prepare(self, changes: DataFrame, combine: Combine) -> None:
         with scratch_scope(self._spark):
             changes = materialize(changes)
-            touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
-            stored = self.read().where(F.col(self._partition).isin(touched))
+            name = F.col(self._partition).cast("string")
+            touched = [row[0] for row in changes.select(name).distinct().collect()]
+            stored = self.read().where(name.isin(touched))
             merged = combine(stored, changes).to(self._schema).hint("rebalance", self._partition)
             merged.write.mode("overwrite").parquet(self._pending)
 
