@@ -115,7 +115,7 @@ def test_a_lone_fold_is_judged_by_an_empty_model(spark):
 
 
 def test_classes_compete_across_panels(spark, monkeypatch):
-    monkeypatch.setattr(multiclass, "PANEL_WIDTH", 2)
+    monkeypatch.setattr("widelogit.operators.models.PANEL_WIDTH", 2)
     samples = samples_frame(spark, [(label, [(label, 1.0)]) for label in (4, 5, 6)] + [(None, [])])
     predicted = multiclass.one_vs_rest(samples, 1, 0.1)
     assert_rows(predicted.drop("margin"), [(0, 4), (1, 5), (2, 6), (3, 4)])

@@ -15,6 +15,11 @@ from widelogit.plans.layout import small_table, union_all
 PANEL_WIDTH = 16
 
 
+def panels_of(items: Sequence) -> list[Sequence]:
+    """Cut a sequence into runs of at most ``PANEL_WIDTH``."""
+    return [items[at : at + PANEL_WIDTH] for at in range(0, len(items), PANEL_WIDTH)]
+
+
 def finite_weights(models: DataFrame) -> DataFrame:
     """The stored weights that count; one that is NaN or infinite is as good as absent."""
     return models.where(is_finite("weight"))
@@ -33,7 +38,7 @@ class Panel:
     """
 
     weights: DataFrame
-    names: Mapping[str, str | None]
+    names: Mapping[str, str]
     max_rows: int
 
     def sample_sums(self, samples: DataFrame, **terms: Callable[[str], Column]) -> DataFrame:
@@ -49,7 +54,7 @@ class Panel:
         """A generator that turns a wide row into one row per model, with its ``model_name``."""
         rows = [
             F.struct(
-                F.lit(name).cast("string").alias("model_name"),
+                F.lit(name).alias("model_name"),
                 *(field(w).alias(alias) for alias, field in fields.items()),
             )
             for w, name in self.names.items()
@@ -67,7 +72,7 @@ class ModelSet:
         self._models = models
         self._sizes = dict(sorted(models.groupBy("model_name").count().collect()))
 
-    def panel(self, names: Sequence[str | None]) -> Panel:
+    def panel(self, names: Sequence[str]) -> Panel:
         """The named models side by side; a name that the table lacks is a model without weights."""
         columns = {f"model{index}": name for index, name in enumerate(names)}
         stored, weight = F.col("model_name"), F.col("weight")
@@ -81,11 +86,10 @@ class ModelSet:
 
     def map_panels(self, evaluate: Callable[[Panel], DataFrame]) -> DataFrame:
         """The union of ``evaluate`` over panels that together hold every model."""
-        names = list(self._sizes)
-        if not names:
-            return evaluate(self.panel([None])).where(F.lit(False))
-        starts = range(0, len(names), PANEL_WIDTH)
-        return union_all(evaluate(self.panel(names[at : at + PANEL_WIDTH])) for at in starts)
+        if not self._sizes:
+            # A stand-in model gives the empty result its columns.
+            return evaluate(self.panel([""])).where(F.lit(False))
+        return union_all(evaluate(self.panel(names)) for names in panels_of(list(self._sizes)))
 
     def margins(self, samples: DataFrame) -> DataFrame:
         """One row per sample and model, with ``model_name`` and ``margin`` but no vector."""

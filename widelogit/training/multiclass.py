@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widelogit.defaults import REGULARIZATION
-from widelogit.operators.models import PANEL_WIDTH
+from widelogit.operators.models import panels_of
 from widelogit.operators.products import sample_sums
 from widelogit.plans.layout import union_all
 from widelogit.training.descent import Descent, Learner
@@ -32,8 +32,7 @@ def one_vs_rest(
 
     winners = []
     with SampleMatrix(training) as matrix:
-        for at in range(0, len(classes), PANEL_WIDTH):
-            panel = classes[at : at + PANEL_WIDTH]
+        for panel in panels_of(classes):
             learners = [Learner(step_size, reg, label=f"int(label = {label})") for label in panel]
             descent = Descent(matrix, learners)
             descent.advance(updates)
