@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from widelogit.schemas import TABLES
 
@@ -36,9 +37,11 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence], tolerance: floa
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
-    """Assert that a frame has the columns and rows of a DuckDB statement."""
+    """Assert that a frame has the columns, types and rows of a DuckDB statement."""
     expected = run_sql(data_dir, statement)
-    assert actual.columns == expected.column_names
+    assert actual.dtypes == [
+        (field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)
+    ]
     assert_rows(actual, rows_of(expected))
 
 

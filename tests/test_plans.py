@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
 from tests.frames import executed_nodes
+from widelogit.functions.parameters import parameter
 from widelogit.plans.layout import small_table
 from widelogit.plans.lookup import BROADCAST_BUDGET_SETTING, frequency_cutoff, lookup
 from widelogit.plans.windows import running_totals, top_k
@@ -95,6 +96,16 @@ def test_a_pass_over_a_huge_model_adds_only_the_rare_features(spark, data_dir, a
     assert sorted(keys) == ["feature_id"] * 3 + ["sample_id"]
 
 
+def test_a_new_parameter_value_compiles_no_code(spark):
+    metrics = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics
+    compilations = []
+    for value in (0.125, 0.375):
+        scaled = spark.range(2).toDF("feature_id").select(parameter(value) * F.col("feature_id"))
+        assert_rows(scaled, [(0.0,), (value,)])
+        compilations.append(metrics.METRIC_COMPILATION_TIME().getCount())
+    assert compilations[0] == compilations[1]
+
+
 def pass_nodes(spark, data_dir):
     with SampleMatrix(training_samples(spark, data_dir)) as matrix:
         scored = matrix.margins(matrix.features, {"margin": 1 / F.col("entries")})

@@ -97,11 +97,9 @@ def convergence_check(
     """Each model's ``penalty`` and ``objective``, and the size of its gradient."""
 
     def per_feature(panel: Panel) -> DataFrame:
-        scored = _with_vectors(samples, panel.margins(samples.select("sample_id", "features")))
-        margin = {w: F.col(f"{w}_margin") for w in panel.names}
-        terms = {f"{w}_pull": _pull(margin[w]) for w in panel.names} | {"entries": F.lit(1)}
-        losses = {f"{w}_loss": margin_loss(margin[w]) for w in panel.names}
-        sums = feature_sums(scored, terms, losses).join(panel.weights, "feature_id", "left")
+        per_sample = panel.margins(samples.select("sample_id", "features"))
+        sums = _back_project(samples, per_sample, [f"{w}_" for w in panel.names])
+        sums = sums.join(panel.weights, "feature_id", "left")
         entries = F.col("entries")
         return sums.select(
             panel.stack(
@@ -128,16 +126,17 @@ def convergence_check(
 def _pulls(
     samples: DataFrame, weights: DataFrame, absent: float, group: Sequence[str]
 ) -> DataFrame:
-    vectors = samples.select("sample_id", "features")
-    scored = _with_vectors(samples, margins(vectors, weights, absent))
-    margin = F.col("margin")
-    terms = {"pull": _pull(margin), "entries": F.lit(1)}
-    return feature_sums(scored, terms, {"loss": margin_loss(margin)}, group)
+    per_sample = margins(samples.select("sample_id", "features"), weights, absent)
+    return _back_project(samples, per_sample, [""], group)
 
 
-def _with_vectors(samples: DataFrame, per_sample: DataFrame) -> DataFrame:
-    return compact(samples).join(per_sample, "sample_id")
-
-
-def _pull(margin: Column) -> Column:
-    return (F.col("label") - sigmoid(margin)) * F.col("value")
+def _back_project(
+    samples: DataFrame, per_sample: DataFrame, prefixes: Sequence[str], group: Sequence[str] = ()
+) -> DataFrame:
+    """``feature_sums`` with ``entries``, and a ``pull`` and ``loss`` for each prefixed margin."""
+    margin = {prefix: F.col(f"{prefix}margin") for prefix in prefixes}
+    residuals = {f"{p}residual": F.col("label") - sigmoid(margin[p]) for p in prefixes}
+    pulls = {f"{p}pull": F.col(f"{p}residual") * F.col("value") for p in prefixes}
+    losses = {f"{p}loss": margin_loss(margin[p]) for p in prefixes}
+    scored = compact(samples).join(per_sample, "sample_id").withColumns(residuals)
+    return feature_sums(scored, {"entries": F.lit(1), **pulls}, losses, group)
