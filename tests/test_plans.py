@@ -12,6 +12,7 @@ from widelogit.plans.lookup import BROADCAST_BUDGET_SETTING, frequency_cutoff, l
 from widelogit.plans.windows import running_totals, top_k
 from widelogit.queries import evaluation, scoring
 from widelogit.queries.inputs import training_samples
+from widelogit.training.descent import Descent, Learner
 from widelogit.training.matrix import SampleMatrix
 
 
@@ -96,6 +97,16 @@ def test_a_pass_over_a_huge_model_adds_only_the_rare_features(spark, data_dir, a
     assert sorted(keys) == ["feature_id"] * 3 + ["sample_id"]
 
 
+def test_plans_do_not_grow_with_the_iterations(spark, odd_dir):
+    sizes = set()
+    with SampleMatrix(training_samples(spark, odd_dir)) as matrix:
+        descent = Descent(matrix, [Learner(0.01)])
+        for _ in range(3):
+            descent.update()
+            sizes.add(len(executed_nodes(descent.losses())))
+    assert len(sizes) == 1
+
+
 def test_a_new_parameter_value_compiles_no_code(spark):
     metrics = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics
     compilations = []
