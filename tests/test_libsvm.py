@@ -13,6 +13,7 @@ from tests.frames import lines_frame, samples_frame
 from tests.odd_tables import INVALID_LINES, VALID_LINES
 from widelogit.queries import text
 from widelogit.sources import libsvm
+from widelogit.sources.tables import write_table
 
 
 def contents(samples):
@@ -64,6 +65,15 @@ def test_a_load_replaces_the_earlier_one(spark, tmp_path):
     assert rejects.isEmpty()
 
 
+@pytest.mark.parametrize("write", [libsvm.load_lines, libsvm.write_lines, write_table])
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_other_files_are_never_replaced(spark, tmp_path, write, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write(lines_frame(spark, ["1 1:1"]), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_strict_mode_quotes_an_invalid_line(spark, odd_dir):
     libsvm.load_lines(lines_frame(spark, ["1 1:1"]), strict=True)
     with pytest.raises(libsvm.InvalidLineError, match="bad_entry.*'1 1:x'"):
@@ -90,7 +100,7 @@ def test_formatting_then_parsing_loses_nothing(spark, samples):
 
 
 def test_export_writes_every_labelled_sample_exactly(spark, odd_dir, tmp_path):
-    (tmp_path / "earlier.txt").write_text("1 1:1\n")
+    libsvm.write_libsvm(samples_frame(spark, [(1, [(0, 1.0)])]), str(tmp_path))
     exported = text.export_libsvm(spark, odd_dir, str(tmp_path)).collect()
     expected = {
         row["sample_id"]: (max(row["label"], 0), plain.usable(row["features"]))

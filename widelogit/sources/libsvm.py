@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from widelogit.functions import libsvm
 from widelogit.functions.values import usable_features
+from widelogit.storage import files
 from widelogit.storage.scratch import scratch_folder
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -53,6 +54,7 @@ def load_lines(lines: DataFrame, dest: str | None = None, *, strict: bool = Fals
     """
     spark = lines.sparkSession
     dest = dest or scratch_folder(spark, "samples").path
+    files.check_replaceable(spark, dest)
     if "sample_id" not in lines.columns:
         lines = lines.withColumn("sample_id", F.monotonically_increasing_id())
     classified = classify_lines(lines)
@@ -113,6 +115,7 @@ def format_lines(samples: DataFrame) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column as a folder of text files, replacing an earlier one."""
+    files.check_replaceable(lines.sparkSession, path)
     # Text readers swallow a byte order mark at the start of a file, so a first line that begins
     # with one is given a second. The low 33 bits of the id number the rows of a task, provided it
     # is computed there; the generator keeps Spark from folding it into a local relation.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from widelogit.schemas import TABLES
+from widelogit.storage import files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,5 +13,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a table, replacing an earlier one, and return it as read back."""
+    files.check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

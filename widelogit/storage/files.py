@@ -21,6 +21,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if the path holds anything but the output of a Spark write.
+
+    Replacing a table clears its folder, which a mistyped path must not do to other files.
+    """
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    for name in list_names(spark, path):
+        if not (name.startswith("part-") or "=" in name):
+            raise FileExistsError(f"will not replace {path}: {name} is not from an earlier run")
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under a folder."""
     system, location = _resolve(spark, folder)
