@@ -67,12 +67,26 @@ def hash_side(table: DataFrame, max_rows: int) -> DataFrame:
     return table.hint("shuffle_hash") if fits else table
 
 
-def broadcast_row_limit(spark: SparkSession, columns: int) -> int:
-    """How many rows of that many fixed-width columns fit the session's broadcast budget."""
+def join_side(frame: DataFrame) -> DataFrame:
+    """Compute one side of a join now, and have it broadcast if its measured size fits the budget.
+
+    Rows may be of any width: they are measured as JSON, which is about as long as Spark's format.
+    """
+    rows = materialize(frame)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16)).first()[0] or 0
+    return F.broadcast(rows) if size <= broadcast_budget(frame.sparkSession) else rows
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """How many bytes one broadcast may hold in this session."""
     switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     default = FRUGAL_BUDGET if switched_off else DEFAULT_BUDGET
-    budget = int(spark.conf.get(BROADCAST_BUDGET_SETTING, str(default)))
-    return budget // (16 + 8 * columns)
+    return int(spark.conf.get(BROADCAST_BUDGET_SETTING, str(default)))
+
+
+def broadcast_row_limit(spark: SparkSession, columns: int) -> int:
+    """How many rows of that many fixed-width columns fit the session's broadcast budget."""
+    return broadcast_budget(spark) // (16 + 8 * columns)
 
 
 def frequency_cutoff(counts: DataFrame, column: str, limit: int) -> int:
