@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widelogit.llm.bpe import round_trip
 from widelogit.llm.mixing import cyclic_weights, plan_mix
 from widelogit.llm.tables import read_corpus_table
 
@@ -18,3 +19,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     per_row = plan.select("*", F.explode(F.sequence(F.lit(1), "rows")))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return per_row.select("row.doc_id", "size", "source_size", "target", taken, "rate", "copies")
+
+
+def tokenized(documents: DataFrame) -> DataFrame:
+    """Each row's number of tokens, the SHA-256 of its ids and of their decoding, and the ids."""
+    return round_trip(documents).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, to count its tokens and prove that no byte is lost."""
+    return tokenized(read_corpus_table(spark, data_dir, "documents")).drop("ids")
