@@ -2,9 +2,9 @@
 
 1. One scan hashes each set, so that equal sets become one class, and counts common shingles. That
    gives a global order with the common shingles last.
-2. Similar sets share a shingle among their first few, their prefixes. All holders of a prefix
-   shingle go to the *cell* named after the smallest of them, so near copies, which share hundreds
-   of shingles, meet in a few cells. A set that shares none is never shuffled.
+2. Similar sets share several shingles among their first, their prefixes. All holders of a prefix
+   shingle belong to the *cell* named after the smallest of them, so near copies meet in a few
+   cells. A set stays away from the cells that it has only by chance, and most sets join none.
 3. Cells are cut into *tiles* of bounded size, and each tile is joined by a prefix tree.
 
 The order steers only the cost. The result is exact up to collisions of 63-bit shingle hashes.
@@ -15,6 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,9 @@ from widelogit.storage.scratch import materialize
 
 # A shingle is counted in every portion of the corpus in which this many documents have it.
 MIN_LOCAL_COUNT = 3
+# A prefix is one shingle longer than the prefix filter needs for every so many in the set. Similar
+# sets then share that many more shingles in their prefixes (Wang, Li and Feng, 2012).
+SHINGLES_PER_EXTENSION = 12
 
 
 class JaccardJoin:
@@ -68,10 +72,9 @@ class JaccardJoin:
 
         texts = texts.where(F.isnotnull("doc_id"))
         places = _cells(texts, width, self._threshold, order).join(self.membership, "doc_id")
-        places = materialize(places.groupBy("cell", "class_id").agg(F.max("n_shingles").alias("n")))
-        cells = places.groupBy("cell").agg(F.count("*").alias("sets"), self._blocks("blocks"))
-        cells = materialize(cells.where(F.col("sets") > 1).drop("sets"))
-        self._places = materialize(lookup(places, cells, key="cell"))
+        places = places.groupBy("cell", "class_id", F.col("n_shingles").alias("n"))
+        places = self._in_company(places.agg(F.max("shared").alias("shared")))
+        self._places = materialize(self._in_company(self._necessary(places)))
 
         needed = join_side(self._places.select(F.col("class_id").alias("doc_id")).distinct())
         sets = _ordered_sets(texts.join(needed, "doc_id", "left_semi"), width, order)
@@ -106,6 +109,26 @@ class JaccardJoin:
             roots = connected_components(roots.union(across.drop("similarity")))
         return _with_component(self.membership, roots, "doc_id").drop("class_id")
 
+    def _in_company(self, places: DataFrame) -> DataFrame:
+        """The places in cells of more than one set, with the cell's number of ``blocks``."""
+        places = materialize(places)
+        cells = places.groupBy("cell").agg(F.count("*").alias("sets"), self._blocks("blocks"))
+        return lookup(places, materialize(cells.where(F.col("sets") > 1).drop("sets")), key="cell")
+
+    def _necessary(self, places: DataFrame) -> DataFrame:
+        """The places without which a link might be missed.
+
+        A set shares at least ``needed`` prefix shingles with each of its partners. With fewer in
+        all its cells it has no partner. Otherwise it may skip cells that hold less than half that
+        many: since a partner skips less than half too, they still meet in one.
+        """
+        least_partner = F.ceil(F.col("n") * self._threshold.numerator / self._threshold.denominator)
+        needed = 1 + F.floor(least_partner / SHINGLES_PER_EXTENSION)
+        of_set = Window.partitionBy("class_id", "n")
+        so_far = F.sum("shared").over(of_set.orderBy("shared", "cell"))
+        stays = (F.sum("shared").over(of_set) >= needed) & (2 * so_far >= needed)
+        return places.withColumn("stays", stays).where("stays").select("cell", "class_id", "n")
+
     def _blocks(self, name: str) -> Column:
         sets, shingles = self._block_limits
         needed = F.ceil(F.greatest(F.count("*") / sets, F.sum("n") / shingles))
@@ -193,8 +216,8 @@ def _classes(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _cells(texts: DataFrame, width: int, threshold: Fraction, order) -> DataFrame:
-    """``doc_id`` and ``cell`` for the shingles that are in more than one prefix.
+def _cells(texts: DataFrame, width: int, threshold: Fraction, order: Broadcast) -> DataFrame:
+    """``doc_id``, ``cell`` and how many of the document's prefix shingles are ``shared`` there.
 
     A common shingle's cell is known from the broadcast. Only the others, which are too rare to
     overload a task, are grouped to find their smallest holder.
@@ -203,26 +226,28 @@ def _cells(texts: DataFrame, width: int, threshold: Fraction, order) -> DataFram
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, ranks, cells = order.value
         for sets in shingle_sets(batches, width):
-            sets = in_global_order(sets, common, ranks)
-            least_overlap = -(-sets.sizes * threshold.numerator // threshold.denominator)
-            lengths = np.minimum(sets.sizes - least_overlap + 1, sets.sizes)
+            sets, sizes = in_global_order(sets, common, ranks), sets.sizes
+            least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
+            lengths = np.minimum(sizes - least_overlap + 1 + sizes // SHINGLES_PER_EXTENSION, sizes)
             items = sets.items[ranges(sets.offsets[:-1], lengths)]
             ids, rare = np.repeat(sets.ids.to_numpy(), lengths), items < 0
-            unknown = pa.nulls(int(rare.sum()), pa.int64())
-            yield pa.record_batch({"doc_id": ids[rare], "cell": unknown, "shingle": items[rare]})
-            known = pa.table({"doc_id": ids[~rare], "cell": cells[items[~rare]]})
-            known = known.group_by(["doc_id", "cell"], use_threads=False).aggregate([])
-            yield from known.append_column("shingle", pa.nulls(len(known), pa.int64())).to_batches()
+            unknown = pa.nulls(len(items), pa.int64())
+            for columns in (
+                [ids[rare], unknown.filter(rare), items[rare]],
+                [ids[~rare], cells[items[~rare]], unknown.filter(~rare)],
+            ):
+                yield from pa.table(columns, ["doc_id", "cell", "shingle"]).to_batches(100_000)
 
     postings = texts.mapInArrow(prefixes, "doc_id long, cell long, shingle long")
     postings = postings.withColumn("shingle", F.coalesce("shingle", F.xxhash64("doc_id", "cell")))
     holders = Window.partitionBy("shingle")
     least, greatest = F.min("doc_id").over(holders), F.max("doc_id").over(holders)
-    cell = F.coalesce("cell", F.when(least != greatest, least))
-    return postings.select("doc_id", cell.alias("cell")).dropna().distinct()
+    cell = F.coalesce("cell", F.when(least != greatest, least)).alias("cell")
+    shared = postings.select("doc_id", cell).dropna()
+    return shared.groupBy("doc_id", "cell").agg(F.count("*").alias("shared"))
 
 
-def _ordered_sets(texts: DataFrame, width: int, order) -> DataFrame:
+def _ordered_sets(texts: DataFrame, width: int, order: Broadcast) -> DataFrame:
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in shingle_sets(batches, width):
             sets = in_global_order(sets, *order.value[:2])

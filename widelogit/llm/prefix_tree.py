@@ -74,7 +74,7 @@ class Tile:
     def join(
         self, stored: Sequence[bool], probing: Sequence[bool]
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For stored sets: the index, those of the similar probing sets, and their overlaps."""
+        """For stored sets: the index, those of other, similar probing sets, and the overlaps."""
         root = Node(self._codes[:0])
         for member in np.flatnonzero(self._viable & stored).tolist():
             root.insert(member, self._path(member), int(self.sizes[member]))
@@ -86,13 +86,15 @@ class Tile:
             if len(node.edge):
                 depth += len(node.edge)
                 overlaps = overlaps + self._overlaps(node.edge)[probes]
-                at_most = np.minimum(self._left_after(node.edge[-1], probes), node.longest_path - depth)
+                left = self._left_after(node.edge[-1], probes)
+                at_most = np.minimum(left, node.longest_path - depth)
                 alive = self._suffices(overlaps + at_most, self.sizes[probes] + node.smallest_set)
                 probes, overlaps = probes[alive], overlaps[alive]
             if not len(probes):
                 continue
             for member in node.members:
                 similar = self._suffices(overlaps, self.sizes[probes] + self.sizes[member])
+                similar &= probes != member
                 yield member, probes[similar], overlaps[similar]
             pending.extend((child, depth, probes, overlaps) for child in node.children.values())
 
