@@ -39,10 +39,10 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 40, min_documents: int =
     words = dropped.groupBy(
         F.struct("doc_id", "content").alias("row"),
         (F.col("position") / WORD_BITS).cast("int").alias("word"),
-    ).agg(F.bit_or(bit(F.col("position") % WORD_BITS)).alias("bits"), F.count("*").alias("lines"))
+    ).agg(F.bit_or(bit(F.col("position") % WORD_BITS)).alias("bits"))
     entries = F.sort_array(F.collect_list(F.struct("word", F.bitwise_not("bits"))))
     return words.groupBy("row").agg(
-        F.sum("lines").alias("n_dropped"), F.map_from_entries(entries).alias("keep")
+        F.sum(F.bit_count("bits")).alias("n_dropped"), F.map_from_entries(entries).alias("keep")
     )
 
 
