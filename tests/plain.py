@@ -127,3 +127,12 @@ class Dense:
             moved = np.sign(moved) * np.maximum(np.abs(moved) - step * l1, 0)
             weights, ahead = moved, moved + t / (t + 3) * (moved - weights)
         return self.objective(weights, reg, l1)
+
+    def sparse_minimum(self, l1: float) -> float:
+        """The lowest L1 objective of a few badly scaled features, by minimizing quadratic bounds."""
+        weights = np.full(len(self.ids), 1e-3)
+        for _ in range(5000):
+            ridge = l1 / np.maximum(np.abs(weights), 1e-12)
+            curvature = self.values.T @ self.values / 4 + np.diag(ridge)
+            weights += np.linalg.solve(curvature, self.gradient(weights, reg=0) - ridge * weights)
+        return self.objective(weights, 0, l1)

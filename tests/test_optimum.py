@@ -8,8 +8,10 @@ import pytest
 from tests import plain
 from tests.comparing import assert_rows
 from tests.frames import samples_frame
+from widelogit.jobs.scoring import fit_and_predict
 from widelogit.queries import tuning
-from widelogit.training.optimum import Penalty, minimize
+from widelogit.sources.tables import read_table
+from widelogit.training.optimum import NoConvergenceError, Penalty, minimize
 from widelogit.training.spectrum import safe_step_size
 
 
@@ -53,10 +55,31 @@ def test_one_huge_value_does_not_end_the_sparse_fit_early(spark):
     assert fit.curve.agg({"objective": "min"}).first()[0] <= 1.02 * minimum
 
 
-def test_running_out_of_passes_gives_a_warning(spark):
-    samples = samples_frame(spark, [(1, [(0, 1.0), (1, 5.0)]), (0, [(1, 1.0)])])
-    with pytest.warns(RuntimeWarning, match="no convergence"):
-        minimize(samples, Penalty(l2=1e-3), tolerance=1e-9, max_passes=2)
+def test_correlated_unscaled_features_do_not_end_the_sparse_fit_early(spark):
+    chance = np.random.default_rng(0)
+    labels, rotation = chance.integers(0, 2, 400), np.linalg.qr(chance.normal(size=(12, 12)))[0]
+    latent = chance.normal(size=(400, 12)) * np.geomspace(1000, 30, 12)
+    latent[:, -1] = 2 * labels - 1 + 0.3 * chance.normal(size=400)
+    dense = plain.Dense(list(range(12)), latent @ rotation.T, np.full(12, 400.0), labels)
+    samples = [(y, list(enumerate(x))) for y, x in zip(labels.tolist(), dense.values.tolist())]
+
+    fit = minimize(samples_frame(spark, samples), Penalty(l1=2.0), tolerance=0.02)
+    weights = dense.vector(dict(fit.weights.drop("entries").collect()))
+    assert dense.objective(weights, reg=0, l1=2) <= 1.02 * dense.sparse_minimum(l1=2)
+
+
+def test_a_fit_that_cannot_be_proven_raises_and_writes_nothing(spark, tmp_path):
+    samples = samples_frame(spark, [(1, [(0, 1.0)]), (1, [(0, 2.0)]), (0, [(0, 1.0)])])
+    with pytest.raises(NoConvergenceError):
+        fit_and_predict(samples, samples, f"{tmp_path}/model", Penalty(l2=1.0), tolerance=-1e-6)
+    assert not list(tmp_path.iterdir())
+
+
+def test_held_out_labels_do_not_affect_the_predictions(spark, odd_dir, tmp_path):
+    training, holdout = (read_table(spark, odd_dir, f"{t}_samples") for t in ("train", "holdout"))
+    flipped = holdout.withColumn("label", 1 - holdout.label)
+    predicted = fit_and_predict(training, flipped, str(tmp_path))
+    assert_rows(predicted, tuning.predict_holdout(spark, odd_dir).collect())
 
 
 def test_held_out_predictions_rank_well(spark, data_dir):
