@@ -11,6 +11,7 @@ import widelogit as wl
 from tests import plain
 from tests.comparing import assert_rows, rows_of
 from tests.frames import samples_frame, weights_frame
+from widelogit.operators.attribution import feature_ablation
 from widelogit.operators.models import PANEL_WIDTH, ModelSet
 from widelogit.plans.layout import small_table
 from widelogit.queries import evaluation
@@ -99,3 +100,9 @@ def test_recalibration_is_the_best_monotone_fit(spark, odd_dir):
             for at in range(len(edges))
         ]
         assert buckets.probability.tolist() == pytest.approx(best)
+
+
+def test_ablation_of_a_dominant_feature_leaves_the_other_terms(spark):
+    samples = samples_frame(spark, [(1, [(0, 1e17), (1, 2.0)])])
+    ablated = feature_ablation(samples, weights_frame(spark, {0: 1.0, 1: 1.0}))
+    assert_rows(ablated, [(0, 1, 0.0, math.log1p(math.exp(-2))), (1, 1, 0.0, 0.0)])

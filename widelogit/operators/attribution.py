@@ -68,18 +68,22 @@ def explain_predictions(samples: DataFrame, weights: DataFrame, k: int) -> DataF
 def feature_ablation(samples: DataFrame, weights: DataFrame) -> DataFrame:
     """The loss of the labelled samples that hold a feature, with its weight and without it.
 
-    The margin is linear, so dropping a weight only subtracts its contribution: one pass measures
-    every feature.
+    The margin is linear, so without a weight it is the sum of the contributions before and after
+    its own: one pass measures every feature. Subtracting instead would cancel beside a huge term.
     """
     parts = contributions(samples.select("sample_id", "label", "features"), weights)
-    margin = F.col("margin")
+    sample, total = Window.partitionBy("sample_id"), F.sum("contribution")
+    before, after = (
+        F.zeroifnull(total.over(sample.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)))
+        for order in (F.asc("feature_id"), F.desc("feature_id"))
+    )
     return (
-        parts.withColumn("margin", F.sum("contribution").over(Window.partitionBy("sample_id")))
+        parts.withColumns({"margin": total.over(sample), "others": before + after})
         .groupBy("feature_id")
         .agg(
             F.count("*").alias("samples"),
-            F.sum(margin_loss(margin)).alias("loss_with"),
-            F.sum(margin_loss(margin - F.col("contribution"))).alias("loss_without"),
+            F.sum(margin_loss(F.col("margin"))).alias("loss_with"),
+            F.sum(margin_loss(F.col("others"))).alias("loss_without"),
         )
     )
 

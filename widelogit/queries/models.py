@@ -113,10 +113,14 @@ FEATURE_ABLATION_SQL = f"""
 WITH {sql.samples("holdout_samples")}, {sql.SCORED_BY_LIVE},
 parts AS (
     SELECT sample_id, feature_id, sum(value * weight) AS part
-    FROM entries JOIN live USING (feature_id) WHERE weight <> 0 GROUP BY ALL)
+    FROM entries JOIN live USING (feature_id) WHERE weight <> 0 GROUP BY ALL),
+remainders AS (
+    SELECT sample_id, feature_id, sum(part) OVER (PARTITION BY sample_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS rest
+    FROM parts)
 SELECT feature_id, count(*) AS samples, sum(loss) AS loss_with,
-    sum({sql.loss("z - part")}) AS loss_without
-FROM parts JOIN scored USING (sample_id) GROUP BY feature_id
+    sum({sql.loss("coalesce(rest, 0)")}) AS loss_without
+FROM remainders JOIN scored USING (sample_id) GROUP BY feature_id
 """
 
 
