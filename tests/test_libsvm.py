@@ -110,3 +110,10 @@ def test_export_writes_every_labelled_sample_exactly(spark, odd_dir, tmp_path):
     assert {row.sample_id: plain.parse(row.line) for row in exported} == expected
     assert all(row.line.count(" ") == row.entries for row in exported)
     assert contents(libsvm.read_libsvm(spark, str(tmp_path)).samples) == sorted(expected.values())
+
+
+def test_a_failed_strict_load_leaves_the_earlier_table(spark, tmp_path):
+    loaded = libsvm.load_lines(lines_frame(spark, ["1 1:1"]), str(tmp_path))
+    with pytest.raises(libsvm.InvalidLineError):
+        libsvm.load_lines(lines_frame(spark, ["0 2:1", "broken"]), str(tmp_path), strict=True)
+    assert_rows(loaded.samples.select("label"), [(1,)])

@@ -50,11 +50,13 @@ def load_lines(lines: DataFrame, dest: str | None = None, *, strict: bool = Fals
 
     An earlier load in ``dest`` is replaced; without ``dest`` the tables go to scratch space.
     Lines that bring no ``sample_id`` are given one, which the write makes stable. With ``strict``,
-    an invalid line raises ``InvalidLineError``.
+    an invalid line raises ``InvalidLineError`` before anything is written.
     """
     spark = lines.sparkSession
     dest = dest or scratch_folder(spark, "samples").path
     files.check_replaceable(spark, dest)
+    if strict:
+        fail_on_rejects(invalid_lines(lines))
     if "sample_id" not in lines.columns:
         lines = lines.withColumn("sample_id", F.monotonically_increasing_id())
     classified = classify_lines(lines)
@@ -64,8 +66,6 @@ def load_lines(lines: DataFrame, dest: str | None = None, *, strict: bool = Fals
     stored = spark.read.schema(classified.schema).parquet(dest)
     samples = stored.where(F.col("kind") == SAMPLE).drop("kind", "line", "reason", "token_no")
     rejects = stored.where(F.col("kind") == REJECT).drop("kind", "label", "features")
-    if strict:
-        fail_on_rejects(rejects)
     return LoadedText(samples, rejects)
 
 

@@ -1,10 +1,16 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# What a Spark write leaves: part files, its success marker, and their checksums.
+_WRITTEN_FILE = re.compile(r"\.?(part-\d+[-.].*|_SUCCESS)(\.crc)?")
+# Where a write that died has left its unfinished files.
+_STAGING_FOLDER = re.compile(r"_temporary|\.spark-staging-.*")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -26,11 +32,15 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 
     Replacing a table clears its folder, which a mistyped path must not do to other files.
     """
-    if exists(spark, f"{path}/_SUCCESS"):
-        return
-    for name in list_names(spark, path):
-        if not (name.startswith("part-") or "=" in name):
-            raise FileExistsError(f"will not replace {path}: {name} is not from an earlier run")
+    system, location = _resolve(spark, path)
+    pending = [location] if system.exists(location) else []
+    while pending:
+        for status in system.listStatus(pending.pop()):
+            name, is_folder = status.getPath().getName(), status.isDirectory()
+            if is_folder and "=" in name:
+                pending.append(status.getPath())
+            elif not (_STAGING_FOLDER if is_folder else _WRITTEN_FILE).fullmatch(name):
+                raise FileExistsError(f"will not replace {path}: {name} is not from an earlier run")
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
