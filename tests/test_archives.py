@@ -20,8 +20,9 @@ from widelogit.jobs.staging import (
 )
 from widelogit.queries import staging, streams
 from widelogit.sources import unpacking
-from widelogit.sources.archives import list_archives
+from widelogit.sources.archives import PIECE_BYTES, list_archives
 from widelogit.sources.loss_file import read_loss_curve
+from widelogit.storage.scratch import scratch_scope
 
 TEXT = gzip.compress(b"1 1:1\n")
 TAR = tar_of(("a", b"x" * 600), ("b", b"y"))
@@ -137,6 +138,44 @@ def test_staging_again_replaces_the_copy_and_lists_damage(spark, tmp_path):
     assert_rows(refused.select("file_name", "status"), [("b.gz", "damaged")])
 
 
+def test_equally_named_archives_are_all_staged_and_empty_ones_refused(spark, tmp_path):
+    for folder, content in {"d1": TEXT, "d 2": TEXT, "d3": b""}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part.gz").write_bytes(content)
+    downloads, root = list_archives(spark, f"{tmp_path}/d*/*.gz", "A"), str(tmp_path / "staged")
+    lines = stage_dataset(downloads, {"A": "gz"}, "A", root)
+    assert_rows(lines.select("file_name"), [("d1/part.gz",), ("d 2/part.gz",)])
+    refused = spark.read.parquet(f"{dataset_folder(root, 'A')}/refused")
+    assert_rows(refused.select("file_name", "status"), [("d3/part.gz", "missing")])
+
+
+def test_damaged_archives_outlive_the_scratch_space(spark, odd_dir, tmp_path):
+    with scratch_scope(spark):
+        staging.stage_gzip_dataset(spark, odd_dir, str(tmp_path))
+    given = {row["archive_id"]: row["content"] for row in plain.read_rows(odd_dir, "dataset_archives")}
+    refused = spark.read.parquet(f"{tmp_path}/*/refused").select("archive_id", "content")
+    assert_rows(refused, [(number, given[number] or b"") for number in (3, 6, 7, 10)])
+
+
+def test_an_archive_with_an_intact_successor_is_never_opened(spark, tmp_path):
+    damaged = bytes(PIECE_BYTES) + b"end"
+    (tmp_path / "1").write_bytes(TEXT)
+    (tmp_path / "2").write_bytes(damaged)
+    # Opening archive 0 would fail the job, since it has no file.
+    downloads = spark.range(3).selectExpr(
+        "id archive_id",
+        "'A' dataset",
+        "'a.gz' file_name",
+        "timestamp_seconds(id) fetched_at",
+        f"concat('file:{tmp_path}/', id) path",
+        "1 packed_bytes",
+    )
+    lines = stage_dataset(downloads, {"A": "gz"}, "A", str(tmp_path))
+    assert_rows(lines.select("archive_id", "line"), [(1, "1 1:1")])
+    pieces = spark.read.parquet(f"{tmp_path}/dataset-A/refused").orderBy("piece").collect()
+    assert b"".join(row.content for row in pieces) == damaged
+
+
 def test_staging_no_dataset_gives_no_lines(spark, tmp_path):
     (tmp_path / "a.gz").write_bytes(TEXT)
     downloads = list_archives(spark, str(tmp_path), "A")

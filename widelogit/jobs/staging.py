@@ -1,13 +1,20 @@
 """From downloaded archives to staged datasets, and from those to loss curves."""
 
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from widelogit.plans.layout import union_all
-from widelogit.sources.archives import CURRENT, Catalog, audit_archives, refused, unpack_archives
+from widelogit.plans.layout import side_by_side, union_all
+from widelogit.sources.archives import (
+    CURRENT,
+    Catalog,
+    audit_newest_first,
+    refused,
+    unpack_archives,
+)
 from widelogit.sources.libsvm import load_lines
 from widelogit.sources.loss_file import write_loss_curve
 from widelogit.sources.tables import write_table
@@ -34,21 +41,26 @@ def stage_datasets(
 ) -> DataFrame:
     """Unpack the current archives of the named datasets and return the lines as read back.
 
-    Each dataset's folder gets the table ``lines`` and, listing its missing and damaged archives,
-    the table ``refused``. Both replace earlier copies in full.
+    Each dataset's folder gets the table ``lines`` and, holding its missing and damaged archives,
+    the table ``refused``. Both replace earlier copies in full. An archive with an intact successor
+    is not opened.
     """
     if unknown := [name for name in datasets if name not in catalog]:
         raise UnknownDatasetError(f"{unknown} not in the catalog, which has {sorted(catalog)}")
     archives = archives.where(F.col("dataset").isin(*datasets))
-    audit = materialize(audit_archives(archives, catalog))
+    audit = audit_newest_first(archives, catalog)
     current = audit.where(F.col("status") == CURRENT)
+    tables = {
+        "lines": lambda own: unpack_archives(archives.where(own), current.where(own)),
+        "refused": lambda own: refused(archives.where(own), audit),
+    }
 
-    staged = []
-    for dataset in datasets:
-        folder, own = dataset_folder(root, dataset), F.col("dataset") == dataset
-        write_table(refused(archives.where(own), audit), f"{folder}/refused")
-        lines = unpack_archives(archives.where(own), current.where(own))
-        staged.append(write_table(lines, f"{folder}/lines"))
+    def write(table: str, dataset: str) -> DataFrame:
+        rows = tables[table](F.col("dataset") == dataset)
+        return write_table(rows, f"{dataset_folder(root, dataset)}/{table}")
+
+    writes = [partial(write, table, dataset) for table in tables for dataset in datasets]
+    staged = side_by_side(archives.sparkSession, writes)[: len(datasets)]
     return union_all(staged) if staged else unpack_archives(archives, current)
 
 

@@ -2,10 +2,12 @@
 
 import functools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +16,7 @@ from widelogit.storage import files
 
 # The amount of input that makes a task of a sensible size.
 TASK_BYTES = 128 << 20
+MAX_CONCURRENT_JOBS = 8
 
 
 def task_count(spark: SparkSession, input_bytes: int) -> int:
@@ -45,3 +48,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames, matched by column name; missing columns are null."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Run independent Spark actions at once, so that the long tasks of one leave no core idle."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

@@ -6,10 +6,12 @@ of parallelism is the archive; a task streams it and never holds its unpacked te
 """
 
 import io
+import itertools
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import BinaryIO
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from widelogit.functions.values import sum_or_zero
-from widelogit.plans.layout import task_count
+from widelogit.plans.layout import small_table, task_count
 from widelogit.sources import unpacking
 from widelogit.storage import files
 from widelogit.storage.scratch import materialize
@@ -37,6 +39,10 @@ Catalog = Mapping[str, str]
 FILE_KEY = ["dataset", "file_name"]
 IDENTITY = ["archive_id", *FILE_KEY, "fetched_at"]
 
+# The most bytes of a refused archive that one row holds.
+PIECE_BYTES = 1 << 20
+
+_PIECE = pa.schema([("piece", pa.int32()), ("content", pa.binary())])
 _FINDINGS = pa.schema([("fault", pa.string()), ("files", pa.int32()), ("text_bytes", pa.int64())])
 _LINE_BATCH = pa.schema(
     [
@@ -54,14 +60,22 @@ def read_catalog(table: DataFrame) -> Catalog:
 
 
 def list_archives(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """The archive table of the files under a path or pattern, dated by their last change."""
-    return spark.read.format("binaryFile").load(path).select(
+    """The archive table of the files under a path or pattern, dated by their last change.
+
+    A file is named by its path below the last folder that has no wildcard. Empty files are listed
+    too, without a date.
+    """
+    scan = spark.read.format("binaryFile").load(path)
+    # The scan gives no row for an empty file, although Spark's listing of it has one.
+    listed = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
+    base = files.base_folder(spark, path)
+    return small_table(spark, zip(listed), "path string").join(scan, "path", "left").select(
         F.xxhash64("path").alias("archive_id"),
         F.lit(dataset).alias("dataset"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.substr("path", F.lit(len(base.rstrip("/")) + 2)).alias("file_name"),
         F.col("modificationTime").alias("fetched_at"),
         "path",
-        F.col("length").alias("packed_bytes"),
+        F.zeroifnull("length").alias("packed_bytes"),
     )
 
 
@@ -92,31 +106,56 @@ def audit_archives(archives: DataFrame, catalog: Catalog) -> DataFrame:
     Of the intact archives of one dataset and file name, the one fetched last (then the one with
     the largest id) is current. The result also has each archive's identity and ``packing``.
     """
-    packings = F.create_map(*(F.lit(text) for pair in catalog.items() for text in pair))
-    packing = F.try_element_at(packings.cast("map<string, string>"), F.col("dataset"))
-    described = archives.withColumn("packing", packing)
     if "path" in archives.columns:
-        described = _dealt_out(described, archives, "packed_bytes")
-    kept = [*IDENTITY, "packing"]
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = _records(batch, "packing", "content", "path")
-            findings = pa.RecordBatch.from_pylist([_inspect(r) for r in records], _FINDINGS)
-            columns = batch.select(kept).columns + findings.columns
-            yield pa.RecordBatch.from_arrays(columns, kept + _FINDINGS.names)
-
-    schema = _extended(described.select(kept), _FINDINGS)
-    inspected = materialize(described.mapInArrow(inspect, schema))
+        archives = _dealt_out(archives, archives, "packed_bytes")
+    inspected = _inspected(archives, catalog, lambda: _inspect)
     current = _latest_ids(inspected.where(F.isnull("fault")))
     marked = inspected.join(current.withColumn("status", F.lit(CURRENT)), "archive_id", "left")
     return marked.withColumn("status", F.coalesce("fault", "status", F.lit(REPLACED))).drop("fault")
 
 
+def audit_newest_first(archives: DataFrame, catalog: Catalog) -> DataFrame:
+    """Like ``audit_archives``, but all that is older than a current archive is replaced unread."""
+
+    def until_intact() -> Callable[[dict], dict]:
+        settled = None
+
+        def inspect(archive: dict) -> dict:
+            nonlocal settled
+            file = [archive[name] for name in FILE_KEY]
+            findings = {"fault": REPLACED} if file == settled else _inspect(archive)
+            settled = settled if "fault" in findings else file
+            return findings
+
+        return inspect
+
+    size = F.col("packed_bytes") if "path" in archives.columns else F.length("content")
+    tasks = task_count(archives.sparkSession, archives.agg(sum_or_zero(size)).first()[0])
+    by_file = archives.repartition(tasks, *FILE_KEY)
+    by_file = by_file.sortWithinPartitions(*FILE_KEY, F.desc("fetched_at"), F.desc("archive_id"))
+    inspected = _inspected(by_file, catalog, until_intact)
+    return inspected.withColumn("status", F.coalesce("fault", F.lit(CURRENT))).drop("fault")
+
+
 def refused(archives: DataFrame, audit: DataFrame) -> DataFrame:
-    """The archives that cannot be staged, as they came, with the audit's reason in ``status``."""
+    """The archives that cannot be staged, with their bytes and the audit's reason in ``status``.
+
+    An archive's ``content`` comes in rows numbered from 0 by ``piece``, so that it may be of any
+    size and outlives its ``path``.
+    """
     faults = audit.where(~F.col("status").isin(CURRENT, REPLACED))
-    return archives.join(faults.select("archive_id", "status"), "archive_id")
+    listed = archives.join(faults.select("archive_id", "status"), "archive_id")
+    if "path" not in archives.columns:
+        return listed.withColumn("piece", F.lit(0))
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schema = pa.schema([*batch.schema, *_PIECE])
+            for archive in batch.to_pylist():
+                for piece in _pieces(archive):
+                    yield pa.RecordBatch.from_pylist([archive | piece], schema)
+
+    return listed.mapInArrow(copy, _extended(listed, _PIECE))
 
 
 def unpack_archives(archives: DataFrame, chosen: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -152,10 +191,36 @@ def _latest_ids(archives: DataFrame) -> DataFrame:
     return archives.groupBy(FILE_KEY).agg(latest).select("archive_id")
 
 
+def _inspected(
+    archives: DataFrame, catalog: Catalog, inspector: Callable[[], Callable[[dict], dict]]
+) -> DataFrame:
+    """Each archive's identity, ``packing`` and findings; every task gets its own inspector."""
+    packings = F.create_map(*(F.lit(text) for pair in catalog.items() for text in pair))
+    packing = F.try_element_at(packings.cast("map<string, string>"), F.col("dataset"))
+    described, kept = archives.withColumn("packing", packing), [*IDENTITY, "packing"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inspect = inspector()
+        for batch in batches:
+            records = _records(batch, *FILE_KEY, "packing", "content", "path")
+            findings = pa.RecordBatch.from_pylist(list(map(inspect, records)), _FINDINGS)
+            columns = batch.select(kept).columns + findings.columns
+            yield pa.RecordBatch.from_arrays(columns, kept + _FINDINGS.names)
+
+    return materialize(described.mapInArrow(run, _extended(described.select(kept), _FINDINGS)))
+
+
 def _dealt_out(archives: DataFrame, sizes: DataFrame, column: str) -> DataFrame:
-    """Partition archives by the work that they stand for, which their rows' size does not show."""
-    total = sizes.agg(sum_or_zero(column)).first()[0]
-    return archives.repartition(task_count(archives.sparkSession, total), "archive_id")
+    """Partition archives by the work that they stand for, which their rows' size does not show.
+
+    The largest go to different tasks, one each, and the others by hash.
+    """
+    tasks = task_count(archives.sparkSession, sizes.agg(sum_or_zero(column)).first()[0])
+    largest = sizes.orderBy(F.desc(column), "archive_id").select("archive_id").limit(tasks).collect()
+    seats = [(row.archive_id, task) for task, row in enumerate(dict.fromkeys(largest))]
+    seats = F.broadcast(small_table(archives.sparkSession, seats, "archive_id bigint, task int"))
+    task = F.coalesce("task", F.pmod(F.hash("archive_id"), F.lit(tasks)))
+    return archives.join(seats, "archive_id", "left").repartitionById(tasks, task).drop("task")
 
 
 def _extended(frame: DataFrame, fields: pa.Schema) -> StructType:
@@ -176,6 +241,14 @@ def _inspect(archive: dict) -> dict:
     return {"files": len(sizes), "text_bytes": sum(sizes)}
 
 
+def _pieces(archive: dict) -> Iterator[dict]:
+    with _open(archive) as source:
+        for number in itertools.count():
+            yield {"piece": number, "content": source.read(PIECE_BYTES)}
+            if not source.peek(1):
+                return
+
+
 def _line_batches(archive: dict) -> Iterator[dict]:
     with _open(archive) as source:
         for number, (name, content) in enumerate(unpacking.members(source, archive["packing"]), 1):

@@ -27,6 +27,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def base_folder(spark: SparkSession, pattern: str) -> str:
+    """The deepest folder that holds all that a path or pattern names, with scheme and authority."""
+    system, location = _resolve(spark, pattern)
+    location = system.makeQualified(location)
+    while not location.isRoot() and not system.isDirectory(location):
+        location = location.getParent()
+    return location.toString()
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` if the path holds anything but the output of a Spark write.
 
