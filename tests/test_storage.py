@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows
 from tests.frames import weights_frame
 from widelogit.plans.layout import small_table
-from widelogit.storage import files, scratch
+from widelogit.storage import files, scratch, upserts
 from widelogit.storage.snapshots import Snapshots
 from widelogit.storage.upserts import UpsertTable, aggregating
 
-COUNTS = "key string, n bigint, part int"
+COUNTS = "key string, n bigint"
 
 
-@pytest.fixture
-def add_up(spark):
-    return aggregating(["part", "key"], F.sum("n").alias("n"))
+def counts_table(spark, folder):
+    return UpsertTable(spark, str(folder), COUNTS, aggregating(["key"], n=F.sum))
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -70,23 +69,41 @@ def test_snapshots_reuse_their_slots(spark, tmp_path):
     assert len(list((tmp_path / "weights").iterdir())) == 2
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, add_up):
-    table = UpsertTable(spark, f"{tmp_path}/counts", COUNTS, "part")
-    table.seed(small_table(spark, [("a", 1, 0), ("b", 1, 1)], COUNTS))
-    untouched = {path for path in table.read().inputFiles() if "part=0" in path}
-    table.merge(0, small_table(spark, [("b", 2, 1), ("c", 5, 1)], COUNTS), add_up)
-    table.seed(small_table(spark, [("late", 9, 1)], COUNTS))
-    assert_rows(table.read(), [("a", 1, 0), ("b", 3, 1), ("c", 5, 1)])
-    assert untouched < set(table.read().inputFiles())
-
-
-def test_a_repeated_merge_repairs_a_torn_partition(spark, tmp_path, add_up):
-    table = UpsertTable(spark, f"{tmp_path}/counts", COUNTS, "part")
-    changes = small_table(spark, [("a", 1, 0)], COUNTS)
-    table.merge(0, changes, add_up)
-    table.merge(1, changes, add_up)
-    # What a crash in the middle of publishing leaves, made up for the test.
-    for path in (tmp_path / "counts/part=0").glob("*.parquet"):
-        path.write_bytes(b"")
-    table.merge(1, changes, add_up)
-    assert_rows(table.read(), [("a", 2, 0)])
+def test_a_merge_costs_the_same_however_large_the_table(spark, tmp_path):
+    written = []
+    for size in (1000, 100_000):
+        folder = tmp_path / str(size)
+        table = counts_table(spark, folder)
+        table.seed(spark.range(size).selectExpr("string(id) AS key", "1 AS n"))
+        before = set(folder.rglob("*.parquet"))
+        table.merge(0, spark.range(10).selectExpr("string(id) AS key", "1 AS n"))
+        after = set(folder.rglob("*.parquet"))
+        assert before < after
+        assert table.read().agg(F.count("*"), F.sum("n")).first() == (size, size + 10)
+        written.append(sum(path.stat().st_size for path in after - before))
+    assert written[0] == written[1]
+
+
+def test_a_torn_merge_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path):
+    table, changes = counts_table(spark, tmp_path), small_table(spark, [("a", 1)], COUNTS)
+    assert_rows(table.read(), [])
+    table.merge(0, changes)
+    # What a crash in the middle of the next merge leaves, made up for the test.
+    (tmp_path / "slot-0/delta_no=2").mkdir()
+    (tmp_path / "slot-0/delta_no=2/part-0.parquet").write_bytes(b"PAR1 cut short")
+    assert_rows(table.read(), [("a", 1)])
+    for _ in range(2):
+        table.merge(1, changes)
+    table.seed(small_table(spark, [("late", 9)], COUNTS))
+    assert_rows(table.read(), [("a", 2)])
+
+
+def test_compaction_bounds_the_files_and_spares_running_readers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MIN_COMPACTION_BYTES", upserts.MIN_DELTA_BYTES)
+    table = counts_table(spark, tmp_path)
+    table.seed(small_table(spark, [("a", 0), ("b", 5)], COUNTS))
+    for batch_id in range(7):
+        started = table.read()
+        table.merge(batch_id, small_table(spark, [("a", 1)], COUNTS))
+        assert_rows(started, [("a", batch_id), ("b", 5)])
+        assert len(list(tmp_path.glob("slot-*/delta_no=*"))) <= 6

@@ -1,4 +1,7 @@
-"""The streaming jobs, each backfilled from its table, and what they hold when the stream ends."""
+"""The streaming jobs, each backfilled from its table, and what they hold when the stream ends.
+
+Called again with the same ``output``, a query finishes that backfill and counts nothing twice.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +17,10 @@ from widelogit.streaming.replay import arrival_period, replay
 ONLINE_PERIODS = 4
 
 
-def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the sample text continuously, and count per file what was loaded and quarantined."""
-    output = output_folder(spark, "stream_ingest_lines")
-    replay(text_lines(spark, data_dir), lambda lines: ingest.ingest_lines(lines, output))
+    output = output or output_folder(spark, "stream_ingest_lines")
+    replay(text_lines(spark, data_dir), lambda lines: ingest.ingest_lines(lines, output), output)
     return ingest.ingest_summary(spark, output)
 
 
@@ -30,21 +33,24 @@ FROM checked LEFT JOIN samples ON line_id = sample_id GROUP BY ALL
 """
 
 
-def stream_stage_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stage_archives(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stage downloads as they arrive, and list each file's current archive and stored lines."""
-    output = output_folder(spark, "stream_stage_archives")
+    output = output or output_folder(spark, "stream_stage_archives")
     catalog = read_catalog(read_table(spark, data_dir, "dataset_catalog"))
     downloads = read_table(spark, data_dir, "dataset_archives")
-    replay(downloads, lambda stream: ingest.stage_archives(stream, catalog, output))
+    replay(downloads, lambda stream: ingest.stage_archives(stream, catalog, output), output)
     stored = ingest.staged_lines(spark, output).read()
     return stored.groupBy("dataset", "file_name", "archive_id").agg(F.count("line").alias("lines"))
 
 
-def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the feed as it arrives, and return the one prediction written for each sample."""
-    output, weights = output_folder(spark, "stream_scoring"), live_weights(spark, data_dir)
+    output = output or output_folder(spark, "stream_scoring")
+    weights = live_weights(spark, data_dir)
     feed = read_table(spark, data_dir, "sample_feed")
-    replay(feed, lambda stream: monitoring.score_feed(stream, weights, output))
+    replay(feed, lambda stream: monitoring.score_feed(stream, weights, output), output)
     return monitoring.predictions(spark, output).drop("margin")
 
 
@@ -54,11 +60,12 @@ SELECT sample_id, source_id, event_time, p AS probability, (z >= 0)::INT AS pred
 """
 
 
-def stream_hourly_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_loss(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live model's loss and predicted rate per hour, corrected as late samples arrive."""
-    output, weights = output_folder(spark, "stream_hourly_loss"), live_weights(spark, data_dir)
+    output = output or output_folder(spark, "stream_hourly_loss")
+    weights = live_weights(spark, data_dir)
     feed = read_table(spark, data_dir, "sample_feed")
-    replay(feed, lambda stream: monitoring.monitor_hourly_loss(stream, weights, output))
+    replay(feed, lambda stream: monitoring.monitor_hourly_loss(stream, weights, output), output)
     hours = monitoring.hourly_sums(spark, output).read()
     return hours.select(
         "hour_start",
@@ -80,12 +87,13 @@ FROM scored WHERE {sql.DATED} GROUP BY ALL
 """
 
 
-def stream_new_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A register of the fed features that the live model lacks, with when and where they appear."""
-    output, weights = output_folder(spark, "stream_new_features"), live_weights(spark, data_dir)
+    output = output or output_folder(spark, "stream_new_features")
+    weights = live_weights(spark, data_dir)
     feed = read_table(spark, data_dir, "sample_feed")
-    replay(feed, lambda stream: monitoring.register_new_features(stream, weights, output))
-    return monitoring.new_features(spark, output).read().drop("bucket")
+    replay(feed, lambda stream: monitoring.register_new_features(stream, weights, output), output)
+    return monitoring.new_features(spark, output).read()
 
 
 STREAM_NEW_FEATURES_SQL = f"""
@@ -96,13 +104,15 @@ FROM entries JOIN samples USING (sample_id) ANTI JOIN live USING (feature_id) GR
 """
 
 
-def stream_daily_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_gradients(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each day's gradient at the live model, accumulated as the samples arrive."""
-    output, weights = output_folder(spark, "stream_daily_gradients"), live_weights(spark, data_dir)
+    output = output or output_folder(spark, "stream_daily_gradients")
+    weights = live_weights(spark, data_dir)
     feed = read_table(spark, data_dir, "sample_feed")
-    replay(feed, lambda stream: learning.accumulate_gradients(stream, weights, output))
-    gradients = learning.daily_gradients(spark, output).read()
-    return gradients.select("event_day", "feature_id", "entries", "gradient")
+    replay(feed, lambda stream: learning.accumulate_gradients(stream, weights, output), output)
+    return learning.daily_gradients(spark, output).read()
 
 
 STREAM_DAILY_GRADIENTS_SQL = f"""
@@ -112,13 +122,15 @@ FROM gradients WHERE {sql.DATED} GROUP BY ALL
 """
 
 
-def stream_upsert_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_weights(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored models kept current from the stream of weight changes, each applied once."""
-    output = output_folder(spark, "stream_upsert_weights")
+    output = output or output_folder(spark, "stream_upsert_weights")
     models = read_table(spark, data_dir, "model_weights")
     log = read_table(spark, data_dir, "weight_updates")
-    replay(log, lambda stream: learning.upsert_weights(stream, models, output))
-    return learning.model_table(spark, output).read().drop("bucket")
+    replay(log, lambda stream: learning.upsert_weights(stream, models, output), output)
+    return learning.model_table(spark, output).read()
 
 
 STREAM_UPSERT_WEIGHTS_SQL = f"""
@@ -130,12 +142,14 @@ FROM weights FULL JOIN updates USING (model_name, feature_id) GROUP BY ALL
 """
 
 
-def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_training(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The model learnt from the feed in order of arrival, with one saved step per batch."""
-    output = output_folder(spark, "stream_online_training")
+    output = output or output_folder(spark, "stream_online_training")
     feed = read_table(spark, data_dir, "sample_feed")
     periods = arrival_period(feed, "received_at", ONLINE_PERIODS)
-    replay(feed, lambda stream: learning.train_online(stream, output), periods)
+    replay(feed, lambda stream: learning.train_online(stream, output), output, periods)
     return learning.online_weights(spark, output)
 
 

@@ -9,7 +9,7 @@ import io
 import itertools
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import unquote
 
@@ -158,16 +158,15 @@ def refused(archives: DataFrame, audit: DataFrame) -> DataFrame:
     return listed.mapInArrow(copy, _extended(listed, _PIECE))
 
 
-def unpack_archives(archives: DataFrame, chosen: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def unpack_archives(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row per line of the archives whose audit rows are in ``chosen``.
 
-    The columns are ``archive_id``, ``dataset``, ``file_name``, those of ``chosen`` named in
-    ``carry``, ``member_no``, ``member_name`` (null for plain gzip), ``line_no`` and ``line``. Lines
-    leave the unpacking task in batches that are dealt out anew, so one huge archive does not
-    become one huge partition.
+    The columns are ``archive_id``, ``dataset``, ``file_name``, ``member_no``, ``member_name`` (null
+    for plain gzip), ``line_no`` and ``line``. Lines leave the unpacking task in batches that are
+    dealt out anew, so one huge archive does not become one huge partition.
     """
-    kept = ["archive_id", *FILE_KEY, *carry]
-    selected = archives.join(chosen.select("archive_id", "packing", *carry), "archive_id")
+    kept = ["archive_id", *FILE_KEY]
+    selected = archives.join(chosen.select("archive_id", "packing"), "archive_id")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

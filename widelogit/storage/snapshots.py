@@ -1,13 +1,12 @@
 """Numbered, durable states of a training run, from which a restart carries on."""
 
-import json
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from widelogit.schemas import WEIGHTS
-from widelogit.storage import files
+from widelogit.storage.commits import CommitLog
 
 
 @dataclass(frozen=True)
@@ -33,31 +32,26 @@ class Snapshots:
         self._spark = spark
         self._path = path
         self._slots = slots
-        self._commits = files.make_folder(spark, f"{path}/commits")
+        self._commits = CommitLog(spark, f"{path}/commits")
 
     def save(self, step: int, weights: DataFrame, **facts: Any) -> None:
         """Store the weights and then commit the step with its JSON-serializable facts."""
         weights.select("feature_id", "weight").write.mode("overwrite").parquet(self._weights(step))
-        files.publish_text(self._spark, self._record(step), json.dumps(facts) + "\n")
+        self._commits.publish(step, facts)
 
     def get(self, step: int) -> Snapshot | None:
         """The snapshot of a step, if it was committed."""
-        if not files.exists(self._spark, self._record(step)):
+        if (facts := self._commits.get(step)) is None:
             return None
-        facts = json.loads(files.read_text(self._spark, self._record(step)))
         return Snapshot(step, self._spark.read.schema(WEIGHTS).parquet(self._weights(step)), facts)
 
     def latest(self) -> Snapshot | None:
         """The last committed snapshot, if there is one."""
-        records = files.list_names(self._spark, self._commits)
-        return self.get(int(records[-1].removesuffix(".json"))) if records else None
+        return self.get(self._commits.last_number())
 
     def history(self, schema: str) -> DataFrame:
         """The named facts of every committed step, one row each."""
-        return self._spark.read.schema(schema).json(self._commits)
-
-    def _record(self, step: int) -> str:
-        return f"{self._commits}/{step:012d}.json"
+        return self._spark.read.schema(schema).json(self._commits.folder)
 
     def _weights(self, step: int) -> str:
         folder = f"slot-{step % self._slots}" if self._slots else f"step-{step}"

@@ -1,74 +1,100 @@
-"""Exactly-once upserts of numbered batches into a plain partitioned Parquet table."""
+"""Exactly-once upserts of numbered batches into a table of plain Parquet files."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from widelogit.storage import files
-from widelogit.storage.scratch import materialize, scratch_scope
+from widelogit.storage.commits import CommitLog
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Reduces any rows of a table to the fewest that mean the same, now and beside later changes.
+Fold = Callable[[DataFrame], DataFrame]
+
+# A delta counts as at least this many bytes, since every file costs its readers something.
+MIN_DELTA_BYTES = 1 << 20
+# Deltas are compacted once they outweigh both the base and this many bytes.
+MIN_COMPACTION_BYTES = 16 << 20
+
+
+class _Version(NamedTuple):
+    """What a commit record says: which slot holds the table, and how many deltas are valid."""
+
+    slot: int = 0
+    deltas: int = 0
+    base_bytes: int = 0
+    delta_bytes: int = 0
 
 
 class UpsertTable:
-    """A table in which a batch rewrites only the partitions that it touches.
+    """A base and the deltas of later batches, folded into one table when it is read.
+
+    A batch writes only its own changes, and then a commit record; readers never see part of one,
+    and a batch that is repeated after a crash is not merged twice. When the deltas outweigh the
+    base, all are folded into a new base, so each written byte is rewritten about once. Bases take
+    two folders in turn: a reader's files last until the second compaction after it started.
 
-    A merge has two phases. The new content of those partitions is first written in full to
-    ``<path>-pending``, and only then copied over the table. A batch that is repeated after a crash
-    finds its pending rows and merely copies them again, so it can never be merged in twice.
+    ``view`` turns the folded rows into those that readers get.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, fold: Fold, view: Fold = lambda rows: rows
+    ):
         self._spark = spark
         self._path = path
-        self._pending = f"{path}-pending"
         self._schema = StructType.fromDDL(schema)
-        self._partition = partition
+        self._fold = fold
+        self._view = view
+        # Record 0 is the seed, and record n + 1 is batch n.
+        self._commits = CommitLog(spark, f"{path}/commits")
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
-        return self._read(self._path)
+        return self._view(self._folded(self._latest()))
 
     def seed(self, rows: DataFrame) -> None:
-        """Give the table its first rows, unless an earlier run already did."""
-        if not files.exists(self._spark, f"{self._path}/_SEEDED"):
-            self.replace_partitions(rows.hint("rebalance", self._partition))
-            files.write_text(self._spark, f"{self._path}/_SEEDED", "")
-
-    def merge(self, batch_id: int, changes: DataFrame, combine: Combine) -> DataFrame:
-        """Replace the partitions in ``changes`` by ``combine(their rows, changes)``.
-
-        Batches must come in order and a partition must not become empty. Returns the new rows of
-        those partitions.
-        """
-        prepared = f"{self._pending}/_BATCH-{batch_id}"
-        if not files.exists(self._spark, prepared):
-            self._prepare(changes, combine)
-            files.write_text(self._spark, prepared, "")
-        merged = self._read(self._pending)
-        self.replace_partitions(merged)
-        return merged
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in."""
-        writer = rows.to(self._schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(self._partition).parquet(self._path)
-
-    def _prepare(self, changes: DataFrame, combine: Combine) -> None:
-        with scratch_scope(self._spark):
-            changes = materialize(changes)
-            name = F.col(self._partition).cast("string")
-            touched = [row[0] for row in changes.select(name).distinct().collect()]
-            stored = self.read().where(name.isin(touched))
-            merged = combine(stored, changes).to(self._schema).hint("rebalance", self._partition)
-            merged.write.mode("overwrite").parquet(self._pending)
-
-    def _read(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(files.make_folder(self._spark, path))
-
-
-def aggregating(key: Sequence[str], *aggregates: Column) -> Combine:
-    """A way to combine that aggregates stored and new rows of the same key into one."""
-    return lambda stored, changes: stored.unionByName(changes).groupBy(*key).agg(*aggregates)
+        """Give the table its first rows, unless it already has a commit."""
+        if self._commits.last_number() < 0:
+            self._commits.publish(0, self._write_base(rows, slot=0)._asdict())
+
+    def merge(self, batch_id: int, changes: DataFrame) -> None:
+        """Add a batch's changes, unless that was done before. Batches must come in order."""
+        if self._commits.get(batch_id + 1):
+            return
+        before = self._commits.get(batch_id)
+        version = _Version(**before) if before else self._latest()
+        delta = self._part(version.slot, version.deltas + 1)
+        changes.to(self._schema).write.mode("overwrite").parquet(delta)
+        written = version.delta_bytes + max(files.total_bytes(self._spark, delta), MIN_DELTA_BYTES)
+        version = version._replace(deltas=version.deltas + 1, delta_bytes=written)
+        if written > max(version.base_bytes, MIN_COMPACTION_BYTES):
+            version = self._write_base(self._folded(version), slot=1 - version.slot)
+        self._commits.publish(batch_id + 1, version._asdict())
+
+    def _latest(self) -> _Version:
+        return _Version(**self._commits.get(self._commits.last_number()) or {})
+
+    def _folded(self, version: _Version) -> DataFrame:
+        base, *deltas = (self._part(version.slot, part) for part in range(version.deltas + 1))
+        parts = files.make_folder(self._spark, base), *deltas
+        return self._fold(self._spark.read.schema(self._schema).parquet(*parts)).to(self._schema)
+
+    def _write_base(self, rows: DataFrame, slot: int) -> _Version:
+        writer = rows.to(self._schema).withColumn("delta_no", F.lit(0)).write.partitionBy("delta_no")
+        writer.option("partitionOverwriteMode", "static").parquet(self._slot(slot), "overwrite")
+        return _Version(slot, base_bytes=files.total_bytes(self._spark, self._slot(slot)))
+
+    def _slot(self, slot: int) -> str:
+        return f"{self._path}/slot-{slot}"
+
+    def _part(self, slot: int, part: int) -> str:
+        return f"{self._slot(slot)}/delta_no={part}"
+
+
+def aggregating(key: Sequence[str], **aggregates: Callable[[str], Column]) -> Fold:
+    """The fold that reduces each named column, by its function, to one value per key."""
+    return lambda rows: rows.groupBy(*key).agg(
+        *(aggregate(name).alias(name) for name, aggregate in aggregates.items())
+    )

@@ -1,32 +1,20 @@
 """Building blocks of the streaming jobs."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from widelogit.storage.scratch import ScratchTable, scratch_scope
 
-# Hash partitions of an upserted table that has no natural ones. Fixed for the life of the table.
-BUCKETS = 8
-
 
 def first_delivery(stream: DataFrame, key: str) -> DataFrame:
     """Pass on each non-null ``key`` once, however late its identical copies come.
 
     There is no watermark, since no row may be lost for being late, so the state store keeps every
-    key, though none of the other columns. Unlike its batch form, streaming deduplication does not
-    combine before the shuffle; that is done here, so a storm of copies cannot swamp one task.
+    key, though none of the other columns.
     """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(combine, stream.schema).dropDuplicates([key])
+    return stream.dropDuplicates([key])
 
 
 def for_each_batch(
@@ -54,8 +42,3 @@ def checkpointed(stream: DataFrame, output: str) -> DataStreamWriter:
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add rows to a table that is partitioned by batch, so that a repeat replaces them."""
     rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-def bucket(*key: str) -> Column:
-    """The hash partition of a key, as the column ``bucket``."""
-    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int").alias("bucket")

@@ -1,23 +1,21 @@
 """Loading text and archives as they arrive."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from widelogit.functions.values import sum_or_zero
 from widelogit.plans.layout import union_all
-from widelogit.plans.lookup import lookup
+from widelogit.plans.lookup import join_side
 from widelogit.schemas import FEATURES
 from widelogit.sources import archives
 from widelogit.sources.libsvm import REJECT, SAMPLE, classify_lines
 from widelogit.storage.scratch import materialize
 from widelogit.storage.upserts import UpsertTable
-from widelogit.streaming.batches import append_batch, bucket, checkpointed, for_each_batch
+from widelogit.streaming.batches import append_batch, checkpointed, for_each_batch
 
-# Small files share a segment up to about this much text, which bounds what replacing one rewrites.
-SEGMENT_BYTES = 256 << 20
+# What tells one stored copy of a file from another; the order is their precedence.
+COPY = ["fetched_at", "archive_id", "batch_id"]
 
 
 def ingest_lines(lines: DataFrame, output: str) -> DataStreamWriter:
@@ -46,71 +44,35 @@ def staged_lines(spark: SparkSession, output: str) -> UpsertTable:
     """The lines of every file's current archive; a file also has one row without a line."""
     schema = (
         "archive_id bigint, dataset string, file_name string, member_no int, member_name string,"
-        " line_no bigint, line string, segment string"
+        " line_no bigint, line string, fetched_at timestamp, batch_id bigint"
     )
-    return UpsertTable(spark, f"{output}/lines", schema, "segment")
-
-
-def staged_files(spark: SparkSession, output: str) -> UpsertTable:
-    """Every file's current archive, and the segment of ``staged_lines`` that holds it."""
-    schema = (
-        "archive_id bigint, dataset string, file_name string, fetched_at timestamp,"
-        " segment string, bucket int"
+    return UpsertTable(
+        spark, f"{output}/lines", schema, _newest, lambda rows: rows.drop("fetched_at", "batch_id")
     )
-    return UpsertTable(spark, f"{output}/files", schema, "bucket")
 
 
 def stage_archives(stream: DataFrame, catalog: archives.Catalog, output: str) -> DataStreamWriter:
     """Keep ``staged_lines`` current, and put the archives that cannot be staged in ``refused``.
 
-    New files go to new segments, and a newer archive takes the place of the one it replaces, so a
-    batch rewrites only the segments in which it replaces something.
+    A batch only adds its own archives. Those that they replace leave the table at once, and its
+    files at the next compactions.
     """
     lines = staged_lines(stream.sparkSession, output)
-    register = staged_files(stream.sparkSession, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         audit = materialize(archives.audit_archives(batch, catalog))
         append_batch(archives.refused(batch, audit), f"{output}/refused", batch_id)
-        candidates = audit.where(F.col("status") == archives.CURRENT)
-        newest = materialize(_newest(candidates, register.read(), batch_id))
-
-        def restage(stored: DataFrame, chosen: DataFrame) -> DataFrame:
-            replaced = F.col("replaces").alias("archive_id"), F.lit(True).alias("is_replaced")
-            outdated = chosen.where(F.isnotnull("replaces")).select(*replaced)
-            kept = lookup(stored, outdated, "left", key="archive_id").where(F.isnull("is_replaced"))
-            fresh = archives.unpack_archives(batch, chosen, carry=["segment"])
-            # A row without a line stands for the file, so even an empty one replaces its copy.
-            headers = chosen.select("archive_id", *archives.FILE_KEY, "segment")
-            return union_all([kept, fresh, headers])
-
-        def reregister(stored: DataFrame, chosen: DataFrame) -> DataFrame:
-            return union_all([stored.join(chosen, archives.FILE_KEY, "left_anti"), chosen])
-
-        # The register goes last: until it changes, a repeated batch makes the same choices.
-        lines.merge(batch_id, newest, restage)
-        register.merge(batch_id, newest, reregister)
+        chosen = audit.where(F.col("status") == archives.CURRENT)
+        # A row without a line stands for the file, so even an empty one replaces its copy.
+        copies = union_all([archives.unpack_archives(batch, chosen), chosen.select(archives.IDENTITY)])
+        lines.merge(batch_id, copies.withColumn("batch_id", F.lit(batch_id)))
 
     return for_each_batch(stream, output, handle)
 
 
-def _newest(candidates: DataFrame, registered: DataFrame, batch_id: int) -> DataFrame:
-    """The candidates that are newer than their file's staged archive, each with its segment."""
-    text_bytes = candidates.agg(sum_or_zero("text_bytes")).first()[0]
-    segments = max(1, math.ceil(text_bytes / SEGMENT_BYTES))
-    segment_no = F.pmod(F.xxhash64(*archives.FILE_KEY), F.lit(segments))
-
-    age = F.struct("fetched_at", "archive_id")
-    staged = registered.select(*archives.FILE_KEY, "segment", age.alias("staged"))
-    return (
-        candidates.join(staged, archives.FILE_KEY, "left")
-        .where(F.isnull("staged") | (age > F.col("staged")))
-        .select(
-            *archives.IDENTITY,
-            "packing",
-            "text_bytes",
-            F.col("staged.archive_id").alias("replaces"),
-            F.coalesce("segment", F.concat_ws("-", F.lit(batch_id), segment_no)).alias("segment"),
-            bucket(*archives.FILE_KEY),
-        )
-    )
+def _newest(rows: DataFrame) -> DataFrame:
+    """The rows of each file's newest copy. Only the rows without a line are aggregated."""
+    copies = rows.where(F.isnull("line_no"))
+    newest = copies.groupBy(archives.FILE_KEY).agg(F.max(F.struct(COPY)).alias("newest"))
+    replaced = copies.join(newest, archives.FILE_KEY).where(F.struct(COPY) != F.col("newest"))
+    return rows.join(join_side(replaced.select(COPY[1:])), COPY[1:], "left_anti")

@@ -13,25 +13,24 @@ from widelogit.plans.layout import small_table
 from widelogit.schemas import WEIGHTS
 from widelogit.storage.snapshots import Snapshots
 from widelogit.storage.upserts import UpsertTable, aggregating
-from widelogit.streaming.batches import append_batch, bucket, first_delivery, for_each_batch
+from widelogit.streaming.batches import append_batch, first_delivery, for_each_batch
 
 MODEL_KEY = ["model_name", "feature_id"]
 
 
 def daily_gradients(spark: SparkSession, output: str) -> UpsertTable:
     """Each feature's ``entries`` and ``gradient`` per UTC day of event time."""
-    schema = "feature_id bigint, entries bigint, gradient double, event_day date"
-    return UpsertTable(spark, f"{output}/gradients", schema, "event_day")
+    schema = "event_day date, feature_id bigint, entries bigint, gradient double"
+    add_up = aggregating(["event_day", "feature_id"], entries=F.sum, gradient=F.sum)
+    return UpsertTable(spark, f"{output}/gradients", schema, add_up)
 
 
 def accumulate_gradients(feed: DataFrame, weights: DataFrame, output: str) -> DataStreamWriter:
     """Keep ``daily_gradients`` current under fixed weights."""
     table = daily_gradients(feed.sparkSession, output)
-    sums = F.sum("entries").alias("entries"), F.sum("gradient").alias("gradient")
-    add_up = aggregating(["event_day", "feature_id"], *sums)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, feature_gradients(batch, weights, group=["event_day"]), add_up)
+        table.merge(batch_id, feature_gradients(batch, weights, group=["event_day"]))
 
     samples = with_event_day(labelled(feed)).select("sample_id", "label", "features", "event_day")
     return for_each_batch(first_delivery(samples, "sample_id"), output, handle)
@@ -39,8 +38,15 @@ def accumulate_gradients(feed: DataFrame, weights: DataFrame, output: str) -> Da
 
 def model_table(spark: SparkSession, output: str) -> UpsertTable:
     """Current weights, each with its number of ``updates`` and whether it was ``inserted``."""
-    schema = f"model_name string, {WEIGHTS}, updates bigint, inserted boolean, bucket int"
-    return UpsertTable(spark, f"{output}/models", schema, "bucket")
+
+    def weights(rows: DataFrame) -> DataFrame:
+        weight = F.coalesce("seeded", F.lit(INITIAL_WEIGHT)) + F.zeroifnull("delta")
+        inserted = F.isnull("seeded").alias("inserted")
+        return rows.select(*MODEL_KEY, weight.alias("weight"), "updates", inserted)
+
+    schema = "model_name string, feature_id bigint, seeded double, delta double, updates bigint"
+    add_up = aggregating(MODEL_KEY, seeded=F.max, delta=F.sum, updates=F.sum)
+    return UpsertTable(spark, f"{output}/models", schema, add_up, weights)
 
 
 def upsert_weights(log: DataFrame, models: DataFrame, output: str) -> DataStreamWriter:
@@ -50,24 +56,12 @@ def upsert_weights(log: DataFrame, models: DataFrame, output: str) -> DataStream
     cannot be applied are listed, with the reason, in ``unusable``.
     """
     table = model_table(log.sparkSession, output)
-    untouched = F.lit(0).alias("updates"), F.lit(False).alias("inserted"), bucket(*MODEL_KEY)
-    table.seed(finite_weights(models).select(*MODEL_KEY, "weight", *untouched))
-
-    def add_deltas(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        changes = changes.withColumnRenamed("updates", "new_updates")
-        return stored.join(changes, [*MODEL_KEY, "bucket"], "full").withColumns(
-            {
-                "weight": F.coalesce("weight", F.lit(INITIAL_WEIGHT)) + F.zeroifnull("delta"),
-                "updates": F.zeroifnull("updates") + F.zeroifnull("new_updates"),
-                "inserted": F.coalesce("inserted", F.lit(True)),
-            }
-        )
+    table.seed(finite_weights(models).selectExpr(*MODEL_KEY, "weight AS seeded", "0 AS updates"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = batch.withColumn("reason", update_fault())
         append_batch(checked.where(F.isnotnull("reason")), f"{output}/unusable", batch_id)
-        changes = net_updates(checked.where(F.isnull("reason")), *MODEL_KEY)
-        table.merge(batch_id, changes.select("*", bucket(*MODEL_KEY)), add_deltas)
+        table.merge(batch_id, net_updates(checked.where(F.isnull("reason")), *MODEL_KEY))
 
     return for_each_batch(first_delivery(log, "update_id"), output, handle)
 

@@ -11,7 +11,10 @@ from widelogit.operators.scoring import predict, sample_loss
 from widelogit.plans.lookup import lookup
 from widelogit.storage import files
 from widelogit.storage.upserts import UpsertTable, aggregating
-from widelogit.streaming.batches import append_batch, bucket, first_delivery, for_each_batch
+from widelogit.streaming.batches import append_batch, first_delivery, for_each_batch
+
+_SIGHTINGS = {"samples": F.sum, "first_seen": F.min, "last_seen": F.max}
+_per_source = aggregating(["feature_id", "source_id"], **_SIGHTINGS)
 
 
 def predictions(spark: SparkSession, output: str) -> DataFrame:
@@ -38,35 +41,32 @@ def hourly_sums(spark: SparkSession, output: str) -> UpsertTable:
     """Counts and summed probability and loss per UTC hour of event time."""
     schema = (
         "hour_start timestamp, samples bigint, positives bigint, late_samples bigint,"
-        " probability double, loss double, event_day date"
+        " probability double, loss double"
     )
-    return UpsertTable(spark, f"{output}/hours", schema, "event_day")
+    summed = ["samples", "positives", "late_samples", "probability", "loss"]
+    add_up = aggregating(["hour_start"], **dict.fromkeys(summed, F.sum))
+    return UpsertTable(spark, f"{output}/hours", schema, add_up)
 
 
 def monitor_hourly_loss(feed: DataFrame, weights: DataFrame, output: str) -> DataStreamWriter:
     """Keep ``hourly_sums`` current; a sample received over an hour after its event is late."""
     table = hourly_sums(feed.sparkSession, output)
-    key = ["event_day", "hour_start"]
-    sums = {
-        "samples": F.count("*"),
-        "positives": F.sum("label"),
-        "late_samples": F.count_if("is_late"),
-        "probability": F.sum("probability"),
-        "loss": F.sum("loss"),
-    }
-    add_up = aggregating(key, *(F.sum(name).alias(name) for name in sums))
+    sums = [
+        F.count("*").alias("samples"),
+        F.sum("label").alias("positives"),
+        F.count_if("is_late").alias("late_samples"),
+        F.sum("probability").alias("probability"),
+        F.sum("loss").alias("loss"),
+    ]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = sample_loss(predict(batch, weights))
-        hours = scored.groupBy(key).agg(*(total.alias(name) for name, total in sums.items()))
-        table.merge(batch_id, hours, add_up)
+        table.merge(batch_id, sample_loss(predict(batch, weights)).groupBy("hour_start").agg(*sums))
 
     delay = F.unix_micros("received_at") - F.unix_micros("event_time")
     samples = with_event_day(labelled(feed)).select(
         "sample_id",
         "label",
         "features",
-        "event_day",
         utc_hour("event_time").alias("hour_start"),
         (delay > MICROS_PER_HOUR).alias("is_late"),
     )
@@ -74,33 +74,25 @@ def monitor_hourly_loss(feed: DataFrame, weights: DataFrame, output: str) -> Dat
 
 
 def new_features(spark: SparkSession, output: str) -> UpsertTable:
-    """The features that the model lacks, with their samples, sources and span of event time."""
-    schema = (
-        "feature_id bigint, samples bigint, sources bigint, first_seen timestamp,"
-        " last_seen timestamp, bucket int"
-    )
-    return UpsertTable(spark, f"{output}/features", schema, "bucket")
+    """The features that the model lacks, with their samples, sources and span of event time.
 
+    Distinct counts cannot be added up, so the table stores one row per feature and source.
+    """
 
-def register_new_features(feed: DataFrame, weights: DataFrame, output: str) -> DataStreamWriter:
-    """Keep ``new_features`` current.
+    def per_feature(rows: DataFrame) -> DataFrame:
+        samples, *span = (reduce(name).alias(name) for name, reduce in _SIGHTINGS.items())
+        return rows.groupBy("feature_id").agg(samples, F.count("source_id").alias("sources"), *span)
 
-    Distinct counts cannot be added up, so the job also keeps one row per feature and source, and
-    derives the register from those.
-    """
-    spark = feed.sparkSession
-    register = new_features(spark, output)
     schema = (
         "feature_id bigint, source_id bigint, samples bigint, first_seen timestamp,"
-        " last_seen timestamp, bucket int"
+        " last_seen timestamp"
     )
-    by_source = UpsertTable(spark, f"{output}/feature_sources", schema, "bucket")
-    sightings = [
-        F.sum("samples").alias("samples"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    ]
-    add_up = aggregating(["bucket", "feature_id", "source_id"], *sightings)
+    return UpsertTable(spark, f"{output}/features", schema, _per_source, per_feature)
+
+
+def register_new_features(feed: DataFrame, weights: DataFrame, output: str) -> DataStreamWriter:
+    """Keep ``new_features`` current."""
+    register = new_features(feed.sparkSession, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         held = batch.select(
@@ -110,15 +102,7 @@ def register_new_features(feed: DataFrame, weights: DataFrame, output: str) -> D
             F.col("event_time").alias("first_seen"),
             F.col("event_time").alias("last_seen"),
         )
-        unknown = (
-            lookup(held, weights, "left")
-            .where(F.isnull("weight"))
-            .groupBy("feature_id", "source_id")
-            .agg(*sightings, bucket("feature_id"))
-        )
-        merged = by_source.merge(batch_id, unknown, add_up).groupBy("bucket", "feature_id")
-        features = merged.agg(*sightings, F.count("source_id").alias("sources"))
-        register.replace_partitions(features.hint("rebalance", "bucket"))
+        register.merge(batch_id, _per_source(lookup(held, weights, "left").where("weight IS NULL")))
 
     samples = feed.select("sample_id", "source_id", "event_time", "features")
     return for_each_batch(first_delivery(samples, "sample_id"), output, handle)

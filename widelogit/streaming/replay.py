@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from widelogit.plans.layout import task_count
 from widelogit.session import stream_session
 from widelogit.storage import files
-from widelogit.storage.scratch import scratch_folder
 
 DELIVERIES = 3
 
@@ -20,30 +19,35 @@ def run_available(writer: DataStreamWriter) -> None:
 
 
 def replay(
-    table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], delivery: Column | None = None
+    table: DataFrame,
+    job: Callable[[DataFrame], DataStreamWriter],
+    output: str,
+    delivery: Column | None = None,
 ) -> None:
-    """Hand a table's rows, unchanged, to a job in several deliveries of files.
+    """Hand a table's rows, unchanged, to the job that writes to ``output``, in several deliveries.
 
     As under a scheduler, the job is started anew for each delivery and knows of earlier ones only
     through its checkpoint and output. ``delivery`` numbers the rows' deliveries; by default rows
-    are dealt out in turn.
+    are dealt out in turn. The deliveries are laid out once, in ``<output>/replay``, so a second
+    call only finishes what the first has left.
     """
     spark = table.sparkSession
-    folder = scratch_folder(spark, "replay")
-    outbox, inbox = f"{folder.path}/outbox", files.make_folder(spark, f"{folder.path}/inbox")
+    outbox, inbox = f"{output}/replay/outbox", files.make_folder(spark, f"{output}/replay/inbox")
     if delivery is None:
         delivery = F.monotonically_increasing_id() % DELIVERIES
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
+    if not files.exists(spark, f"{output}/replay/_READY"):
+        writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")
+        writer.parquet(outbox, "overwrite")
+        files.write_text(spark, f"{output}/replay/_READY", "")
 
     session = stream_session(spark, task_count(spark, files.total_bytes(spark, outbox)))
     stream = session.readStream.schema(table.schema).parquet(f"{inbox}/*")
     numbers = sorted(int(name.partition("=")[2]) for name in files.list_names(spark, outbox))
+    if files.list_names(spark, inbox) or not numbers:
+        run_available(job(stream))
     for number in numbers:
         files.move(spark, f"{outbox}/delivery={number}", f"{inbox}/{number}")
         run_available(job(stream))
-    if not numbers:
-        run_available(job(stream))
-    folder.remove()
 
 
 def arrival_period(table: DataFrame, time: str, periods: int) -> Column:
