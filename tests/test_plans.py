@@ -13,6 +13,7 @@ from widelogit.plans.windows import running_totals, top_k
 from widelogit.queries import evaluation, scoring
 from widelogit.queries.inputs import training_samples
 from widelogit.training.descent import Descent, Learner
+from widelogit.training.fitting import train
 from widelogit.training.matrix import SampleMatrix
 
 
@@ -97,6 +98,28 @@ def test_a_pass_over_a_huge_model_adds_only_the_rare_features(spark, data_dir, a
     assert sorted(keys) == ["feature_id"] * 3 + ["sample_id"]
 
 
+def test_a_saved_huge_model_is_never_shuffled(spark, data_dir, as_if_huge):
+    with SampleMatrix(training_samples(spark, data_dir)) as matrix:
+        descent = Descent(matrix, [Learner(0.01)])
+        descent.update()
+        scored = matrix.margins(descent.state, {"margin": F.col("weight_0")})
+        nodes = executed_nodes(matrix.accumulate(descent.state, scored, {"pull": F.col("margin")}))
+    # Only partial sums move: those of the rare entries by sample, and the gradient by feature.
+    assert sorted(map(shuffle_key, filter(is_shuffle, nodes))) == ["feature_id", "sample_id"]
+
+
+def test_an_iteration_takes_four_jobs_and_logs_its_loss(spark, data_dir, caplog):
+    caplog.set_level("INFO", "widelogit")
+    jobs = []
+    for iterations in (2, 3):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"train {iterations}")
+        train(training_samples(spark, data_dir), iterations, 1e-4)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"train {iterations}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] - jobs[0] <= 4
+    assert [line.partition(":")[0] for line in caplog.messages[2:]] == [f"iteration {t}" for t in range(3)]
+
+
 def test_plans_do_not_grow_with_the_iterations(spark, odd_dir):
     sizes = set()
     with SampleMatrix(training_samples(spark, odd_dir)) as matrix:

@@ -10,7 +10,7 @@ only the rows with rare keys are shuffled.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widelogit.storage.scratch import materialize
+from widelogit.storage.scratch import ScratchTable, materialize
 
 BROADCAST_BUDGET_SETTING = "spark.widelogit.broadcastBytes"
 DEFAULT_BUDGET = 64 << 20
@@ -72,9 +72,10 @@ def join_side(frame: DataFrame) -> DataFrame:
 
     Rows may be of any width: they are measured as JSON, which is about as long as Spark's format.
     """
-    rows = materialize(frame)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16)).first()[0] or 0
-    return F.broadcast(rows) if size <= broadcast_budget(frame.sparkSession) else rows
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(frame.columns))) + 16))
+    table = ScratchTable(frame, measures=[size.alias("size")])
+    fits = table.measured.size <= broadcast_budget(frame.sparkSession)
+    return F.broadcast(table.rows) if fits else table.rows
 
 
 def broadcast_budget(spark: SparkSession) -> int:

@@ -4,19 +4,26 @@ Writing a table cuts a plan's lineage in a way that survives the loss of any exe
 values such as generated ids that a recomputation might not reproduce.
 """
 
+import functools
+import logging
 import posixpath
 import tempfile
+import time
 import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
-from widelogit.storage.files import OwnedFolder
+from widelogit.storage.files import OwnedFolder, make_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# How long to wait for what a write has observed before computing it from the written rows.
+OBSERVATION_SECONDS = 5
+
+logger = logging.getLogger(__name__)
 
 _scratch_roots: dict[str, OwnedFolder] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -26,17 +33,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach; only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
+    if not folder and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="widelogit-"))
-    return context.getCheckpointDir()
+    return folder or _local_folder()
 
 
 def output_folder(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder, for a result that is meant to stay."""
-    return posixpath.join(shared_folder(spark), "widelogit-output", f"{name}-{uuid.uuid4().hex}")
+    """An unused path in the shared folder, for a result that is meant to stay. It is logged."""
+    path = posixpath.join(shared_folder(spark), "widelogit-output", f"{name}-{uuid.uuid4().hex}")
+    logger.warning("%s was given no output folder and writes to %s", name, path)
+    return path
 
 
 def scratch_folder(spark: SparkSession, name: str) -> OwnedFolder:
@@ -63,15 +69,36 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 class ScratchTable:
     """A frame written to scratch space; ``rows`` reads it back without its lineage.
 
-    The rows belong to the frame's session unless another is given.
+    The rows belong to the frame's session unless another is given. The named aggregates in
+    ``measures`` are taken during the write, and ``measured`` is their row. With ``bucket_by``, the
+    rows are read back as if shuffled by those columns, so that joins on them move nothing.
     """
 
-    def __init__(self, frame: DataFrame, spark: SparkSession | None = None):
+    def __init__(
+        self,
+        frame: DataFrame,
+        spark: SparkSession | None = None,
+        *,
+        measures: Sequence[Column] = (),
+        bucket_by: Sequence[str] = (),
+    ):
         spark = spark or frame.sparkSession
         self._folder = scratch_folder(spark, "table")
+        observation = Observation()
+        observed = frame.observe(observation, *measures) if measures else frame
         # Ids and weights rarely repeat, so building dictionaries would only cost time.
-        frame.write.option("parquet.enable.dictionary", False).parquet(self._folder.path)
-        self.rows = spark.read.schema(frame.schema).parquet(self._folder.path)
+        writer = observed.write.format("parquet").option("parquet.enable.dictionary", False)
+        if bucket_by:
+            # Only the catalog can declare buckets, and it is needed just until the scan is planned.
+            name = f"widelogit_{uuid.uuid4().hex}"
+            writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), *bucket_by)
+            writer.saveAsTable(name, path=self._folder.path)
+            self.rows = spark.table(name)
+            spark.sql(f"DROP TABLE {name}")
+        else:
+            writer.save(self._folder.path)
+            self.rows = spark.read.schema(frame.schema).parquet(self._folder.path)
+        self.measured = measures and (_arrived(observation) or self.rows.agg(*measures).first())
 
     def drop(self) -> None:
         """Free the space before the application ends."""
@@ -90,17 +117,39 @@ class RollingCheckpoints:
         self._keep = keep
         self._tables: deque[ScratchTable] = deque()
 
-    def save(self, state: DataFrame) -> DataFrame:
-        """Write the next state, then drop the one that is no longer kept."""
-        self._tables.append(ScratchTable(state))
+    @property
+    def measured(self) -> Row:
+        """The ``measures`` of the latest state."""
+        return self._tables[-1].measured
+
+    def save(self, state: DataFrame, **options) -> DataFrame:
+        """Write the next state as a ``ScratchTable``, then drop the one that is no longer kept."""
+        self._tables.append(ScratchTable(state, **options))
         if len(self._tables) > self._keep:
             self._tables.popleft().drop()
         return self._tables[-1].rows
 
 
+def _arrived(observation: Observation) -> Row | None:
+    """What was observed, unless the plan was known to be empty or a busy Spark lost the event."""
+    future, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_SECONDS
+    while not future.isCompleted():
+        if time.monotonic() > deadline:
+            return None
+        time.sleep(0.002)
+    return Row(**observation.get) if future.value().get().get().size() else None
+
+
+@functools.cache
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="widelogit-")
+    logger.warning("%s is not set, so this local session uses %s", SHARED_FOLDER_SETTING, folder)
+    return folder
+
+
 def _scratch_root(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _scratch_roots:
-        _scratch_roots[shared] = OwnedFolder(spark, shared, "widelogit-scratch")
+        _scratch_roots[shared] = OwnedFolder(spark, make_folder(spark, shared), "widelogit-scratch")
         _scratch_roots[shared].remove_on_exit()
     return _scratch_roots[shared].path

@@ -1,5 +1,6 @@
 """Full-batch gradient descent for one or several models that share their passes over the data."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -13,9 +14,12 @@ from widelogit.functions.parameters import parameter
 from widelogit.functions.values import sum_or_zero
 from widelogit.operators.gradients import penalized
 from widelogit.operators.products import feature_rows, total_rows
+from widelogit.plans.layout import small_table
 from widelogit.storage.scratch import RollingCheckpoints
 from widelogit.training.matrix import SampleMatrix
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Learner:
@@ -119,11 +123,10 @@ class Descent:
         summed = self._matrix.accumulate(self.state, self._scored(), formulas.pulls, losses)
         rate = parameter(self._decay**self.iteration)
         moved = {weight: F.col(weight) + rate * step for weight, step in formulas.steps.items()}
-        saved = self._checkpoints.save(summed.withColumns(moved).drop(*formulas.pulls))
-
-        totals = total_rows(saved).select(*self._matrix.group, *losses)
+        updated = summed.withColumns(moved).drop(*formulas.pulls)
+        state, totals = save_pass(self._matrix, self._checkpoints, updated, list(losses))
         before = Iterate(self.iteration, self.state, totals)
-        self.state = feature_rows(saved).drop(*losses)
+        self.state = state
         self.iteration += 1
         return before
 
@@ -137,6 +140,23 @@ class Descent:
         return margins.withColumns(self._formulas.probabilities)
 
 
+def save_pass(
+    matrix: SampleMatrix, checkpoints: RollingCheckpoints, summed: DataFrame, losses: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Write what a pass has accumulated, and return the new state and the frame of its losses.
+
+    The losses of an ungrouped model are noted during the write, so reading them runs no job.
+    """
+    noted = [] if matrix.group else [sum_or_zero(name).alias(name) for name in losses]
+    saved = checkpoints.save(summed, measures=noted, bucket_by=matrix.state_buckets)
+    if noted:
+        schema = ", ".join(f"{name} double" for name in losses)
+        totals = small_table(matrix.spark, [checkpoints.measured], schema)
+    else:
+        totals = total_rows(saved).select(*matrix.group, *losses)
+    return feature_rows(saved).drop(*losses), totals
+
+
 def weights_of(state: DataFrame, *columns: str) -> DataFrame:
     """The first learner's ``(feature_id, weight)``, after any other named columns of the state."""
     weight = F.col("weight_0")
@@ -149,6 +169,13 @@ def read_losses(losses: DataFrame) -> dict[str, float]:
     return rows[0].asDict() if rows else dict.fromkeys(losses.columns, 0.0)
 
 
+def report_loss(iteration: int, losses: DataFrame) -> float:
+    """The first learner's loss, which is also logged so that a long run can be watched."""
+    loss = read_losses(losses)["loss_0"]
+    logger.info("iteration %d: loss %.12g", iteration, loss)
+    return loss
+
+
 def _starting_state(
     matrix: SampleMatrix, learners: Sequence[Learner], init: float, start: DataFrame | None
 ) -> tuple[DataFrame, list[Column]]:

@@ -11,7 +11,7 @@ from widelogit.plans.lookup import lookup
 from widelogit.schemas import CURVE
 from widelogit.storage import files
 from widelogit.storage.scratch import materialize, scratch_folder
-from widelogit.training.descent import Descent, Learner, read_losses, weights_of
+from widelogit.training.descent import Descent, Learner, report_loss, weights_of
 from widelogit.training.matrix import SampleMatrix
 
 TRAINING_COLUMNS = ["sample_id", "label", "features"]
@@ -41,7 +41,7 @@ def train(
     with SampleMatrix(samples.select(TRAINING_COLUMNS)) as matrix:
         descent = Descent(matrix, [Learner(step_size, reg)], decay=decay, init=init)
         points = [
-            (iteration, step_size * decay**iteration, read_losses(losses)["loss_0"])
+            (iteration, step_size * decay**iteration, report_loss(iteration, losses))
             for iteration, _, losses in descent.run(iterations)
         ]
     return Fit(weights_of(descent.state), small_table(matrix.spark, points, CURVE))
@@ -60,7 +60,7 @@ def train_until_converged(
         descent = Descent(matrix, [Learner(step_size, reg)])
         state, previous = descent.state, float("inf")
         for iteration, state, losses in descent.run(max_iterations):
-            loss = read_losses(losses)["loss_0"]
+            loss = report_loss(iteration, losses)
             converged = loss >= (1 - tolerance) * previous
             points.append((iteration, loss, converged))
             if converged:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from widelogit.functions.values import sum_or_zero
 from widelogit.operators.products import compact, expand, feature_rows, feature_sums
 from widelogit.plans.lookup import broadcast_row_limit, frequency_cutoff, hash_side
-from widelogit.storage.scratch import materialize
+from widelogit.storage.scratch import ScratchTable
 
 # A partition is worth a task of its own from the first size, and is split at the second.
 MIN_PARTITION_ENTRIES = 25_000
@@ -78,9 +78,18 @@ class SampleMatrix:
     def feature_table(self, terms: Mapping[str, Column]) -> DataFrame:
         """Compute ``features`` along with further sums over each feature's entries."""
         sums = feature_sums(self.samples, {"entries": F.lit(1), **terms}, group=self.group)
-        table = materialize(feature_rows(sums))
-        self._features = table.select(*self.keys, "entries")
-        return table
+        table = ScratchTable(feature_rows(sums), measures=[F.count("*").alias("features")])
+        self._features = table.rows.select(*self.keys, "entries")
+        self._feature_count = table.measured.features
+        return table.rows
+
+    @property
+    def state_buckets(self) -> list[str]:
+        """The columns by which to bucket a saved state, so that no pass has to shuffle it.
+
+        There are none for a model small enough to broadcast, which would only make tiny files.
+        """
+        return self.keys if self._rare_entries else []
 
     def margins(
         self, state: DataFrame, weights: Mapping[str, Column], only: Column | None = None
@@ -150,7 +159,8 @@ class SampleMatrix:
         if cutoff not in self._rare_entries:
             common = F.broadcast(self.features.where(F.col("entries") >= cutoff).select(self.keys))
             rare = feature_rows(self._entries).join(common, self.keys, "left_anti")
-            rare = rare.repartition(self._partitions, *self.keys).sortWithinPartitions(self.keys)
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rare = rare.repartition(buckets, *self.keys).sortWithinPartitions(self.keys)
             self._rare_entries[cutoff] = rare.persist()
             # The planner learns a cache's partitioning only once it is filled.
             rare.count()

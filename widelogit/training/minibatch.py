@@ -7,8 +7,8 @@ from widelogit.defaults import INITIAL_WEIGHT, REGULARIZATION, STEP_DECAY
 from widelogit.functions.logistic import cross_entropy, sigmoid
 from widelogit.functions.parameters import parameter
 from widelogit.operators.gradients import penalized
-from widelogit.operators.products import feature_rows, total_rows
 from widelogit.storage.scratch import RollingCheckpoints
+from widelogit.training.descent import save_pass
 from widelogit.training.fitting import TRAINING_COLUMNS
 from widelogit.training.matrix import SampleMatrix
 
@@ -52,9 +52,9 @@ class MinibatchDescent:
             {"loss": cross_entropy(label, probability)},
         )
         moved = F.coalesce(self._weight + parameter(step_size) * self._gradient, "weight")
-        saved = self._checkpoints.save(summed.withColumn("weight", moved).drop("pull", "visited"))
-        self._state = feature_rows(saved).drop("loss")
-        return total_rows(saved).select("loss")
+        updated = summed.withColumn("weight", moved).drop("pull", "visited")
+        self._state, losses = save_pass(self._matrix, self._checkpoints, updated, ["loss"])
+        return losses
 
 
 def train_minibatches(
