@@ -1,17 +1,23 @@
 """Training jobs that save their state as they go and carry on from it when started again."""
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widelogit.defaults import STEP_DECAY
 from widelogit.schemas import CURVE
 from widelogit.sources.loss_file import write_loss_curve
+from widelogit.sources.tables import write_table
 from widelogit.storage.snapshots import Snapshots
-from widelogit.training.descent import Descent, Learner, read_losses, weights_of
+from widelogit.training.descent import Descent, Learner, read_losses, report_loss, weights_of
 from widelogit.training.fitting import TRAINING_COLUMNS
 from widelogit.training.matrix import SampleMatrix
 from widelogit.training.minibatch import MinibatchDescent
 
+logger = logging.getLogger(__name__)
+
 
 def resumable_training(
     samples: DataFrame,
@@ -38,7 +44,7 @@ def resumable_training(
             start = matrix.features.join(last.weights, "feature_id", "full") if last else None
             descent = Descent(matrix, [Learner(first_step)], start=start, first_iteration=done)
             for iteration in range(done, goal):
-                loss = read_losses(descent.update().losses)["loss_0"]
+                loss = report_loss(iteration, descent.update().losses)
                 snapshots.save(
                     iteration,
                     weights_of(descent.state),
@@ -55,21 +61,32 @@ def resumable_training(
     return curve.select("iteration", "run_no", "step_size", "loss")
 
 
-def daily_training(samples: DataFrame, output: str) -> DataFrame:
-    """Update the model in ``output`` once for each ``event_day`` after the last one it has learnt.
+def daily_training(samples: DataFrame, output: str, through: date | None = None) -> DataFrame:
+    """Update the model in ``output`` once for each ``event_day`` that it has not learnt, in order.
 
-    A day's labelled samples are judged by the model of the days before and then learnt from, with
-    a step of one over their number that decays from day to day. The model is saved after each
-    day. Returns ``(event_day, samples, loss)`` for all days so far.
+    A day's labelled samples are judged by the model so far and then learnt from, with a step of
+    one over their number that decays from day to day. The model is saved after each day. Returns
+    ``(event_day, samples, loss)`` for all days so far.
+
+    On a feed that still grows, ``through`` names the last closed day; later ones wait. Samples
+    that arrive after their day was learnt are counted in the log and listed in ``late``.
     """
     snapshots = Snapshots(samples.sparkSession, output)
     last = snapshots.latest()
-    if last:
-        samples = samples.where(F.col("event_day") > F.lit(last.facts["event_day"]).cast("date"))
+    if through:
+        samples = samples.where(F.col("event_day") <= through)
     # Unlike a date, a string is not written into generated code, so all days share theirs.
     samples = samples.select(F.col("event_day").cast("string"), *TRAINING_COLUMNS)
+    if last:
+        learnt_days = [row.event_day for row in snapshots.history("event_day string").collect()]
+        _set_late_samples_aside(samples.where(F.col("event_day").isin(learnt_days)), output)
+        samples = samples.where(~F.col("event_day").isin(learnt_days))
 
     with SampleMatrix(samples, cluster_by=["event_day"]) as matrix:
+        ids = matrix.samples.select("sample_id", "event_day").hint("rebalance", "event_day")
+        writer = ids.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{output}/learnt", "overwrite", partitionBy="event_day")
+
         descent = MinibatchDescent(matrix, last.weights if last else None)
         days = matrix.samples.groupBy("event_day").count()
         calendar = days.orderBy(F.col("event_day").cast("date")).collect()
@@ -78,3 +95,10 @@ def daily_training(samples: DataFrame, output: str) -> DataFrame:
             facts = {"event_day": day, "samples": count, **read_losses(losses)}
             snapshots.save(step, descent.weights, **facts)
     return snapshots.history("event_day date, samples bigint, loss double")
+
+
+def _set_late_samples_aside(of_learnt_days: DataFrame, output: str) -> None:
+    reader = of_learnt_days.sparkSession.read.schema("sample_id bigint, event_day string")
+    late = of_learnt_days.select("sample_id", "event_day").subtract(reader.parquet(f"{output}/learnt"))
+    if count := write_table(late, f"{output}/late").count():
+        logger.warning("%d samples came after their day was learnt; see %s/late", count, output)

@@ -22,12 +22,12 @@ class Snapshots:
     """A folder of weight tables, each made valid by a commit record that is written last.
 
     Weights without a record are the remains of a crash: they are ignored and later overwritten.
-    With ``slots``, steps reuse that many weight folders in turn, which bounds the space of a run
-    that never ends; only the last ``slots - 1`` steps then have reliable weights.
+    Steps reuse ``slots`` weight folders in turn, which bounds the space of a run that never ends;
+    only the last ``slots - 1`` steps have reliable weights.
     """
 
-    def __init__(self, spark: SparkSession, path: str, slots: int | None = None):
-        if slots is not None and slots < 2:
+    def __init__(self, spark: SparkSession, path: str, slots: int = 3):
+        if slots < 2:
             raise ValueError("slots must be at least 2, so that a crash leaves one intact")
         self._spark = spark
         self._path = path
@@ -54,5 +54,4 @@ class Snapshots:
         return self._spark.read.schema(schema).json(self._commits.folder)
 
     def _weights(self, step: int) -> str:
-        folder = f"slot-{step % self._slots}" if self._slots else f"step-{step}"
-        return f"{self._path}/weights/{folder}"
+        return f"{self._path}/weights/slot-{step % self._slots}"

@@ -107,4 +107,4 @@ def train_online(
 
 
 def _online_snapshots(spark: SparkSession, output: str) -> Snapshots:
-    return Snapshots(spark, f"{output}/model", slots=3)
+    return Snapshots(spark, f"{output}/model")
