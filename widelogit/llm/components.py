@@ -16,9 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     in number, and long chains shrink geometrically.
     """
     checkpoints = RollingCheckpoints()
-    edges = checkpoints.save(_oriented(links, *map(F.col, links.columns), F.lit(True)))
+    progress = [F.count("*").alias("edges"), F.count_if("moved").alias("moved")]
+    edges = _oriented(links, *map(F.col, links.columns), F.lit(True))
     while True:
-        n_edges, n_moved = edges.agg(F.count("*"), F.count_if("moved")).first()
+        edges = checkpoints.save(edges, measures=progress)
+        n_edges, n_moved = checkpoints.measured
         if not n_moved:
             return edges.select(F.col("upper").alias("node"), F.col("lower").alias("component"))
         parents = edges.groupBy("upper").agg(F.min("lower"))
@@ -28,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         to_parent = F.col("lower") == F.col("upper_parent")
         one = F.when(to_parent, F.col("upper")).otherwise(F.col("upper_parent"))
         moved = ~to_parent | F.isnotnull("lower_parent")
-        edges = checkpoints.save(_oriented(edges, one, F.coalesce("lower_parent", "lower"), moved))
+        edges = _oriented(edges, one, F.coalesce("lower_parent", "lower"), moved)
 
 
 def _oriented(links: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:

@@ -163,8 +163,9 @@ def _solve_dual(
             F.sum(F.when(rate < max_repeats, expected * F.col("size"))).alias("curvature"),
         )
         moved = [next_tilt.alias("tilt"), low.alias("low"), high.alias("high")]
-        state = checkpoints.save(sums.select(*fixed, *moved, solved.alias("solved")))
-        if state.agg(F.count_if(~F.col("solved"))).first()[0] == 0:
+        state = sums.select(*fixed, *moved, solved.alias("solved"))
+        state = checkpoints.save(state, measures=[F.count_if(~F.col("solved")).alias("unsolved")])
+        if not checkpoints.measured.unsolved:
             return state.select(*fixed, "tilt")
     raise ArithmeticError(f"the rates are not balanced after {MAX_NEWTON_STEPS} Newton steps")
 
