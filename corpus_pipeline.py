@@ -4,6 +4,8 @@ A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before i
 but the last returns documents with the columns that it was given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,10 @@ from widelogit.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from widelogit.llm.mixing import apply_mix
 from widelogit.llm.queries.assembly import standard_mix, tokenized
 from widelogit.llm.tables import read_corpus_table
-from widelogit.storage.scratch import RollingCheckpoints
+from widelogit.session import build_session
+from widelogit.sources.tables import write_table
+from widelogit.storage import files
+from widelogit.storage.scratch import output_folder, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +60,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing and rereading Parquet between them."""
-    docs, checkpoints = read_corpus_table(spark, sf_dir, "documents"), RollingCheckpoints()
-    for _, stage in STAGES:
-        docs = checkpoints.save(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents`` and return what the last one gives.
+
+    Each result is written to ``<output>/<stage>`` and read back for the next stage. A stage that
+    has finished there is not run again, so a stopped run can be continued.
+    """
+    output = output or output_folder(spark, "corpus_pipeline")
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not files.exists(spark, f"{output}/{name}/_SUCCESS"):
+            with scratch_scope(spark):
+                write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir, args.output)
