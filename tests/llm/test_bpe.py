@@ -77,7 +77,8 @@ def test_an_unknown_id_is_an_error(codec):
 
 
 def test_odd_rows_encode_and_decode(spark, packed_ids):
-    rows = [*enumerate(ODD_TEXTS), (None, "<|endoftext|>"), (9, "a"), (9, "a"), (9, prose(0, 200_000))]
+    rows = [*enumerate(ODD_TEXTS), (None, "<|endoftext|>")]
+    rows += [(9, "a"), (9, "a"), (9, prose(0, 200_000))]
     encoded = bpe.encode(documents_frame(spark, rows))
     assert_rows(encoded, [(i, len(packed_ids(t)) // 4, packed_ids(t)) for i, t in rows])
     assert_rows(bpe.decode(encoded), [(i, (text or "").encode()) for i, text in rows])

@@ -51,7 +51,7 @@ def test_signatures_follow_the_definition(spark, k, tuple_size, places):
     )
     tuples = [(i, list(minimal_tuples(text, k, tuple_size, places))) for i, text in rows]
     expected = small_table(spark, tuples, "doc_id long, tuples array<array<long>>")
-    assert_rows(found, expected.select("doc_id", F.expr("transform(tuples, t -> hash(t))")).collect())
+    assert_rows(found, expected.selectExpr("doc_id", "transform(tuples, t -> hash(t))").collect())
     assert not runs_python(found)
 
 

@@ -134,4 +134,5 @@ def test_hashed_sets_overlap_like_the_shingles_themselves(texts):
         for items in np.split(sets.items, sets.offsets[1:-1])
     ]
     plain = [shingles(text, 2) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]

@@ -42,7 +42,8 @@ def test_the_fit_lies_in_the_span_of_its_landmarks():
 
 def test_odd_rows_are_judged_and_unknown_scripts_rejected(spark):
     rows = labelled_rows(20)
-    model = fit_language_model(documents_frame(spark, [*rows, (None, None, "aa"), (1, "x", None)], SCHEMA))
+    rows += [(None, None, "aa"), (1, "x", None)]
+    model = fit_language_model(documents_frame(spark, rows, SCHEMA))
     # Only the end of the long text shows its language.
     known = [(None, "Kula MENI", None), rows[0], rows[0], (7, "1 " * 200_000 + rows[2][1], "aa")]
     unknown = [(8, text, "aa") for text in (*ODD_TEXTS[:5], "αυτό είναι ένα άλλο αλφάβητο εντελώς")]

@@ -71,7 +71,7 @@ def test_a_crowd_of_equal_vectors_is_tiled_and_ranked_by_id(spark, monkeypatch):
 
 def test_unusable_rows_take_no_part_and_few_rows_are_all_found(spark):
     usable = [(0, [1.0, 0.0]), (-5, [0.0, 1.0]), (2, [0.0, -1.0]), (3, [4.0, 4.0])]
-    faulty = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
+    faulty = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
     rows = [*usable, usable[3], (None, [1.0, 1.0]), *enumerate(faulty, 10)]
     table = documents_frame(spark, rows, SCHEMA)
     assert_rows(VectorIndex(table).search(table), exact([*usable, usable[3]], usable, 10))

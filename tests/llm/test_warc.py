@@ -17,6 +17,7 @@ from widelogit.llm.warc import read_records, resolve_revisits, write_archives
 from widelogit.llm.warc_records import DamagedArchiveError, describe, parse_records
 
 SCHEMA = "page_id long, url string, html string"
+RECORD = re.compile(rb"WARC/1\.1\r\n(.*?)\r\n\r\n(.*)\r\n\r\n", re.DOTALL)
 FOREIGN_RECORD = (
     b"WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http\r\nContent-Length: 21\r\n"
     b"WARC-Payload-Digest: sha1:YIVV7ELYGQTASQUNN5I3FRNPJQF542SC\r\n\r\n"
@@ -64,7 +65,7 @@ def test_files_hold_one_well_formed_record_per_gzip_member(spark, tmp_path):
     for path in tmp_path.glob("a/[!._]*"):
         assert path.name.endswith(".warc.gz")
         for member in gzip_members(path.read_bytes()):
-            head, block = re.fullmatch(rb"(?s)WARC/1\.1\r\n(.*?)\r\n\r\n(.*)\r\n\r\n", member).groups()
+            head, block = RECORD.fullmatch(member).groups()
             fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n"))
             assert int(fields["Content-Length"]) == len(block)
             assert fields["WARC-Block-Digest"] == f"sha1:{digest_of(block)}"

@@ -69,7 +69,8 @@ SELECT word, token FROM tokens WHERE done ORDER BY word, start
 
 # Spellings hold one character per byte, since DuckDB aggregates texts but not binaries.
 SPELL_TOKENS = """
-SELECT coalesce(string_agg(spelling, '' ORDER BY position), '') FROM ids JOIN spellings USING (token)
+SELECT coalesce(string_agg(spelling, '' ORDER BY position), '')
+FROM ids JOIN spellings USING (token)
 """
 
 

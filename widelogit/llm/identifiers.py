@@ -40,7 +40,7 @@ def find_identifiers(texts: DataFrame) -> DataFrame:
 def matches(
     text: Column, kind: str, pattern: Column, check: Callable[[Column], Column] | None = None
 ) -> Column:
-    """All matches of a pattern, in the form that ``locate`` takes; null if none passes the check."""
+    """All matches of a pattern, as ``locate`` takes them; null if none passes the check."""
     check = check or F.isnotnull
 
     def described(values: Column, gaps: Column) -> Column:

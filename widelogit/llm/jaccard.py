@@ -47,6 +47,10 @@ class JaccardJoin:
 
     At most ``max_common`` shingles are broadcast as common. A block of a cell holds about
     ``block_sets`` sets and ``block_shingles`` shingles at most. None of these affects the result.
+
+    Attributes:
+        membership: per input row ``doc_id``, ``n_shingles`` and ``class_id``, the least id that
+            has the same set.
     """
 
     def __init__(
@@ -68,7 +72,6 @@ class JaccardJoin:
         order = documents.sparkSession.sparkContext.broadcast(_global_order(profiles, max_common))
 
         self.membership = materialize(_classes(profiles))
-        """Per input row: ``doc_id``, ``n_shingles``, and the least id with that set, ``class_id``."""
 
         texts = texts.where(F.isnotnull("doc_id"))
         places = _cells(texts, width, self._threshold, order).join(self.membership, "doc_id")
@@ -81,7 +84,7 @@ class JaccardJoin:
         self._sets = materialize(sets.distinct())
 
     def links(self) -> DataFrame:
-        """Every link between two classes: ``left_id``, the larger ``right_id`` and ``similarity``."""
+        """All links between classes: ``left_id``, the larger ``right_id`` and ``similarity``."""
         is_split = F.col("blocks") > 1
         whole = _dealt(self._places.where(~is_split))
         split = self._crossed(self._places.where(is_split).withColumn("is_stray", F.lit(True)))
@@ -158,9 +161,8 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     Of rows with the same id one stays, the same in every run. Rows without an id all stay.
     """
     components = JaccardJoin(documents, **settings).components().where(F.isnotnull("doc_id"))
-    ids = components.groupBy("doc_id").agg(
-        F.bool_or(F.col("component_id") != F.col("doc_id")).alias("goes"), F.count("*").alias("rows")
-    )
+    goes = F.bool_or(F.col("component_id") != F.col("doc_id")).alias("goes")
+    ids = components.groupBy("doc_id").agg(goes, F.count("*").alias("rows"))
     special = join_side(ids.where(F.col("goes") | (F.col("rows") > 1)).drop("rows"))
     marked = documents.select(F.struct("*").alias("doc"), doc_id()).join(special, "doc_id", "left")
     kept = marked.where(F.isnull("goes")).select("doc")
@@ -274,7 +276,8 @@ def _tiles(
 def _dealt(places: DataFrame) -> DataFrame:
     """One tile per block. A cell of several is dealt out twice, so that its blocks interlock."""
     deals = F.when(F.col("blocks") > 1, F.lit([0, 1])).otherwise(F.lit([0]))
-    return _tiles(places.withColumn("deal", F.explode(deals)), F.col("deal"), _block("blocks", "deal"))
+    dealt = places.withColumn("deal", F.explode(deals))
+    return _tiles(dealt, F.col("deal"), _block("blocks", "deal"))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame, key: str) -> DataFrame:
@@ -287,7 +290,8 @@ def _join_tile(rows: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     ids = rows["class_id"].to_numpy()
     tile = Tile(*unpack(rows["items"].combine_chunks(), np.int64), threshold)
     groups, found = ids.copy(), [(ids[:0], ids[:0], np.zeros(0))]
-    for member, partners, overlaps in tile.join(rows["stored"].to_numpy(), rows["probes"].to_numpy()):
+    roles = rows["stored"].to_numpy(), rows["probes"].to_numpy()
+    for member, partners, overlaps in tile.join(*roles):
         if not spanning:
             similarity = overlaps / (tile.sizes[partners] + tile.sizes[member] - overlaps)
             found.append((ids[partners], np.full(len(partners), ids[member]), similarity))
@@ -296,4 +300,5 @@ def _join_tile(rows: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
             groups[np.isin(groups, united)] = united.min()
     found.append((groups, ids, np.full(len(ids), np.nan)))
     left, right, similarity = map(np.concatenate, zip(*found))
-    return pa.table({"left_id": left, "right_id": right, "similarity": similarity}).filter(left < right)
+    links = pa.table({"left_id": left, "right_id": right, "similarity": similarity})
+    return links.filter(left < right)

@@ -1,6 +1,7 @@
 """A hierarchical k-means tree and its best-bin-first traversal (Muja and Lowe, 2014)."""
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,12 +24,13 @@ class KMeansTree:
         centres, children, pending = [sample.mean(axis=0)], [range(0)], [(0, sample)]
         while pending:
             node, vectors = pending.pop()
-            found, nearest = _k_means(vectors, min(branching, -(-len(vectors) // leaf_size)), random)
+            parts = min(branching, math.ceil(len(vectors) / leaf_size))
+            found, nearest = _k_means(vectors, parts, random)
             if len(found) > 1:
-                children[node] = range(len(centres), len(centres) + len(found))
+                below = children[node] = range(len(centres), len(centres) + len(found))
                 centres.extend(found)
                 children.extend([range(0)] * len(found))
-                pending.extend((child, vectors[nearest == i]) for i, child in enumerate(children[node]))
+                pending.extend((child, vectors[nearest == i]) for i, child in enumerate(below))
         return cls(np.array(centres), children)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:

@@ -81,7 +81,8 @@ class LanguageModel:
         chosen = np.argsort(turns, kind="stable")[:landmarks]
         basis = spectrum.vectors([examples[index] for index in chosen]).T
 
-        kernel = np.vstack([batch @ basis for batch in spectrum.batches(examples, 256)], dtype=float)
+        blocks = [batch @ basis for batch in spectrum.batches(examples, 256)]
+        kernel = np.vstack(blocks, dtype=float)
         normal = kernel.T @ kernel + ridge * kernel[chosen]
         coefficients = np.linalg.lstsq(normal, kernel.T @ targets, rcond=1e-10)[0]
         return cls(spectrum, languages, basis @ coefficients.astype(np.float32))
@@ -123,7 +124,9 @@ def fit_language_model(
     return LanguageModel.fit(*draw_sample(labelled, candidates, max_rows, max_bytes), **settings)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.2) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.2
+) -> DataFrame:
     """The rows, with all their columns, whose text is in one of the model's languages."""
     judged = documents.select(F.struct("*").alias("doc"), model.predict().alias("found"))
     is_known = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)

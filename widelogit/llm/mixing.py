@@ -86,7 +86,8 @@ def plan_mix(
     base_rate = min(budget, max_repeats)
     targets = _capped_targets(sources, budget, max_repeats)
     tilts = _solve_dual(units, targets, with_facts, base_rate, max_repeats)
-    rated = with_facts(units.drop("source"), tilts).withColumn("rate", _rate(base_rate, max_repeats))
+    rated = with_facts(units, tilts).withColumn("rate", _rate(base_rate, max_repeats))
+    rated = rated.drop("source", "tilt")
     rounded = _settle(materialize(_round_systematically(rated)), with_facts)
     return rounded.select("row", "rows", "size", "source_size", "target", "rate", "copies")
 

@@ -23,7 +23,10 @@ from widelogit.storage.scratch import materialize
 # The most vectors and queries that one tile holds, up to the unevenness of a hash.
 TILE_VECTORS = 4096
 TILE_QUERIES = 1024
+# The most queries whose true neighbours are sought in order to calibrate a search.
+TRIAL_QUERIES = 256
 
+_TILING = "leaf int, down int, across int"
 _FOUND = "query_id long, vec_id long, leaf int, score double"
 
 
@@ -73,7 +76,7 @@ class VectorIndex:
             (leaf, math.ceil(self._leaf_sizes[leaf] / TILE_VECTORS), math.ceil(n / TILE_QUERIES))
             for leaf, n in probes.select(F.explode("leaves")).groupBy("col").count().collect()
         ]
-        tiling = F.broadcast(small_table(queries.sparkSession, tiling, "leaf int, down int, across int"))
+        tiling = F.broadcast(small_table(queries.sparkSession, tiling, _TILING))
         asked = probes.select("vec_id", "vector", F.explode("leaves").alias("leaf"))
         asked = _tiled(asked.join(tiling, "leaf"), "across", "down")
         stored = _tiled(self.rows.join(tiling, "leaf"), "down", "across")
@@ -91,9 +94,9 @@ class VectorIndex:
         usable = _usable(queries).where(F.size("vector") == self._length)
         return materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
-    def _calibrate(self, queries: DataFrame, k: int, recall: float, trials: int = 256) -> Calibration:
+    def _calibrate(self, queries: DataFrame, k: int, recall: float) -> Calibration:
         """Widen the visits until the trial recall, less two standard errors, reaches ``recall``."""
-        trial = _draw(queries, queries.count(), trials)
+        trial = _draw(queries, queries.count(), TRIAL_QUERIES)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -178,7 +181,8 @@ def _nearest_in_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Tab
         for query_id, query, products in zip(query_ids, asked, asked @ stored.T):
             others = np.flatnonzero(ids != query_id)
             if len(others) > k:
-                rough, error = (norms - 2 * products)[others], 1e-10 * (norms[others] + query @ query)
+                rough = (norms - 2 * products)[others]
+                error = 1e-10 * (norms[others] + query @ query)
                 others = others[rough - error <= np.partition(rough + error, k - 1)[k - 1]]
             distances = np.sqrt(((stored[others] - query) ** 2).sum(axis=1))
             best = np.lexsort((ids[others], distances))[:k]

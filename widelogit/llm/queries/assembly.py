@@ -9,7 +9,7 @@ from widelogit.llm.tables import read_corpus_table
 
 
 def standard_mix(documents: DataFrame) -> DataFrame:
-    """The plan in which sources weigh 5, 2, 1 in turn and share 150% of the words, twice at most."""
+    """Sources weigh 5, 2, 1 in turn and share 150% of the words, with two copies at most."""
     return plan_mix(documents, cyclic_weights(5, 2, 1), budget=1.5, max_repeats=2)
 
 

@@ -32,10 +32,11 @@ def draw_sample(
     texts = candidates.groupBy("text_key", "bytes").agg(
         F.min("label").alias("label"), (F.min("label") == F.max("label")).alias("agreed")
     )
-    texts = materialize(texts.where(F.col("agreed") & (F.col("bytes") <= max_bytes * LARGEST_SHARE)))
-    turn = (F.col("text_key").cast("double") + 2.0**63) * F.col("count")
-    ranked = texts.join(join_side(texts.groupBy("label").count()), "label").orderBy(turn, "text_key")
-    drawn = materialize(ranked.limit(max_rows)).orderBy(turn, "text_key").limit(max_rows).collect()
+    texts = materialize(texts.where("agreed").where(F.col("bytes") <= max_bytes * LARGEST_SHARE))
+    # Hashes are uniform, so this is about the place of a text among those of its label.
+    turn = (F.col("text_key") / 2.0**64 + 0.5) * F.col("count")
+    counted = texts.join(join_side(texts.groupBy("label").count()), "label")
+    drawn = counted.where(turn <= 2 * max_rows).orderBy(turn, "text_key").limit(max_rows).collect()
     totals = accumulate(row.bytes for row in drawn)
     labels = {row.text_key: row.label for row, total in zip(drawn, totals) if total <= max_bytes}
 

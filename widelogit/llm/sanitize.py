@@ -112,8 +112,8 @@ def _disclosures(
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
     mutual_information = information + F.log(F.least("with_both", "with_form") / F.col("with_form"))
     return (
-        pairs.join(form_counts, "form_hash")
-        .join(entity_counts, "entity")
+        pairs.join(join_side(form_counts), "form_hash")
+        .join(join_side(entity_counts), "entity")
         .select("entity", "form", F.try_divide(mutual_information, information).alias("disclosure"))
     )
 

@@ -56,10 +56,10 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_toxic: int =
     f1 = 2 * F.sum("toxic").over(downwards) / (F.sum("documents").over(downwards) + all_toxic)
     above_next = F.coalesce(F.lead("lowest").over(downwards) + 1 / SCORE_BINS, F.lit(0.0))
     threshold = F.least("lowest", F.greatest(above_next, F.lit(DEFAULT_THRESHOLD)))
-    cuts = bins.select("lang", all_toxic.alias("toxic"), f1.alias("f1"), threshold.alias("threshold"))
+    cuts = bins.withColumns({"all_toxic": all_toxic, "f1": f1, "threshold": threshold})
     merit = F.struct("f1", -F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold")
     return (
-        cuts.where(F.col("toxic") >= min_toxic)
+        cuts.where(F.col("all_toxic") >= min_toxic)
         .groupBy("lang")
         .agg(F.max_by("threshold", merit).alias("threshold"))
     )
@@ -73,9 +73,10 @@ def flag_toxic(documents: DataFrame, labels: DataFrame, model: TextCnn) -> DataF
     """
     language = F.col("lang").cast("string").alias("lang")
     scored = materialize(documents.select(doc_id(), language, toxicity_score(model).alias("score")))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return scored.join(join_side(calibrate_thresholds(scored, labels)), "lang", "left").select(
-        "doc_id", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged")
+    return (
+        scored.join(join_side(calibrate_thresholds(scored, labels)), "lang", "left")
+        .fillna({"threshold": DEFAULT_THRESHOLD})
+        .selectExpr("doc_id", "score", "threshold", "score >= threshold AS flagged")
     )
 
 

@@ -52,8 +52,8 @@ def write_archives(
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_portions(batch["payload"], PORTION_BYTES):
-                lines = [_as_line(build_record(**row, date=date)) for row in batch[part].to_pylist()]
-                yield pa.record_batch({"value": pa.array(lines, pa.binary())})
+                records = (build_record(**row, date=date) for row in batch[part].to_pylist())
+                yield pa.record_batch({"value": pa.array(map(_as_line, records), pa.binary())})
 
     lines = resolved.mapInArrow(members, "value binary").select(F.col("value").cast("string"))
     lines.write.text(folder, compression="none", lineSep="\0")
@@ -113,7 +113,8 @@ def _captures(pages: DataFrame) -> DataFrame:
     identity = [page_id.alias("page_id"), url.alias("url"), F.unhex(F.sha1(payload)).alias("sha1")]
     key = F.unhex(F.md5(F.to_json(F.struct("page_id", "url", "sha1")))).alias("key")
     capture = F.struct(key, "page_id", "url", "sha1", F.length("payload").alias("bytes"))
-    return pages.select(*identity, payload.alias("payload")).select(capture.alias("capture"), "payload")
+    digested = pages.select(*identity, payload.alias("payload"))
+    return digested.select(capture.alias("capture"), "payload")
 
 
 def _as_line(record: bytes) -> bytes:
