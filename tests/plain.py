@@ -129,7 +129,7 @@ class Dense:
         return self.objective(weights, reg, l1)
 
     def sparse_minimum(self, l1: float) -> float:
-        """The lowest L1 objective of a few badly scaled features, by minimizing quadratic bounds."""
+        """The lowest L1 objective of a few badly scaled features, by quadratic upper bounds."""
         weights = np.full(len(self.ids), 1e-3)
         for _ in range(5000):
             ridge = l1 / np.maximum(np.abs(weights), 1e-12)

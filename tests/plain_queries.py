@@ -173,7 +173,8 @@ def threshold_curve(t):
 
 def calibration_table(t):
     for name, weights in t.models.items():
-        for number, own in _groups((min(int(10 * s.p(weights)), 9), s) for s in _labelled(t.holdout)):
+        binned = ((min(int(10 * s.p(weights)), 9), s) for s in _labelled(t.holdout))
+        for number, own in _groups(binned):
             positives, mean = sum(s.y for s in own), statistics.fmean(s.p(weights) for s in own)
             yield name, number, len(own), positives, mean, positives / len(own)
 
@@ -223,7 +224,8 @@ def convergence_check(t):
     for name, weights in t.models.items():
         vector = dense.vector(weights)
         penalty, gradient = 0.005 * dense.entries @ vector**2, dense.gradient(vector)
-        yield name, penalty, dense.loss(vector) + penalty, math.hypot(*gradient), abs(gradient).max()
+        objective = dense.loss(vector) + penalty
+        yield name, penalty, objective, math.hypot(*gradient), abs(gradient).max()
 
 
 def weight_history(t):
@@ -247,7 +249,7 @@ def top_weights(t):
     support = {feature: len(own) for feature, own in _holders(t.train) if len(own) >= 5}
     for name, weights in t.models.items():
         for direction, sign in (("positive", 1), ("negative", -1)):
-            ranked = sorted((-abs(w), f) for f, w in weights.items() if sign * w > 0 and f in support)
+            ranked = sorted((-abs(weights[f]), f) for f in support if sign * weights.get(f, 0) > 0)
             for place, (_, feature) in enumerate(ranked[:100], 1):
                 yield name, direction, place, feature, weights[feature], support[feature]
 
@@ -320,7 +322,8 @@ def hyperparameter_grid(t):
     for factor in (1, 2, 4):
         for reg in (0.0, 0.01, 0.1):
             weights = _five_updates(t.train, factor / len(t.train), reg=reg)
-            rows.append((factor, reg, _total_loss(t.train, weights), _total_loss(t.holdout, weights)))
+            losses = _total_loss(t.train, weights), _total_loss(t.holdout, weights)
+            rows.append((factor, reg, *losses))
     return [(*row, row is min(rows, key=lambda row: row[3])) for row in rows]
 
 
@@ -346,7 +349,8 @@ def stream_new_features(t):
     for feature, own in _holders(t.feed):
         if feature not in t.live:
             times, sources = [s.time for s in own if s.time], {s.source for s in own} - {None}
-            yield feature, len(own), len(sources), min(times, default=None), max(times, default=None)
+            span = min(times, default=None), max(times, default=None)
+            yield feature, len(own), len(sources), *span
 
 
 def stream_daily_gradients(t):

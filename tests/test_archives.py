@@ -152,7 +152,7 @@ def test_equally_named_archives_are_all_staged_and_empty_ones_refused(spark, tmp
 def test_damaged_archives_outlive_the_scratch_space(spark, odd_dir, tmp_path):
     with scratch_scope(spark):
         staging.stage_gzip_dataset(spark, odd_dir, str(tmp_path))
-    given = {row["archive_id"]: row["content"] for row in plain.read_rows(odd_dir, "dataset_archives")}
+    given = [row["content"] for row in plain.read_rows(odd_dir, "dataset_archives")]
     refused = spark.read.parquet(f"{tmp_path}/*/refused").select("archive_id", "content")
     assert_rows(refused, [(number, given[number] or b"") for number in (3, 6, 7, 10)])
 

@@ -110,14 +110,14 @@ def test_a_saved_huge_model_is_never_shuffled(spark, data_dir, as_if_huge):
 
 def test_an_iteration_takes_four_jobs_and_logs_its_loss(spark, data_dir, caplog):
     caplog.set_level("INFO", "widelogit")
-    jobs = []
+    jobs, tracker = [], spark.sparkContext.statusTracker()
     for iterations in (2, 3):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"train {iterations}")
         train(training_samples(spark, data_dir), iterations, 1e-4)
-        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"train {iterations}")))
+        jobs.append(len(tracker.getJobIdsForGroup(f"train {iterations}")))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < jobs[1] - jobs[0] <= 4
-    assert [line.partition(":")[0] for line in caplog.messages[2:]] == [f"iteration {t}" for t in range(3)]
+    assert [line[:17] for line in caplog.messages[2:]] == [f"iteration {t}: loss" for t in range(3)]
 
 
 def test_plans_do_not_grow_with_the_iterations(spark, odd_dir):

@@ -51,7 +51,8 @@ def test_a_scope_removes_only_its_own_tables(spark):
     "name", [".git/HEAD", "_notes.txt", "lr=0.1.txt", "lr=0.1/notes.txt", "part-one.txt"]
 )
 def test_a_folder_with_anything_but_spark_output_is_not_replaced(spark, tmp_path, name):
-    for made in ("_SUCCESS", "._SUCCESS.crc", "a=1/b=2/part-00000-x.parquet", "_temporary/0/x", name):
+    written = ["_SUCCESS", "._SUCCESS.crc", "a=1/b=2/part-00000-x.parquet", "_temporary/0/x"]
+    for made in (*written, name):
         files.check_replaceable(spark, str(tmp_path))
         (tmp_path / made).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / made).touch()

@@ -99,6 +99,7 @@ def daily_training(samples: DataFrame, output: str, through: date | None = None)
 
 def _set_late_samples_aside(of_learnt_days: DataFrame, output: str) -> None:
     reader = of_learnt_days.sparkSession.read.schema("sample_id bigint, event_day string")
-    late = of_learnt_days.select("sample_id", "event_day").subtract(reader.parquet(f"{output}/learnt"))
+    learnt = reader.parquet(f"{output}/learnt")
+    late = of_learnt_days.select(learnt.columns).subtract(learnt)
     if count := write_table(late, f"{output}/late").count():
         logger.warning("%d samples came after their day was learnt; see %s/late", count, output)

@@ -50,7 +50,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
+def side_by_side(spark: SparkSession, actions: Sequence[Callable]) -> list:
     """Run independent Spark actions at once, so that the long tasks of one leave no core idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

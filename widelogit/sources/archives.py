@@ -215,7 +215,7 @@ def _dealt_out(archives: DataFrame, sizes: DataFrame, column: str) -> DataFrame:
     The largest go to different tasks, one each, and the others by hash.
     """
     tasks = task_count(archives.sparkSession, sizes.agg(sum_or_zero(column)).first()[0])
-    largest = sizes.orderBy(F.desc(column), "archive_id").select("archive_id").limit(tasks).collect()
+    largest = sizes.orderBy(F.desc(column), "archive_id").select("archive_id").take(tasks)
     seats = [(row.archive_id, task) for task, row in enumerate(dict.fromkeys(largest))]
     seats = F.broadcast(small_table(archives.sparkSession, seats, "archive_id bigint, task int"))
     task = F.coalesce("task", F.pmod(F.hash("archive_id"), F.lit(tasks)))

@@ -40,13 +40,13 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, fold: Fold, view: Fold = lambda rows: rows
+        self, spark: SparkSession, path: str, schema: str, fold: Fold, view: Fold | None = None
     ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._fold = fold
-        self._view = view
+        self._view = view or (lambda rows: rows)
         # Record 0 is the seed, and record n + 1 is batch n.
         self._commits = CommitLog(spark, f"{path}/commits")
 
@@ -82,8 +82,9 @@ class UpsertTable:
         return self._fold(self._spark.read.schema(self._schema).parquet(*parts)).to(self._schema)
 
     def _write_base(self, rows: DataFrame, slot: int) -> _Version:
-        writer = rows.to(self._schema).withColumn("delta_no", F.lit(0)).write.partitionBy("delta_no")
-        writer.option("partitionOverwriteMode", "static").parquet(self._slot(slot), "overwrite")
+        base = rows.to(self._schema).withColumn("delta_no", F.lit(0))
+        writer = base.write.option("partitionOverwriteMode", "static").partitionBy("delta_no")
+        writer.parquet(self._slot(slot), "overwrite")
         return _Version(slot, base_bytes=files.total_bytes(self._spark, self._slot(slot)))
 
     def _slot(self, slot: int) -> str:

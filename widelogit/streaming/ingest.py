@@ -64,7 +64,8 @@ def stage_archives(stream: DataFrame, catalog: archives.Catalog, output: str) ->
         append_batch(archives.refused(batch, audit), f"{output}/refused", batch_id)
         chosen = audit.where(F.col("status") == archives.CURRENT)
         # A row without a line stands for the file, so even an empty one replaces its copy.
-        copies = union_all([archives.unpack_archives(batch, chosen), chosen.select(archives.IDENTITY)])
+        headers = chosen.select(archives.IDENTITY)
+        copies = union_all([archives.unpack_archives(batch, chosen), headers])
         lines.merge(batch_id, copies.withColumn("batch_id", F.lit(batch_id)))
 
     return for_each_batch(stream, output, handle)
