@@ -85,6 +85,14 @@ def test_one_document_per_group_stays_despite_null_and_repeated_ids(spark, as_if
     assert_rows(kept.select("doc_id", "text"), expected)
 
 
+def test_copies_that_are_near_only_their_original_are_united_in_linear_time(spark, monkeypatch):
+    original = prose(0, 300)
+    rows = [*((seed, edited(original, 6, seed)) for seed in range(600)), (600, original)]
+    monkeypatch.delattr(JaccardJoin, "_crossed")
+    components = JaccardJoin(documents_frame(spark, rows), block_sets=32).components()
+    assert_rows(components.select("doc_id", "component_id"), [(i, 0) for i in range(601)])
+
+
 def test_an_empty_table_has_no_components(spark):
     assert_rows(JaccardJoin(documents_frame(spark, [])).components(), [])
 

@@ -113,9 +113,15 @@ class JaccardJoin:
         return _with_component(self.membership, roots, "doc_id").drop("class_id")
 
     def _in_company(self, places: DataFrame) -> DataFrame:
-        """The places in cells of more than one set, with the cell's number of ``blocks``."""
+        """The places in cells of more than one set, with the cell's number of ``blocks``.
+
+        A cell's ``anchor`` is the set that shares most there, such as the original of its copies.
+        """
         places = materialize(places)
-        cells = places.groupBy("cell").agg(F.count("*").alias("sets"), self._blocks("blocks"))
+        anchor = F.max_by("class_id", F.struct(F.col("shared") / F.col("n"), "class_id"))
+        cells = places.groupBy("cell").agg(
+            F.count("*").alias("sets"), self._blocks("blocks"), anchor.alias("anchor")
+        )
         return lookup(places, materialize(cells.where(F.col("sets") > 1).drop("sets")), key="cell")
 
     def _necessary(self, places: DataFrame) -> DataFrame:
@@ -130,7 +136,7 @@ class JaccardJoin:
         of_set = Window.partitionBy("class_id", "n")
         so_far = F.sum("shared").over(of_set.orderBy("shared", "cell"))
         stays = (F.sum("shared").over(of_set) >= needed) & (2 * so_far >= needed)
-        return places.withColumn("stays", stays).where("stays").select("cell", "class_id", "n")
+        return places.withColumn("stays", stays).where("stays").drop("stays", "blocks", "anchor")
 
     def _blocks(self, name: str) -> Column:
         sets, shingles = self._block_limits
@@ -139,11 +145,12 @@ class JaccardJoin:
 
     def _crossed(self, places: DataFrame) -> DataFrame:
         """Tiles in which each block of a cell's strays probes each block of the cell."""
-        strays = places.where("is_stray").groupBy("cell").agg(self._blocks("stray_blocks"))
-        places = places.join(join_side(strays), "cell")
-        stored = _tiles(places, _every("stray_blocks"), _block("blocks"), probes=False)
+        cells = places.where("is_stray").groupBy("cell").agg(self._blocks("stray_blocks"))
+        places = places.join(join_side(cells), "cell")
         strays = places.where("is_stray")
-        return stored.union(_tiles(strays, _block("stray_blocks"), _every("blocks"), stored=False))
+        stored = _tiles(places, F.explode(_all("stray_blocks")), _block("blocks"), probes=False)
+        probing = _tiles(strays, _block("stray_blocks"), F.explode(_all("blocks")), stored=False)
+        return stored.union(probing)
 
     def _join_tiles(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         threshold = self._threshold
@@ -262,8 +269,8 @@ def _block(blocks: str, *salt: str) -> Column:
     return F.pmod(F.xxhash64("class_id", *salt), F.col(blocks)).cast("int")
 
 
-def _every(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+def _all(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
 
 
 def _tiles(
@@ -274,10 +281,15 @@ def _tiles(
 
 
 def _dealt(places: DataFrame) -> DataFrame:
-    """One tile per block. A cell of several is dealt out twice, so that its blocks interlock."""
+    """One tile per block.
+
+    A cell of several is dealt out twice, so that its blocks interlock. Its anchor is in all of
+    them, since copies may be near their original without being near each other.
+    """
     deals = F.when(F.col("blocks") > 1, F.lit([0, 1])).otherwise(F.lit([0]))
-    dealt = places.withColumn("deal", F.explode(deals))
-    return _tiles(dealt, F.col("deal"), _block("blocks", "deal"))
+    everywhere = F.when(F.col("class_id") == F.col("anchor"), _all("blocks"))
+    blocks = F.coalesce(everywhere, F.array(_block("blocks", "deal")))
+    return _tiles(places.withColumn("deal", F.explode(deals)), F.col("deal"), F.explode(blocks))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame, key: str) -> DataFrame:
