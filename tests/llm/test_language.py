@@ -22,7 +22,10 @@ def labelled_rows(count):
     return [(i, prose(i, 40, SYLLABLES[lang]), lang) for i, lang in enumerate(languages)]
 
 
-def test_the_kernel_counts_shared_ngrams_of_all_lengths():
+@pytest.mark.parametrize("window", [2, 1000])
+def test_the_kernel_counts_shared_ngrams_of_all_lengths(monkeypatch, window):
+    monkeypatch.setattr("widelogit.llm.language.WINDOW_CHARS", window)
+
     def grams(text):
         padded = f" {text} "
         return {padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1)}

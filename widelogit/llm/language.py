@@ -22,7 +22,9 @@ from widelogit.llm.sampling import draw_sample, text_summary
 UNDETERMINED = "und"
 # Texts per matrix product, few enough for their vectors to stay in the CPU's cache.
 BATCH_TEXTS = 16
+# Bytes of text that a task decodes at once, and characters whose n-grams it holds at once.
 PORTION_BYTES = 4 << 20
+WINDOW_CHARS = 1 << 16
 # No letter has a code point beyond Unicode's fourth plane.
 _LETTER_LIMIT = 0x40000
 
@@ -38,24 +40,31 @@ class Spectrum:
     def vectors(self, texts: Sequence[str]) -> np.ndarray:
         """One unit row per text, or zeros if it has no letter. Other characters are all alike."""
         present = np.zeros((len(texts), 1 << self._bits), bool)
-        norms = np.ones((len(texts), 1), np.float32)
+        norms = np.zeros((len(texts), 1), np.float32)
         for row, norm, text in zip(present, norms, texts):
-            code_points = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
-            letters = self._folded.take(code_points, mode="clip").astype(np.uint64)
-            if letters.any():
-                grams = np.ones(len(letters) + 1, np.uint64)
-                for last in range(self._longest):
-                    grams = grams[:-1]
-                    grams += letters[last:]
-                    grams *= GOLDEN
-                    row[(grams >> (64 - self._bits)).view(np.int64)] = True
-                norm /= np.sqrt(np.count_nonzero(row))
+            padded = f" {text} "
+            starts = range(0, len(padded), WINDOW_CHARS)
+            windows = (padded[at : at + WINDOW_CHARS + self._longest - 1] for at in starts)
+            if sum(self._mark(window, row) for window in windows):
+                norm += 1 / np.sqrt(np.count_nonzero(row))
         return present * norms
 
     def batches(self, texts: Sequence[str], size: int = BATCH_TEXTS) -> Iterator[np.ndarray]:
         """The vectors of many texts, a few at a time."""
         return (self.vectors(texts[at : at + size]) for at in range(0, len(texts), size))
 
+    def _mark(self, text: str, present: np.ndarray) -> int:
+        """Set the places of the text's n-grams, and count its letters."""
+        code_points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        letters = self._folded.take(code_points, mode="clip").astype(np.uint64)
+        grams = np.ones(len(letters) + 1, np.uint64)
+        for last in range(self._longest):
+            grams = grams[:-1]
+            grams += letters[last:]
+            grams *= GOLDEN
+            present[(grams >> (64 - self._bits)).view(np.int64)] = True
+        return np.count_nonzero(letters)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
