@@ -10,8 +10,8 @@ from widelogit.defaults import STEP_DECAY
 from widelogit.schemas import CURVE
 from widelogit.sources.loss_file import write_loss_curve
 from widelogit.sources.tables import write_table
-from widelogit.storage.snapshots import Snapshots
-from widelogit.training.descent import Descent, Learner, read_losses, report_loss, weights_of
+from widelogit.storage.snapshots import SnapshotCheckpoints, Snapshots
+from widelogit.training.descent import Descent, Learner, read_losses, report_loss
 from widelogit.training.fitting import TRAINING_COLUMNS
 from widelogit.training.matrix import SampleMatrix
 from widelogit.training.minibatch import MinibatchDescent
@@ -32,7 +32,7 @@ def resumable_training(
     all three from there, so it ignores ``step_size``, and numbers itself in ``run_no``. This run
     ends early after iteration ``stop_after``. ``loss.txt`` appears once all iterations are done.
     """
-    snapshots = Snapshots(samples.sparkSession, f"{output}/state")
+    snapshots = Snapshots(samples.sparkSession, f"{output}/state", weight="weight_0")
     last = snapshots.latest()
     done = last.step + 1 if last else 0
     goal = iterations if stop_after is None else min(iterations, stop_after + 1)
@@ -42,12 +42,17 @@ def resumable_training(
     if done < goal:
         with SampleMatrix(samples.select(TRAINING_COLUMNS)) as matrix:
             start = matrix.features.join(last.weights, "feature_id", "full") if last else None
-            descent = Descent(matrix, [Learner(first_step)], start=start, first_iteration=done)
+            descent = Descent(
+                matrix,
+                [Learner(first_step)],
+                start=start,
+                first_iteration=done,
+                checkpoints=SnapshotCheckpoints(snapshots, done),
+            )
             for iteration in range(done, goal):
                 loss = report_loss(iteration, descent.update().losses)
-                snapshots.save(
+                snapshots.commit(
                     iteration,
-                    weights_of(descent.state),
                     iteration=iteration,
                     run_no=run_no,
                     first_step=first_step,
@@ -87,13 +92,14 @@ def daily_training(samples: DataFrame, output: str, through: date | None = None)
         writer = ids.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{output}/learnt", "overwrite", partitionBy="event_day")
 
-        descent = MinibatchDescent(matrix, last.weights if last else None)
+        done = last.step + 1 if last else 0
+        checkpoints = SnapshotCheckpoints(snapshots, done)
+        descent = MinibatchDescent(matrix, last.weights if last else None, checkpoints=checkpoints)
         days = matrix.samples.groupBy("event_day").count()
         calendar = days.orderBy(F.col("event_day").cast("date")).collect()
-        for step, (day, count) in enumerate(calendar, last.step + 1 if last else 0):
+        for step, (day, count) in enumerate(calendar, done):
             losses = descent.visit(F.col("event_day") == day, STEP_DECAY**step / count)
-            facts = {"event_day": day, "samples": count, **read_losses(losses)}
-            snapshots.save(step, descent.weights, **facts)
+            snapshots.commit(step, event_day=day, samples=count, **read_losses(losses))
     return snapshots.history("event_day date, samples bigint, loss double")
 
 

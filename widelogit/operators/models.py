@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from widelogit.functions.values import is_finite
 from widelogit.operators.products import sample_sums
 from widelogit.operators.samples import sample_columns
-from widelogit.plans.layout import small_table, union_all
+from widelogit.plans.layout import collect_few, small_table, union_all
 
 # How many models share one pass over the samples. It keeps rows narrow enough for generated code.
 PANEL_WIDTH = 16
@@ -70,7 +70,7 @@ class ModelSet:
 
     def __init__(self, models: DataFrame):
         self._models = models
-        self._sizes = dict(sorted(models.groupBy("model_name").count().collect()))
+        self._sizes = dict(sorted(collect_few(models.groupBy("model_name").count(), "models")))
 
     def panel(self, names: Sequence[str]) -> Panel:
         """The named models side by side; a name that the table lacks is a model without weights."""

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def collect_few(frame: DataFrame, what: str, limit: int = 10_000) -> list[Row]:
+    """All rows of a frame that should be as small as a configuration, or else ``ValueError``."""
+    rows = frame.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"there are more than {limit} {what}")
+    return rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames, matched by column name; missing columns are null."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

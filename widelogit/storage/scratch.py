@@ -8,20 +8,18 @@ import functools
 import logging
 import posixpath
 import tempfile
-import time
 import uuid
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from widelogit.storage.files import OwnedFolder, make_folder
+from widelogit.storage.written import WrittenTable
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# How long to wait for what a write has observed before computing it from the written rows.
-OBSERVATION_SECONDS = 5
 
 logger = logging.getLogger(__name__)
 
@@ -66,39 +64,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-class ScratchTable:
-    """A frame written to scratch space; ``rows`` reads it back without its lineage.
+class ScratchTable(WrittenTable):
+    """A ``WrittenTable`` in a new folder of scratch space."""
 
-    The rows belong to the frame's session unless another is given. The named aggregates in
-    ``measures`` are taken during the write, and ``measured`` is their row. With ``bucket_by``, the
-    rows are read back as if shuffled by those columns, so that joins on them move nothing.
-    """
-
-    def __init__(
-        self,
-        frame: DataFrame,
-        spark: SparkSession | None = None,
-        *,
-        measures: Sequence[Column] = (),
-        bucket_by: Sequence[str] = (),
-    ):
-        spark = spark or frame.sparkSession
-        self._folder = scratch_folder(spark, "table")
-        observation = Observation()
-        observed = frame.observe(observation, *measures) if measures else frame
-        # Ids and weights rarely repeat, so building dictionaries would only cost time.
-        writer = observed.write.format("parquet").option("parquet.enable.dictionary", False)
-        if bucket_by:
-            # Only the catalog can declare buckets, and it is needed just until the scan is planned.
-            name = f"widelogit_{uuid.uuid4().hex}"
-            writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), *bucket_by)
-            writer.saveAsTable(name, path=self._folder.path)
-            self.rows = spark.table(name)
-            spark.sql(f"DROP TABLE {name}")
-        else:
-            writer.save(self._folder.path)
-            self.rows = spark.read.schema(frame.schema).parquet(self._folder.path)
-        self.measured = measures and (_arrived(observation) or self.rows.agg(*measures).first())
+    def __init__(self, frame: DataFrame, spark: SparkSession | None = None, **options):
+        self._folder = scratch_folder(spark or frame.sparkSession, "table")
+        super().__init__(frame, self._folder.path, spark, **options)
 
     def drop(self) -> None:
         """Free the space before the application ends."""
@@ -130,16 +101,6 @@ class RollingCheckpoints:
         return self._tables[-1].rows
 
 
-def _arrived(observation: Observation) -> Row | None:
-    """What was observed, unless the plan was known to be empty or a busy Spark lost the event."""
-    future, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_SECONDS
-    while not future.isCompleted():
-        if time.monotonic() > deadline:
-            return None
-        time.sleep(0.002)
-    return Row(**observation.get) if future.value().get().get().size() else None
-
-
 @functools.cache
 def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="widelogit-")

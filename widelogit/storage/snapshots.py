@@ -1,12 +1,14 @@
 """Numbered, durable states of a training run, from which a restart carries on."""
 
+import itertools
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from widelogit.schemas import WEIGHTS
 from widelogit.storage.commits import CommitLog
+from widelogit.storage.files import make_folder
+from widelogit.storage.written import WrittenTable
 
 
 @dataclass(frozen=True)
@@ -23,27 +25,39 @@ class Snapshots:
 
     Weights without a record are the remains of a crash: they are ignored and later overwritten.
     Steps reuse ``slots`` weight folders in turn, which bounds the space of a run that never ends;
-    only the last ``slots - 1`` steps have reliable weights.
+    only the last ``slots - 1`` steps have reliable weights. ``weight`` names their column.
     """
 
-    def __init__(self, spark: SparkSession, path: str, slots: int = 3):
+    def __init__(self, spark: SparkSession, path: str, slots: int = 3, weight: str = "weight"):
         if slots < 2:
             raise ValueError("slots must be at least 2, so that a crash leaves one intact")
         self._spark = spark
-        self._path = path
+        self._path = make_folder(spark, path)
         self._slots = slots
+        self._schema = f"feature_id bigint, {weight} double"
         self._commits = CommitLog(spark, f"{path}/commits")
 
     def save(self, step: int, weights: DataFrame, **facts: Any) -> None:
         """Store the weights and then commit the step with its JSON-serializable facts."""
-        weights.select("feature_id", "weight").write.mode("overwrite").parquet(self._weights(step))
+        self.write(step, weights)
+        self.commit(step, **facts)
+
+    def write(self, step: int, state: DataFrame, **options) -> WrittenTable:
+        """Store a step's weights, with any other columns, without committing it."""
+        return WrittenTable(state, self._weights(step), self._spark, **options)
+
+    def commit(self, step: int, **facts: Any) -> None:
+        """Make the written weights of a step valid."""
         self._commits.publish(step, facts)
 
     def get(self, step: int) -> Snapshot | None:
         """The snapshot of a step, if it was committed."""
         if (facts := self._commits.get(step)) is None:
             return None
-        return Snapshot(step, self._spark.read.schema(WEIGHTS).parquet(self._weights(step)), facts)
+        stored = self._spark.read.schema(self._schema).parquet(self._weights(step))
+        weights = stored.toDF("feature_id", "weight")
+        weights = weights.where("feature_id IS NOT NULL AND weight IS NOT NULL")
+        return Snapshot(step, weights, facts)
 
     def latest(self) -> Snapshot | None:
         """The last committed snapshot, if there is one."""
@@ -55,3 +69,18 @@ class Snapshots:
 
     def _weights(self, step: int) -> str:
         return f"{self._path}/weights/slot-{step % self._slots}"
+
+
+class SnapshotCheckpoints:
+    """Makes a loop's states the snapshots from ``first_step`` on, so that each is written once."""
+
+    def __init__(self, snapshots: Snapshots, first_step: int):
+        self._snapshots = snapshots
+        self._steps = itertools.count(first_step)
+        self.measured = Row()
+
+    def save(self, state: DataFrame, **options) -> DataFrame:
+        """Write the next step, which the caller commits once it knows the step's facts."""
+        table = self._snapshots.write(next(self._steps), state, **options)
+        self.measured = table.measured
+        return table.rows

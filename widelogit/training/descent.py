@@ -16,6 +16,7 @@ from widelogit.operators.gradients import penalized
 from widelogit.operators.products import feature_rows, total_rows
 from widelogit.plans.layout import small_table
 from widelogit.storage.scratch import RollingCheckpoints
+from widelogit.storage.written import Checkpoints
 from widelogit.training.matrix import SampleMatrix
 
 logger = logging.getLogger(__name__)
@@ -80,8 +81,8 @@ class Descent:
     starts at ``init``, or stays null, which counts as 0, for a learner that never trains on it.
 
     ``start`` may extend the matrix's ``features`` by columns, which are carried along, and by
-    rows. Its non-null ``weight`` values replace ``init``. Each update is written to shared storage
-    and the last ``keep`` iterates stay readable.
+    rows. Its non-null ``weight`` values replace ``init``. Each update is written to
+    ``checkpoints``; by default the state and the iterate before it stay readable.
     """
 
     def __init__(
@@ -93,11 +94,11 @@ class Descent:
         init: float = INITIAL_WEIGHT,
         start: DataFrame | None = None,
         first_iteration: int = 0,
-        keep: int = 1,
+        checkpoints: Checkpoints | None = None,
     ):
         self._matrix = matrix
         self._decay = decay
-        self._checkpoints = RollingCheckpoints(keep + 1)
+        self._checkpoints = checkpoints or RollingCheckpoints(keep=2)
         self.iteration = first_iteration
         self.state, counts = _starting_state(matrix, learners, init, start)
         self._formulas = _Formulas()
@@ -141,7 +142,7 @@ class Descent:
 
 
 def save_pass(
-    matrix: SampleMatrix, checkpoints: RollingCheckpoints, summed: DataFrame, losses: Sequence[str]
+    matrix: SampleMatrix, checkpoints: Checkpoints, summed: DataFrame, losses: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Write what a pass has accumulated, and return the new state and the frame of its losses.
 

@@ -8,6 +8,7 @@ from widelogit.functions.logistic import cross_entropy, sigmoid
 from widelogit.functions.parameters import parameter
 from widelogit.operators.gradients import penalized
 from widelogit.storage.scratch import RollingCheckpoints
+from widelogit.storage.written import Checkpoints
 from widelogit.training.descent import save_pass
 from widelogit.training.fitting import TRAINING_COLUMNS
 from widelogit.training.matrix import SampleMatrix
@@ -26,9 +27,10 @@ class MinibatchDescent:
         *,
         reg: float = REGULARIZATION,
         init: float = INITIAL_WEIGHT,
+        checkpoints: Checkpoints | None = None,
     ):
         self._matrix = matrix
-        self._checkpoints = RollingCheckpoints()
+        self._checkpoints = checkpoints or RollingCheckpoints()
         self._weight = F.coalesce("weight", F.lit(init))
         self._gradient = penalized(F.col("pull"), F.col("visited"), self._weight, reg)
         if weights is None:

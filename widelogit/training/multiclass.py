@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from widelogit.defaults import REGULARIZATION
 from widelogit.operators.models import panels_of
 from widelogit.operators.products import sample_sums
-from widelogit.plans.layout import union_all
+from widelogit.plans.layout import collect_few, union_all
 from widelogit.training.descent import Descent, Learner
 from widelogit.training.fitting import TRAINING_COLUMNS
 from widelogit.training.matrix import SampleMatrix
@@ -26,7 +26,8 @@ def one_vs_rest(
     Classes are trained and scored side by side, ``PANEL_WIDTH`` of them per pass.
     """
     training = samples.where(F.isnotnull("label")).select(TRAINING_COLUMNS)
-    classes = sorted(row.label for row in training.select("label").distinct().collect())
+    labels = collect_few(training.select("label").distinct(), "classes")
+    classes = sorted(row.label for row in labels)
     if not classes:
         return samples.selectExpr("sample_id", "int(NULL) predicted_label", "double(NULL) margin")
 
