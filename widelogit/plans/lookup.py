@@ -71,11 +71,15 @@ def join_side(frame: DataFrame) -> DataFrame:
     """Compute one side of a join now, and have it broadcast if its measured size fits the budget.
 
     Rows may be of any width: they are measured as JSON, which is about as long as Spark's format.
+    If only one task's share fits, the other side is shuffled but at least not sorted.
     """
     size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(frame.columns))) + 16))
     table = ScratchTable(frame, measures=[size.alias("size")])
-    fits = table.measured.size <= broadcast_budget(frame.sparkSession)
-    return F.broadcast(table.rows) if fits else table.rows
+    budgets = table.measured.size / max(broadcast_budget(frame.sparkSession), 1)
+    if budgets <= 1:
+        return F.broadcast(table.rows)
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.rows.hint("shuffle_hash") if budgets <= tasks else table.rows
 
 
 def broadcast_budget(spark: SparkSession) -> int:
