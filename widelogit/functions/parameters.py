@@ -12,4 +12,9 @@ def parameter(value: float) -> Column:
     that is always 0, but not visibly so, keeps it from being folded. Every pass then runs the
     same, already compiled, code.
     """
-    return F.get(F.array(F.lit(float(value))), F.expr("hash(feature_id) & 0"))
+    return F.expr(parameter_sql(value))
+
+
+def parameter_sql(value: float) -> str:
+    """``parameter`` as SQL text, from which long expressions are much quicker to build."""
+    return f"get(array(double('{float(value)!r}')), hash(feature_id) & 0)"
