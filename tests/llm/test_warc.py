@@ -8,12 +8,13 @@ import zlib
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests import plain
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents_frame
 from widelogit.llm.queries.similarity import warc_revisits
-from widelogit.llm.warc import read_records, resolve_revisits, write_archives
+from widelogit.llm.warc import read_records, resolve_revisits, rewrite_archives, write_archives
 from widelogit.llm.warc_records import DamagedArchiveError, describe, parse_records
 
 SCHEMA = "page_id long, url string, html string"
@@ -85,6 +86,16 @@ def test_foreign_archives_and_revisits_without_a_response(spark, tmp_path):
     (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(content))
     records = resolve_revisits(read_records(spark, str(tmp_path)))
     assert_rows(records.select("record_type", "payload"), [("response", b"hi"), ("revisit", None)])
+    with pytest.raises(PySparkException, match="no response has the payload"):
+        rewrite_archives(spark, str(tmp_path), f"{tmp_path}/merged")
+
+
+def test_two_crawls_merge_into_archives_that_stand_alone(spark, tmp_path):
+    for crawl, rows in enumerate([[(1, "u", "a"), (2, "v", "a")], [(3, "u", "a"), (4, "v", "b")]]):
+        write_archives(documents_frame(spark, rows, SCHEMA), f"{tmp_path}/crawl-{crawl}")
+    rewrite_archives(spark, f"{tmp_path}/crawl-*", f"{tmp_path}/merged")
+    records = read_records(spark, f"{tmp_path}/merged").select("page_id", "url", "payload")
+    assert_rows(records, [(1, "u", None), (2, "v", None), (3, "u", b"a"), (4, "v", b"b")])
 
 
 def test_records_do_not_depend_on_where_chunks_end():

@@ -106,6 +106,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(completed, allowMissingColumns=True)
 
 
+def rewrite_archives(spark: SparkSession, path: str, folder: str, **settings) -> None:
+    """Merge the archives at a path, such as those of several crawls, into deduplicated ones.
+
+    Revisits are resolved first, so the new archives stand alone; one whose response is missing
+    fails the job. All headers are fresh, as from ``write_archives``, which takes the settings.
+    """
+    records = resolve_revisits(read_records(spark, path))
+    dangling = F.raise_error(F.format_string("no response has the payload of %s", "record_id"))
+    pages = records.select("page_id", "url", F.coalesce("payload", dangling).alias("html"))
+    write_archives(pages, folder, **settings)
+
+
 def _captures(pages: DataFrame) -> DataFrame:
     """Each page's ``payload`` and its header, ``capture``, whose ``key`` names the record."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
