@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widelogit.llm.arrays import offsets_of, pack, text_portions, unpack
+from widelogit.llm.batching import limit_batches
 from widelogit.llm.expressions import text_or_empty
 from widelogit.llm.rows import doc_id
 
@@ -30,8 +31,8 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes of text whose words are merged once each, and rows that one DuckDB query takes.
-PORTION_BYTES = 12 << 20
-QUERY_ROWS = 300_000
+PORTION_BYTES = 5 << 20
+QUERY_ROWS = 100_000
 # A step of the query reads a whole word to contract one pair, which is quadratic in its length.
 # Longer words, such as runs of one character, get the same contractions from a heap.
 MAX_QUERY_WORD_BYTES = 1024
@@ -255,6 +256,7 @@ def _map(
     *names: str,
 ) -> DataFrame:
     """Apply ``work`` to portions of one column, giving ``doc_id`` and the named binaries."""
+    limit_batches(rows.sparkSession)
     vocabulary = rows.sparkSession.sparkContext.broadcast(read_vocabulary(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

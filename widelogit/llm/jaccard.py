@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widelogit.llm.arrays import offsets_of, pack, ranges, unpack
+from widelogit.llm.batching import limit_batches
 from widelogit.llm.components import connected_components
 from widelogit.llm.expressions import text_or_empty
 from widelogit.llm.prefix_tree import Tile
@@ -67,6 +68,7 @@ class JaccardJoin:
             raise ValueError("threshold must be in (0, 1] and width must be positive")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         self._block_limits = block_sets, block_shingles
+        limit_batches(documents.sparkSession)
         texts = documents.select(doc_id(), text_or_empty().alias("text"))
         profiles = materialize(_profiles(texts, width))
         order = documents.sparkSession.sparkContext.broadcast(_global_order(profiles, max_common))

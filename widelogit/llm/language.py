@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widelogit.llm.arrays import GOLDEN, text_portions
+from widelogit.llm.batching import limit_batches
 from widelogit.llm.expressions import text_or_empty
 from widelogit.llm.sampling import draw_sample, text_summary
 
@@ -121,6 +122,7 @@ class LanguageModel:
             fields = [pa.array(names, pa.string()), scores]
             return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
+        limit_batches(SparkSession.active())
         return predicted(F.make_valid_utf8(text_or_empty(column)))
 
 

@@ -12,8 +12,8 @@ from widelogit.llm.expressions import BLANKS
 
 # Bytes of text that are hashed at once, few enough for the arrays to stay in the CPU's cache.
 HASHING_BYTES = 512 << 10
-# Bytes of text whose sets a task holds at once.
-PORTION_BYTES = 12 << 20
+# How many shingles a task holds at once.
+PORTION_SHINGLES = 1_000_000
 _SIEVE_SIZE = 1 << 22
 
 _TRANSLATION = bytes.maketrans(
@@ -55,13 +55,22 @@ def shingle_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Sets
     A shingle is a negative 63-bit hash of ``width`` successive words with A-Z lower-cased. A text
     with fewer words is one shingle, and a text without words has none.
     """
+    parts, held = [], 0
+
+    def portion() -> Sets:
+        ids, items, sizes = zip(*parts)
+        parts.clear()
+        return Sets(pa.concat_arrays(ids), np.concatenate(items), offsets_of(np.concatenate(sizes)))
+
     for batch in batches:
-        for portion in text_portions(batch["text"], PORTION_BYTES):
-            texts = batch["text"][portion]
-            parts = [_shingles(texts[part], width) for part in text_portions(texts, HASHING_BYTES)]
-            items, sizes = map(np.concatenate, zip(*parts))
-            parts.clear()
-            yield Sets(batch["doc_id"][portion], items, offsets_of(sizes))
+        for rows in text_portions(batch["text"], HASHING_BYTES):
+            parts.append((batch["doc_id"][rows], *_shingles(batch["text"][rows], width)))
+            held += max(len(parts[-1][1]), batch["text"][rows].nbytes // 8)
+            if held >= PORTION_SHINGLES:
+                held = 0
+                yield portion()
+    if parts:
+        yield portion()
 
 
 def in_global_order(sets: Sets, common: np.ndarray, ranks: np.ndarray) -> Sets:

@@ -5,9 +5,10 @@ from the scores of all labelled documents.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from widelogit.llm.batching import limit_batches
 from widelogit.llm.expressions import text_or_empty
 from widelogit.llm.rows import doc_id
 from widelogit.llm.sampling import draw_sample, text_summary
@@ -39,6 +40,7 @@ def toxicity_score(model: TextCnn, column: str = "text") -> Column:
     def scored(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts))
 
+    limit_batches(SparkSession.active())
     return scored(F.make_valid_utf8(text_or_empty(column)))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from widelogit.llm.arrays import text_portions, unpack
+from widelogit.llm.batching import limit_batches
 from widelogit.llm.warc_records import RESPONSE, REVISIT, build_record, describe, parse_records
 from widelogit.plans.lookup import join_side
 from widelogit.storage import files
@@ -55,6 +56,7 @@ def write_archives(
                 records = (build_record(**row, date=date) for row in batch[part].to_pylist())
                 yield pa.record_batch({"value": pa.array(map(_as_line, records), pa.binary())})
 
+    limit_batches(pages.sparkSession)
     lines = resolved.mapInArrow(members, "value binary").select(F.col("value").cast("string"))
     lines.write.text(folder, compression="none", lineSep="\0")
     for name in files.list_names(pages.sparkSession, folder):
@@ -82,6 +84,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
                 rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    limit_batches(spark)
     # Spark inflates each file in one task and in order, so its lines add up to the file's bytes.
     lines = spark.read.text(path, lineSep="\n", pathGlobFilter=f"*{SUFFIX}")
     content = F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("content")
