@@ -34,6 +34,7 @@ MIN_LOCAL_COUNT = 3
 # A prefix is one shingle longer than the prefix filter needs for every so many in the set. Similar
 # sets then share that many more shingles in their prefixes (Wang, Li and Feng, 2012).
 SHINGLES_PER_EXTENSION = 12
+PILES_PER_BLOCK = 8
 
 
 class JaccardJoin:
@@ -96,9 +97,9 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles`` and the least id that links reach from it.
 
-        Only links that join components are sought. The blocks of a large cell are first joined on
-        their own, which unites a crowd of near copies in linear time. Then only the strays outside
-        a cell's largest component need to meet every block.
+        Only links that join components are sought. A large cell is first joined in small piles,
+        which unites a crowd of near copies in linear time. Then only the strays outside its
+        largest component need to meet every block.
         """
         copies = self.membership.select("class_id", "doc_id")
         within = self._join_tiles(_dealt(self._places), spanning=True)
@@ -283,15 +284,21 @@ def _tiles(
 
 
 def _dealt(places: DataFrame) -> DataFrame:
-    """One tile per block.
+    """One tile for a cell of one block, and small piles for a larger one.
 
-    A cell of several is dealt out twice, so that its blocks interlock. Its anchor is in all of
-    them, since copies may be near their original without being near each other.
+    Piles need only connect sets, and the work per set grows with their size. They are dealt twice,
+    so that they interlock. The anchor is in all of them, since copies may be near their original
+    without being near each other.
     """
-    deals = F.when(F.col("blocks") > 1, F.lit([0, 1])).otherwise(F.lit([0]))
-    everywhere = F.when(F.col("class_id") == F.col("anchor"), _all("blocks"))
-    blocks = F.coalesce(everywhere, F.array(_block("blocks", "deal")))
-    return _tiles(places.withColumn("deal", F.explode(deals)), F.col("deal"), F.explode(blocks))
+    is_split = F.col("blocks") > 1
+    dealt = places.select(
+        "*",
+        F.when(is_split, F.col("blocks") * PILES_PER_BLOCK).otherwise(1).alias("piles"),
+        F.explode(F.when(is_split, F.lit([0, 1])).otherwise(F.lit([0]))).alias("deal"),
+    )
+    everywhere = F.when(F.col("class_id") == F.col("anchor"), _all("piles"))
+    piles = F.coalesce(everywhere, F.array(_block("piles", "deal")))
+    return _tiles(dealt, F.col("deal"), F.explode(piles))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame, key: str) -> DataFrame:
