@@ -24,7 +24,7 @@ CONTEXT_CHARS = 160
 
 
 def find_identifiers(texts: DataFrame) -> DataFrame:
-    """The identifiers in ``(row, text)``, with the columns of ``locate``.
+    """The rows of ``(row, text)`` that hold an identifier, with the ``matches`` in ``found``.
 
     Each kind is searched on its own, from the left and without overlaps. A match that fails the
     check of its kind is dropped, and no part of it is tried again.
@@ -34,7 +34,9 @@ def find_identifiers(texts: DataFrame) -> DataFrame:
     for kind, pattern in PATTERNS.items():
         of_kind = matches(text, kind, F.lit(pattern), checks.get(kind))
         found.append(F.when(text.contains(TELLTALES.get(kind, "")), of_kind))
-    return locate(texts, F.flatten(F.array_compact(F.array(*found))))
+    # A generator drops the other rows; a filter would be pushed down and search every text twice.
+    if_any = F.filter(F.array(F.flatten(F.array_compact(F.array(*found)))), lambda f: F.size(f) > 0)
+    return texts.select("row", "text", F.explode(if_any).alias("found"))
 
 
 def matches(

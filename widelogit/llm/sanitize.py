@@ -44,13 +44,14 @@ def sanitize(
     """
     text = text_or_empty()
     texts = documents.select(row_key(text), text.alias("text"))
-    mentions = materialize(find_identifiers(texts))
+    affected = materialize(find_identifiers(texts))
+    mentions = materialize(locate(affected, F.col("found")))
     contexts = materialize(_contexts(mentions, context_terms))
     measured = _disclosures(texts, mentions, contexts, min_documents)
     revealing = join_side(measured.where(F.col("disclosure") > max_disclosure))
 
     masks = mentions.withColumn("replacement", F.concat(F.lit("["), F.upper("kind"), F.lit("]")))
-    terms = _term_spans(texts, contexts.join(revealing, ["entity", "form"], "left_semi"))
+    terms = _term_spans(affected, contexts.join(revealing, ["entity", "form"], "left_semi"))
     columns = ["row", "start", "end", "kind", "replacement"]
     spans = _per_document(masks.select(columns).unionByName(terms.select(columns)))
     found = F.coalesce("spans", F.array())
@@ -123,9 +124,9 @@ def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     revealing = materialize(revealing.select("row", "form").distinct())
     is_term = ~F.col("form").endswith("*")
     choices = F.array_join(F.sort_array(F.collect_list("form")), "|").alias("choices")
-    affected = texts.join(join_side(revealing.where(is_term).groupBy("row").agg(choices)), "row")
+    texts = texts.join(join_side(revealing.where(is_term).groupBy("row").agg(choices)), "row")
     pattern = F.format_string(f"(?iu)(?<!{TERM_CHARACTER})(?:%s)(?!{TERM_CHARACTER})", "choices")
-    spans = locate(affected, matches(F.col("text"), TERM, pattern))
+    spans = locate(texts, matches(F.col("text"), TERM, pattern))
     too_telling = revealing.where(~is_term).withColumn("removal", F.lit(REMOVED))
     return (
         spans.withColumn("form", _generalised(F.lower("value")))
