@@ -12,8 +12,6 @@ from fractions import Fraction
 
 import numpy as np
 
-from widelogit.llm.arrays import offsets_of
-
 # Items of an edge whose holders are unpacked at once.
 _EDGE_STEP = 4096
 
