@@ -114,6 +114,7 @@ def test_an_iteration_takes_four_jobs_and_logs_its_loss(spark, data_dir, caplog)
     for iterations in (2, 3):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"train {iterations}")
         train(training_samples(spark, data_dir), iterations, 1e-4)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         jobs.append(len(tracker.getJobIdsForGroup(f"train {iterations}")))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < jobs[1] - jobs[0] <= 4

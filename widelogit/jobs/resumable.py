@@ -10,6 +10,7 @@ from widelogit.defaults import STEP_DECAY
 from widelogit.schemas import CURVE
 from widelogit.sources.loss_file import write_loss_curve
 from widelogit.sources.tables import write_table
+from widelogit.storage.files import check_replaceable
 from widelogit.storage.snapshots import SnapshotCheckpoints, Snapshots
 from widelogit.training.descent import Descent, Learner, read_losses, report_loss
 from widelogit.training.fitting import TRAINING_COLUMNS
@@ -88,6 +89,7 @@ def daily_training(samples: DataFrame, output: str, through: date | None = None)
         samples = samples.where(~F.col("event_day").isin(learnt_days))
 
     with SampleMatrix(samples, cluster_by=["event_day"]) as matrix:
+        check_replaceable(matrix.spark, f"{output}/learnt")
         ids = matrix.samples.select("sample_id", "event_day").hint("rebalance", "event_day")
         writer = ids.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{output}/learnt", "overwrite", partitionBy="event_day")

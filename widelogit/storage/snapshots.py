@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from widelogit.storage.commits import CommitLog
-from widelogit.storage.files import make_folder
+from widelogit.storage.files import check_replaceable, make_folder
 from widelogit.storage.written import WrittenTable
 
 
@@ -44,6 +44,7 @@ class Snapshots:
 
     def write(self, step: int, state: DataFrame, **options) -> WrittenTable:
         """Store a step's weights, with any other columns, without committing it."""
+        check_replaceable(self._spark, self._weights(step))
         return WrittenTable(state, self._weights(step), self._spark, **options)
 
     def commit(self, step: int, **facts: Any) -> None:

@@ -66,6 +66,7 @@ class UpsertTable:
         before = self._commits.get(batch_id)
         version = _Version(**before) if before else self._latest()
         delta = self._part(version.slot, version.deltas + 1)
+        files.check_replaceable(self._spark, delta)
         changes.to(self._schema).write.mode("overwrite").parquet(delta)
         written = version.delta_bytes + max(files.total_bytes(self._spark, delta), MIN_DELTA_BYTES)
         version = version._replace(deltas=version.deltas + 1, delta_bytes=written)
@@ -82,6 +83,7 @@ class UpsertTable:
         return self._fold(self._spark.read.schema(self._schema).parquet(*parts)).to(self._schema)
 
     def _write_base(self, rows: DataFrame, slot: int) -> _Version:
+        files.check_replaceable(self._spark, self._slot(slot))
         base = rows.to(self._schema).withColumn("delta_no", F.lit(0))
         writer = base.write.option("partitionOverwriteMode", "static").partitionBy("delta_no")
         writer.parquet(self._slot(slot), "overwrite")

@@ -36,6 +36,7 @@ def replay(
     if delivery is None:
         delivery = F.monotonically_increasing_id() % DELIVERIES
     if not files.exists(spark, f"{output}/replay/_READY"):
+        files.check_replaceable(spark, outbox)
         writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")
         writer.parquet(outbox, "overwrite")
         files.write_text(spark, f"{output}/replay/_READY", "")
