@@ -1,9 +1,12 @@
-"""Keeping the batches of texts that Spark hands to Python workers small."""
+"""Keeping the batches small that pass between Spark and its Python workers."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -14,3 +17,22 @@ def limit_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def gathered(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
+    """Join successive batches until they hold ``budget`` bytes, for work that gains from size."""
+    held = []
+    for batch in batches:
+        for part in sliced(batch):
+            held.append(part)
+            if sum(each.nbytes for each in held) >= budget:
+                joined, held = pa.concat_batches(held), []
+                yield joined
+    if held:
+        yield pa.concat_batches(held)
+
+
+def sliced(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of about ``BATCH_BYTES``."""
+    rows = len(batch) * BATCH_BYTES // max(batch.nbytes, 1) + 1
+    return (batch.slice(start, rows) for start in range(0, len(batch), rows))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widelogit.llm.arrays import offsets_of, pack, text_portions, unpack
-from widelogit.llm.batching import limit_batches
+from widelogit.llm.batching import gathered, limit_batches, sliced
 from widelogit.llm.expressions import text_or_empty
 from widelogit.llm.rows import doc_id
 
@@ -31,12 +31,20 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes of text whose words are merged once each, and rows that one DuckDB query takes.
-PORTION_BYTES = 5 << 20
+PORTION_BYTES = 4_000_000
 QUERY_ROWS = 100_000
 # A step of the query reads a whole word to contract one pair, which is quadratic in its length.
 # Longer words, such as runs of one character, get the same contractions from a heap.
 MAX_QUERY_WORD_BYTES = 1024
 
+# One thread per task, no files, and freed memory goes back to the executor at once.
+DATABASE_SETTINGS = {
+    "threads": 1,
+    "temp_directory": "",
+    "allocator_flush_threshold": "1MB",
+    "allocator_bulk_deallocation_flush_threshold": "1MB",
+}
+
 # A row is a token that covers the bytes [start, stop) of a word, together with its successor. To
 # contract a pair, its left row goes, its right row takes the merged token and the row before it
 # takes a new successor. The least of rank, start and stop packed in one number is the best pair.
@@ -260,13 +268,13 @@ def _map(
     vocabulary = rows.sparkSession.sparkContext.broadcast(read_vocabulary(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
+        with duckdb.connect(config=DATABASE_SETTINGS) as database:
             codec = None
-            for batch in batches:
+            for portion in gathered(batches, PORTION_BYTES):
                 codec = codec or Codec(database, *vocabulary.value)
-                for part in text_portions(batch["value"], PORTION_BYTES):
-                    results = work(codec, batch["value"][part])
-                    yield pa.record_batch([batch["doc_id"][part], *results], ["doc_id", *names])
+                ids, values = portion.columns
+                yield from sliced(pa.record_batch([ids, *work(codec, values)], ["doc_id", *names]))
+                pa.default_memory_pool().release_unused()
 
     schema = ", ".join(["doc_id long", *(f"{name} binary" for name in names)])
     return rows.select(doc_id(), value.alias("value")).mapInArrow(run, schema)

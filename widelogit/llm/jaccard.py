@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widelogit.llm.arrays import offsets_of, pack, ranges, unpack
-from widelogit.llm.batching import limit_batches
+from widelogit.llm.batching import limit_batches, sliced
 from widelogit.llm.components import connected_components
 from widelogit.llm.expressions import text_or_empty
 from widelogit.llm.prefix_tree import Tile
@@ -248,7 +248,7 @@ def _cells(texts: DataFrame, width: int, threshold: Fraction, order: Broadcast)
                 [ids[rare], unknown.filter(rare), items[rare]],
                 [ids[~rare], cells[items[~rare]], unknown.filter(~rare)],
             ):
-                yield from pa.table(columns, ["doc_id", "cell", "shingle"]).to_batches(100_000)
+                yield from sliced(pa.record_batch(columns, ["doc_id", "cell", "shingle"]))
 
     postings = texts.mapInArrow(prefixes, "doc_id long, cell long, shingle long")
     postings = postings.withColumn("shingle", F.coalesce("shingle", F.xxhash64("doc_id", "cell")))
@@ -263,7 +263,8 @@ def _ordered_sets(texts: DataFrame, width: int, order: Broadcast) -> DataFrame:
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in shingle_sets(batches, width):
             sets = in_global_order(sets, *order.value[:2])
-            yield pa.record_batch({"class_id": sets.ids, "items": pack(sets.items, sets.offsets)})
+            items = pack(sets.items, sets.offsets)
+            yield from sliced(pa.record_batch({"class_id": sets.ids, "items": items}))
 
     return texts.mapInArrow(ordered, "class_id long, items binary").where(F.length("items") > 0)
 
