@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widelogit.functions.times import utc_day
-from widelogit.functions.values import binary_label, is_usable_entry
+from widelogit.functions.values import binary_label, is_finite, is_usable_entry
 
 
 def normalize_labels(samples: DataFrame, strict: bool = True) -> DataFrame:
@@ -50,6 +50,20 @@ def explode_features(samples: DataFrame) -> DataFrame:
     return usable_entries(entries.select(*kept, "entry_no", "entry.feature_id", "entry.value"))
 
 
+def marked_entries(samples: DataFrame) -> DataFrame:
+    """One row per usable entry, of which ``is_first`` marks one per sample and feature.
+
+    Counting the marks counts the samples that hold a feature, without the shuffle of a distinct.
+    """
+    # Sorting a vector puts the finite values of a feature next to each other.
+    ordered = samples.withColumn("features", F.sort_array("features"))
+    slots = ordered.select("*", F.posexplode_outer("features").alias("_slot", "_entry"))
+    before = F.get("features", F.col("_slot") - 1)
+    is_repeat = (before["feature_id"] == F.col("_entry.feature_id")) & is_finite(before["value"])
+    is_first = F.coalesce(~is_repeat, F.lit(True)).alias("is_first")
+    return usable_entries(slots.select(*sample_columns(samples), "_entry.*", is_first))
+
+
 def usable_entries(entries: DataFrame) -> DataFrame:
     """The entries that have a feature and a finite value."""
     return entries.where(is_usable_entry())

@@ -1,5 +1,7 @@
 """Typed Parquet tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from widelogit.schemas import TABLES
@@ -11,8 +13,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table, replacing an earlier one, and return it as read back."""
     files.check_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    # Partition columns are read last, wherever they stood.
+    return stored.select(rows.columns) if partition_by else stored
