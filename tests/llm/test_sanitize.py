@@ -97,3 +97,12 @@ def test_the_query_counts_and_digests_the_identifiers(spark, data_dir):
         assert [s for s in row.spans.split(",") if s and not s.startswith("term")] == listed
         assert listed or not row.spans
     assert not found
+
+
+def test_a_long_list_of_addresses_is_rewritten_across_pages(spark):
+    # Made-up addresses, between gaps of wide characters that are shorter and longer than a page.
+    gaps = ["é\U0001f600\n" * (1500 if i % 1000 == 0 else i % 7 + 1) for i in range(20_000)]
+    text = "".join(f"{gap}user{i}@example.org" for i, gap in enumerate(gaps))
+    result = sanitize(documents_frame(spark, [(1, text + " end"), (2, text)]), min_documents=3)
+    masked = "[EMAIL]".join([*gaps, ""])
+    assert dict(result.select("doc_id", "sanitized").collect()) == {1: masked + " end", 2: masked}

@@ -24,6 +24,8 @@ KINDS = [*PATTERNS, TERM]
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 GENERALISED_CHARS = 3
 REMOVED = "[REMOVED]"
+# Code points per page of a text that is being rewritten.
+PAGE_CHARS = 1024
 
 
 def sanitize(
@@ -54,7 +56,7 @@ def sanitize(
     terms = _term_spans(affected, contexts.join(revealing, ["entity", "form"], "left_semi"))
     columns = ["row", "start", "end", "kind", "replacement"]
     spans = _per_document(masks.select(columns).unionByName(terms.select(columns)))
-    found = F.coalesce("spans", F.array())
+    found = F.coalesce("ordered", F.array())
     return texts.join(join_side(spans), "row", "left").select(
         "row.doc_id",
         F.transform(found, lambda span: span.dropFields("order", "covered")).alias("spans"),
@@ -145,14 +147,29 @@ def _per_document(spans: DataFrame) -> DataFrame:
         .withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         .where((F.col("kind") != TERM) | (F.col("end") > F.col("covered")))
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        .agg(F.sort_array(F.collect_list(span)).alias("ordered"))
     )
 
 
 def _rewritten(text: Column, spans: Column) -> Column:
-    def up_to_end(span: Column) -> Column:
-        untouched = F.substring(text, span["covered"] + 1, span["start"] - span["covered"])
+    """The text with its spans replaced.
+
+    Spark finds a code point by counting from the start of its string. So the text is cut into
+    pages first, or a long list of addresses would take quadratic time.
+    """
+
+    def between(pages: Column, start: Column, end: Column) -> Column:
+        first, last = ((offset / PAGE_CHARS).cast("int") for offset in (start, end))
+        held = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+        return F.substring(held, start % PAGE_CHARS + 1, end - start)
+
+    def up_to_end(pages: Column, span: Column) -> Column:
+        untouched = between(pages, span["covered"], F.greatest(span["start"], span["covered"]))
         return F.when(span["end"] > span["covered"], F.concat(untouched, span["replacement"]))
 
-    rest = F.substr(text, F.coalesce(F.array_max(spans["end"]), F.lit(0)) + 1)
-    return F.concat(F.array_join(F.transform(spans, up_to_end), ""), rest)
+    parts = bind(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), 0),
+        lambda pages: F.transform(spans, lambda span: up_to_end(pages, span)),
+    )
+    rest = F.substr(text, F.array_max(spans["end"]) + 1)
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(text)
