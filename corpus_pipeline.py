@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Every stage
-but the last returns documents with the columns that it was given.
+but the last returns documents with the columns that it was given, whatever their names. An empty
+table gives an empty one.
 """
 
 import argparse
@@ -22,12 +23,20 @@ from widelogit.storage.scratch import output_folder, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are in none of the languages that the corpus has labels for."""
+    """Drop the texts that are in none of the languages that the corpus has labels for.
+
+    Null and letterless texts go. If no row has a ``lang``, all others stay. Repeated rows and rows
+    with other nulls are judged by their text like any.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each boilerplate line in one document only. ``n_chars`` follows a changed text."""
+    """Keep each boilerplate line in one document only. ``n_chars`` follows a changed text.
+
+    Every row stays, and a null text stays null. Rows with one id are one document, and so are all
+    rows without an id.
+    """
     edited = F.col("doc").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
@@ -37,17 +46,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that 80% of five-word shingles link."""
+    """Keep one document of each group that 80% of five-word shingles link.
+
+    The least id stays, once. Null and blank texts link with nothing, and rows without an id stay.
+    """
     return drop_near_duplicates(docs, threshold=0.8, width=5)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share. Copies keep their id."""
+    """Drop and repeat documents until each source has its share. Copies keep their id.
+
+    A null source is a source like any other. Texts without a word go, and equal rows fare alike.
+    """
     return apply_mix(docs, standard_mix(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, with the digests of them and of their decoding."""
+    """The token ids of every row, with the digests of them and of their decoding.
+
+    A null or empty text has no tokens. Ids may be null or repeated.
+    """
     return tokenized(docs)
 
 

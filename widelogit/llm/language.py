@@ -7,6 +7,7 @@ product of presence vectors, so the landmarks fold into one matrix and a batch o
 by a single matrix product, without a shuffle.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ WINDOW_CHARS = 1 << 16
 # No letter has a code point beyond Unicode's fourth plane.
 _LETTER_LIMIT = 0x40000
 
+logger = logging.getLogger(__name__)
+
 
 class Spectrum:
     """Presence vectors of a text's n-grams of 1 to ``longest`` characters, hashed to ``bits``."""
@@ -138,7 +141,14 @@ def fit_language_model(
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.2
 ) -> DataFrame:
-    """The rows, with all their columns, whose text is in one of the model's languages."""
+    """The rows, with all their columns, whose text is in one of the model's languages.
+
+    Rows are judged on their own, so ids may be null or repeated. A text without a letter always
+    goes. A model that had nothing to learn from has no ground to reject any other.
+    """
+    if not model.languages:
+        logger.warning("no language was learned, so every text with a letter is kept")
+        return documents.where(text_or_empty().rlike(r"\p{L}"))
     judged = documents.select(F.struct("*").alias("doc"), model.predict().alias("found"))
     is_known = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
     return judged.where(is_known).select("doc.*")
