@@ -23,8 +23,8 @@ NAN, INF = float("nan"), float("inf")
 
 
 def test_renumbering_keeps_order_and_repeats_and_counts_unknown_entries(spark):
-    known = samples_frame(spark, [(1, [(1 << 40, 2.0), (7, 0.0), (3, NAN), (None, 1.0), (-2, 1.0)])])
-    dictionary = feature_dictionary(known)
+    known = [(1 << 40, 2.0), (7, 0.0), (3, NAN), (None, 1.0), (-2, 1.0)]
+    dictionary = feature_dictionary(samples_frame(spark, [(1, known)]))
     assert_rows(dictionary, [(-2, 0), (7, 1), (1 << 40, 2)])
 
     vector = [(1 << 40, 5.0), (3, 1.0), None, (7, 4.0), (3, 0.0), (9, INF), (7, -1.0)]
@@ -39,7 +39,7 @@ def test_an_empty_dictionary_knows_no_entry(spark):
     assert_rows(renumber(samples_frame(spark, [(1, [(4, 1.0)])]), dictionary), [(0, 1, [], [], 1)])
 
 
-def test_a_second_compaction_replaces_the_first_and_trains_alike(spark, data_dir, odd_dir, tmp_path):
+def test_a_compaction_replaces_the_last_and_trains_alike(spark, data_dir, odd_dir, tmp_path):
     compact_feature_space(spark, data_dir, str(tmp_path))
     rewritten = compact_feature_space(spark, odd_dir, str(tmp_path))
     numbers = spark.read.parquet(str(tmp_path / "dictionary")).select("compact_id")
@@ -53,7 +53,7 @@ def test_a_second_compaction_replaces_the_first_and_trains_alike(spark, data_dir
 
 def test_drift_counts_a_sample_once_and_every_entry_in_the_margin(spark):
     old = samples_frame(spark, [(1, [(1, 1.0), (2, -INF), (2, 3.0), (2, 1.0)]), (7, [(1, 0.0)])])
-    new = samples_frame(spark, [(0, [(3, 1.0), None, (1, 2.0), (2, NAN)]), (0, [(1, 1.0), (3, 1.0)])])
+    new = samples_frame(spark, [(0, [(3, 1), None, (1, 2), (2, NAN)]), (0, [(1, 1), (3, 1)])])
     assert_rows(
         feature_drift(old, new, weights_frame(spark, {1: 2.0, 2: -0.5, 9: 1.0})),
         [(1, 2, 2, None, 1.0, 3.0), (2, 1, 0, -2 / 3**0.5, -1.0, 0.0), (3, 0, 2, 2.0, 0.0, 0.0)],
