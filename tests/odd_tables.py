@@ -91,6 +91,7 @@ def write_odd_tables(folder: Path) -> None:
         ],
         "labels": [{"doc_id": n, "quality": q} for n, q in enumerate([1, 0, 1, 0, None, 2, 1])],
         "embeddings": _embeddings(chance),
+        "sample_deliveries": _deliveries(chance, feed),
     }
     narrow = {"label": pa.int32(), "quality": pa.int32(), "embedding": pa.list_(pa.float32())}
     for name, rows in tables.items():
@@ -132,6 +133,15 @@ def _feed(chance: random.Random) -> list[dict]:
     return rows
 
 
+def _deliveries(chance: random.Random, feed: list[dict]) -> list[dict]:
+    rows = list(feed)
+    for row in feed[::3] + [feed[3]] * 30:
+        received_at = row["received_at"] + timedelta(days=chance.randrange(3))
+        rows.append(row | {"received_at": received_at, "label": chance.choice([1, 1, 0, -1, None])})
+    chance.shuffle(rows)
+    return [{"delivery_id": number, **row} for number, row in enumerate(rows)]
+
+
 def _entries(chance: random.Random) -> list[dict]:
     rows = [
         {"sample_id": chance.randrange(150), "source_id": _source(chance), **_entry(chance)}

@@ -5,6 +5,7 @@ WEIGHTS = "feature_id bigint, weight double"
 CURVE = "iteration int, step_size double, loss double"
 
 _SAMPLES = f"sample_id bigint, source_id bigint, label int, features {FEATURES}"
+_FEED = f"{_SAMPLES}, event_time timestamp, received_at timestamp"
 
 TABLES = {
     "dataset_catalog": "dataset string, packing string, num_features bigint",
@@ -14,7 +15,8 @@ TABLES = {
     "sample_lines": "line_id bigint, file_name string, line_no bigint, line string",
     "train_samples": _SAMPLES,
     "holdout_samples": _SAMPLES,
-    "sample_feed": f"{_SAMPLES}, event_time timestamp, received_at timestamp",
+    "sample_feed": _FEED,
+    "sample_deliveries": f"delivery_id bigint, {_FEED}",
     "feature_entries": "sample_id bigint, source_id bigint, feature_id bigint, value double",
     "model_weights": f"model_name string, {WEIGHTS}",
     "weight_updates": (
