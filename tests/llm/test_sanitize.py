@@ -1,8 +1,10 @@
 """Personal data against plain regular expressions. Every address and number here is made up."""
 
 import hashlib
+import itertools
 import random
 import re
+from collections import defaultdict
 
 from tests import plain
 from tests.comparing import assert_rows
@@ -16,6 +18,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+FILLER = " ".join(["and so on"] * 40)
 
 
 def is_valid(kind, value):
@@ -106,3 +109,82 @@ def test_a_long_list_of_addresses_is_rewritten_across_pages(spark):
     result = sanitize(documents_frame(spark, [(1, text + " end"), (2, text)]), min_documents=3)
     masked = "[EMAIL]".join([*gaps, ""])
     assert dict(result.select("doc_id", "sanitized").collect()) == {1: masked + " end", 2: masked}
+
+
+def assert_changes(spark, changes):
+    """Sanitize the texts among others that make ``FILLER`` and a few more words common."""
+    clean = [f"Dear balance, {FILLER} 12/29 or {number}" for number in range(60)]
+    expected = changes | dict(zip(clean, clean))
+    result = sanitize(documents_frame(spark, enumerate(expected)))
+    assert_rows(result.drop("spans"), enumerate(expected.values()))
+
+
+def test_a_term_reveals_an_identifier_from_any_distance(spark):
+    # The names and addresses are made up for the test.
+    changes = {
+        # Never near the address.
+        f"Dear Zyxwort, {FILLER} z@a.example": f"Dear [REMOVED], {FILLER} [EMAIL]",
+        f"z@a.example {FILLER} Zyxwort": f"[EMAIL] {FILLER} [REMOVED]",
+        # Near it in half of the documents.
+        "Balakin 10.0.0.1": "Bal* [IP]",
+        "10.0.0.1 Balakin": "[IP] Bal*",
+        f"Balakin {FILLER} 10.0.0.1": f"Bal* {FILLER} [IP]",
+        f"10.0.0.1 {FILLER} Balakin": f"[IP] {FILLER} Bal*",
+        # Near it in all documents but one.
+        **{f"Quorn q@b.example {number}": f"[REMOVED] [EMAIL] {number}" for number in range(9)},
+        f"Quorn {FILLER} q@b.example": f"[REMOVED] {FILLER} [EMAIL]",
+    }
+    assert_changes(spark, changes)
+
+
+def test_a_generalised_term_shows_no_part_of_an_identifier(spark):
+    # Made-up numbers, run together with words whose first three characters are common.
+    texts = {"x10.0.0.1": "[REMOVED][IP]", "4111 1111 1111 1111th": "[CARD][REMOVED]"}
+    changes = {f"{text} or {n}": f"{masked} or {n}" for text, masked in texts.items() for n in "12"}
+    common = [f"x100 1110 or {number}" for number in range(20)]
+    assert_changes(spark, changes | dict(zip(common, common)))
+
+
+def revealing_terms(texts):
+    """The offsets of each text's term spans, from every pair of an entity and a term."""
+    terms = [list(re.finditer(r"[^\W_]+", text)) for text in texts]
+    with_term, with_entity = defaultdict(set), defaultdict(set)
+    for number, text in enumerate(texts):
+        for term in terms[number]:
+            with_term[term[0].lower()].add(number)
+        for _, start, end in identifiers(text):
+            with_entity[text[start:end]].add(number)
+    spans = [set() for _ in texts]
+    for holders, (form, users) in itertools.product(with_entity.values(), with_term.items()):
+        both = holders & users
+        if len(both) >= 2 and len(both) / len(users) > (len(holders) / len(texts)) ** 0.1:
+            for number in both:
+                spans[number] |= {term.span() for term in terms[number] if term[0].lower() == form}
+    return [
+        sorted(s for s in found if not any(a <= s[0] < b for _, a, b in identifiers(text)))
+        for text, found in zip(texts, spans)
+    ]
+
+
+def test_pruning_loses_no_term_that_counting_every_pair_finds(spark, as_if_huge):
+    # Made-up names and addresses, some common and most rare.
+    chance, rows = random.Random(0), []
+    for number in range(300):
+        words = [f"{chance.choice('nNİ')}ame{int(400 ** chance.random())}" for _ in range(12)]
+        words += [f"u{int(60 ** chance.random())}@a.example" for _ in range(number % 4)]
+        rows.append((number if number % 10 else None, " ".join(chance.sample(words, len(words)))))
+    rows += rows[:60]
+    expected = revealing_terms([text for _, text in rows])
+    assert sum(map(len, expected)) > 100
+    found = [
+        (row.doc_id, [(s.start, s.end) for s in row.spans if s.kind == "term"])
+        for row in sanitize(documents_frame(spark, rows)).collect()
+    ]
+    assert sorted(found, key=repr) == sorted(zip((i for i, _ in rows), expected), key=repr)
+
+
+def test_a_repeated_directory_does_not_pair_every_name_with_every_address(spark):
+    # Made-up names and addresses.
+    text = " ".join(f"name{i} user{i}@example.org" for i in range(20_000))
+    masked = " ".join(["[REMOVED] [EMAIL]"] * 20_000)
+    assert_changes(spark, {text: masked, f"Dear {text}": f"Dear {masked}"})

@@ -5,8 +5,8 @@ identifier is a protected entity, and the corpus tells how much a term reveals a
 pointwise mutual information, as a share of the entity's information content. A term that reveals
 too much is generalised to its first letters, or removed if even those reveal too much.
 
-A term co-occurs with an entity if it is among the few words on either side of a mention, which
-keeps the number of pairs linear in the number of mentions.
+A term co-occurs with an entity if one document holds both, however far apart. Pairs are only left
+uncounted where the document frequencies prove that they cannot reveal too much.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from widelogit.llm.expressions import bind, text_or_empty
 from widelogit.llm.identifiers import PATTERNS, find_identifiers, locate, matches
 from widelogit.llm.rows import row_key
-from widelogit.plans.lookup import broadcast_row_limit, join_side
+from widelogit.plans.lookup import broadcast_row_limit, join_side, lookup
 from widelogit.storage.scratch import materialize
 
 TERM = "term"
 # The kinds of span, in the order in which spans with the same start are listed.
 KINDS = [*PATTERNS, TERM]
-TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 GENERALISED_CHARS = 3
 REMOVED = "[REMOVED]"
 # Code points per page of a text that is being rewritten.
@@ -29,17 +29,14 @@ PAGE_CHARS = 1024
 
 
 def sanitize(
-    documents: DataFrame,
-    max_disclosure: float = 0.9,
-    min_documents: int = 2,
-    context_terms: int = 6,
+    documents: DataFrame, max_disclosure: float = 0.9, min_documents: int = 2
 ) -> DataFrame:
     """Per input row: ``doc_id``, the ``spans`` of personal data and the ``sanitized`` text.
 
     A span has ``start`` and ``end`` in code points, a ``kind`` and a ``replacement``. A term is a
-    span, wherever it stands in a document, if it is within ``context_terms`` of an identifier
-    there and in ``min_documents`` rows in all, and reveals more than ``max_disclosure`` of that
-    identifier. So a text without an identifier is never changed.
+    span, wherever it stands in a document, if it reveals more than ``max_disclosure`` of an
+    identifier in that document and shares at least ``min_documents`` rows with it. So a text
+    without an identifier is never changed.
 
     A null text is empty. Rows with null or repeated ids are treated like any other, and each
     repeated row counts in the statistics.
@@ -48,12 +45,10 @@ def sanitize(
     texts = documents.select(row_key(text), text.alias("text"))
     affected = materialize(find_identifiers(texts))
     mentions = materialize(locate(affected, F.col("found")))
-    contexts = materialize(_contexts(mentions, context_terms))
-    measured = _disclosures(texts, mentions, contexts, min_documents)
-    revealing = join_side(measured.where(F.col("disclosure") > max_disclosure))
+    revealing = _revealing(texts, affected, mentions, max_disclosure, min_documents)
 
     masks = mentions.withColumn("replacement", F.concat(F.lit("["), F.upper("kind"), F.lit("]")))
-    terms = _term_spans(affected, contexts.join(revealing, ["entity", "form"], "left_semi"))
+    terms = _term_spans(affected, revealing)
     columns = ["row", "start", "end", "kind", "replacement"]
     spans = _per_document(masks.select(columns).unionByName(terms.select(columns)))
     found = F.coalesce("ordered", F.array())
@@ -64,20 +59,22 @@ def sanitize(
     )
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(f"{TERM_CHARACTER}+"), 0)
-
-
 def _generalised(term: Column) -> Column:
     return F.concat(F.substring(term, 1, GENERALISED_CHARS), F.lit("*"))
 
 
-def _forms(terms: Column) -> Column:
-    """The distinct terms and generalisations, which are measured alike."""
-    return bind(
-        F.array_distinct(terms),
-        lambda once: F.concat(once, F.array_distinct(F.transform(once, _generalised))),
+def _form(term: Column) -> Column:
+    """What a term or a generalisation is counted as, whatever its case."""
+    return F.xxhash64(F.lower(term))
+
+
+def _forms(text: Column) -> Column:
+    """One ``form`` per distinct term and generalisation of a text, which are measured alike."""
+    forms = bind(
+        F.array_distinct(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)),
+        lambda terms: F.transform(F.concat(terms, F.transform(terms, _generalised)), _form),
     )
+    return F.explode(F.array_distinct(forms)).alias("form")
 
 
 def _entity() -> Column:
@@ -87,64 +84,99 @@ def _entity() -> Column:
     return F.xxhash64("kind", plain).alias("entity")
 
 
-def _contexts(mentions: DataFrame, reach: int) -> DataFrame:
-    """Each form that a document has near an entity, once."""
-    nearest_first = [F.reverse(_terms(F.col("before"))), _terms(F.col("after"))]
-    near = F.concat(*(F.slice(terms, 1, reach) for terms in nearest_first))
-    forms = F.explode(_forms(near)).alias("form")
-    return mentions.select("row", "rows", _entity(), forms).distinct()
+def _revealing(
+    texts: DataFrame,
+    affected: DataFrame,
+    mentions: DataFrame,
+    max_disclosure: float,
+    min_documents: int,
+) -> DataFrame:
+    """``row`` and each ``form`` in it that reveals too much of one of its entities."""
+    total = texts.count()
+
+    def reveals(with_both: Column, with_entity: Column) -> Column:
+        """The disclosure rises with ``with_both`` and falls with ``with_entity``."""
+        doubt = F.log(F.col("with_form") / F.least(with_both, "with_form"))
+        return 1 - F.try_divide(doubt, F.log(total / with_entity)) > max_disclosure
+
+    holders = materialize(_holders(mentions, min_documents, total))
+    held = affected.join(join_side(holders.select("row").distinct()), "row", "left_semi")
+    forms = held.select("row", _forms(F.col("text")))
+    # At best, all the rows that a form shares with any entity hold the same, rarest possible one.
+    can_reveal = reveals(F.col("with_any"), F.lit(max(min_documents, 1)))
+    candidates = materialize(_form_counts(texts, forms, min_documents).where(can_reveal))
+
+    with_entity = F.col("with_entity")
+    pairs = materialize(lookup(forms, candidates, key="form").distinct()).join(holders, "row")
+    pairs = pairs.where(reveals(F.least("with_any", with_entity), with_entity))
+    with_both = F.col("with_both")
+    proven = (
+        pairs.groupBy("entity", "form", "with_entity", "with_form")
+        .agg(F.sum("rows").alias("with_both"))
+        .where((with_both >= min_documents) & reveals(with_both, with_entity))
+        .select("entity", "form")
+    )
+    found = pairs.join(join_side(proven), ["entity", "form"], "left_semi")
+    return materialize(found.select("row", "form").distinct())
 
 
-def _disclosures(
-    texts: DataFrame, mentions: DataFrame, contexts: DataFrame, min_documents: int
-) -> DataFrame:
-    """``entity``, ``form`` and the share of the entity's information that the form reveals."""
-    pairs = contexts.groupBy("entity", "form").agg(F.sum("rows").alias("with_both"))
-    pairs = materialize(pairs.where(F.col("with_both") >= min_documents))
-    pairs = pairs.withColumn("form_hash", F.xxhash64("form"))
-
-    occurrences = texts.select(F.explode(_forms(_terms(F.col("text")))).alias("form"))
-    occurrences = occurrences.select(F.xxhash64("form").alias("form_hash"))
-    if pairs.count() <= broadcast_row_limit(texts.sparkSession, 1):
-        # The join below needs no other counts, so they need not be shuffled.
-        occurrences = occurrences.join(F.broadcast(pairs), "form_hash", "left_semi")
-    form_counts = occurrences.groupBy("form_hash").agg(F.count("*").alias("with_form"))
+def _holders(mentions: DataFrame, min_documents: int, total: int) -> DataFrame:
+    """Each ``row`` of an ``entity`` that can be revealed, and their number, ``with_entity``.
 
+    Entities in exactly the same rows are revealed by the same forms, so one stands for them all.
+    Otherwise two copies of a directory would pair each of its names with each of its addresses.
+    """
     holders = mentions.select("row", "rows", _entity()).distinct()
-    entity_counts = holders.groupBy("entity").agg(F.sum("rows").alias("with_entity"))
-    information = F.log(F.lit(texts.count()) / F.col("with_entity"))
-    mutual_information = information + F.log(F.least("with_both", "with_form") / F.col("with_form"))
-    return (
-        pairs.join(join_side(form_counts), "form_hash")
-        .join(join_side(entity_counts), "entity")
-        .select("entity", "form", F.try_divide(mutual_information, information).alias("disclosure"))
+    entities = (
+        holders.groupBy("entity")
+        .agg(F.sum("rows").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("row_set"))
+        .where(F.col("with_entity").between(min_documents, total - 1))
+        .groupBy("with_entity", "row_set")
+        .agg(F.min("entity").alias("entity"))
     )
+    return holders.join(join_side(entities.drop("row_set")), "entity")
+
+
+def _form_counts(texts: DataFrame, forms: DataFrame, min_documents: int) -> DataFrame:
+    """How often a ``form`` is among ``forms``, ``with_any``, and in all texts, ``with_form``."""
+    shared = forms.groupBy("form").agg(F.count("*").alias("with_any"))
+    shared = materialize(shared.where(F.col("with_any") >= min_documents))
+    occurrences = texts.select(_forms(F.col("text")))
+    if shared.count() <= broadcast_row_limit(texts.sparkSession, 1):
+        # The join below needs no other counts, so they need not be shuffled.
+        occurrences = occurrences.join(F.broadcast(shared), "form", "left_semi")
+    return occurrences.groupBy("form").agg(F.count("*").alias("with_form")).join(shared, "form")
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     """Every occurrence of the terms that ``(row, form)`` lists for a document."""
-    revealing = materialize(revealing.select("row", "form").distinct())
-    is_term = ~F.col("form").endswith("*")
-    choices = F.array_join(F.sort_array(F.collect_list("form")), "|").alias("choices")
-    texts = texts.join(join_side(revealing.where(is_term).groupBy("row").agg(choices)), "row")
-    pattern = F.format_string(f"(?iu)(?<!{TERM_CHARACTER})(?:%s)(?!{TERM_CHARACTER})", "choices")
-    spans = locate(texts, matches(F.col("text"), TERM, pattern))
-    too_telling = revealing.where(~is_term).withColumn("removal", F.lit(REMOVED))
+    texts = texts.join(join_side(revealing.select("row").distinct()), "row", "left_semi")
+    # Once the texts are grouped by row, their many terms are located without a further shuffle.
+    texts = texts.select("row", "text").dropDuplicates(["row"])
+    terms = locate(texts, matches(F.col("text"), TERM, F.lit(TERM_PATTERN)))
+    revealing, generalised = join_side(revealing), _generalised(F.col("value"))
     return (
-        spans.withColumn("form", _generalised(F.lower("value")))
-        .join(too_telling, ["row", "form"], "left")
-        .withColumn("replacement", F.coalesce("removal", _generalised(F.col("value"))))
+        terms.withColumn("form", _form(F.col("value")))
+        .join(revealing, ["row", "form"], "left_semi")
+        .withColumn("form", _form(generalised))
+        .join(revealing.withColumn("removal", F.lit(REMOVED)), ["row", "form"], "left")
+        .withColumn("replacement", F.coalesce("removal", generalised))
     )
 
 
 def _per_document(spans: DataFrame) -> DataFrame:
     """A document's spans in order, each with the offset up to which earlier ones cover the text."""
-    earlier = Window.partitionBy("row").orderBy("start", "order")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("row").orderBy("start", "order")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # A term may run into an identifier, of which its first characters must show nothing.
+    shown_to = F.least("end", F.col("start") + GENERALISED_CHARS)
+    overlaps = (F.col("start") < F.col("covered")) | (F.lead("start").over(in_order) < shown_to)
+    removal = F.when((F.col("kind") == TERM) & overlaps, REMOVED)
     span = F.struct("start", "order", "end", "kind", "replacement", "covered")
     return (
         spans.withColumn("order", F.array_position(F.lit(KINDS), F.col("kind")))
         .withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .withColumn("replacement", F.coalesce(removal, "replacement"))
         .where((F.col("kind") != TERM) | (F.col("end") > F.col("covered")))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(span)).alias("ordered"))
