@@ -6,6 +6,8 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from tests import plain
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents_frame, prose, runs_python
@@ -137,6 +139,20 @@ def test_a_term_reveals_an_identifier_from_any_distance(spark):
     assert_changes(spark, changes)
 
 
+# Made-up names and numbers. The first address differs by document, so only the second is revealed.
+@pytest.mark.parametrize(
+    ("text", "masked"),
+    [
+        ("Zyxwort Balakin 12/29, 4111 1111 1111 1111", "[REMOVED] Bal* 12/29, [CARD]"),
+        ("Zyxwort a{}@x.example b@y.example", "[REMOVED] [EMAIL] [EMAIL]"),
+        (f"Zyxwort{' ' * 200}b@y.example", f"[REMOVED]{' ' * 200}[EMAIL]"),
+    ],
+    ids=["date", "other identifier", "wide gap"],
+)
+def test_nothing_between_a_term_and_an_identifier_separates_them(spark, text, masked):
+    assert_changes(spark, {f"{text.format(n)} or {n}": f"{masked} or {n}" for n in range(2)})
+
+
 def test_a_generalised_term_shows_no_part_of_an_identifier(spark):
     # Made-up numbers, run together with words whose first three characters are common.
     texts = {"x10.0.0.1": "[REMOVED][IP]", "4111 1111 1111 1111th": "[CARD][REMOVED]"}

@@ -19,8 +19,6 @@ PATTERNS = {
 }
 # A character without which a text need not be searched for that kind.
 TELLTALES = {"email": "@", "phone": "+"}
-# How many code points on either side of a match are kept as its context.
-CONTEXT_CHARS = 160
 
 
 def find_identifiers(texts: DataFrame) -> DataFrame:
@@ -54,8 +52,6 @@ def matches(
                 value.alias("value"),
                 check(value).alias("valid"),
                 (F.length(gaps[index]) + F.length(value)).alias("advance"),
-                F.substring(gaps[index], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-                F.substring(gaps[index + 1], 1, CONTEXT_CHARS).alias("after"),
             ),
         )
 
@@ -69,10 +65,10 @@ def matches(
 
 
 def locate(texts: DataFrame, found: Column) -> DataFrame:
-    """One row per valid match: ``row``, ``kind``, ``value``, ``start``, ``end`` and its context.
+    """One row per valid match: ``row``, ``kind``, ``value``, ``start`` and ``end``.
 
-    Offsets count code points from 0, and the end is exclusive. The context is ``before`` and
-    ``after``. Repeated input rows give one row, which counts them in ``rows``.
+    Offsets count code points from 0, and the end is exclusive. Repeated input rows give one row,
+    which counts them in ``rows``.
     """
     listed = texts.select("row", F.inline(found))
     once = listed.groupBy(listed.columns).agg(F.count("*").alias("rows"))
