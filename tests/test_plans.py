@@ -8,7 +8,7 @@ from tests.comparing import assert_rows, rows_of
 from tests.frames import executed_nodes
 from widelogit.functions.parameters import parameter
 from widelogit.plans.layout import small_table
-from widelogit.plans.lookup import BROADCAST_BUDGET_SETTING, frequency_cutoff, lookup
+from widelogit.plans.lookup import BROADCAST_BUDGET_SETTING, frequency_cutoff, lookup, skew_join
 from widelogit.plans.windows import running_totals, top_k
 from widelogit.queries import evaluation, scoring
 from widelogit.queries.inputs import training_samples
@@ -52,6 +52,22 @@ def test_lookup_within_the_budget_does_not_shuffle(skewed, even_keys):
     assert not [node for node in executed_nodes(lookup(skewed, even_keys)) if is_shuffle(node)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_join(skewed, even_keys, as_if_huge, how):
+    table = even_keys.union(even_keys).withColumn("feature_id", F.col("feature_id").cast("int"))
+    joined = skew_join(skewed, table, "feature_id", how)
+    assert_rows(joined, rows_of(skewed.join(table, "feature_id", how)))
+
+
+def test_a_salted_join_never_gathers_a_hot_or_null_key(skewed, even_keys, as_if_huge):
+    wide = even_keys.withColumn("payload", F.repeat(F.lit("x"), 1000))
+    joined = skew_join(skewed, wide, "feature_id", "left")
+    per_task = joined.groupBy("feature_id", F.spark_partition_id()).count()
+    tasks = dict(per_task.groupBy("feature_id").count().collect())
+    assert min(tasks[0], tasks[1], tasks[None]) > 2
+    assert per_task.agg(F.max("count")).first()[0] < 30_000 / 8
+
+
 @pytest.mark.parametrize("limit, cutoff", [(0, 128), (1, 16), (2, 16), (3, 8), (5, 2), (6, 1)])
 def test_frequency_cutoff_never_exceeds_the_limit(spark, limit, cutoff):
     counts = small_table(spark, zip([1, 2, 7, 8, 8, 100]), "n bigint")

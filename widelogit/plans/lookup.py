@@ -7,7 +7,9 @@ shows that it fits the budget. Otherwise its most used rows are broadcast, as ma
 only the rows with rare keys are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widelogit.storage.scratch import ScratchTable, materialize
@@ -20,6 +22,8 @@ FRUGAL_BUDGET = 256 << 10
 # Share of the rows that is counted to tell common keys from rare ones. It steers the route that
 # a row takes, never the result.
 PROBE_FRACTION = 0.05
+# A salted key is cut into slices of which this many make an average task.
+SLICES_PER_TASK = 16
 
 
 def lookup(
@@ -70,16 +74,43 @@ def hash_side(table: DataFrame, max_rows: int) -> DataFrame:
 def join_side(frame: DataFrame) -> DataFrame:
     """Compute one side of a join now, and have it broadcast if its measured size fits the budget.
 
-    Rows may be of any width: they are measured as JSON, which is about as long as Spark's format.
-    If only one task's share fits, the other side is shuffled but at least not sorted.
+    If only one task's share fits, the other side is shuffled but at least not sorted. That suits
+    keys that are spread evenly; others need ``skew_join``.
     """
-    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(frame.columns))) + 16))
-    table = ScratchTable(frame, measures=[size.alias("size")])
-    budgets = table.measured.size / max(broadcast_budget(frame.sparkSession), 1)
-    if budgets <= 1:
-        return F.broadcast(table.rows)
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return table.rows.hint("shuffle_hash") if budgets <= tasks else table.rows
+    return _measured_side(frame)[0]
+
+
+def skew_join(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which one key may be very common, to a table of few rows per key.
+
+    Unlike in ``lookup``, the table's rows may be of any width. If they do not all fit the budget,
+    each key that would fill more than a part of a task is salted: its rows are dealt over several
+    tasks, and its table rows are copied to those. Rows that are equal in all columns stay together.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"copied table rows rule out a {how!r} join")
+    key = [key] if isinstance(key, str) else list(key)
+    table, is_broadcast = _measured_side(table)
+    if is_broadcast:
+        return rows.join(table, key, how)
+
+    # The two sides may hold a key in different types, which only the same text makes hash alike.
+    hashed = F.xxhash64(*(F.col(name).cast("string") for name in key)).alias("_key")
+    counts = ScratchTable(rows.groupBy(hashed).count(), measures=[F.sum("count").alias("total")])
+    slices = SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.ceil(F.col("count") * slices / (counts.measured.total or 1))
+    # Fewer than ``slices`` keys can be larger than one slice of the rows.
+    hot = counts.rows.select("_key", F.least(salts, "count").alias("_salts")).where("_salts > 1")
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.select("*", hashed).join(F.broadcast(hot), "_key", "left")
+        return marked.fillna({"_salts": 1}).select(*frame.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), F.col("_salts")))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -105,5 +136,19 @@ def frequency_cutoff(counts: DataFrame, column: str, limit: int) -> int:
     return 1
 
 
+def _measured_side(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """The written frame with the join hint that its size allows, and whether that is a broadcast.
+
+    Rows are measured as JSON, which is about as long as Spark's format.
+    """
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(frame.columns))) + 16))
+    table = ScratchTable(frame, measures=[size.alias("size")])
+    budgets = table.measured.size / max(broadcast_budget(frame.sparkSession), 1)
+    if budgets <= 1:
+        return F.broadcast(table.rows), True
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.rows.hint("shuffle_hash") if budgets <= tasks else table.rows, False
+
+
 def _key_counts(keys: DataFrame) -> DataFrame:
     return materialize(keys.groupBy(keys.columns).count())
