@@ -108,3 +108,13 @@ def test_compaction_bounds_the_files_and_spares_running_readers(spark, tmp_path,
         table.merge(batch_id, small_table(spark, [("a", 1)], COUNTS))
         assert_rows(started, [("a", batch_id), ("b", 5)])
         assert len(list(tmp_path.glob("slot-*/delta_no=*"))) <= 6
+
+
+def test_small_deltas_are_folded_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "TIER_WIDTH", 2)
+    table = counts_table(spark, tmp_path)
+    for batches in range(1, 12):
+        table.merge(batches - 1, small_table(spark, [("a", 1)], COUNTS))
+        assert_rows(table.read(), [("a", batches)])
+        folders = {path.rpartition("/")[0] for path in table.read().inputFiles()}
+        assert len(folders) == batches.bit_count()

@@ -1,6 +1,7 @@
 """Exactly-once upserts of numbered batches into a table of plain Parquet files."""
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,15 +18,25 @@ Fold = Callable[[DataFrame], DataFrame]
 MIN_DELTA_BYTES = 1 << 20
 # Deltas are compacted once they outweigh both the base and this many bytes.
 MIN_COMPACTION_BYTES = 16 << 20
+# This many deltas of one tier are folded into one of the next.
+TIER_WIDTH = 8
 
 
 class _Version(NamedTuple):
-    """What a commit record says: which slot holds the table, and how many deltas are valid."""
+    """What a commit record says: which slot holds the table, and how many deltas it has had."""
 
     slot: int = 0
     deltas: int = 0
     base_bytes: int = 0
     delta_bytes: int = 0
+    # The deltas that have been folded into a later one, as ranges ``[first, stop)``.
+    absorbed: Sequence[Sequence[int]] = ()
+
+    def parts(self, first: int = 0) -> list[int]:
+        """The numbers, from ``first`` on, of the folders that make up the table; 0 is the base."""
+        bounds = [0, *chain.from_iterable(self.absorbed), self.deltas + 1]
+        kept = chain.from_iterable(map(range, bounds[::2], bounds[1::2]))
+        return [part for part in kept if part >= first]
 
 
 class UpsertTable:
@@ -36,6 +47,9 @@ class UpsertTable:
     base, all are folded into a new base, so each written byte is rewritten about once. Bases take
     two folders in turn: a reader's files last until the second compaction after it started.
 
+    Between compactions, deltas are folded in tiers like the digits of a counter, so the folders
+    that a reader opens grow only with the logarithm of the number of batches.
+
     ``view`` turns the folded rows into those that readers get.
     """
 
@@ -65,11 +79,17 @@ class UpsertTable:
             return
         before = self._commits.get(batch_id)
         version = _Version(**before) if before else self._latest()
-        delta = self._part(version.slot, version.deltas + 1)
+        number = version.deltas + 1
+        if (first := number - _tier_span(number) + 1) < number:
+            earlier = self._scan(version.slot, version.parts(first))
+            changes = self._fold(earlier.union(changes.to(self._schema)))
+            older = [span for span in version.absorbed if span[0] < first]
+            version = version._replace(absorbed=[*older, (first, number)])
+        delta = self._part(version.slot, number)
         files.check_replaceable(self._spark, delta)
         changes.to(self._schema).write.mode("overwrite").parquet(delta)
         written = version.delta_bytes + max(files.total_bytes(self._spark, delta), MIN_DELTA_BYTES)
-        version = version._replace(deltas=version.deltas + 1, delta_bytes=written)
+        version = version._replace(deltas=number, delta_bytes=written)
         if written > max(version.base_bytes, MIN_COMPACTION_BYTES):
             version = self._write_base(self._folded(version), slot=1 - version.slot)
         self._commits.publish(batch_id + 1, version._asdict())
@@ -78,9 +98,12 @@ class UpsertTable:
         return _Version(**self._commits.get(self._commits.last_number()) or {})
 
     def _folded(self, version: _Version) -> DataFrame:
-        base, *deltas = (self._part(version.slot, part) for part in range(version.deltas + 1))
-        parts = files.make_folder(self._spark, base), *deltas
-        return self._fold(self._spark.read.schema(self._schema).parquet(*parts)).to(self._schema)
+        files.make_folder(self._spark, self._part(version.slot, 0))
+        return self._fold(self._scan(version.slot, version.parts())).to(self._schema)
+
+    def _scan(self, slot: int, parts: Sequence[int]) -> DataFrame:
+        folders = (self._part(slot, part) for part in parts)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _write_base(self, rows: DataFrame, slot: int) -> _Version:
         files.check_replaceable(self._spark, self._slot(slot))
@@ -101,3 +124,11 @@ def aggregating(key: Sequence[str], **aggregates: Callable[[str], Column]) -> Fo
     return lambda rows: rows.groupBy(*key).agg(
         *(aggregate(name).alias(name) for name, aggregate in aggregates.items())
     )
+
+
+def _tier_span(number: int) -> int:
+    """How many batches the delta with this number stands for, its own included."""
+    span = 1
+    while number % (span * TIER_WIDTH) == 0:
+        span *= TIER_WIDTH
+    return span
