@@ -2,9 +2,12 @@
 
 import gzip
 import io
+import os
 import re
 import zlib
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -99,10 +102,19 @@ def test_staged_samples_are_the_valid_lines(spark, odd_dir):
     assert_rows(staging.stage_dataset(spark, odd_dir), expected)
 
 
-def test_streamed_staging_ends_like_plain_unpacking(spark, tables):
+def test_streamed_staging_ends_like_plain_unpacking(spark, tables, tmp_path):
     staged = plain.stage(tables)
     expected = [(*key, archive_id, len(lines)) for key, (archive_id, lines) in staged.items()]
-    assert_rows(streams.stream_stage_archives(spark, tables), expected)
+    assert_rows(streams.stream_stage_archives(spark, tables, str(tmp_path)), expected)
+
+    def stored_lines(folder):
+        parts = map(pq.ParquetFile, folder.rglob("*.parquet"))
+        rows = (row for part in parts for row in part.read().to_pylist())
+        return Counter(row["archive_id"] for row in rows if row.get("line") is not None)
+
+    current = Counter({archive_id: len(lines) for archive_id, lines in staged.values()})
+    assert stored_lines(tmp_path / "lines/rows") == current
+    assert set(stored_lines(tmp_path)) <= set(current)
 
 
 def test_each_staged_dataset_is_trained_on_its_own(spark, odd_dir, tmp_path):
@@ -157,11 +169,10 @@ def test_damaged_archives_outlive_the_scratch_space(spark, odd_dir, tmp_path):
     assert_rows(refused, [(number, given[number] or b"") for number in (3, 6, 7, 10)])
 
 
-def test_an_archive_with_an_intact_successor_is_never_opened(spark, tmp_path):
-    damaged = bytes(PIECE_BYTES) + b"end"
-    (tmp_path / "1").write_bytes(TEXT)
-    (tmp_path / "2").write_bytes(damaged)
-    # Opening archive 0 would fail the job, since it has no file.
+def test_damage_is_set_aside_before_and_after_the_current_archive(spark, tmp_path):
+    contents = [TEXT[:-1], TEXT, bytes(PIECE_BYTES) + b"end"]
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content)
     downloads = spark.range(3).selectExpr(
         "id archive_id",
         "'A' dataset",
@@ -173,7 +184,17 @@ def test_an_archive_with_an_intact_successor_is_never_opened(spark, tmp_path):
     lines = stage_dataset(downloads, {"A": "gz"}, "A", str(tmp_path))
     assert_rows(lines.select("archive_id", "line"), [(1, "1 1:1")])
     pieces = spark.read.parquet(f"{tmp_path}/dataset-A/refused").orderBy("piece").collect()
-    assert b"".join(row.content for row in pieces) == damaged
+    kept = [b"".join(row.content for row in pieces if row.archive_id == n) for n in range(3)]
+    assert kept == [contents[0], b"", contents[2]]
+
+
+def test_staging_refuses_every_archive_that_the_audit_faults(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    audit = staging.validate_archives(spark, data_dir).select("archive_id", "status")
+    staging.stage_gzip_dataset(spark, data_dir, str(tmp_path))
+    staging.stage_tar_dataset(spark, data_dir, str(tmp_path))
+    refused = spark.read.parquet(f"{tmp_path}/*/refused").where("piece = 0").select(audit.columns)
+    assert_rows(refused, audit.where("status IN ('missing', 'damaged')").collect())
 
 
 def test_staging_no_dataset_gives_no_lines(spark, tmp_path):

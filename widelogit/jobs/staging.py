@@ -11,7 +11,7 @@ from widelogit.plans.layout import side_by_side, union_all
 from widelogit.sources.archives import (
     CURRENT,
     Catalog,
-    audit_newest_first,
+    audit_archives,
     refused,
     unpack_archives,
 )
@@ -42,13 +42,13 @@ def stage_datasets(
     """Unpack the current archives of the named datasets and return the lines as read back.
 
     Each dataset's folder gets the table ``lines`` and, holding its missing and damaged archives,
-    the table ``refused``. Both replace earlier copies in full. An archive with an intact successor
-    is not opened.
+    the table ``refused``. Both replace earlier copies in full. Every archive is read through, so
+    damage is reported even where a later download has made it good.
     """
     if unknown := [name for name in datasets if name not in catalog]:
         raise UnknownDatasetError(f"{unknown} not in the catalog, which has {sorted(catalog)}")
     archives = archives.where(F.col("dataset").isin(*datasets))
-    audit = audit_newest_first(archives, catalog)
+    audit = materialize(audit_archives(archives, catalog))
     current = audit.where(F.col("status") == CURRENT)
     tables = {
         "lines": lambda own: unpack_archives(archives.where(own), current.where(own)),

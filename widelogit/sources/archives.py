@@ -7,14 +7,12 @@ of parallelism is the archive; a task streams it and never holds its unpacked te
 
 import io
 import itertools
-import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -84,7 +82,7 @@ def write_archive_files(archives: DataFrame, folder: str) -> DataFrame:
     folder = files.make_folder(archives.sparkSession, folder)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, location = _locate(folder)
+        system, location = files.arrow_location(folder)
         for batch in batches:
             for archive in _records(batch, "archive_id", "content"):
                 if archive["content"] is not None:
@@ -108,35 +106,12 @@ def audit_archives(archives: DataFrame, catalog: Catalog) -> DataFrame:
     """
     if "path" in archives.columns:
         archives = _dealt_out(archives, archives, "packed_bytes")
-    inspected = _inspected(archives, catalog, lambda: _inspect)
+    inspected = _inspected(archives, catalog)
     current = _latest_ids(inspected.where(F.isnull("fault")))
     marked = inspected.join(current.withColumn("status", F.lit(CURRENT)), "archive_id", "left")
     return marked.withColumn("status", F.coalesce("fault", "status", F.lit(REPLACED))).drop("fault")
 
 
-def audit_newest_first(archives: DataFrame, catalog: Catalog) -> DataFrame:
-    """Like ``audit_archives``, but all that is older than a current archive is replaced unread."""
-
-    def until_intact() -> Callable[[dict], dict]:
-        settled = None
-
-        def inspect(archive: dict) -> dict:
-            nonlocal settled
-            file = [archive[name] for name in FILE_KEY]
-            findings = {"fault": REPLACED} if file == settled else _inspect(archive)
-            settled = settled if "fault" in findings else file
-            return findings
-
-        return inspect
-
-    size = F.col("packed_bytes") if "path" in archives.columns else F.length("content")
-    tasks = task_count(archives.sparkSession, archives.agg(sum_or_zero(size)).first()[0])
-    by_file = archives.repartition(tasks, *FILE_KEY)
-    by_file = by_file.sortWithinPartitions(*FILE_KEY, F.desc("fetched_at"), F.desc("archive_id"))
-    inspected = _inspected(by_file, catalog, until_intact)
-    return inspected.withColumn("status", F.coalesce("fault", F.lit(CURRENT))).drop("fault")
-
-
 def refused(archives: DataFrame, audit: DataFrame) -> DataFrame:
     """The archives that cannot be staged, with their bytes and the audit's reason in ``status``.
 
@@ -190,19 +165,16 @@ def _latest_ids(archives: DataFrame) -> DataFrame:
     return archives.groupBy(FILE_KEY).agg(latest).select("archive_id")
 
 
-def _inspected(
-    archives: DataFrame, catalog: Catalog, inspector: Callable[[], Callable[[dict], dict]]
-) -> DataFrame:
-    """Each archive's identity, ``packing`` and findings; every task gets its own inspector."""
+def _inspected(archives: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each archive's identity, ``packing`` and findings."""
     packings = F.create_map(*(F.lit(text) for pair in catalog.items() for text in pair))
     packing = F.try_element_at(packings.cast("map<string, string>"), F.col("dataset"))
     described, kept = archives.withColumn("packing", packing), [*IDENTITY, "packing"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inspect = inspector()
         for batch in batches:
-            records = _records(batch, *FILE_KEY, "packing", "content", "path")
-            findings = pa.RecordBatch.from_pylist(list(map(inspect, records)), _FINDINGS)
+            records = _records(batch, "packing", "content", "path")
+            findings = pa.RecordBatch.from_pylist(list(map(_inspect, records)), _FINDINGS)
             columns = batch.select(kept).columns + findings.columns
             yield pa.RecordBatch.from_arrays(columns, kept + _FINDINGS.names)
 
@@ -264,14 +236,6 @@ def _records(batch: pa.RecordBatch, *names: str) -> list[dict]:
 def _open(archive: dict) -> BinaryIO:
     if archive.get("path") is None:
         return io.BufferedReader(io.BytesIO(archive.get("content") or b""))
-    system, location = _locate(archive["path"])
+    system, location = files.arrow_location(archive["path"])
     stream = system.open_input_stream(location, compression=None)
     return io.BufferedReader(stream, unpacking.CHUNK_BYTES)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and location for a qualified Hadoop path, which is not URL-encoded."""
-    scheme, authority, location = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", path).groups("")
-    scheme = "s3" if scheme == "s3a" else scheme
-    system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
-    return system, root.rstrip("/") + location

@@ -4,6 +4,7 @@ import posixpath
 import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # What a Spark write leaves: part files, its success marker, and their checksums.
@@ -99,6 +100,14 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """How a task reaches a qualified Hadoop path: Arrow's file system and the location in it."""
+    scheme, authority, location = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", path).groups("")
+    scheme = "s3" if scheme == "s3a" else scheme
+    system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return system, root.rstrip("/") + location
+
+
 class OwnedFolder:
     """A newly named folder inside ``parent``; the only kind of path the library ever removes."""
 

@@ -5,18 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from widelogit.functions.values import sum_or_zero
-from widelogit.plans.layout import union_all
-from widelogit.plans.lookup import join_side
 from widelogit.schemas import FEATURES
 from widelogit.sources import archives
 from widelogit.sources.libsvm import REJECT, SAMPLE, classify_lines
 from widelogit.storage.scratch import materialize
-from widelogit.storage.upserts import UpsertTable
+from widelogit.storage.segments import SEGMENT_BYTES, SegmentedTable
 from widelogit.streaming.batches import append_batch, checkpointed, for_each_batch
 
-# What tells one stored copy of a file from another; the order is their precedence.
-COPY = ["fetched_at", "archive_id", "batch_id"]
-
 
 def ingest_lines(lines: DataFrame, output: str) -> DataStreamWriter:
     """Append valid lines to ``lines/kind=sample`` and the others to ``lines/kind=reject``.
@@ -40,40 +35,35 @@ def ingest_summary(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def staged_lines(spark: SparkSession, output: str) -> UpsertTable:
+def staged_lines(
+    spark: SparkSession, output: str, segment_bytes: int = SEGMENT_BYTES
+) -> SegmentedTable:
     """The lines of every file's current archive; a file also has one row without a line."""
     schema = (
         "archive_id bigint, dataset string, file_name string, member_no int, member_name string,"
-        " line_no bigint, line string, fetched_at timestamp, batch_id bigint"
+        " line_no bigint, line string, fetched_at timestamp"
     )
-    return UpsertTable(
-        spark, f"{output}/lines", schema, _newest, lambda rows: rows.drop("fetched_at", "batch_id")
+    version = ["fetched_at", "archive_id"]
+    return SegmentedTable(
+        spark, f"{output}/lines", schema, archives.FILE_KEY, version, segment_bytes
     )
 
 
-def stage_archives(stream: DataFrame, catalog: archives.Catalog, output: str) -> DataStreamWriter:
+def stage_archives(
+    stream: DataFrame, catalog: archives.Catalog, output: str, segment_bytes: int = SEGMENT_BYTES
+) -> DataStreamWriter:
     """Keep ``staged_lines`` current, and put the archives that cannot be staged in ``refused``.
 
-    A batch only adds its own archives. Those that they replace leave the table at once, and its
-    files at the next compactions.
+    When a batch ends, the lines of the copies that it replaced are gone from the files. An archive
+    that is older than the stored one is audited but not unpacked.
     """
-    lines = staged_lines(stream.sparkSession, output)
+    lines = staged_lines(stream.sparkSession, output, segment_bytes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         audit = materialize(archives.audit_archives(batch, catalog))
         append_batch(archives.refused(batch, audit), f"{output}/refused", batch_id)
-        chosen = audit.where(F.col("status") == archives.CURRENT)
-        # A row without a line stands for the file, so even an empty one replaces its copy.
-        headers = chosen.select(archives.IDENTITY)
-        copies = union_all([archives.unpack_archives(batch, chosen), headers])
-        lines.merge(batch_id, copies.withColumn("batch_id", F.lit(batch_id)))
+        newest = audit.where(F.col("status") == archives.CURRENT)
+        offered = newest.withColumn("unit_bytes", F.col("text_bytes"))
+        lines.upsert(batch_id, offered, lambda chosen: archives.unpack_archives(batch, chosen))
 
     return for_each_batch(stream, output, handle)
-
-
-def _newest(rows: DataFrame) -> DataFrame:
-    """The rows of each file's newest copy. Only the rows without a line are aggregated."""
-    copies = rows.where(F.isnull("line_no"))
-    newest = copies.groupBy(archives.FILE_KEY).agg(F.max(F.struct(COPY)).alias("newest"))
-    replaced = copies.join(newest, archives.FILE_KEY).where(F.struct(COPY) != F.col("newest"))
-    return rows.join(join_side(replaced.select(COPY[1:])), COPY[1:], "left_anti")
