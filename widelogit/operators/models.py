@@ -72,6 +72,11 @@ class ModelSet:
         self._models = models
         self._sizes = dict(sorted(collect_few(models.groupBy("model_name").count(), "models")))
 
+    @property
+    def names(self) -> list[str]:
+        """The models' names, sorted."""
+        return list(self._sizes)
+
     def panel(self, names: Sequence[str]) -> Panel:
         """The named models side by side; a name that the table lacks is a model without weights."""
         columns = {f"model{index}": name for index, name in enumerate(names)}

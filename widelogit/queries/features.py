@@ -1,4 +1,4 @@
-"""Looking after the feature space: its numbering, its drift, and the products that it lacks."""
+"""Looking after the feature space: its numbering, repeats and drift, and missing products."""
 
 import math
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from widelogit.operators import drift
 from widelogit.operators.dictionary import feature_dictionary, renumber
+from widelogit.operators.identical import merge_identical
 from widelogit.operators.interactions import screen_pairs
 from widelogit.operators.samples import delivered_once
 from widelogit.plans.layout import union_all
@@ -62,6 +63,37 @@ GROUP BY split, sample_id, label
 """
 
 
+def merge_identical_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Fold the features that no training sample tells apart into one weight of the live model.
+
+    Replaces the tables ``representatives``, which is returned, and ``model`` under ``output``. That
+    model has only the representatives, yet gives every training sample its old margin.
+    """
+    output = output or output_folder(spark, "merge_identical_features")
+    files.check_replaceable(spark, f"{output}/model")
+    samples = read_table(spark, data_dir, "train_samples")
+    merged = merge_identical(samples, live_weights(spark, data_dir))
+    merged = write_table(merged, f"{output}/representatives")
+    kept = merged.where(F.col("feature_id") == F.col("representative_id"))
+    model = kept.selectExpr("'merged' AS model_name", "feature_id", "merged_weight AS weight")
+    write_table(model, f"{output}/model")
+    return merged
+
+
+MERGE_IDENTICAL_FEATURES_SQL = f"""
+WITH {sql.samples("train_samples", "true")}, {sql.WEIGHTS},
+columns AS (
+    SELECT feature_id, count(*) AS entries, list_sort(list((sample_id, value + 0))) AS cells
+    FROM entries GROUP BY feature_id)
+SELECT feature_id, entries, min(feature_id) OVER same AS representative_id,
+    count(*) OVER same AS group_size,
+    if(feature_id = representative_id, coalesce(sum(weight) OVER same, 0), 0) AS merged_weight
+FROM columns LEFT JOIN live USING (feature_id) WINDOW same AS (PARTITION BY cells)
+"""
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's frequency has moved from the training samples to the feed.
 

@@ -1,13 +1,17 @@
 """Creating, updating and inspecting stored models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from widelogit.operators import attribution, weights
 from widelogit.operators.models import finite_weights, model
+from widelogit.operators.samples import delivered_once, labelled
 from widelogit.queries import sql_parts as sql
-from widelogit.queries.inputs import CANDIDATE, LIVE, holdout_samples, live_weights
+from widelogit.queries.inputs import CANDIDATE, LIVE, holdout_samples, live_weights, stored_models
 from widelogit.sources.tables import read_table, write_table
+from widelogit.storage import files
 from widelogit.storage.scratch import output_folder
+from widelogit.training.blending import fit_blend
 
 PRUNING_CUTOFFS = [0.0, 0.01, 0.05, 0.1, 0.25, 0.5, 1.0]
 
@@ -156,3 +160,19 @@ SELECT *, cutoff = (
 ) AS is_chosen
 FROM report
 """
+
+
+def blend_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Combine all stored models into the one that fits the labelled samples of the feed best.
+
+    Replaces the tables ``coefficients`` and ``model`` under ``output``. Returns the blended weight
+    of every feature that has a finite weight in any model, and how many models those are.
+    """
+    output = output or output_folder(spark, "blend_models")
+    files.check_replaceable(spark, f"{output}/model")
+    feed = labelled(read_table(spark, data_dir, "sample_feed"))
+    samples = delivered_once(feed.select("sample_id", "label", "features"))
+    blend = fit_blend(samples, stored_models(spark, data_dir))
+    write_table(blend.coefficients, f"{output}/coefficients")
+    named = blend.weights.select(F.lit("blend").alias("model_name"), "*")
+    return write_table(named, f"{output}/model").drop("model_name")
