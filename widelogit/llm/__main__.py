@@ -12,11 +12,14 @@ QUERIES = [
     classifiers.toxicity,
     cleaning.personal_data,
     cleaning.line_dedup,
+    cleaning.benchmark_contamination,
+    cleaning.repaired_conversations,
     similarity.jaccard_components,
     similarity.warc_revisits,
     similarity.nearest_neighbours,
     assembly.source_mix,
     assembly.bpe_round_trip,
+    assembly.dataset_manifest,
 ]
 
 

@@ -20,6 +20,10 @@ class Words(NamedTuple):
     # The first eight bytes of each word, as a little-endian number.
     heads: np.ndarray
     offsets: np.ndarray
+    # Where each word starts and ends, and where each text starts, in bytes from a common origin.
+    starts: np.ndarray
+    ends: np.ndarray
+    text_starts: np.ndarray
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -96,4 +100,5 @@ def hash_words(texts: pa.Array, translation: bytes) -> Words:
     masks = _FIRST_BYTES.take(lengths[word] - skipped, mode="clip")
     blocks = eight_bytes_at[starts[word] + skipped] & masks
     np.add.at(hashes, word, mix(blocks + mix(skipped.view(np.uint64))))
-    return Words(hashes, heads, np.searchsorted(starts, text_offsets))
+    offsets = np.searchsorted(starts, text_offsets)
+    return Words(hashes, heads, offsets, starts, edges[1::2], text_offsets[:-1] + 1)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widelogit.llm.bpe import round_trip
+from widelogit.llm.merkle import build_manifest
 from widelogit.llm.mixing import cyclic_weights, plan_mix
 from widelogit.llm.tables import read_corpus_table
 
@@ -35,3 +36,8 @@ def tokenized(documents: DataFrame) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, to count its tokens and prove that no byte is lost."""
     return tokenized(read_corpus_table(spark, data_dir, "documents")).drop("ids")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of the documents, and for each the proof that it belongs to that root."""
+    return build_manifest(read_corpus_table(spark, data_dir, "documents"))

@@ -1,8 +1,10 @@
-"""Reports on what cleaning would take out of each document."""
+"""Reports on what cleaning would change in each document and conversation."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widelogit.llm.conversations import ConversationRepair
+from widelogit.llm.decontamination import find_contamination
 from widelogit.llm.identifiers import PATTERNS
 from widelogit.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from widelogit.llm.sanitize import TERM, sanitize
@@ -64,3 +66,54 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         count(TERM),
         F.sha2("sanitized", 256).alias("sanitized_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of the benchmark's items.
+
+    A shorter item counts if it occurs whole. ``items_sha256`` is the digest of those items' ids.
+    """
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(*tables, window=10, item_coverage=1.0).select(
+        "row.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH worded AS MATERIALIZED (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
+), widths AS (
+    SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND len(words) > 0
+), runs AS MATERIALIZED (
+    SELECT is_item, id, width, generate_subscripts(runs, 1) AS start, unnest(runs) AS run
+    FROM (SELECT *, [array_to_string(words[i + 1:i + width], ' ')
+                     FOR i IN range(len(words) - width + 1)] AS runs
+          FROM worded JOIN widths ON NOT is_item OR width = least(len(words), 10))
+), hits AS (
+    SELECT document.id, item.id::VARCHAR AS item_id,
+           unnest(range(document.start, document.start + document.width)) AS place
+    FROM runs document JOIN runs item USING (run) WHERE item.is_item AND NOT document.is_item
+), found AS (
+    SELECT id, count(DISTINCT place) AS hit, list_sort(list(DISTINCT item_id)) AS item_ids
+    FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit,
+       coalesce(len(item_ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM worded LEFT JOIN found USING (id) WHERE NOT is_item
+"""
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations after the cheapest edits that make user and assistant take turns."""
+    return ConversationRepair(read_corpus_table(spark, data_dir, "conversations")).repaired()

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from widelogit.plans.layout import spread
 
-# The column that identifies a row of each table.
+# The column that identifies a row of each table whose rows are costly to work on.
 KEYS = {"documents": "doc_id", "labels": "doc_id", "pages": "page_id", "embeddings": "vec_id"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with all its columns, on enough tasks for heavy work."""
-    return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"), KEYS[name])
+    scan = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spread(scan, KEYS[name]) if name in KEYS else scan
