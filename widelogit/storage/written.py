@@ -45,7 +45,7 @@ class WrittenTable:
             self.rows = spark.read.schema(frame.schema).parquet(path)
         self.measured = Row()
         if measures:
-            self.measured = _arrived(observation) or self.rows.agg(*measures).first()
+            self.measured = observed_row(observation) or self.rows.agg(*measures).first()
 
 
 class Checkpoints(Protocol):
@@ -57,7 +57,7 @@ class Checkpoints(Protocol):
         """Write the next state, with the options of a ``WrittenTable``, and return its rows."""
 
 
-def _arrived(observation: Observation) -> Row | None:
+def observed_row(observation: Observation) -> Row | None:
     """What was observed, unless the plan was known to be empty or a busy Spark lost the event."""
     future, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_SECONDS
     while not future.isCompleted():
