@@ -12,8 +12,8 @@ from widelogit.plans.layout import small_table
 CLASHING_NAMES = (
     "row rows doc keep range position line high size words copies rate target weight cell items "
     "class_id component_id goes found score label bytes spans kind value ids key capture payload "
-    "leaf vector rank threshold n_dropped col count chat piece first last fault tree node digest up "
-    "path index width proof block item_ids n_hit lines"
+    "leaf vector rank threshold n_dropped col count chat piece first last fault tree node digest "
+    "up path index width proof block item_ids n_hit lines"
 ).split()
 
 # Null, empty, blank and letterless texts, and some that are awkward in other ways.

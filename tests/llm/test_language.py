@@ -1,5 +1,7 @@
 """The string kernel, its regression, and accuracy on held-out documents."""
 
+import itertools
+import random
 import zlib
 
 import numpy as np
@@ -11,6 +13,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents_frame, prose
 from widelogit.llm.language import LanguageModel, Spectrum, fit_language_model, keep_identified
 from widelogit.llm.queries.classifiers import language_id
+from widelogit.llm.reports import reporting
 from widelogit.llm.sampling import draw_sample, text_summary
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -22,17 +25,68 @@ def labelled_rows(count):
     return [(i, prose(i, 40, SYLLABLES[lang]), lang) for i, lang in enumerate(languages)]
 
 
-@pytest.mark.parametrize("window", [2, 1000])
-def test_the_kernel_counts_shared_ngrams_of_all_lengths(monkeypatch, window):
+def large_alphabet(first, length, seed):
+    """A made-up text in 3,000 letters, the earlier of which are the commoner."""
+    letters, weights = zip(*((chr(first + rank), 1 / (rank + 1)) for rank in range(3000)))
+    return "".join(random.Random(seed).choices(letters, weights, k=length))
+
+
+@pytest.mark.parametrize(
+    "window, ones, others",
+    [
+        (1000, [" banana bread "], [" bandana bréad "]),
+        (8, [" banana b", " bread "], [" bandana ", "a bréad "]),
+    ],
+)
+def test_the_kernel_counts_shared_ngrams_of_all_lengths(monkeypatch, window, ones, others):
     monkeypatch.setattr("widelogit.llm.language.WINDOW_CHARS", window)
 
-    def grams(text):
-        padded = f" {text} "
-        return {padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1)}
+    def weighted_grams(windows):
+        letters = [len(text.replace(" ", "")) for text in windows]
+        for text, own in zip(windows, letters):
+            grams = {text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1)}
+            yield grams, own / sum(letters) / np.sqrt(len(grams))
 
     one, other = Spectrum(longest=3, bits=22).vectors(["Banana bread", "bandana7brÉad"])
-    a, b = grams("banana bread"), grams("bandana bréad")
-    assert one @ other == pytest.approx(len(a & b) / np.sqrt(len(a) * len(b)))
+    pairs = itertools.product(weighted_grams(ones), weighted_grams(others))
+    assert one @ other == pytest.approx(sum(len(a & b) * x * y for (a, x), (b, y) in pairs))
+
+
+def test_with_every_text_as_a_landmark_the_fit_is_plain_kernel_ridge_regression():
+    # A text of one word is its own excerpt, so it counts twice.
+    texts, labels = zip(*((text.replace(" ", ""), lang) for _, text, lang in labelled_rows(4)))
+    model = LanguageModel.fit(texts, labels, ridge=0.5)
+    known, new = map(model.spectrum.vectors, (texts, [prose(seed, 9) for seed in range(5)]))
+    targets = np.equal.outer(labels, model.languages)
+    outputs = new @ known.T @ np.linalg.solve(known @ known.T + 0.25 * np.eye(12), targets)
+    assert new @ model.weights == pytest.approx(outputs, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first():
+    spectrum = Spectrum()
+    model = LanguageModel(spectrum, ["aa", "bb"], spectrum.vectors(["same"] * 2).T)
+    assert list(model.classify(["same", "other"])[0]) == ["aa", "aa"]
+
+
+def test_length_alone_changes_no_score_even_in_large_alphabets():
+    firsts = {"ko": 0xAC00, "zh": 0x4E00}
+    texts = [large_alphabet(first, 1500, seed) for seed in range(30) for first in firsts.values()]
+    model = LanguageModel.fit(texts, list(firsts) * 30)
+    for lang, first in firsts.items():
+        found, scores = model.classify([large_alphabet(first, n, 99) for n in (1500, 200_000)])
+        assert list(found) == [lang, lang]
+        assert scores[1] == pytest.approx(scores[0], abs=0.1)
+    assert max(model.classify([large_alphabet(0x20000, 200_000, 0), prose(0, 9000)])[1]) < 0.1
+
+
+def test_a_language_that_has_only_very_long_texts_is_learned(spark):
+    long_texts = [(None, prose(seed, 140_000, "xy zw qu"), "long") for seed in range(2)]
+    assert min(len(text) for _, text, _ in long_texts) > 800_000
+    documents = documents_frame(spark, labelled_rows(20) + long_texts, SCHEMA)
+    for max_bytes in (24 << 20, 900_000):
+        model = fit_language_model(documents, max_bytes=max_bytes)
+        found, _ = model.classify([prose(9, 30, "xy zw qu"), prose(9, 30, SYLLABLES["aa"])])
+        assert list(found) == ["long", "aa"]
 
 
 def test_the_fit_lies_in_the_span_of_its_landmarks():
@@ -55,9 +109,11 @@ def test_odd_rows_are_judged_and_unknown_scripts_rejected(spark):
     found = [row[0] for row in documents.select(model.predict()).collect()]
     assert [row.lang_pred for row in found[:-1]] == ["bb", "aa", "aa", "cc", *["und"] * 5]
     assert all(0 <= row.score <= 1 for row in found)
-    kept = keep_identified(documents, model)
-    assert kept.dtypes == documents.dtypes
-    assert_rows(kept.select("doc_id", "text", "lang"), known)
+    with reporting() as report:
+        kept = keep_identified(documents, model)
+        assert kept.dtypes == documents.dtypes
+        assert_rows(kept.select("doc_id", "text", "lang"), known)
+    assert report == {"letterless": 5, "unrecognized": 1, "kept aa": 2, "kept bb": 1, "kept cc": 1}
 
 
 def test_nothing_to_learn_from_leaves_every_text_undetermined(spark):
@@ -75,11 +131,12 @@ def test_samples_are_bounded_balanced_and_independent_of_the_layout(spark):
         candidates = documents.select(*text_summary(), F.col("lang").alias("label"))
         return draw_sample(documents, candidates, 60, max_bytes)
 
-    texts, labels = draw(documents_frame(spark, rows, SCHEMA), 10_000)
+    texts, labels, _ = draw(documents_frame(spark, rows, SCHEMA), 10_000)
     assert len(set(texts)) == 60
     assert labels.count("rare") == 5
     assert "disputed" not in texts
     assert draw(documents_frame(spark, rows[::-1], SCHEMA), 9 * 40)[0] == texts[:40]
+    assert sorted(draw(documents_frame(spark, rows, SCHEMA), 1).labels) == ["common", "rare"]
 
 
 def test_held_out_documents_get_their_language(spark, data_dir):
@@ -88,3 +145,12 @@ def test_held_out_documents_get_their_language(spark, data_dir):
     assert sorted(row.doc_id for row in rows) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    rows, results = labelled_rows(15), []
+    altered = [(i, t, "zz" if zlib.crc32(b"%d" % i) % 3 == 1 else lang) for i, t, lang in rows]
+    for folder, given in ((tmp_path / "true", rows), (tmp_path / "altered", altered)):
+        documents_frame(spark, given, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+        results.append(language_id(spark, str(folder)))
+    assert_rows(results[0], results[1].collect(), 1e-5)

@@ -1,15 +1,20 @@
 """Language identification by string kernels (Ionescu, Popescu and Cahill, 2016).
 
-The kernel of two texts is the number of character n-grams, of every length up to a limit, that
-are present in both, normalized to a cosine. One kernel ridge regression per language is fitted in
-the span of a few landmark texts, which is the Nyström approximation. The kernel is an inner
-product of presence vectors, so the landmarks fold into one matrix and a batch of texts is scored
-by a single matrix product, without a shuffle.
+The kernel of two passages is the number of character n-grams, of every length up to a limit, that
+are present in both, normalized to a cosine. A long enough text has nearly every n-gram, so texts
+are cut into windows, and their kernel is the mean over all pairs of windows. Length alone thus
+changes no score.
+
+One kernel ridge regression per language is fitted in the span of a few landmark texts, which is the
+Nyström approximation. The kernel is an inner product of presence vectors, so the landmarks fold
+into one matrix and a batch of texts is scored by a single matrix product, without a shuffle.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +24,16 @@ from pyspark.sql import functions as F
 from widelogit.llm.arrays import GOLDEN, text_portions
 from widelogit.llm.batching import limit_batches
 from widelogit.llm.expressions import text_or_empty
+from widelogit.llm.reports import reported
 from widelogit.llm.sampling import draw_sample, text_summary
 
 UNDETERMINED = "und"
 # Texts per matrix product, few enough for their vectors to stay in the CPU's cache.
 BATCH_TEXTS = 16
-# Bytes of text that a task decodes at once, and characters whose n-grams it holds at once.
+# Bytes of text that a task decodes at once.
 PORTION_BYTES = 4 << 20
-WINDOW_CHARS = 1 << 16
+# The most characters in a window. In any alphabet, their n-grams fill at most 1/8 of a vector.
+WINDOW_CHARS = 1024
 # No letter has a code point beyond Unicode's fourth plane.
 _LETTER_LIMIT = 0x40000
 
@@ -34,7 +41,10 @@ logger = logging.getLogger(__name__)
 
 
 class Spectrum:
-    """Presence vectors of a text's n-grams of 1 to ``longest`` characters, hashed to ``bits``."""
+    """Presence vectors of a text's n-grams of 1 to ``longest`` characters, hashed to ``bits``.
+
+    A further bit gives each n-gram a sign, so that collisions add nothing to a kernel on average.
+    """
 
     def __init__(self, longest: int = 4, bits: int = 15):
         self._longest, self._bits = longest, bits
@@ -42,23 +52,28 @@ class Spectrum:
         self._folded = np.array([ord(c.lower()[0]) * c.isalpha() for c in characters], np.uint32)
 
     def vectors(self, texts: Sequence[str]) -> np.ndarray:
-        """One unit row per text, or zeros if it has no letter. Other characters are all alike."""
-        present = np.zeros((len(texts), 1 << self._bits), bool)
-        norms = np.zeros((len(texts), 1), np.float32)
-        for row, norm, text in zip(present, norms, texts):
-            padded = f" {text} "
-            starts = range(0, len(padded), WINDOW_CHARS)
-            windows = (padded[at : at + WINDOW_CHARS + self._longest - 1] for at in starts)
-            if sum(self._mark(window, row) for window in windows):
-                norm += 1 / np.sqrt(np.count_nonzero(row))
-        return present * norms
+        """Per text, the mean of its windows' unit vectors, weighted by their numbers of letters.
+
+        A text without a letter gives zeros. Other characters than letters are all alike.
+        """
+        vectors = np.zeros((len(texts), 1 << self._bits), np.float32)
+        for vector, text in zip(vectors, texts):
+            padded, all_letters = f" {text} ", 0
+            count = math.ceil(len(padded) / WINDOW_CHARS)
+            for start, stop in pairwise(len(padded) * cut // count for cut in range(count + 1)):
+                signs, letters = self._signs(padded[start : stop + self._longest - 1])
+                vector += signs * np.float32(letters / math.sqrt(np.count_nonzero(signs) or 1))
+                all_letters += letters
+            vector *= 1 / max(all_letters, 1)
+        return vectors
 
     def batches(self, texts: Sequence[str], size: int = BATCH_TEXTS) -> Iterator[np.ndarray]:
         """The vectors of many texts, a few at a time."""
         return (self.vectors(texts[at : at + size]) for at in range(0, len(texts), size))
 
-    def _mark(self, text: str, present: np.ndarray) -> int:
-        """Set the places of the text's n-grams, and count its letters."""
+    def _signs(self, text: str) -> tuple[np.ndarray, int]:
+        """The signs of the text's n-grams, each in its place, and its number of letters."""
+        present = np.zeros(2 << self._bits, np.int8)
         code_points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         letters = self._folded.take(code_points, mode="clip").astype(np.uint64)
         grams = np.ones(len(letters) + 1, np.uint64)
@@ -66,8 +81,8 @@ class Spectrum:
             grams = grams[:-1]
             grams += letters[last:]
             grams *= GOLDEN
-            present[(grams >> (64 - self._bits)).view(np.int64)] = True
-        return np.count_nonzero(letters)
+            present[(grams >> (63 - self._bits)).view(np.int64)] = 1
+        return np.subtract(*present.reshape(2, -1)), int(np.count_nonzero(letters))
 
 
 @dataclass(frozen=True)
@@ -114,7 +129,8 @@ class LanguageModel:
         """A struct of ``lang_pred`` and ``score`` for every whole text of a column.
 
         A null text, a text without a letter and any text under a model that had nothing to learn
-        from is ``und`` with score 0. Ties go to the language that sorts first.
+        from is ``und`` with score 0. Ties go to the language that sorts first. In a text that mixes
+        languages, each scores about its share of the letters.
         """
 
         @F.arrow_udf("lang_pred string, score double")
@@ -132,10 +148,14 @@ class LanguageModel:
 def fit_language_model(
     documents: DataFrame, max_rows: int = 2400, max_bytes: int = 24 << 20, **settings
 ) -> LanguageModel:
-    """Learn ``lang`` from at most ``max_rows`` whole texts of ``max_bytes`` that have one."""
+    """Learn ``lang`` from a ``draw_sample`` of at most ``max_rows`` whole texts that have one.
+
+    Every language is learned, however long its texts. An empty table gives a model of none.
+    """
     labelled = documents.where(F.isnotnull("lang"))
     candidates = labelled.select(*text_summary(), F.col("lang").cast("string").alias("label"))
-    return LanguageModel.fit(*draw_sample(labelled, candidates, max_rows, max_bytes), **settings)
+    sample = draw_sample(labelled, candidates, max_rows, max_bytes)
+    return LanguageModel.fit(sample.texts, sample.labels, **settings)
 
 
 def keep_identified(
@@ -143,15 +163,29 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, with all their columns, whose text is in one of the model's languages.
 
-    Rows are judged on their own, so ids may be null or repeated. A text without a letter always
-    goes. A model that had nothing to learn from has no ground to reject any other.
+    A text goes if it has no letter, or if no language scores ``min_score``. Text in a learned
+    language scores about 1 at any length, and text in an unknown script about 0. A model that had
+    nothing to learn from has no ground to reject a text with a letter. Rows are judged on their
+    own, so ids may be null or repeated.
+
+    Reports the rows that go as ``letterless`` and ``unrecognized``, and those ``kept`` by language.
     """
-    if not model.languages:
+    if model.languages:
+        found = model.predict()
+    else:
         logger.warning("no language was learned, so every text with a letter is kept")
-        return documents.where(text_or_empty().rlike(r"\p{L}"))
-    judged = documents.select(F.struct("*").alias("doc"), model.predict().alias("found"))
-    is_known = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
-    return judged.where(is_known).select("doc.*")
+        language = F.when(text_or_empty().rlike(r"\p{L}"), "").otherwise(UNDETERMINED)
+        found = F.struct(language.alias("lang_pred"), F.lit(1.0).alias("score"))
+    language = F.col("found.lang_pred")
+    has_letter, is_sure = language != UNDETERMINED, F.col("found.score") >= min_score
+    kept = [F.count_if(is_sure & (language == name)) for name in model.languages]
+    judged = reported(
+        documents.select(F.struct("*").alias("doc"), found.alias("found")),
+        letterless=F.count_if(~has_letter),
+        unrecognized=F.count_if(has_letter & ~is_sure),
+        **{f"kept {name}": count for name, count in zip(model.languages, kept)},
+    )
+    return judged.where(has_letter & is_sure).select("doc.*")
 
 
 def _excerpt(text: str, random: np.random.Generator) -> str:

@@ -1,8 +1,11 @@
 """Bounded, reproducible samples of labelled texts, for fitting small classifiers."""
 
+from collections import Counter
+from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from widelogit.llm.expressions import text_or_empty
@@ -10,8 +13,13 @@ from widelogit.plans.layout import small_table
 from widelogit.plans.lookup import join_side
 from widelogit.storage.scratch import materialize
 
-# A text that would fill more than this share of a sample is not drawn.
-LARGEST_SHARE = 1 / 32
+
+class Sample(NamedTuple):
+    """Whole texts, with the label and the ``text_key`` of each."""
+
+    texts: list[str]
+    labels: list
+    keys: list[int]
 
 
 def text_summary() -> list[Column]:
@@ -22,27 +30,42 @@ def text_summary() -> list[Column]:
 
 def draw_sample(
     documents: DataFrame, candidates: DataFrame, max_rows: int, max_bytes: int
-) -> tuple[list[str], list]:
+) -> Sample:
     """Whole texts and their labels: at most ``max_rows`` of them and ``max_bytes`` in all.
 
     ``candidates`` holds the ``text_summary`` and ``label`` of the documents to draw from. Equal
     texts count once, and a text with null or conflicting labels not at all. Labels get about equal
     shares, so a rare one keeps all its texts. The draw depends on nothing but texts and labels.
+
+    If the bytes do not suffice, the labels that have the most give up their longest texts. None
+    gives up its last, so ``max_bytes`` may be exceeded by one text per label.
     """
     texts = candidates.groupBy("text_key", "bytes").agg(
         F.min("label").alias("label"), (F.min("label") == F.max("label")).alias("agreed")
     )
-    texts = materialize(texts.where("agreed").where(F.col("bytes") <= max_bytes * LARGEST_SHARE))
+    texts = materialize(texts.where("agreed"))
     # Hashes are uniform, so this is about the place of a text among those of its label.
     turn = (F.col("text_key") / 2.0**64 + 0.5) * F.col("count")
     counted = texts.join(join_side(texts.groupBy("label").count()), "label")
     drawn = counted.where(turn <= 2 * max_rows).orderBy(turn, "text_key").limit(max_rows).collect()
-    totals = accumulate(row.bytes for row in drawn)
-    labels = {row.text_key: row.label for row, total in zip(drawn, totals) if total <= max_bytes}
+    labels = {row.text_key: row.label for row in _within_budget(drawn, max_bytes)}
 
     keys = small_table(documents.sparkSession, zip(labels), "text_key long")
     keyed = documents.select(text_summary()[0], text_or_empty().alias("text"))
     fetched = keyed.join(F.broadcast(keys), "text_key", "left_semi").distinct()
     fetched = fetched.withColumn("text", F.make_valid_utf8("text")).toArrow()
     text_of = dict(zip(fetched["text_key"].to_pylist(), fetched["text"].to_pylist()))
-    return [text_of[key] for key in labels], list(labels.values())
+    return Sample([text_of[key] for key in labels], list(labels.values()), list(labels))
+
+
+def _within_budget(drawn: Sequence[Row], max_bytes: int) -> list[Row]:
+    # A text's claim is what its label needs in order to have it and all its shorter texts.
+    spent, claims = Counter(), {}
+    for row in sorted(drawn, key=lambda row: row.bytes):
+        is_shortest = row.label not in spent
+        spent[row.label] += row.bytes
+        claims[row] = 0 if is_shortest else spent[row.label]
+    queue = sorted(drawn, key=claims.get)
+    totals = accumulate(row.bytes for row in queue)
+    kept = {row for row, total in zip(queue, totals) if total <= max_bytes or not claims[row]}
+    return [row for row in drawn if row in kept]

@@ -107,8 +107,8 @@ class TextCnn:
         optimizer = Adam([self.filters, self.filter_biases, self.output, self.output_bias])
         for step in range(steps):
             batch = np.concatenate([random.choice(some, batch_size // 2) for some in by_label])
-            peaks = [self._peaks(examples[index], own_shares[index]) for index in batch]
-            windows, rows = map(np.stack, zip(*peaks))
+            peaks = {index: self._peaks(examples[index], own_shares[index]) for index in set(batch)}
+            windows, rows = map(np.stack, zip(*map(peaks.get, batch)))
             *dense, by_window = self.gradients(windows, labels[batch])
             step_size = rate * (1 - step / steps)
             optimizer.step(dense, step_size)

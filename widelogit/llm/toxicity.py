@@ -1,9 +1,11 @@
 """Scoring texts for toxicity with a convolutional network, and a threshold for each language.
 
 The network is fitted on a bounded sample and sees nothing but the text. The thresholds are chosen
-from the scores of all labelled documents.
+from all labelled documents, each scored by a network that has not learned from its text.
 """
 
+from dataclasses import dataclass
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 from widelogit.llm.batching import limit_batches
 from widelogit.llm.expressions import text_or_empty
 from widelogit.llm.rows import doc_id
-from widelogit.llm.sampling import draw_sample, text_summary
+from widelogit.llm.sampling import Sample, draw_sample, text_summary
 from widelogit.llm.text_cnn import TextCnn
+from widelogit.plans.layout import small_table
 from widelogit.plans.lookup import join_side
 from widelogit.storage.scratch import materialize
 
@@ -21,24 +24,40 @@ DEFAULT_THRESHOLD = 0.5
 SCORE_BINS = 1000
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A network, and by ``text_key`` what each of its training texts scores as a new text."""
+
+    network: TextCnn
+    unseen_scores: dict[int, float]
+
+
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_rows: int = 6000, max_bytes: int = 24 << 20
-) -> TextCnn:
-    """Learn ``labels.toxic`` from at most ``max_rows`` whole texts of ``max_bytes`` in all.
+    documents: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 6000,
+    max_bytes: int = 24 << 20,
+    folds: int = 3,
+) -> ToxicityModel:
+    """Learn ``labels.toxic`` from a ``draw_sample`` of at most ``max_rows`` whole texts.
+
+    A network is too sure of its own training texts to set thresholds by. So each of ``folds`` parts
+    of the sample is also scored by a network that was fitted on the other parts.
 
     Labels other than 0 and 1 are ignored, and a document that has both is toxic. Without any
     label, the model finds nothing toxic.
     """
     candidates = documents.select(doc_id(), *text_summary()).join(_labels(labels), "doc_id")
-    return TextCnn().fit(*draw_sample(documents, candidates, max_rows, max_bytes))
+    sample = draw_sample(documents, candidates, max_rows, max_bytes)
+    return ToxicityModel(TextCnn().fit(sample.texts, sample.labels), _cross_scores(sample, folds))
 
 
-def toxicity_score(model: TextCnn, column: str = "text") -> Column:
+def toxicity_score(network: TextCnn, column: str = "text") -> Column:
     """The score, from 0 to 1, of every whole text of a column; null scores like the empty text."""
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(texts))
+        return pa.array(network.scores(texts))
 
     limit_batches(SparkSession.active())
     return scored(F.make_valid_utf8(text_or_empty(column)))
@@ -67,21 +86,39 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_toxic: int =
     )
 
 
-def flag_toxic(documents: DataFrame, labels: DataFrame, model: TextCnn) -> DataFrame:
+def flag_toxic(documents: DataFrame, labels: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per input row: ``doc_id``, ``score``, its language's ``threshold`` and whether ``flagged``.
 
     A null language, or one with too few toxic labels, has the threshold 0.5. Rows are scored on
-    their own, so ids may be null or repeated.
+    their own, so ids may be null or repeated. An empty table gives no rows.
     """
     language = F.col("lang").cast("string").alias("lang")
-    scored = materialize(documents.select(doc_id(), language, toxicity_score(model).alias("score")))
+    score = toxicity_score(model.network).alias("score")
+    scored = materialize(documents.select(doc_id(), language, text_summary()[0], score))
+    unseen = model.unseen_scores.items()
+    unseen = small_table(documents.sparkSession, unseen, "text_key long, unseen double")
+    as_new = scored.join(F.broadcast(unseen), "text_key", "left")
+    as_new = as_new.withColumn("score", F.coalesce("unseen", "score"))
     return (
-        scored.join(join_side(calibrate_thresholds(scored, labels)), "lang", "left")
+        scored.join(join_side(calibrate_thresholds(as_new, labels)), "lang", "left")
         .fillna({"threshold": DEFAULT_THRESHOLD})
         .selectExpr("doc_id", "score", "threshold", "score >= threshold AS flagged")
     )
 
 
+def _cross_scores(sample: Sample, folds: int) -> dict[int, float]:
+    # Dealing the texts out label by label gives each fold its share of both.
+    order = sorted(range(len(sample.keys)), key=sample.labels.__getitem__)
+    scores = {}
+    for fold in range(min(folds, len(order))):
+        judged = order[fold::folds]
+        learned = sorted(set(order) - set(judged))
+        network = TextCnn().fit(*([column[at] for at in learned] for column in sample[:2]))
+        found = network.scores(pa.array([sample.texts[at] for at in judged], pa.string()))
+        scores.update(zip((sample.keys[at] for at in judged), found.tolist()))
+    return scores
+
+
 def _labels(labels: DataFrame) -> DataFrame:
     usable = labels.select(doc_id(), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     return usable.groupBy("doc_id").agg(F.max("toxic").alias("label"))
