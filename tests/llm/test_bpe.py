@@ -2,8 +2,8 @@
 
 import base64
 import hashlib
-import os
-from pathlib import Path
+import itertools
+import random
 
 import duckdb
 import numpy as np
@@ -16,13 +16,12 @@ from hypothesis import strategies as st
 from tests import plain
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents_frame, prose
-from widelogit.llm import bpe
+from widelogit.llm import bpe, word_windows
 from widelogit.llm.queries.assembly import bpe_round_trip
 
 
-@pytest.fixture(scope="module")
-def packed_ids():
-    lines = Path(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_VOCABULARY).read_bytes().splitlines()
+def tiktoken_of(path):
+    lines = path.read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding(
         "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
@@ -30,6 +29,11 @@ def packed_ids():
     return lambda text: np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes()
 
 
+@pytest.fixture(scope="module")
+def packed_ids():
+    return tiktoken_of(bpe.vocabulary_file())
+
+
 @pytest.fixture(scope="module")
 def codec():
     with duckdb.connect(config={"threads": 1}) as database:
@@ -60,10 +64,26 @@ def test_every_assigned_character(codec, packed_ids):
     assert_like_tiktoken(codec, packed_ids, texts)
 
 
-def test_long_words_on_either_side_of_the_query_limit(codec, packed_ids):
-    limit, letters = bpe.MAX_QUERY_WORD_BYTES, prose(0, 3000).replace(" ", "")
-    texts = [run[:n] for run in (letters, "a" * 9999, " " * 9999) for n in (limit, limit + 1, 9999)]
-    assert_like_tiktoken(codec, packed_ids, texts)
+def test_long_words_in_one_window_or_many(codec, packed_ids):
+    limit, letters = word_windows.WINDOW_BYTES, prose(0, 15_000).replace(" ", "")
+    runs = letters, "a" * 9999, " " * 9999, "x" + "abc" * 3333, "=" * 300 + "-" * 700
+    texts = [run[:length] for run in runs for length in (limit, limit + 1, 1025, 9999)]
+    assert_like_tiktoken(codec, packed_ids, [*texts, letters])
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_windows_splice_exactly_whatever_the_order_of_the_ranks(tmp_path, monkeypatch, seed):
+    monkeypatch.setattr(word_windows, "WINDOW_BYTES", 6)
+    monkeypatch.setattr(word_windows, "OVERLAP_BYTES", 2)
+    chance = random.Random(seed)
+    merged = [bytes(t) for length in range(2, 6) for t in itertools.product(b"ab", repeat=length)]
+    tokens = [*(bytes([byte]) for byte in range(256)), *chance.sample(merged, 40)]
+    lines = (b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    (tmp_path / "ranks").write_bytes(b"\n".join(lines))
+    texts = ["".join(chance.choices("ab", k=length)) for length in range(1, 80)]
+    with duckdb.connect(config={"threads": 1}) as database:
+        codec = bpe.Codec(database, *bpe.read_vocabulary(f"{tmp_path}/ranks"))
+        assert_like_tiktoken(codec, tiktoken_of(tmp_path / "ranks"), texts)
 
 
 def test_texts_that_take_several_queries(codec, packed_ids, monkeypatch):

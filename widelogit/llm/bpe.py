@@ -3,13 +3,13 @@
 Texts are split into words, and the distinct words of a portion become rows of token and position.
 A recursive query joins them to the merge table and contracts the leftmost pair of least rank in
 every word, until no word has a pair left. An ordered aggregation decodes. Nothing is shuffled.
+A long word enters the same query as overlapping windows; see ``word_windows``.
 
 A text's ids are one binary value of little-endian unsigned 32-bit integers, which is how training
 jobs read them.
 """
 
 import base64
-import heapq
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -17,10 +17,12 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from widelogit.llm import word_windows
 from widelogit.llm.arrays import offsets_of, pack, text_portions, unpack
 from widelogit.llm.batching import gathered, limit_batches, sliced
 from widelogit.llm.expressions import text_or_empty
@@ -33,9 +35,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bytes of text whose words are merged once each, and rows that one DuckDB query takes.
 PORTION_BYTES = 4_000_000
 QUERY_ROWS = 100_000
-# A step of the query reads a whole word to contract one pair, which is quadratic in its length.
-# Longer words, such as runs of one character, get the same contractions from a heap.
-MAX_QUERY_WORD_BYTES = 1024
+# What fits, beside a position, in the one number by which the query compares pairs.
+MAX_RANK = (1 << 21) - 1
+MAX_TOKEN_BYTES = (1 << 11) - 1
 
 # One thread per task, no files, and freed memory goes back to the executor at once.
 DATABASE_SETTINGS = {
@@ -47,7 +49,7 @@ DATABASE_SETTINGS = {
 
 # A row is a token that covers the bytes [start, stop) of a word, together with its successor. To
 # contract a pair, its left row goes, its right row takes the merged token and the row before it
-# takes a new successor. The least of rank, start and stop packed in one number is the best pair.
+# takes a new successor. The least of rank, start and length, in one number, is the best pair.
 CONTRACT_WORDS = """
 WITH RECURSIVE tokens(word, start, stop, token, next_token, done) AS (
     SELECT word, start, start + 1, token, next_token, false FROM symbols
@@ -61,11 +63,11 @@ WITH RECURSIVE tokens(word, start, stop, token, next_token, done) AS (
     FROM (FROM tokens WHERE NOT done)
     LEFT JOIN (
         SELECT word,
-               (best >> 32)::INT AS merged,
-               (best >> 16 & 65535)::INT AS pair_start,
-               (best & 65535)::INT AS pair_middle
+               (best >> 42)::INT AS merged,
+               (best >> 11 & 2147483647)::INT AS pair_start,
+               pair_start + (best & 2047)::INT AS pair_middle
         FROM (
-            SELECT word, min(rank * 4294967296 + start * 65536 + stop) AS best
+            SELECT word, min((rank << 42) + (start::BIGINT << 11) + (stop - start)) AS best
             FROM tokens JOIN merges ON token = left_token AND next_token = right_token
             WHERE NOT done
             GROUP BY word
@@ -76,17 +78,26 @@ WITH RECURSIVE tokens(word, start, stop, token, next_token, done) AS (
 SELECT word, token FROM tokens WHERE done ORDER BY word, start
 """
 
+# As in tiktoken, a word that is itself a token is that token, even if no merges lead to it.
+WHOLE_WORDS = """
+SELECT coalesce(token, -1) FROM words LEFT JOIN spellings USING (content) ORDER BY word
+"""
+
 # Spellings hold one character per byte, since DuckDB aggregates texts but not binaries.
 SPELL_TOKENS = """
 SELECT coalesce(string_agg(spelling, '' ORDER BY position), '')
 FROM ids JOIN spellings USING (token)
 """
 
+_TOKENS = pa.list_(pa.int32())
+
 
 def encode(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` of every row, as tiktoken encodes ordinary text.
 
-    A null or empty text has no tokens. Rows are independent, so ids may be null or repeated.
+    A null or empty text has no tokens, and texts and words may be of any length. Rows are
+    independent, so ids may be null or repeated. An empty table gives no rows.
+
     ``ranks_path`` is a local ``.tiktoken`` file, by default the multilingual one in the folder
     that the environment variable ``TOKENIZER_DIR`` names; executors need not have it.
     """
@@ -111,13 +122,20 @@ def round_trip(documents: DataFrame, ranks_path: str | None = None) -> DataFrame
     return _counted(_map(documents, _text(), ranks_path, both, "ids", "decoded"))
 
 
+def vocabulary_file(path: str | None = None) -> Path:
+    """The rank file at the path, or else the default one in the folder ``TOKENIZER_DIR``."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+
+
 def read_vocabulary(path: str | None = None) -> tuple[pa.Table, pa.Table]:
     """A rank file as tables: each token's spelling, and each way to merge two tokens into one."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
+    path = vocabulary_file(path)
+    lines = map(bytes.split, filter(None, path.read_bytes().splitlines()))
     ranks = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in lines}
     if not all(chr(byte) in ranks for byte in range(256)):
         raise ValueError(f"{path} lacks a token for some byte")
+    if max(ranks.values()) > MAX_RANK or max(map(len, ranks)) > MAX_TOKEN_BYTES:
+        raise ValueError(f"{path} exceeds rank {MAX_RANK} or {MAX_TOKEN_BYTES} bytes in a token")
     merges = [
         (ranks[token[:cut]], ranks[token[cut:]], rank)
         for token, rank in ranks.items()
@@ -125,8 +143,9 @@ def read_vocabulary(path: str | None = None) -> tuple[pa.Table, pa.Table]:
         if token[:cut] in ranks and token[cut:] in ranks
     ]
     left, right, rank = np.array(merges, np.int32).reshape(-1, 3).T
+    tokens, contents = pa.array(ranks.values(), pa.int32()), [t.encode("latin-1") for t in ranks]
     return (
-        pa.table({"token": pa.array(ranks.values(), pa.int32()), "spelling": list(ranks)}),
+        pa.table({"token": tokens, "spelling": list(ranks), "content": contents}),
         pa.table({"left_token": left, "right_token": right, "rank": rank.astype(np.int64)}),
     )
 
@@ -140,12 +159,12 @@ class Codec:
             database.register("given", table)
             database.execute(f"CREATE TABLE {name} AS FROM given")
         tokens = spellings["token"].to_numpy()
-        spelled = [spelling.encode("latin-1") for spelling in spellings["spelling"].to_numpy()]
-        self._ranks = dict(zip(spelled, tokens.tolist()))
-        self._byte_tokens = np.array([self._ranks[bytes([b])] for b in range(256)], np.int32)
+        content, offsets = unpack(spellings["content"].combine_chunks())
+        is_byte = np.diff(offsets) == 1
+        self._byte_tokens = tokens[is_byte][np.argsort(content[offsets[:-1][is_byte]])]
         # The last place stands for all ids beyond the vocabulary.
         self._lengths = np.full(tokens.max() + 2, -1)
-        self._lengths[tokens] = list(map(len, spelled))
+        self._lengths[tokens] = np.diff(offsets)
         self._split = regex.compile(SPLIT_PATTERN).findall
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -176,21 +195,29 @@ class Codec:
         return pack(np.frombuffer(spelled, np.uint8), byte_offsets)
 
     def _merge(self, words: pa.Array) -> pa.ListArray:
-        """The tokens of each word. A word that is itself a token is that token."""
-        direct = {}
-        for index, word in enumerate(words.to_numpy(zero_copy_only=False)):
-            if word in self._ranks:
-                direct[index] = [self._ranks[word]]
-            elif len(word) > MAX_QUERY_WORD_BYTES:
-                direct[index] = _contract_long_word(word, self._ranks)
-        known = np.fromiter(direct, np.int64)
-        others = np.delete(np.arange(len(words)), known)
-        pending = words.take(others)
-        parts = [self._contract(pending[part]) for part in text_portions(pending, QUERY_ROWS)]
-        parts.append(pa.array(direct.values(), pa.list_(pa.int32())))
-        return pa.concat_arrays(parts).take(np.argsort(np.concatenate((others, known))))
+        """The tokens of each word."""
+
+        def contract(windows: list[bytes]) -> list[list[int]]:
+            return self._contract(pa.array(windows, pa.binary())).to_pylist()
+
+        numbered = pa.table({"word": np.arange(len(words)), "content": words})
+        whole = self._query(WHOLE_WORDS, "words", numbered)[0].to_numpy()
+        is_long = pc.binary_length(words).to_numpy() > word_windows.WINDOW_BYTES
+        kinds = whole >= 0, (whole < 0) & ~is_long, (whole < 0) & is_long
+        known, short, long = places = list(map(np.flatnonzero, kinds))
+        long, lengths = words.take(long).to_pylist(), memoryview(self._lengths)
+        parts = [
+            pa.ListArray.from_arrays(np.arange(len(known) + 1), whole[known]),
+            self._contract(words.take(short)),
+            pa.array(word_windows.contract_in_windows(long, contract, lengths), _TOKENS),
+        ]
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))
 
     def _contract(self, words: pa.Array) -> pa.ListArray:
+        parts = [self._contract_some(words[part]) for part in text_portions(words, QUERY_ROWS)]
+        return pa.chunked_array(parts, _TOKENS).combine_chunks()
+
+    def _contract_some(self, words: pa.Array) -> pa.ListArray:
         content, offsets = unpack(words)
         word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
         start = (np.arange(len(content)) - offsets[word]).astype(np.int32)
@@ -225,28 +252,6 @@ def _phrases(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pack(content, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
-def _contract_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    stop_of = {start: start + 1 for start in range(len(word))}
-    start_of = {stop: start for start, stop in stop_of.items()}
-    pairs: list[tuple[int, int, int, int]] = []
-
-    def offer(middle: int) -> None:
-        if 0 < middle < len(word):
-            start, stop = start_of[middle], stop_of[middle]
-            if (rank := ranks.get(word[start:stop])) is not None:
-                heapq.heappush(pairs, (rank, start, middle, stop))
-
-    for middle in range(len(word)):
-        offer(middle)
-    while pairs:
-        _, start, middle, stop = heapq.heappop(pairs)
-        if stop_of.get(start) == middle and stop_of.get(middle) == stop:
-            stop_of[start], start_of[stop] = stop_of.pop(middle), start
-            offer(start)
-            offer(stop)
-    return [ranks[word[start:stop]] for start, stop in stop_of.items()]
-
-
 def _text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
