@@ -77,6 +77,19 @@ def test_unusable_rows_take_no_part_and_few_rows_are_all_found(spark):
     assert_rows(VectorIndex(table).search(table), exact([*usable, usable[3]], usable, 10))
 
 
+def test_vectors_of_every_length_and_magnitude_find_their_like(spark):
+    chance = np.random.default_rng(0)
+    scales = 10.0 ** chance.choice([-200, 0, 200], (90, 1))
+    groups = [clustered(200), chance.normal(size=(90, 3)) * scales, chance.normal(size=(2, 1))]
+    groups = [list(enumerate(group.tolist(), 1000 * n)) for n, group in enumerate(groups)]
+    table = documents_frame(spark, sum(groups, []), SCHEMA)
+    found = VectorIndex(table, max_sample=60).search(table, k=3, recall=1.0).collect()
+    expected = [row for rows in groups for row in exact(rows, rows, 3)]
+    assert sorted(row[:2] for row in found) == [row[:2] for row in expected]
+    pairs = zip(sorted(found), expected)
+    assert np.mean([math.isclose(row.score, best[3]) for row, best in pairs]) > 0.97
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_candidates_give_no_rows(spark, rows):
     table = documents_frame(spark, rows, SCHEMA)

@@ -2,12 +2,15 @@
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
 LLOYD_STEPS = 10
+# A tree sees larger components as this large, so that no sum of squares overflows.
+LARGEST_COMPONENT = 1e140
 
 
 @dataclass(frozen=True)
@@ -20,7 +23,7 @@ class KMeansTree:
     @classmethod
     def fit(cls, sample: np.ndarray, leaf_size: int, branching: int) -> "KMeansTree":
         """Split the sample until a part has ``leaf_size`` vectors at most, or only equal ones."""
-        random = np.random.default_rng(0)
+        random, sample = np.random.default_rng(0), _tamed(sample)
         centres, children, pending = [sample.mean(axis=0)], [range(0)], [(0, sample)]
         while pending:
             node, vectors = pending.pop()
@@ -35,7 +38,7 @@ class KMeansTree:
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
-        leaves = np.zeros(len(vectors), np.int32)
+        leaves, vectors = np.zeros(len(vectors), np.int32), _tamed(vectors)
         pending = [(0, np.arange(len(vectors)))]
         while pending:
             node, rows = pending.pop()
@@ -51,7 +54,7 @@ class KMeansTree:
         Each descent leaves the branches that it passes in a priority queue, and the next descent
         starts from the one whose centre is nearest to the query.
         """
-        queue = [(0.0, 0)]
+        queue, query = [(0.0, 0)], _tamed(query)
         while queue:
             _, node = heapq.heappop(queue)
             while below := self.children[node]:
@@ -62,6 +65,29 @@ class KMeansTree:
             yield node
 
 
+class KMeansForest:
+    """A tree for each length of vector. The nodes are numbered on from one tree to the next."""
+
+    def __init__(self, trees: Mapping[int, KMeansTree]):
+        firsts = accumulate((len(tree.children) for tree in trees.values()), initial=0)
+        self._trees = dict(zip(trees, zip(trees.values(), firsts)))
+
+    def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaves of vectors of one length, for which there must be a tree."""
+        tree, first = self._trees[vectors.shape[1]]
+        return first + tree.leaves_of(vectors)
+
+    def best_bins(self, query: np.ndarray) -> Iterator[int]:
+        """The leaves of the tree for the query's length, if any, the most promising first."""
+        if len(query) in self._trees:
+            tree, first = self._trees[len(query)]
+            yield from (first + leaf for leaf in tree.best_bins(query))
+
+
+def _tamed(vectors: np.ndarray) -> np.ndarray:
+    return vectors.clip(-LARGEST_COMPONENT, LARGEST_COMPONENT)
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin([((vectors - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from widelogit.llm.kmeans_tree import KMeansTree
+from widelogit.llm.kmeans_tree import KMeansForest, KMeansTree
 from widelogit.plans.layout import small_table
 from widelogit.plans.windows import top_k
 from widelogit.storage.scratch import materialize
@@ -41,23 +41,31 @@ class Calibration:
 class VectorIndex:
     """All usable rows of ``(vec_id, embedding)``, filed under the leaves of a k-means tree.
 
-    A row is not usable, as a candidate or as a query, if its id or vector is null, if the vector
-    is zero or has a null or non-finite component, or if its length is not the commonest one. The
-    tree is fitted on at most ``max_sample`` vectors; ``n`` rows get about ``sqrt(n) / 3`` leaves.
+    A row is not usable, as a candidate or as a query, if its id or vector is null, or if the vector
+    is zero or has a null or non-finite component. Finite components may be of any size. Only
+    vectors of one length have a distance, so each length gets its own tree. The trees are fitted on
+    at most ``max_sample`` vectors in all; ``n`` rows get about ``sqrt(n) / 3`` leaves.
     """
 
     def __init__(self, embeddings: DataFrame, max_sample: int = 20_000, branching: int = 8):
         vectors = _usable(embeddings)
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        self._length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = vectors.where(F.size("vector") == self._length)
-        sample = _matrix(_draw(vectors, n_rows, max_sample)) if n_rows else np.zeros((1, 1))
-        leaf_size = math.ceil(4 * len(sample) / math.sqrt(max(n_rows, 1)))
-        tree = self.tree = KMeansTree.fit(sample, leaf_size, branching)
+        # No more lengths can occur than the longest vector has components.
+        counts = dict(sorted(vectors.groupBy(F.size("vector")).count().collect()))
+        samples = _by_length(_draw(vectors, sum(counts.values()), max_sample))
+        trees = {}
+        for length, n_rows in counts.items():
+            sample = _matrix(samples[length]) if length in samples else np.zeros((1, length))
+            leaf_size = math.ceil(4 * len(sample) / math.sqrt(n_rows))
+            trees[length] = KMeansTree.fit(sample, leaf_size, branching)
+        forest = self.forest = KMeansForest(trees)
 
         @F.arrow_udf("int")
         def leaf(batch: pa.Array) -> pa.Array:
-            return pa.array(tree.leaves_of(_matrix(pa.table({"vector": batch}))))
+            leaves = np.zeros(len(batch), np.int32)
+            numbered = pa.table({"number": np.arange(len(batch)), "vector": batch})
+            for rows in _by_length(numbered).values():
+                leaves[rows["number"].to_numpy()] = forest.leaves_of(_matrix(rows))
+            return pa.array(leaves)
 
         self.rows = materialize(vectors.withColumn("leaf", leaf("vector")))
         self._leaf_sizes = dict(self.rows.groupBy("leaf").count().collect())
@@ -67,7 +75,8 @@ class VectorIndex:
 
         ``queries`` has the columns of the indexed table. A query never finds its own id, gets all
         other rows if they are fewer than ``k``, and ranks ties by id. Repeated candidates each
-        count; of queries with the same id, the one with the least vector does.
+        count; of queries with the same id, the one with the least vector does. Without queries or
+        without candidates there are no rows.
         """
         queries = self._queries(queries)
         probes = materialize(self._probes(queries, k, self._calibrate(queries, k, recall).visits))
@@ -91,24 +100,26 @@ class VectorIndex:
         return self._calibrate(self._queries(queries), k, recall)
 
     def _queries(self, queries: DataFrame) -> DataFrame:
-        usable = _usable(queries).where(F.size("vector") == self._length)
-        return materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+        return materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
     def _calibrate(self, queries: DataFrame, k: int, recall: float) -> Calibration:
         """Widen the visits until the trial recall, less two standard errors, reaches ``recall``."""
         trial = _draw(queries, queries.count(), TRIAL_QUERIES)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked = _by_length(trial)
             for batch in batches:
-                yield from _nearest_in_block(trial, pa.table(batch), k).to_batches()
+                for length, stored in _by_length(pa.table(batch)).items():
+                    if length in asked:
+                        yield from _nearest_in_block(asked[length], stored, k).to_batches()
 
         truth = _ranked(self.rows.mapInArrow(scan, _FOUND), k).toArrow()
         if not len(truth):
             return Calibration(1, 1.0)
         owners, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
         depths = []
-        for query_id, vector in zip(trial["vec_id"].to_numpy(), _matrix(trial)):
-            filled = (leaf for leaf in self.tree.best_bins(vector) if leaf in self._leaf_sizes)
+        for query_id, vector in zip(trial["vec_id"].to_numpy(), trial["vector"].to_numpy()):
+            filled = (leaf for leaf in self.forest.best_bins(vector) if leaf in self._leaf_sizes)
             depth_of = {leaf: depth for depth, leaf in enumerate(filled)}
             if own := [depth_of[leaf] for leaf in leaves[owners == query_id]]:
                 depths.append(np.array(own))
@@ -121,11 +132,11 @@ class VectorIndex:
 
     def _probes(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """Add the ``leaves`` that a query visits: further ones while they hold too few rows."""
-        tree, sizes = self.tree, self._leaf_sizes
+        forest, sizes = self.forest, self._leaf_sizes
 
         def visited(query: np.ndarray) -> list[int]:
             leaves, rows = [], 0
-            for leaf in filter(sizes.__contains__, tree.best_bins(query)):
+            for leaf in filter(sizes.__contains__, forest.best_bins(query)):
                 leaves.append(leaf)
                 rows += sizes[leaf]
                 if len(leaves) >= visits and rows > 2 * k:
@@ -134,7 +145,7 @@ class VectorIndex:
 
         @F.arrow_udf("array<int>")
         def leaves(batch: pa.Array) -> pa.Array:
-            vectors = _matrix(pa.table({"vector": batch}))
+            vectors = batch.to_numpy(zero_copy_only=False)
             return pa.array([visited(vector) for vector in vectors], pa.list_(pa.int32()))
 
         return queries.withColumn("leaves", leaves("vector"))
@@ -155,6 +166,11 @@ def _draw(vectors: DataFrame, n_rows: int, limit: int) -> pa.Table:
     return likely.orderBy(lot, "vector").limit(limit).toArrow()
 
 
+def _by_length(rows: pa.Table) -> dict[int, pa.Table]:
+    lengths = rows["vector"].combine_chunks().value_lengths().to_numpy()
+    return {length: rows.filter(lengths == length) for length in np.unique(lengths).tolist()}
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
@@ -168,23 +184,22 @@ def _tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
 
 
 def _nearest_in_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` nearest candidates.
+    """Each query's ``k`` nearest candidates; all vectors have the same length.
 
-    A matrix product shortlists them, with room for its rounding errors; the shortlist is then
-    measured exactly.
+    A matrix product shortlists them, with room for its rounding errors and overflows; the shortlist
+    is then measured exactly.
     """
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     owners, chosen, scores = [ids[:0]], [ids[:0]], [np.zeros(0)]
     if len(query_ids) and len(ids):
         asked, stored = _matrix(queries), _matrix(candidates)
-        norms = (stored**2).sum(axis=1)
-        for query_id, query, products in zip(query_ids, asked, asked @ stored.T):
+        with np.errstate(over="ignore", invalid="ignore"):
+            norms, products = (stored**2).sum(axis=1), asked @ stored.T
+        for query_id, query, own_products in zip(query_ids, asked, products):
             others = np.flatnonzero(ids != query_id)
             if len(others) > k:
-                rough = (norms - 2 * products)[others]
-                error = 1e-10 * (norms[others] + query @ query)
-                others = others[rough - error <= np.partition(rough + error, k - 1)[k - 1]]
-            distances = np.sqrt(((stored[others] - query) ** 2).sum(axis=1))
+                others = others[_shortlisted(query, norms[others], own_products[others], k)]
+            distances = _distances(stored[others], query)
             best = np.lexsort((ids[others], distances))[:k]
             owners.append(np.full(len(best), query_id))
             chosen.append(others[best])
@@ -194,6 +209,23 @@ def _nearest_in_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Tab
     return found.append_column("score", [np.concatenate(scores)])
 
 
+def _shortlisted(query: np.ndarray, norms: np.ndarray, products: np.ndarray, k: int) -> np.ndarray:
+    with np.errstate(over="ignore", invalid="ignore"):
+        rough, error = norms - 2 * products, 1e-10 * (norms + query @ query) + 1e-300
+        at_most = np.where(np.isfinite(rough + error), rough + error, np.inf)
+        return np.isinf(at_most) | (rough - error <= np.partition(at_most, k - 1)[k - 1])
+
+
+def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        differences = vectors - query
+        distances = np.sqrt((differences**2).sum(axis=1))
+        # Where squares leave the range of doubles, a slower way does without them.
+        extreme = np.isinf(distances) | ((distances < 1e-140) & differences.any(axis=1))
+        distances[extreme] = np.hypot.reduce(np.abs(differences[extreme]), axis=1)
+    return distances
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     best = top_k(found, ["query_id"], ["score", "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score", "leaf")
