@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.comparing import assert_rows
@@ -16,6 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, documents_frame
 from widelogit.llm.queries.similarity import warc_revisits
 from widelogit.llm.warc import read_records, resolve_revisits, rewrite_archives, write_archives
 from widelogit.llm.warc_records import DamagedArchiveError, describe, parse_records
+from widelogit.storage import files
 
 SCHEMA = "page_id long, url string, html string"
 RECORD = re.compile(rb"WARC/1\.1\r\n(.*?)\r\n\r\n(.*)\r\n\r\n", re.DOTALL)
@@ -98,6 +100,36 @@ def test_two_crawls_merge_into_archives_that_stand_alone(spark, tmp_path):
     assert_rows(records, [(1, "u", None), (2, "v", None), (3, "u", b"a"), (4, "v", b"b")])
 
 
+def test_an_unfinished_folder_is_refused_and_can_be_written_again(spark, tmp_path, monkeypatch):
+    pages = documents_frame(spark, [(i, "u", f"page {i}") for i in range(20)], SCHEMA)
+    folder = f"{tmp_path}/crawl 1"
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(files, "publish_text")
+        write_archives(pages, folder)
+    torn = next(tmp_path.glob("*/*.warc.gz"))
+    torn.write_bytes(torn.read_bytes()[:-9])
+    for path in (folder, f"{tmp_path}/*", str(torn)):
+        with pytest.raises(DamagedArchiveError, match="not written to the end"):
+            read_records(spark, path)
+
+    write_archives(pages, folder)
+    assert_rows(read_records(spark, folder).select("page_id"), zip(range(20)))
+    with pytest.raises(FileExistsError):
+        write_archives(pages, folder)
+    listed = files.read_text(spark, f"{folder}/_MANIFEST")
+    files.write_text(spark, f"{folder}/_MANIFEST", f"{listed}part-lost.warc.gz\n")
+    with pytest.raises(DamagedArchiveError, match="lacks 1 files"):
+        read_records(spark, folder)
+
+
+def test_the_revisits_of_a_common_payload_spread_over_the_tasks(spark, tmp_path, as_if_huge):
+    rows = [(i, "u", "" if i % 2 else f"page {i // 4}") for i in range(2000)]
+    write_archives(documents_frame(spark, rows, SCHEMA), f"{tmp_path}/a")
+    records = resolve_revisits(read_records(spark, f"{tmp_path}/a"))
+    per_task = records.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("payload_bytes") == 0))
+    assert max(count for _, count in per_task.collect()) < 1000 / 3
+
+
 def test_records_do_not_depend_on_where_chunks_end():
     content = FOREIGN_RECORD * 2
     assert list(parse_records(bytes([byte]) for byte in content)) == list(parse_records([content]))

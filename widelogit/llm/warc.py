@@ -1,13 +1,20 @@
 """Web archives that store each payload once, with revisit records for its other captures.
 
-Only headers are shuffled by payload digest, and they are aggregated first, so a page that was
-captured very often burdens no task. Archives go through Spark's own file sink and source: they
-can be on any Hadoop file system, and a task that is run twice leaves one file.
+Only headers are shuffled by payload digest. They are aggregated first and joined with salt, so a
+page that was captured very often burdens no task.
+
+Each task writes one file under its final name, through Arrow's file systems; nothing is renamed.
+A manifest, published last, lists the files of the tasks that succeeded. Readers refuse a folder
+that was started but has no manifest, and ignore what failed tasks and runs have left in it.
 """
 
 import gzip
+import posixpath
+import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +24,21 @@ from pyspark.sql.types import StructType
 
 from widelogit.llm.arrays import text_portions, unpack
 from widelogit.llm.batching import limit_batches
-from widelogit.llm.warc_records import RESPONSE, REVISIT, build_record, describe, parse_records
-from widelogit.plans.lookup import join_side
+from widelogit.llm.warc_records import (
+    RESPONSE,
+    REVISIT,
+    DamagedArchiveError,
+    build_record,
+    describe,
+    parse_records,
+)
+from widelogit.plans.lookup import join_side, skew_join
 from widelogit.storage import files
 from widelogit.storage.scratch import materialize
 
 SUFFIX = ".warc.gz"
+# The first and the last file that a folder gets; the last names its archives, one per line.
+STARTED, MANIFEST = "_STARTED", "_MANIFEST"
 PORTION_BYTES = 4 << 20
 HEADERS = (
     "record_id string, record_type string, page_id long, url string, payload_digest string,"
@@ -38,37 +54,47 @@ def write_archives(
     Of equal payloads of at least ``min_bytes``, the one with the largest ``page_id`` is stored as
     a response and the others revisit it. Ties go to the larger URL, and null ids rank last. Rows
     that are equal in all three columns give equal records. A null ``html`` is an empty payload
-    and a null URL is ``about:blank``. Every record is a gzip member of its own.
+    and a null URL is ``about:blank``. Every record is a gzip member of its own, whatever its size.
+    An empty table gives a folder without archives. A folder whose writing failed may be used again.
     """
+    spark, folder = pages.sparkSession, _start(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = _captures(pages)
     headers = materialize(captures.select("capture.*").where(F.col("bytes") >= min_bytes))
     originals = headers.groupBy("sha1").agg(
         F.max(F.struct("page_id", "url", "key")).alias("original"), F.count("*").alias("captures")
     )
-    revisits = headers.join(join_side(originals.where(F.col("captures") > 1)), "sha1")
+    revisits = skew_join(headers, originals.where(F.col("captures") > 1), "sha1")
     revisits = join_side(revisits.where("key != original.key").select("key", "original").distinct())
     resolved = captures.join(revisits, F.col("capture.key") == F.col("key"), "left").drop("key")
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         for batch in batches:
             for part in text_portions(batch["payload"], PORTION_BYTES):
                 records = (build_record(**row, date=date) for row in batch[part].to_pylist())
-                yield pa.record_batch({"value": pa.array(map(_as_line, records), pa.binary())})
+                yield b"".join(gzip.compress(record, 4, mtime=0) for record in records)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks, name = members(batches), f"part-{uuid.uuid4().hex}{SUFFIX}"
+        if first := next(chunks, None):
+            system, location = files.arrow_location(f"{folder}/{name}")
+            with system.open_output_stream(location, compression=None) as sink:
+                for chunk in chain([first], chunks):
+                    sink.write(chunk)
+            yield pa.record_batch({"name": [name]})
 
-    limit_batches(pages.sparkSession)
-    lines = resolved.mapInArrow(members, "value binary").select(F.col("value").cast("string"))
-    lines.write.text(folder, compression="none", lineSep="\0")
-    for name in files.list_names(pages.sparkSession, folder):
-        archive = name.removesuffix(".txt") + SUFFIX
-        files.move(pages.sparkSession, f"{folder}/{name}", f"{folder}/{archive}")
+    limit_batches(spark)
+    # There is at most one name per task.
+    names = sorted(row.name for row in resolved.mapInArrow(write, "name string").collect())
+    files.publish_text(spark, f"{folder}/{MANIFEST}", "".join(f"{name}\n" for name in names))
 
 
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The responses and revisits of the ``.warc.gz`` files at a path, as ``HEADERS``.
 
     With ``payloads`` there is also ``payload``; it and its size are null in a revisit. Files are
-    streamed, so they may be of any size. A damaged one fails the job.
+    streamed, so they may be of any size. A damaged one fails the job, and a folder that
+    ``write_archives`` has not finished raises ``DamagedArchiveError``.
     """
     schema = StructType.fromDDL(HEADERS + ", payload binary" * payloads)
     arrow_schema = to_arrow_schema(schema)
@@ -87,6 +113,9 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     limit_batches(spark)
     # Spark inflates each file in one task and in order, so its lines add up to the file's bytes.
     lines = spark.read.text(path, lineSep="\n", pathGlobFilter=f"*{SUFFIX}")
+    folders = {path, *(posixpath.dirname(unquote(uri)) for uri in lines.inputFiles())}
+    if abandoned := [name for folder in folders for name in _abandoned_files(spark, folder)]:
+        lines = lines.where(~F.col("_metadata.file_name").isin(abandoned))
     content = F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("content")
     return lines.select(content).mapInArrow(parse, schema)
 
@@ -101,11 +130,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     carried = [name for name in ("payload_bytes", "payload") if name in records.columns]
     revisits = records.where(F.col("record_type") == REVISIT)
     responses = records.where(F.col("record_type") == RESPONSE)
-    wanted = join_side(revisits.select("payload_digest").distinct())
+    wanted = revisits.select("payload_digest").distinct()
     original = F.max(F.struct(F.col("page_id").alias("refers_to"), *carried)).alias("original")
-    originals = responses.join(wanted, "payload_digest", "left_semi").groupBy("payload_digest")
-    originals = join_side(originals.agg(original).select("payload_digest", "original.*"))
-    completed = revisits.drop(*carried).join(originals, "payload_digest", "left")
+    revisited = skew_join(responses, wanted, "payload_digest", "left_semi")
+    originals = revisited.groupBy("payload_digest").agg(original)
+    originals = originals.select("payload_digest", "original.*")
+    completed = skew_join(revisits.drop(*carried), originals, "payload_digest", "left")
     return responses.unionByName(completed, allowMissingColumns=True)
 
 
@@ -132,11 +162,24 @@ def _captures(pages: DataFrame) -> DataFrame:
     return digested.select(capture.alias("capture"), "payload")
 
 
-def _as_line(record: bytes) -> bytes:
-    """A record as a gzip member without its last byte, a zero that the sink adds as a line end.
-
-    That byte is the highest of the record's length, so a record of 16 MiB or more is followed by
-    an empty member.
-    """
-    member = gzip.compress(record, compresslevel=4, mtime=0)
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+def _start(spark: SparkSession, folder: str) -> str:
+    """Mark a folder as being written, unless it holds anything but the remains of a failed run."""
+    is_started = files.exists(spark, f"{folder}/{STARTED}")
+    is_foreign = not is_started and files.list_names(spark, folder)
+    if is_foreign or files.exists(spark, f"{folder}/{MANIFEST}"):
+        raise FileExistsError(f"{folder} is already in use")
+    files.write_text(spark, f"{folder}/{STARTED}", "")
+    return files.make_folder(spark, folder)
+
+
+def _abandoned_files(spark: SparkSession, folder: str) -> set[str]:
+    """The names that a folder's manifest disowns. Folders from elsewhere are taken as they are."""
+    if not files.exists(spark, f"{folder}/{STARTED}"):
+        return set()
+    if not files.exists(spark, f"{folder}/{MANIFEST}"):
+        raise DamagedArchiveError(f"{folder} was not written to the end")
+    listed = set(files.read_text(spark, f"{folder}/{MANIFEST}").split())
+    present = set(files.list_names(spark, folder))
+    if missing := listed - present:
+        raise DamagedArchiveError(f"{folder} lacks {len(missing)} files, such as {min(missing)}")
+    return present - listed
