@@ -4,13 +4,14 @@ import hashlib
 import itertools
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from tests import plain
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents_frame, prose, runs_python
+from widelogit.llm import disclosure
 from widelogit.llm.queries.cleaning import personal_data
 from widelogit.llm.sanitize import sanitize
 
@@ -182,7 +183,9 @@ def revealing_terms(texts):
     ]
 
 
-def test_pruning_loses_no_term_that_counting_every_pair_finds(spark, as_if_huge):
+@pytest.mark.parametrize("tile", [1, disclosure.TILE_ENTITIES])
+def test_pruning_loses_no_term_that_counting_every_pair_finds(spark, as_if_huge, monkeypatch, tile):
+    monkeypatch.setattr(disclosure, "TILE_ENTITIES", tile)
     # Made-up names and addresses, some common and most rare.
     chance, rows = random.Random(0), []
     for number in range(300):
@@ -204,3 +207,27 @@ def test_a_repeated_directory_does_not_pair_every_name_with_every_address(spark)
     text = " ".join(f"name{i} user{i}@example.org" for i in range(20_000))
     masked = " ".join(["[REMOVED] [EMAIL]"] * 20_000)
     assert_changes(spark, {text: masked, f"Dear {text}": f"Dear {masked}"})
+
+
+@pytest.mark.parametrize("layout", ["overlapping halves", "one directory and small pages"])
+def test_directories_list_few_pairs(spark, monkeypatch, layout):
+    # Made-up names and addresses.
+    chance, entries = random.Random(0), [f"name{i} user{i}@example.org" for i in range(2000)]
+    if layout == "overlapping halves":
+        texts = [" ".join(chance.sample(entries, 1000)) for _ in range(14)]
+    else:
+        # Each name is also on a page without its address, so no two are in quite the same rows.
+        pages = (f"{entry} name{(i + 1) % 2000}" for i, entry in enumerate(entries))
+        texts = [" ".join(entries), *pages]
+    meetings, tried = disclosure._meetings, []
+
+    def counted(uses, *others):
+        tried.append(uses.selectExpr("coalesce(sum(load), 0)").first()[0])
+        return meetings(uses, *others)
+
+    monkeypatch.setattr(disclosure, "_meetings", counted)
+    result = sanitize(documents_frame(spark, enumerate([*texts, *[FILLER] * 60])))
+    uses = Counter(name for text in texts for name in re.findall(r"name\d+", text))
+    shown = re.findall(r"name\d+", result.where("doc_id = 0").first().sanitized)
+    assert shown == [name for name in texts[0].split() if uses[name] == 1]
+    assert tried[0] < 100 * len(entries)

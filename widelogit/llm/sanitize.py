@@ -6,12 +6,13 @@ pointwise mutual information, as a share of the entity's information content. A
 too much is generalised to its first letters, or removed if even those reveal too much.
 
 A term co-occurs with an entity if one document holds both, however far apart. Pairs are only left
-uncounted where the document frequencies prove that they cannot reveal too much.
+uncounted where that provably changes nothing; see ``disclosure``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from widelogit.llm.disclosure import Disclosure, entity_holders, revealing_uses
 from widelogit.llm.expressions import bind, text_or_empty
 from widelogit.llm.identifiers import PATTERNS, find_identifiers, locate, matches
 from widelogit.llm.rows import row_key
@@ -38,14 +39,18 @@ def sanitize(
     identifier in that document and shares at least ``min_documents`` rows with it. So a text
     without an identifier is never changed.
 
-    A null text is empty. Rows with null or repeated ids are treated like any other, and each
-    repeated row counts in the statistics.
+    A null text is empty, and a long one is searched, counted and rewritten whole. Rows with null or
+    repeated ids are treated like any other, and each repeated row counts in the statistics. An
+    empty table gives no rows.
     """
+    if not 0 <= max_disclosure <= 1:
+        raise ValueError("max_disclosure is a share, from 0 to 1")
     text = text_or_empty()
     texts = documents.select(row_key(text), text.alias("text"))
     affected = materialize(find_identifiers(texts))
     mentions = materialize(locate(affected, F.col("found")))
-    revealing = _revealing(texts, affected, mentions, max_disclosure, min_documents)
+    disclosure = Disclosure(max_disclosure, min_documents, texts.count())
+    revealing = _revealing(texts, affected, mentions, disclosure)
 
     masks = mentions.withColumn("replacement", F.concat(F.lit("["), F.upper("kind"), F.lit("]")))
     terms = _term_spans(affected, revealing)
@@ -85,56 +90,16 @@ def _entity() -> Column:
 
 
 def _revealing(
-    texts: DataFrame,
-    affected: DataFrame,
-    mentions: DataFrame,
-    max_disclosure: float,
-    min_documents: int,
+    texts: DataFrame, affected: DataFrame, mentions: DataFrame, disclosure: Disclosure
 ) -> DataFrame:
     """``row`` and each ``form`` in it that reveals too much of one of its entities."""
-    total = texts.count()
-
-    def reveals(with_both: Column, with_entity: Column) -> Column:
-        """The disclosure rises with ``with_both`` and falls with ``with_entity``."""
-        doubt = F.log(F.col("with_form") / F.least(with_both, "with_form"))
-        return 1 - F.try_divide(doubt, F.log(total / with_entity)) > max_disclosure
-
-    holders = materialize(_holders(mentions, min_documents, total))
+    holders = entity_holders(mentions.select("row", "rows", _entity()), disclosure)
     held = affected.join(join_side(holders.select("row").distinct()), "row", "left_semi")
     forms = held.select("row", _forms(F.col("text")))
     # At best, all the rows that a form shares with any entity hold the same, rarest possible one.
-    can_reveal = reveals(F.col("with_any"), F.lit(max(min_documents, 1)))
-    candidates = materialize(_form_counts(texts, forms, min_documents).where(can_reveal))
-
-    with_entity = F.col("with_entity")
-    pairs = materialize(lookup(forms, candidates, key="form").distinct()).join(holders, "row")
-    pairs = pairs.where(reveals(F.least("with_any", with_entity), with_entity))
-    with_both = F.col("with_both")
-    proven = (
-        pairs.groupBy("entity", "form", "with_entity", "with_form")
-        .agg(F.sum("rows").alias("with_both"))
-        .where((with_both >= min_documents) & reveals(with_both, with_entity))
-        .select("entity", "form")
-    )
-    found = pairs.join(join_side(proven), ["entity", "form"], "left_semi")
-    return materialize(found.select("row", "form").distinct())
-
-
-def _holders(mentions: DataFrame, min_documents: int, total: int) -> DataFrame:
-    """Each ``row`` of an ``entity`` that can be revealed, and their number, ``with_entity``.
-
-    Entities in exactly the same rows are revealed by the same forms, so one stands for them all.
-    Otherwise two copies of a directory would pair each of its names with each of its addresses.
-    """
-    holders = mentions.select("row", "rows", _entity()).distinct()
-    entities = (
-        holders.groupBy("entity")
-        .agg(F.sum("rows").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("row_set"))
-        .where(F.col("with_entity").between(min_documents, total - 1))
-        .groupBy("with_entity", "row_set")
-        .agg(F.min("entity").alias("entity"))
-    )
-    return holders.join(join_side(entities.drop("row_set")), "entity")
+    can_reveal = disclosure.exceeded(F.col("with_any"), F.lit(max(disclosure.min_documents, 1)))
+    candidates = materialize(_form_counts(texts, forms, disclosure.min_documents).where(can_reveal))
+    return revealing_uses(lookup(forms, candidates, key="form").distinct(), holders, disclosure)
 
 
 def _form_counts(texts: DataFrame, forms: DataFrame, min_documents: int) -> DataFrame:
