@@ -1,8 +1,10 @@
 """Order MinHash against its definition, and its sensitivity to edits."""
 
+import heapq
 import random
 import struct
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 import xxhash
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents_frame, edited, prose, runs_python
-from widelogit.llm.fingerprints import as_hex, fingerprint_documents, likeness, order_minhash
+from widelogit.llm.expressions import WORD
+from widelogit.llm.fingerprints import as_hex, fingerprint_documents, likeness, with_signature
 from widelogit.plans.layout import small_table
 
 
@@ -22,34 +25,41 @@ def chained_hash(*parts):
     return struct.unpack("<q", struct.pack("<Q", hashed))[0]
 
 
-def minimal_tuples(text, k, tuple_size, places):
+def upper_half(kmer, number):
+    return chained_hash(struct.pack("<q", kmer << 32 | number)) >> 32
+
+
+def minimal_tuples(text, k, tuple_size, places, token_pattern):
     """For each place, the minimal occurrence-numbered k-mers in the order of the text."""
-    words, seen, ranks = (text or "").encode().split(), Counter(), []
-    kmers = [chained_hash(*words[at : at + k]) for at in range(max(len(words) - k + 1, 1))]
+    tokens = (text or "").encode().split() if token_pattern else text or ""
+    runs = (tokens[at : at + k] for at in range(max(len(tokens) - k + 1, 1)))
+    parts = (run if token_pattern else [run.encode("utf-32-be")] for run in runs)
+    kmers, seen, ranks = [chained_hash(*own) >> 32 for own in parts], Counter(), []
     for kmer in kmers:
-        numbered = struct.pack("<q", kmer >> 32 << 32), struct.pack("<i", seen[kmer])
-        ranks.append(chained_hash(*numbered))
+        ranks.append(upper_half(kmer, seen[kmer]))
         seen[kmer] += 1
-    for place in range(places):
-        origin = 2**64 * place // places - 2**63
-        order = sorted(range(len(kmers)), key=lambda at: (ranks[at] - origin) % 2**64)
-        yield [kmers[at] for at in sorted((order * tuple_size)[:tuple_size])]
+    origins = [2**32 * place // places - 2**31 for place in range(places + 1)]
+    for place, (low, high) in enumerate(pairwise(origins)):
+        keys = [(0, rank) if low <= rank < high else (1, upper_half(rank, place)) for rank in ranks]
+        chosen = heapq.nsmallest(tuple_size, range(len(kmers)), keys.__getitem__)
+        yield [kmers[at] % 2**32 for at in sorted(chosen)]
 
 
 def likenesses(spark, pairs, **settings):
     table = small_table(spark, pairs, "one string, other string")
-    one, other = (order_minhash(F.col(name), **settings) for name in table.columns)
-    return [row[0] for row in table.select(likeness(one, other)).collect()]
+    for name in table.columns:
+        table = with_signature(table, F.col(name), name, **settings)
+    return [row[0] for row in table.select(likeness(F.col("one"), F.col("other"))).collect()]
 
 
-@pytest.mark.parametrize("k, tuple_size, places", [(2, 2, 64), (1, 3, 5)])
-def test_signatures_follow_the_definition(spark, k, tuple_size, places):
-    texts = [*ODD_TEXTS, "a a a a a b a a", prose(0, 300, "a b"), prose(1, 30_000)]
+@pytest.mark.parametrize("values", [(8, 2, 64, None), (2, 2, 64, WORD), (1, 3, 5, WORD)])
+def test_signatures_follow_the_definition(spark, values):
+    settings = dict(zip(("k", "tuple_size", "places", "token_pattern"), values))
+    long_text = prose(1, 30_000 if settings["token_pattern"] else 5000)
+    texts = [*ODD_TEXTS, "a a a a a b a a", prose(0, 300, "a b"), long_text]
     rows = [*enumerate(texts), (None, "a b c"), (0, "a b c"), (0, "a b c")]
-    found = fingerprint_documents(
-        documents_frame(spark, rows), k=k, tuple_size=tuple_size, places=places
-    )
-    tuples = [(i, list(minimal_tuples(text, k, tuple_size, places))) for i, text in rows]
+    found = fingerprint_documents(documents_frame(spark, rows), **settings)
+    tuples = [(i, list(minimal_tuples(text, **settings))) for i, text in rows]
     expected = small_table(spark, tuples, "doc_id long, tuples array<array<long>>")
     assert_rows(found, expected.selectExpr("doc_id", "transform(tuples, t -> hash(t))").collect())
     assert not runs_python(found)
@@ -68,15 +78,23 @@ def test_order_and_counts_matter_although_the_sets_are_equal(spark):
     words = [f"w{number}" for number in range(1000)]
     text, shuffled = " ".join(words), " ".join(random.Random(0).sample(words, len(words)))
     pairs = [(text, " ".join(words[::-1])), (text, shuffled), ("a " * 99 + "b", "a " + "b " * 99)]
-    backwards, mixed_up, recounted = likenesses(spark, pairs, k=1)
+    backwards, mixed_up, recounted = likenesses(spark, pairs, k=1, token_pattern=WORD)
     assert backwards == 0
     assert 0.3 < mixed_up < 0.7
     assert recounted < 0.2
 
 
-def test_characters_as_tokens_suit_texts_without_spaces(spark):
-    text = prose(0, 300).replace(" ", "")
-    assert likenesses(spark, [(text, f"x{text}")], k=6, token_pattern="(?s).")[0] > 0.9
+def test_one_edit_barely_changes_a_text_without_spaces(spark):
+    text = "".join(map(chr, random.Random(0).choices(range(0x4E00, 0x5A00), k=5000)))
+    assert min(likenesses(spark, [(text, f"x{text}"), (text, f"{text[:99]}x{text[100:]}")])) > 0.9
+
+
+def test_short_texts_that_share_a_half_resemble_each_other(spark):
+    pairs = [(prose(n, 20)[:40], prose(n, 20)[:20] + prose(-n - 99, 20)[:20]) for n in range(50)]
+    found = likenesses(spark, pairs)
+    # They share 13 of 53 k-mers, and a place agrees if its first two are among these.
+    assert sum(found) / len(found) == pytest.approx(13 * 12 / (53 * 52), rel=0.25)
+    assert found.count(0) <= 2
 
 
 def test_hex_has_a_fixed_width(spark):

@@ -4,58 +4,62 @@ Plain MinHash sees a text as a set. Here the repeats of a k-mer are numbered, so
 each place of the signature hashes several minimal k-mers in the order in which the text has them,
 so order matters too.
 
-The places use rotations of one hash function: each starts at its own point on the circle of hash
-values. Every rotation is a uniformly random order of the k-mers, yet one sort serves them all.
-Everything is one column expression, so nothing is shuffled.
+Every place has a random order of its own. As in one-permutation hashing (Li, Owen and Zhang, 2012),
+a first hash deals the k-mers out to the places. A place ranks its own k-mers first, by that hash,
+and then all others by a hash that no other place uses. So one sort serves all places, and only
+short texts need the further hashes. Nothing is shuffled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from widelogit.llm.expressions import WORD, bind, lower_bound, search_strides
+from widelogit.llm.expressions import bind, lower_bound, search_strides
 from widelogit.llm.rows import doc_id
 
-# A sortable entry is one long: a hash in the upper half, a position in the text in the lower.
-POSITION_MASK = (1 << 32) - 1
-HASH_MASK = ~POSITION_MASK
+# A sortable entry is one long: a hash in the upper half, an index in the lower.
+INDEX_MASK = (1 << 32) - 1
+HASH_MASK = ~INDEX_MASK
+# Up to this many earlier occurrences of a k-mer are found by looking back, and more by bisection.
+_FEW_REPEATS = 4
 
 
 def fingerprint_documents(documents: DataFrame, **settings) -> DataFrame:
-    """``doc_id`` and ``signature`` of every row, repeated or not; see ``order_minhash``."""
-    return documents.select(doc_id(), order_minhash(F.col("text"), **settings).alias("signature"))
-
-
-def order_minhash(
-    text: Column, k: int = 2, tuple_size: int = 2, places: int = 64, token_pattern: str = WORD
-) -> Column:
-    """The signature of a whole text, as an array of ``places`` ints.
-
-    A k-mer is ``k`` successive matches of ``token_pattern``: words, or characters for ``(?s).``.
-    A text with fewer tokens is a single k-mer, and null, empty and blank texts share a signature.
+    """``doc_id`` and ``signature`` of every row, repeated or not; see ``with_signature``."""
+    texts = documents.select(doc_id(), "text")
+    return with_signature(texts, F.col("text"), "signature", **settings).drop("text")
+
+
+def with_signature(
+    rows: DataFrame,
+    text: Column,
+    name: str,
+    k: int = 8,
+    tuple_size: int = 2,
+    places: int = 64,
+    token_pattern: str | None = None,
+) -> DataFrame:
+    """Add the column ``name``: the signature of the whole text, as an array of ``places`` ints.
+
+    A k-mer is ``k`` successive code points, so any script will do, or else that many successive
+    matches of ``token_pattern``. A shorter text is a single k-mer, and a null text is empty. Equal
+    texts have equal signatures. An empty table gives no rows.
     """
     if min(k, tuple_size, places) < 1:
         raise ValueError("k, tuple_size and places must be positive")
-    origins = F.array(*(F.lit((place << 64) // places - (1 << 63)) for place in range(places)))
+    text = F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+    # Spark sorts an array of longs in generated code only at the top of a projection.
+    by_kmer = F.sort_array(_kmers(text, k, token_pattern)).alias("by_kmer")
+    ranked = F.sort_array(_searchable(F.col("by_kmer"), _numbered)).alias("ranked")
 
-    def hashed_kmers(tokens: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - k, F.lit(0)))
-        return F.transform(starts, lambda i: F.xxhash64(*(F.get(tokens, i + j) for j in range(k))))
+    def signature(ranked: Column, strides: Column) -> Column:
+        tuples = _minimal_tuples(ranked, strides, tuple_size, places)
+        return bind(F.col("by_kmer"), lambda kmers: F.transform(tuples, lambda t: _hash(t, kmers)))
 
-    def signature(kmers: Column, strides: Column) -> Column:
-        def at_origin(ranked: Column, origin: Column) -> Column:
-            first = lower_bound(ranked, origin, strides)
-            return bind(first, lambda index: _tuple_hash(kmers, ranked, index, tuple_size))
-
-        return bind(
-            _ranked_occurrences(kmers, strides),
-            lambda ranked: F.transform(origins, lambda origin: at_origin(ranked, origin)),
-        )
-
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    return bind(
-        bind(F.regexp_extract_all(text, F.lit(token_pattern), 0), hashed_kmers),
-        lambda kmers: bind(search_strides(kmers), lambda strides: signature(kmers, strides)),
-    )
+    signed = F.col("own").withField(name, _searchable(F.col("ranked"), signature)).alias("own")
+    staged = rows.select(F.struct("*").alias("own"), by_kmer).select("*", ranked)
+    return staged.select(signed).select("own.*")
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -66,31 +70,78 @@ def likeness(left: Column, right: Column) -> Column:
 
 def as_hex(signature: Column) -> Column:
     """A signature as text, with eight hexadecimal digits per place."""
-    digits = F.transform(signature, lambda x: F.lpad(F.hex(x.bitwiseAND(POSITION_MASK)), 8, "0"))
+    digits = F.transform(signature, lambda x: F.lpad(F.hex(x.bitwiseAND(INDEX_MASK)), 8, "0"))
     return F.lower(F.array_join(digits, ""))
 
 
-def _entry(hashed: Column, position: Column) -> Column:
-    return hashed.bitwiseAND(HASH_MASK).bitwiseOR(position)
+def _entry(hashed: Column, index: Column) -> Column:
+    return hashed.bitwiseAND(HASH_MASK).bitwiseOR(index)
+
+
+def _searchable(entries: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body`` of sorted entries and of the strides with which to search them."""
+    strides = search_strides(entries)
+    return bind(entries, lambda bound: bind(strides, lambda steps: body(bound, steps)))
+
 
+def _kmers(text: Column, k: int, token_pattern: str | None) -> Column:
+    """An entry per k-mer, with its hash and its position."""
 
-def _ranked_occurrences(kmers: Column, strides: Column) -> Column:
-    """An entry per k-mer, sorted by the hash of the k-mer and of how often it came before."""
+    def of_code_points(wide: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(wide) - 4 * k + 1, F.lit(1)), F.lit(4))
+        return F.transform(starts, lambda at: _entry(F.xxhash64(F.substring(wide, at, 4 * k)), at))
 
-    def numbered(by_kmer: Column, entry: Column, index: Column) -> Column:
+    def of_tokens(tokens: Column) -> Column:
+        def hashed(at: Column) -> Column:
+            return _entry(F.xxhash64(*(F.get(tokens, at + offset) for offset in range(k))), at)
+
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(tokens) - k, F.lit(0))), hashed)
+
+    if token_pattern is None:
+        # With four bytes per code point, a k-mer is found without counting from the start.
+        return bind(F.encode(text, "UTF-32"), of_code_points)
+    return bind(F.regexp_extract_all(text, F.lit(token_pattern), 0), of_tokens)
+
+
+def _numbered(by_kmer: Column, strides: Column) -> Column:
+    """For each entry, its index and the hash of its k-mer and of how often that came before."""
+
+    def numbered(entry: Column, index: Column) -> Column:
         kmer = entry.bitwiseAND(HASH_MASK)
-        is_repeat = F.get(by_kmer, index - 1) >= kmer
-        earlier = F.when(is_repeat, index - lower_bound(by_kmer, kmer, strides)).otherwise(0)
-        return _entry(F.xxhash64(kmer, earlier), entry.bitwiseAND(POSITION_MASK))
+        earlier = index - lower_bound(by_kmer, kmer, strides)
+        for count in reversed(range(_FEW_REPEATS)):
+            earlier = F.when(F.get(by_kmer, index - (count + 1)) >= kmer, earlier).otherwise(count)
+        return _entry(F.xxhash64(kmer.bitwiseOR(earlier)), index)
+
+    return F.transform(by_kmer, numbered)
+
+
+def _minimal_tuples(ranked: Column, strides: Column, size: int, places: int) -> Column:
+    """For each place, the ``size`` entries that come first in its order."""
+    origins = [((place << 32) // places - (1 << 31)) << 32 for place in range(places)]
+    firsts = F.transform(F.lit(origins), lambda origin: lower_bound(ranked, origin, strides))
+
+    def minimal(place: Column, first: Column, end: Column) -> Column:
+        def rehashed(entry: Column) -> Column:
+            return _entry(F.xxhash64(_entry(entry, place)), entry.bitwiseAND(INDEX_MASK))
+
+        others = F.concat(F.slice(ranked, 1, first), F.slice(ranked, end + 1, F.size(ranked)))
+        own = F.slice(ranked, first + 1, end - first)
+        filled = F.slice(F.concat(own, F.sort_array(F.transform(others, rehashed))), 1, size)
+        enough = F.array(*(ranked[first + offset] for offset in range(size)))
+        return F.when(end - first >= size, enough).otherwise(filled)
 
     return bind(
-        F.sort_array(F.transform(kmers, _entry)),
-        lambda by_kmer: F.sort_array(F.transform(by_kmer, lambda e, i: numbered(by_kmer, e, i))),
+        F.array_append(firsts, F.size(ranked)),
+        lambda bounds: F.transform(
+            F.sequence(F.lit(0), F.lit(places - 1)),
+            lambda place: minimal(place, bounds[place], bounds[place + 1]),
+        ),
     )
 
 
-def _tuple_hash(kmers: Column, ranked: Column, first: Column, tuple_size: int) -> Column:
-    """Hash, in text order, the k-mers of the entries that follow ``first`` around the circle."""
-    chosen = [ranked[(first + offset) % F.size(ranked)] for offset in range(tuple_size)]
-    positions = F.array(*(entry.bitwiseAND(POSITION_MASK).cast("int") for entry in chosen))
-    return F.hash(F.transform(F.sort_array(positions), lambda position: kmers[position]))
+def _hash(chosen: Column, by_kmer: Column) -> Column:
+    """Hash the k-mers of some ranked entries in the order of the text."""
+    kmers = F.transform(chosen, lambda entry: by_kmer[entry.bitwiseAND(INDEX_MASK).cast("int")])
+    swapped = F.transform(kmers, lambda e: _entry(F.shiftleft(e, 32), F.shiftrightunsigned(e, 32)))
+    return F.hash(F.transform(F.sort_array(swapped), lambda entry: entry.bitwiseAND(INDEX_MASK)))
