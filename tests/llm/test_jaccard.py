@@ -1,6 +1,7 @@
 """The prefix-tree join against a comparison of all pairs."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -93,6 +94,31 @@ def test_copies_that_are_near_only_their_original_are_united_in_linear_time(spar
     assert_rows(components.select("doc_id", "component_id"), [(i, 0) for i in range(601)])
 
 
+def templated_pages(count):
+    """Pages of one template with twelve slots, each with one of eight values."""
+    chance, fixed = random.Random(0), [prose(slot, 6) for slot in range(12)]
+    for _ in range(count):
+        yield " ".join(f"{words} v{slot}x{chance.randrange(8)}" for slot, words in enumerate(fixed))
+
+
+def test_templated_pages_are_split_into_subtrees_without_losing_a_link(spark, monkeypatch):
+    pages = list(templated_pages(1500))
+    pages += [re.sub(f"v{n % 12}x.", f"v{n % 12}x{n % 8}", pages[n]) for n in range(60)]
+    crossed, tile_rows = JaccardJoin._crossed, []
+
+    def counted(places):
+        tile_rows.append(crossed(places).count())
+        return crossed(places)
+
+    monkeypatch.setattr(JaccardJoin, "_crossed", staticmethod(counted))
+    found = JaccardJoin(documents_frame(spark, enumerate(pages)), block_sets=48).components()
+    sets = {i: frozenset(map(hash, shingles(page))) for i, page in enumerate(pages)}
+    least = least_reachable(sets, all_links(sets, 0.8 - 1e-9))
+    assert_rows(found.drop("n_shingles"), least.items())
+    # Crossing the blocks of whole cells takes about 90 rows per page.
+    assert tile_rows[0] < 20 * len(pages)
+
+
 def test_an_empty_table_has_no_components(spark):
     assert_rows(JaccardJoin(documents_frame(spark, [])).components(), [])
 

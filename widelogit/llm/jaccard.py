@@ -5,7 +5,8 @@
 2. Similar sets share several shingles among their first, their prefixes. All holders of a prefix
    shingle belong to the *cell* named after the smallest of them, so near copies meet in a few
    cells. A set stays away from the cells that it has only by chance, and most sets join none.
-3. Cells are cut into *tiles* of bounded size, and each tile is joined by a prefix tree.
+3. Cells are cut into *tiles* of bounded size, and each tile is joined by a prefix tree. A crowded
+   cell is first split into the upper subtrees of that tree; see ``crowds``.
 
 The order steers only the cost. The result is exact up to collisions of 63-bit shingle hashes.
 """
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 from widelogit.llm.arrays import offsets_of, pack, ranges, unpack
 from widelogit.llm.batching import limit_batches, sliced
 from widelogit.llm.components import connected_components
+from widelogit.llm.crowds import BlockSize, split_crowds
 from widelogit.llm.expressions import text_or_empty
 from widelogit.llm.prefix_tree import Tile
 from widelogit.llm.rows import doc_id
 from widelogit.llm.shingles import in_global_order, shingle_sets
 from widelogit.plans.lookup import frequency_cutoff, join_side, lookup
-from widelogit.storage.scratch import materialize
+from widelogit.storage.scratch import ScratchTable, materialize
 
 # A shingle is counted in every portion of the corpus in which this many documents have it.
 MIN_LOCAL_COUNT = 3
@@ -45,7 +47,8 @@ class JaccardJoin:
     Jaccard similarity reaches ``threshold``.
 
     A null or blank text has an empty set and no links. A row without an id has no links either,
-    and rows with the same id are one document that has the links of all their texts.
+    and rows with the same id are one document that has the links of all their texts. Texts of any
+    length are taken whole, and an empty table gives no rows.
 
     At most ``max_common`` shingles are broadcast as common. A block of a cell holds about
     ``block_sets`` sets and ``block_shingles`` shingles at most. None of these affects the result.
@@ -68,7 +71,7 @@ class JaccardJoin:
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("threshold must be in (0, 1] and width must be positive")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._block_limits = block_sets, block_shingles
+        self._block_size = BlockSize(block_sets, block_shingles)
         limit_batches(documents.sparkSession)
         texts = documents.select(doc_id(), text_or_empty().alias("text"))
         profiles = materialize(_profiles(texts, width))
@@ -89,9 +92,11 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """All links between classes: ``left_id``, the larger ``right_id`` and ``similarity``."""
         is_split = F.col("blocks") > 1
-        whole = _dealt(self._places.where(~is_split))
-        split = self._crossed(self._places.where(is_split).withColumn("is_stray", F.lit(True)))
-        found = self._join_tiles(whole.unionByName(split), spanning=False)
+        tiles = _dealt(self._places.where(~is_split))
+        apart = self._places.where(is_split).withColumn("component_id", F.col("class_id"))
+        if (strayed := self._split_crowds(apart)) is not None:
+            tiles = tiles.unionByName(self._crossed(strayed))
+        found = self._join_tiles(tiles, spanning=False)
         return found.groupBy("left_id", "right_id").agg(F.max("similarity").alias("similarity"))
 
     def components(self) -> DataFrame:
@@ -99,19 +104,15 @@ class JaccardJoin:
 
         Only links that join components are sought. A large cell is first joined in small piles,
         which unites a crowd of near copies in linear time. Then only the strays outside its
-        largest component need to meet every block.
+        largest component need to meet the others, in the subtrees where they can.
         """
         copies = self.membership.select("class_id", "doc_id")
         within = self._join_tiles(_dealt(self._places), spanning=True)
         roots = connected_components(copies.union(within.drop("similarity")))
 
         split = _with_component(self._places.where(F.col("blocks") > 1), roots, "class_id")
-        sizes = split.groupBy("cell", "component_id").count()
-        largest = F.max(F.struct("count", "component_id"))["component_id"].alias("largest")
-        split = split.join(join_side(sizes.groupBy("cell").agg(largest)), "cell")
-        split = materialize(split.withColumn("is_stray", F.col("component_id") != F.col("largest")))
-        if split.agg(F.count_if("is_stray")).first()[0]:
-            across = self._join_tiles(self._crossed(split), spanning=True)
+        if (strayed := self._split_crowds(split)) is not None:
+            across = self._join_tiles(self._crossed(strayed), spanning=True)
             roots = connected_components(roots.union(across.drop("similarity")))
         return _with_component(self.membership, roots, "doc_id").drop("class_id")
 
@@ -122,8 +123,9 @@ class JaccardJoin:
         """
         places = materialize(places)
         anchor = F.max_by("class_id", F.struct(F.col("shared") / F.col("n"), "class_id"))
+        blocks = self._block_size.blocks(F.count("*"), F.sum("n"))
         cells = places.groupBy("cell").agg(
-            F.count("*").alias("sets"), self._blocks("blocks"), anchor.alias("anchor")
+            F.count("*").alias("sets"), blocks.alias("blocks"), anchor.alias("anchor")
         )
         return lookup(places, materialize(cells.where(F.col("sets") > 1).drop("sets")), key="cell")
 
@@ -141,19 +143,17 @@ class JaccardJoin:
         stays = (F.sum("shared").over(of_set) >= needed) & (2 * so_far >= needed)
         return places.withColumn("stays", stays).where("stays").drop("stays", "blocks", "anchor")
 
-    def _blocks(self, name: str) -> Column:
-        sets, shingles = self._block_limits
-        needed = F.ceil(F.greatest(F.count("*") / sets, F.sum("n") / shingles))
-        return F.least(needed, F.count("*")).cast("int").alias(name)
+    def _split_crowds(self, places: DataFrame) -> DataFrame | None:
+        return split_crowds(places, self._sets, self._threshold, self._block_size)
 
-    def _crossed(self, places: DataFrame) -> DataFrame:
+    @staticmethod
+    def _crossed(places: DataFrame) -> DataFrame:
         """Tiles in which each block of a cell's strays probes each block of the cell."""
-        cells = places.where("is_stray").groupBy("cell").agg(self._blocks("stray_blocks"))
-        places = places.join(join_side(cells), "cell")
         strays = places.where("is_stray")
         stored = _tiles(places, F.explode(_all("stray_blocks")), _block("blocks"), probes=False)
         probing = _tiles(strays, _block("stray_blocks"), F.explode(_all("blocks")), stored=False)
-        return stored.union(probing)
+        roles = (F.bool_or(role).alias(role) for role in ("stored", "probes"))
+        return stored.union(probing).groupBy("class_id", "cell", "down", "across").agg(*roles)
 
     def _join_tiles(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         threshold = self._threshold
@@ -165,15 +165,27 @@ class JaccardJoin:
         return filled.applyInArrow(join, "left_id long, right_id long, similarity double")
 
 
-def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
-    """Keep the document with the least id of each component, with all its columns.
+def drop_near_duplicates(
+    documents: DataFrame,
+    merit: Column | None = None,
+    earlier_texts: DataFrame | None = None,
+    **settings,
+) -> DataFrame:
+    """Keep the document with the most ``merit``, then the least id, of each component.
+
+    ``earlier_texts`` holds ``(doc_id, text)`` from before an edit that may have hidden copies. Its
+    components are thinned first. They are not united with those of the present texts, or the equal
+    remains of different documents would tie these together.
 
-    Of rows with the same id one stays, the same in every run. Rows without an id all stay.
+    All columns are kept. Of rows with the same id one stays, the same in every run. Rows without
+    an id all stay.
     """
-    components = JaccardJoin(documents, **settings).components().where(F.isnotnull("doc_id"))
-    goes = F.bool_or(F.col("component_id") != F.col("doc_id")).alias("goes")
-    ids = components.groupBy("doc_id").agg(goes, F.count("*").alias("rows"))
-    special = join_side(ids.where(F.col("goes") | (F.col("rows") > 1)).drop("rows"))
+    merit = F.max(F.lit(0) if merit is None else merit).alias("merit")
+    ids = documents.groupBy(doc_id()).agg(merit, F.count("*").alias("rows"))
+    ids = ids.where(F.isnotnull("doc_id")).withColumn("goes", F.lit(False))
+    for texts in [documents] if earlier_texts is None else [earlier_texts, documents]:
+        ids = _thinned(ids, JaccardJoin(texts, **settings).components())
+    special = join_side(ids.where(F.col("goes") | (F.col("rows") > 1)).select("doc_id", "goes"))
     marked = documents.select(F.struct("*").alias("doc"), doc_id()).join(special, "doc_id", "left")
     kept = marked.where(F.isnull("goes")).select("doc")
     if not special.where(~F.col("goes")).isEmpty():
@@ -182,6 +194,18 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     return kept.select("doc.*")
 
 
+def _thinned(ids: DataFrame, components: DataFrame) -> DataFrame:
+    """Mark that all go but the best of the documents that are still there in a component."""
+    components = components.select("doc_id", "component_id").distinct()
+    ids = materialize(ids.join(components, "doc_id", "left"))
+    best = F.min(F.struct(-F.col("merit"), "doc_id"))["doc_id"].alias("best")
+    groups = ids.where(~F.col("goes")).groupBy("component_id").agg(best, F.count("*").alias("n"))
+    rivalled = materialize(groups.where(F.col("n") > 1).drop("n"))
+    goes = F.col("goes") | (F.coalesce("best", "doc_id") != F.col("doc_id"))
+    judged = lookup(ids, rivalled, "left", key="component_id")
+    return judged.withColumn("goes", goes).drop("component_id", "best")
+
+
 def _profiles(texts: DataFrame, width: int) -> DataFrame:
     """Each set's size and hash, and the locally common shingles that it is the first to have."""
 
@@ -231,8 +255,8 @@ def _classes(profiles: DataFrame) -> DataFrame:
 def _cells(texts: DataFrame, width: int, threshold: Fraction, order: Broadcast) -> DataFrame:
     """``doc_id``, ``cell`` and how many of the document's prefix shingles are ``shared`` there.
 
-    A common shingle's cell is known from the broadcast. Only the others, which are too rare to
-    overload a task, are grouped to find their smallest holder.
+    A common shingle's cell is known from the broadcast. The others are aggregated to find their
+    smallest holder, and the few that have several are looked up, so none gathers its holders.
     """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,13 +274,14 @@ def _cells(texts: DataFrame, width: int, threshold: Fraction, order: Broadcast)
             ):
                 yield from sliced(pa.record_batch(columns, ["doc_id", "cell", "shingle"]))
 
-    postings = texts.mapInArrow(prefixes, "doc_id long, cell long, shingle long")
-    postings = postings.withColumn("shingle", F.coalesce("shingle", F.xxhash64("doc_id", "cell")))
-    holders = Window.partitionBy("shingle")
-    least, greatest = F.min("doc_id").over(holders), F.max("doc_id").over(holders)
-    cell = F.coalesce("cell", F.when(least != greatest, least)).alias("cell")
-    shared = postings.select("doc_id", cell).dropna()
-    return shared.groupBy("doc_id", "cell").agg(F.count("*").alias("shared"))
+    table = ScratchTable(texts.mapInArrow(prefixes, "doc_id long, cell long, shingle long"))
+    rare = table.rows.where(F.isnotnull("shingle")).drop("cell")
+    holders = rare.groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.count("*").alias("n"))
+    repeated = materialize(holders.where(F.col("n") > 1).drop("n"))
+    shared = lookup(rare, repeated, key="shingle").unionByName(table.rows.where("shingle IS NULL"))
+    cells = materialize(shared.groupBy("doc_id", "cell").agg(F.count("*").alias("shared")))
+    table.drop()
+    return cells
 
 
 def _ordered_sets(texts: DataFrame, width: int, order: Broadcast) -> DataFrame:
