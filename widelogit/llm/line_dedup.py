@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widelogit.llm.expressions import BLANKS, ascii_lower, bind, bit, text_or_empty
-from widelogit.llm.rows import attach, row_key
+from widelogit.llm.rows import attach, doc_id, row_key
 from widelogit.plans.lookup import join_side
-from widelogit.storage.scratch import materialize
+from widelogit.storage.scratch import ScratchTable, materialize
 
 WORD_BITS = 64
 # The two halves of a line's 128-bit hash.
@@ -28,7 +28,8 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 40, min_documents: int =
     ``keep`` maps ``i`` to the 64 bits of lines ``64 * i`` and onwards, lowest bit first. Words in
     which every bit is set are left out.
 
-    Rows with one id are one document, and so are all rows without an id, which rank last.
+    Rows with one id are one document, and so are all rows without an id, which rank last. Texts
+    and lines may be of any length, and an empty table gives no rows.
     """
     ranges = _occurrences(documents, min_chars).repartitionByRange(*HASH, *_precedence())
     # Range bounds come from a random sample, so all readers need the same written copy.
@@ -62,6 +63,29 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     )
 
 
+def texts_before_dedup(documents: DataFrame, originals: DataFrame) -> DataFrame | None:
+    """``doc_id`` and ``text`` of the originals from which the documents differ only by lost lines.
+
+    An original with the same id but other lines is left out, as is any without an id. The result is
+    None if no document has lost a line. Only hashes of lines are shuffled to find that out.
+    """
+    text = text_or_empty()
+    lines = F.when(text == "", F.array()).otherwise(F.split(text, "\n"))
+    hashes = F.transform(lines, lambda line: F.hash(line))
+    now = documents.select(doc_id(), hashes.alias("now")).dropna().distinct()
+    before = originals.select(doc_id(), row_key(text), hashes.alias("before")).dropna()
+    is_source = F.coalesce(F.size(F.array_except("now", "before")) == 0, F.lit(False))
+    is_longer = is_source & (F.size("before") > F.size("now"))
+    compared = before.join(now, "doc_id", "left").groupBy("doc_id", "row")
+    compared = compared.agg(F.max(is_source).alias("is_source"), F.max(is_longer).alias("longer"))
+    compared = ScratchTable(compared, measures=[F.count_if("longer").alias("shortened")])
+    if not compared.measured.shortened:
+        return None
+    others = join_side(compared.rows.where(~F.col("is_source")).select("row"))
+    texts = originals.select(doc_id(), row_key(text), text.alias("text")).dropna()
+    return texts.join(others, "row", "left_anti").drop("row")
+
+
 def _precedence() -> list[Column]:
     return [F.desc_nulls_last("doc_id"), F.asc("content"), F.asc("position")]
 

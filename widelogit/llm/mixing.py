@@ -64,7 +64,8 @@ def plan_mix(
 
     Returns ``row``, ``size``, ``source_size``, ``target``, ``rate`` and ``copies``. Rows equal in
     id, text and source share one result row, which counts them in ``rows``. A null source is a
-    source like any other, and a null or blank text has size 0 and no copies.
+    source like any other, and a null or blank text has size 0 and no copies. A very long text is
+    taken whole or not at all, like any other. An empty table gives no rows.
     """
     if budget <= 0 or max_repeats < 1:
         raise ValueError("budget and max_repeats must be positive")

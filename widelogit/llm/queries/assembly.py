@@ -1,5 +1,7 @@
 """Putting a training set together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,15 +10,20 @@ from widelogit.llm.merkle import build_manifest
 from widelogit.llm.mixing import cyclic_weights, plan_mix
 from widelogit.llm.tables import read_corpus_table
 
+STANDARD_MIX = {"weights": [5, 2, 1], "budget": 1.5, "max_repeats": 2}
+
 
-def standard_mix(documents: DataFrame) -> DataFrame:
-    """Sources weigh 5, 2, 1 in turn and share 150% of the words, with two copies at most."""
-    return plan_mix(documents, cyclic_weights(5, 2, 1), budget=1.5, max_repeats=2)
+def cyclic_mix(documents: DataFrame, weights: Sequence[float], **settings) -> DataFrame:
+    """The plan of a mix in which the sources take the weights in turn."""
+    return plan_mix(documents, cyclic_weights(*weights), **settings)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the standard mix takes from each document, beside its source's target."""
-    plan = standard_mix(read_corpus_table(spark, data_dir, "documents"))
+    """How many words the standard mix takes from each document, beside its source's target.
+
+    Sources weigh 5, 2, 1 in turn and share 150% of the words, with two copies at most.
+    """
+    plan = cyclic_mix(read_corpus_table(spark, data_dir, "documents"), **STANDARD_MIX)
     per_row = plan.select("*", F.explode(F.sequence(F.lit(1), "rows")))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return per_row.select("row.doc_id", "size", "source_size", "target", taken, "rate", "copies")
