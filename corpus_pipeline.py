@@ -1,34 +1,48 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Every stage
-but the last returns documents with the columns that it was given, whatever their names. An empty
-table gives an empty one.
+but the last returns documents with the columns that it was given, whatever their names. All take
+texts of any length whole, and an empty table gives an empty one.
 """
 
 import argparse
+import hashlib
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widelogit.llm.bpe import vocabulary_file
+from widelogit.llm.expressions import text_or_empty
 from widelogit.llm.jaccard import drop_near_duplicates
 from widelogit.llm.language import fit_language_model, keep_identified
-from widelogit.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from widelogit.llm.line_dedup import apply_bitmaps, keep_bitmaps, texts_before_dedup
 from widelogit.llm.mixing import apply_mix
-from widelogit.llm.queries.assembly import standard_mix, tokenized
+from widelogit.llm.queries.assembly import STANDARD_MIX, cyclic_mix, tokenized
+from widelogit.llm.stages import run_stage
 from widelogit.llm.tables import read_corpus_table
 from widelogit.session import build_session
-from widelogit.sources.tables import write_table
 from widelogit.storage import files
-from widelogit.storage.scratch import output_folder, scratch_scope
+from widelogit.storage.scratch import output_folder
+
+# What each stage hands to its operator. A stored result is reused only under the same settings.
+SETTINGS = {
+    "language_id": {"min_score": 0.2},
+    "line_dedup": {"min_chars": 40, "min_documents": 5},
+    "jaccard_join": {"threshold": 0.8, "width": 5},
+    "source_mix": STANDARD_MIX,
+}
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are in none of the languages that the corpus has labels for.
 
-    Null and letterless texts go. If no row has a ``lang``, all others stay. Repeated rows and rows
-    with other nulls are judged by their text like any.
+    Null and letterless texts go, and so do those in which no language reaches ``min_score``. The
+    stage reports both counts, and the rows kept per language. If no row has a ``lang``, all texts
+    with a letter stay. Repeated rows and rows with other nulls are judged by their text like any.
     """
-    return keep_identified(docs, fit_language_model(docs))
+    return keep_identified(docs, fit_language_model(docs), **SETTINGS["language_id"])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,15 +56,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         edited = edited.withField("n_chars", n_chars)
     doc = F.when(F.col("n_dropped") > 0, edited).otherwise(F.col("doc")).alias("doc")
-    return apply_bitmaps(docs, keep_bitmaps(docs)).select(doc).select("doc.*")
+    bitmaps = keep_bitmaps(docs, **SETTINGS["line_dedup"])
+    return apply_bitmaps(docs, bitmaps).select(doc).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that 80% of five-word shingles link.
 
-    The least id stays, once. Null and blank texts link with nothing, and rows without an id stay.
+    The one with the most lines stays, then the least id, once. Null and blank texts link with
+    nothing, and rows without an id stay.
+
+    Line dedup leaves of a large group of copies one whole text and stubs that no longer resemble
+    it. So the documents are also grouped by the texts that they had in ``sf_dir``, if it has them.
     """
-    return drop_near_duplicates(docs, threshold=0.8, width=5)
+    earlier = None
+    if files.exists(spark, f"{sf_dir}/documents.parquet"):
+        earlier = texts_before_dedup(docs, read_corpus_table(spark, sf_dir, "documents"))
+    n_lines = F.size(F.array_remove(F.split(text_or_empty(), "\n"), ""))
+    return drop_near_duplicates(docs, n_lines, earlier, **SETTINGS["jaccard_join"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +81,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is a source like any other. Texts without a word go, and equal rows fare alike.
     """
-    return apply_mix(docs, standard_mix(docs))
+    return apply_mix(docs, cyclic_mix(docs, **SETTINGS["source_mix"]))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,16 +104,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return what the last one gives.
 
-    Each result is written to ``<output>/<stage>`` and read back for the next stage. A stage that
-    has finished there is not run again, so a stopped run can be continued.
+    Each result is written to ``<output>/<stage>`` and read back for the next stage, and its counts
+    to ``<output>/<stage>.json``. A stage that has finished there, on the same input and with the
+    same settings, is not run again, so a stopped run can be continued.
     """
     output = output or output_folder(spark, "corpus_pipeline")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    vocabulary = hashlib.sha256(vocabulary_file().read_bytes()).hexdigest()
+    settings = SETTINGS | {"bpe": {"vocabulary_sha256": vocabulary}}
+    source, docs = f"{sf_dir}/documents.parquet", read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not files.exists(spark, f"{output}/{name}/_SUCCESS"):
-            with scratch_scope(spark):
-                write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        target = f"{output}/{name}"
+        run_stage(spark, partial(stage, spark, docs, sf_dir), source, target, settings[name])
+        source, docs = target, spark.read.parquet(target)
     return docs
 
 
@@ -99,4 +124,6 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
     parser.add_argument("output", help="folder for the result of each stage")
     args = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("widelogit").setLevel(logging.INFO)
     run(build_session("corpus pipeline"), args.data_dir, args.output)
