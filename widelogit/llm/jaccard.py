@@ -28,6 +28,7 @@ from widelogit.llm.expressions import text_or_empty
 from widelogit.llm.prefix_tree import Tile
 from widelogit.llm.rows import doc_id
 from widelogit.llm.shingles import in_global_order, shingle_sets
+from widelogit.plans.layout import union_all
 from widelogit.plans.lookup import frequency_cutoff, join_side, lookup
 from widelogit.storage.scratch import ScratchTable, materialize
 
@@ -255,8 +256,8 @@ def _classes(profiles: DataFrame) -> DataFrame:
 def _cells(texts: DataFrame, width: int, threshold: Fraction, order: Broadcast) -> DataFrame:
     """``doc_id``, ``cell`` and how many of the document's prefix shingles are ``shared`` there.
 
-    A common shingle's cell is known from the broadcast. The others are aggregated to find their
-    smallest holder, and the few that have several are looked up, so none gathers its holders.
+    A common shingle's cell is known from the broadcast. The others are aggregated to their least
+    and greatest holder, which are mostly all. Those with more are looked up, so none is gathered.
     """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,9 +277,12 @@ def _cells(texts: DataFrame, width: int, threshold: Fraction, order: Broadcast)
 
     table = ScratchTable(texts.mapInArrow(prefixes, "doc_id long, cell long, shingle long"))
     rare = table.rows.where(F.isnotnull("shingle")).drop("cell")
-    holders = rare.groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.count("*").alias("n"))
-    repeated = materialize(holders.where(F.col("n") > 1).drop("n"))
-    shared = lookup(rare, repeated, key="shingle").unionByName(table.rows.where("shingle IS NULL"))
+    ends = F.min("doc_id").alias("cell"), F.max("doc_id").alias("last")
+    holders = rare.groupBy("shingle").agg(*ends, (F.count("*") == 2).alias("is_pair"))
+    holders = materialize(holders.where(F.col("cell") != F.col("last")))
+    in_pairs = holders.where("is_pair").selectExpr("explode(array(cell, last)) AS doc_id", "cell")
+    in_more = lookup(rare, holders.where("NOT is_pair").select("shingle", "cell"), key="shingle")
+    shared = union_all([in_pairs, in_more, table.rows.where(F.isnull("shingle"))])
     cells = materialize(shared.groupBy("doc_id", "cell").agg(F.count("*").alias("shared")))
     table.drop()
     return cells
