@@ -36,13 +36,13 @@ def minimal_tuples(text, k, tuple_size, places, token_pattern):
     parts = (run if token_pattern else [run.encode("utf-32-be")] for run in runs)
     kmers, seen, ranks = [chained_hash(*own) >> 32 for own in parts], Counter(), []
     for kmer in kmers:
-        ranks.append(upper_half(kmer, seen[kmer]))
+        ranks.append(upper_half(kmer, seen[kmer]) if seen[kmer] else kmer)
         seen[kmer] += 1
     origins = [2**32 * place // places - 2**31 for place in range(places + 1)]
     for place, (low, high) in enumerate(pairwise(origins)):
         keys = [(0, rank) if low <= rank < high else (1, upper_half(rank, place)) for rank in ranks]
         chosen = heapq.nsmallest(tuple_size, range(len(kmers)), keys.__getitem__)
-        yield [kmers[at] % 2**32 for at in sorted(chosen)]
+        yield [ranks[at] % 2**32 for at in sorted(chosen)]
 
 
 def likenesses(spark, pairs, **settings):

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from widelogit.llm.expressions import bind, lower_bound, search_strides
 from widelogit.llm.rows import doc_id
 
-# A sortable entry is one long: a hash in the upper half, an index in the lower.
-INDEX_MASK = (1 << 32) - 1
-HASH_MASK = ~INDEX_MASK
+# A sortable entry is one long: a hash in the upper half, a position in the text in the lower.
+POSITION_MASK = (1 << 32) - 1
+HASH_MASK = ~POSITION_MASK
 # Up to this many earlier occurrences of a k-mer are found by looking back, and more by bisection.
 _FEW_REPEATS = 4
+_BY_KMER, _RANKED = "_signature_by_kmer", "_signature_ranked"
 
 
 def fingerprint_documents(documents: DataFrame, **settings) -> DataFrame:
@@ -50,16 +51,14 @@ def with_signature(
         raise ValueError("k, tuple_size and places must be positive")
     text = F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
     # Spark sorts an array of longs in generated code only at the top of a projection.
-    by_kmer = F.sort_array(_kmers(text, k, token_pattern)).alias("by_kmer")
-    ranked = F.sort_array(_searchable(F.col("by_kmer"), _numbered)).alias("ranked")
+    by_kmer = F.sort_array(_kmers(text, k, token_pattern))
+    ranked = F.sort_array(_searchable(F.col(_BY_KMER), _numbered))
 
     def signature(ranked: Column, strides: Column) -> Column:
-        tuples = _minimal_tuples(ranked, strides, tuple_size, places)
-        return bind(F.col("by_kmer"), lambda kmers: F.transform(tuples, lambda t: _hash(t, kmers)))
+        return F.transform(_minimal_tuples(ranked, strides, tuple_size, places), _tuple_hash)
 
-    signed = F.col("own").withField(name, _searchable(F.col("ranked"), signature)).alias("own")
-    staged = rows.select(F.struct("*").alias("own"), by_kmer).select("*", ranked)
-    return staged.select(signed).select("own.*")
+    staged = rows.withColumn(_BY_KMER, by_kmer).withColumn(_RANKED, ranked)
+    return staged.withColumn(name, _searchable(F.col(_RANKED), signature)).drop(_BY_KMER, _RANKED)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -70,12 +69,16 @@ def likeness(left: Column, right: Column) -> Column:
 
 def as_hex(signature: Column) -> Column:
     """A signature as text, with eight hexadecimal digits per place."""
-    digits = F.transform(signature, lambda x: F.lpad(F.hex(x.bitwiseAND(INDEX_MASK)), 8, "0"))
+    digits = F.transform(signature, lambda x: F.lpad(F.hex(x.bitwiseAND(POSITION_MASK)), 8, "0"))
     return F.lower(F.array_join(digits, ""))
 
 
-def _entry(hashed: Column, index: Column) -> Column:
-    return hashed.bitwiseAND(HASH_MASK).bitwiseOR(index)
+def _entry(hashed: Column, position: Column) -> Column:
+    return hashed.bitwiseAND(HASH_MASK).bitwiseOR(position)
+
+
+def _rehashed(entry: Column, number: Column) -> Column:
+    return _entry(F.xxhash64(_entry(entry, number)), entry.bitwiseAND(POSITION_MASK))
 
 
 def _searchable(entries: Column, body: Callable[[Column, Column], Column]) -> Column:
@@ -104,14 +107,19 @@ def _kmers(text: Column, k: int, token_pattern: str | None) -> Column:
 
 
 def _numbered(by_kmer: Column, strides: Column) -> Column:
-    """For each entry, its index and the hash of its k-mer and of how often that came before."""
+    """The entries, in which a repeated k-mer is hashed anew with how often it came before."""
 
     def numbered(entry: Column, index: Column) -> Column:
         kmer = entry.bitwiseAND(HASH_MASK)
+
+        def has_earlier(count: int) -> Column:
+            return F.get(by_kmer, index - count) >= kmer
+
         earlier = index - lower_bound(by_kmer, kmer, strides)
-        for count in reversed(range(_FEW_REPEATS)):
-            earlier = F.when(F.get(by_kmer, index - (count + 1)) >= kmer, earlier).otherwise(count)
-        return _entry(F.xxhash64(kmer.bitwiseOR(earlier)), index)
+        for count in range(_FEW_REPEATS, 0, -1):
+            earlier = F.when(has_earlier(count + 1), earlier).otherwise(count)
+        # This runs for every k-mer, and Spark interprets ``if`` faster than ``when``.
+        return F.call_function("if", has_earlier(1), _rehashed(entry, earlier), entry)
 
     return F.transform(by_kmer, numbered)
 
@@ -122,12 +130,9 @@ def _minimal_tuples(ranked: Column, strides: Column, size: int, places: int) ->
     firsts = F.transform(F.lit(origins), lambda origin: lower_bound(ranked, origin, strides))
 
     def minimal(place: Column, first: Column, end: Column) -> Column:
-        def rehashed(entry: Column) -> Column:
-            return _entry(F.xxhash64(_entry(entry, place)), entry.bitwiseAND(INDEX_MASK))
-
         others = F.concat(F.slice(ranked, 1, first), F.slice(ranked, end + 1, F.size(ranked)))
-        own = F.slice(ranked, first + 1, end - first)
-        filled = F.slice(F.concat(own, F.sort_array(F.transform(others, rehashed))), 1, size)
+        others = F.sort_array(F.transform(others, lambda entry: _rehashed(entry, place)))
+        filled = F.slice(F.concat(F.slice(ranked, first + 1, end - first), others), 1, size)
         enough = F.array(*(ranked[first + offset] for offset in range(size)))
         return F.when(end - first >= size, enough).otherwise(filled)
 
@@ -140,8 +145,7 @@ def _minimal_tuples(ranked: Column, strides: Column, size: int, places: int) ->
     )
 
 
-def _hash(chosen: Column, by_kmer: Column) -> Column:
-    """Hash the k-mers of some ranked entries in the order of the text."""
-    kmers = F.transform(chosen, lambda entry: by_kmer[entry.bitwiseAND(INDEX_MASK).cast("int")])
-    swapped = F.transform(kmers, lambda e: _entry(F.shiftleft(e, 32), F.shiftrightunsigned(e, 32)))
-    return F.hash(F.transform(F.sort_array(swapped), lambda entry: entry.bitwiseAND(INDEX_MASK)))
+def _tuple_hash(chosen: Column) -> Column:
+    """Hash the numbered k-mers of some entries in the order of the text."""
+    swapped = F.transform(chosen, lambda e: _entry(F.shiftleft(e, 32), F.shiftrightunsigned(e, 32)))
+    return F.hash(F.transform(F.sort_array(swapped), lambda entry: entry.bitwiseAND(POSITION_MASK)))
