@@ -30,7 +30,7 @@ def upper_half(kmer, number):
 
 
 def minimal_tuples(text, k, tuple_size, places, token_pattern):
-    """For each place, the minimal occurrence-numbered k-mers in the order of the text."""
+    """Each place's hashes of its minimal occurrence-numbered k-mers, in the order of the text."""
     tokens = (text or "").encode().split() if token_pattern else text or ""
     runs = (tokens[at : at + k] for at in range(max(len(tokens) - k + 1, 1)))
     parts = (run if token_pattern else [run.encode("utf-32-be")] for run in runs)
@@ -42,7 +42,7 @@ def minimal_tuples(text, k, tuple_size, places, token_pattern):
     for place, (low, high) in enumerate(pairwise(origins)):
         keys = [(0, rank) if low <= rank < high else (1, upper_half(rank, place)) for rank in ranks]
         chosen = heapq.nsmallest(tuple_size, range(len(kmers)), keys.__getitem__)
-        yield [ranks[at] % 2**32 for at in sorted(chosen)]
+        yield [keys[at][1] % 2**32 for at in sorted(chosen)]
 
 
 def likenesses(spark, pairs, **settings):
