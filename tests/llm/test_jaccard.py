@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents_frame, edited, prose
+from widelogit.llm import crowds
 from widelogit.llm.arrays import offsets_of
 from widelogit.llm.components import connected_components
 from widelogit.llm.jaccard import JaccardJoin, drop_near_duplicates
@@ -101,7 +102,23 @@ def templated_pages(count):
         yield " ".join(f"{words} v{slot}x{chance.randrange(8)}" for slot, words in enumerate(fixed))
 
 
-def test_templated_pages_are_split_into_subtrees_without_losing_a_link(spark, monkeypatch):
+def refuse_pools(monkeypatch):
+    """Let the first choice, between pools and their cells, fall on the cells."""
+    worth_splitting = crowds._worth_splitting
+
+    def refused(cells, subtrees):
+        monkeypatch.setattr(crowds, "_worth_splitting", worth_splitting)
+        return worth_splitting(cells.limit(0), subtrees)
+
+    monkeypatch.setattr(crowds, "_worth_splitting", refused)
+
+
+@pytest.mark.parametrize(("pooled", "rows_per_page"), [(True, 6), (False, 20)])
+def test_templated_pages_are_split_into_subtrees_without_losing_a_link(
+    spark, monkeypatch, pooled, rows_per_page
+):
+    if not pooled:
+        refuse_pools(monkeypatch)
     pages = list(templated_pages(1500))
     pages += [re.sub(f"v{n % 12}x.", f"v{n % 12}x{n % 8}", pages[n]) for n in range(60)]
     crossed, tile_rows = JaccardJoin._crossed, []
@@ -116,7 +133,7 @@ def test_templated_pages_are_split_into_subtrees_without_losing_a_link(spark, mo
     least = least_reachable(sets, all_links(sets, 0.8 - 1e-9))
     assert_rows(found.drop("n_shingles"), least.items())
     # Crossing the blocks of whole cells takes about 90 rows per page.
-    assert tile_rows[0] < 20 * len(pages)
+    assert tile_rows[0] < rows_per_page * len(pages)
 
 
 def test_an_empty_table_has_no_components(spark):

@@ -9,8 +9,9 @@ cell, bundles go from rare to common. A set follows each of its bundles that it
 having missed too many shingles for any partner, and two similar sets both follow their first common
 one. Bundles that most of the cell has would split nothing, so they all share one last branch.
 
-A cell is split, level by level, only while that clearly lowers the number of shingles to be moved.
-No link is lost either way.
+The pages of one template are in several crowded cells each, so cells that share sets are first
+united in a *pool*, which is split once for all of them. Then cells are split level by level. Either
+step is taken only where it clearly lowers the number of shingles to be moved, and loses no link.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widelogit.llm.arrays import unpack
+from widelogit.llm.components import connected_components
 from widelogit.plans.layout import union_all
 from widelogit.plans.lookup import join_side, lookup
 from widelogit.storage.scratch import ScratchTable, materialize
@@ -69,15 +71,16 @@ def split_crowds(
             finished.append(members)
             break
         crowded = members.where(is_crowded)
-        held = _bundled(crowded, sets) if ranked is None else _remaining(crowded, ranked)
-        ranked = materialize(_ranked(materialize(held)))
+        if ranked is None:
+            finished.append(members.where(~is_crowded))
+            members, ranked = _regrouped(_pooled(crowded), sets, threshold, size)
+            cells = _rated(members, size)
+            continue
+        ranked = materialize(_ranked(materialize(_remaining(crowded, ranked))))
         branches = _branches(ranked, threshold)
         subtrees = materialize(_rated(branches, size))
 
-        costs = subtrees.groupBy(F.col("parent").alias("cell")).agg(F.sum("cost").alias("after"))
-        gains = F.zeroifnull("after") < WORTHWHILE * F.col("cost")
-        split = cells.rows.where(is_crowded).join(costs, "cell", "left").where(gains)
-        split = materialize(split.select("cell", F.lit(True).alias("is_split")))
+        split = _worth_splitting(cells.rows.where(is_crowded), subtrees)
         bound = {"max_table_rows": cells.measured.crowded}
         marked = lookup(members, split, "left", key="cell", **bound)
         finished.append(marked.where(F.isnull("is_split")))
@@ -89,6 +92,45 @@ def split_crowds(
     return union_all(level.select(columns) for level in finished) if finished else None
 
 
+def _pooled(members: DataFrame) -> DataFrame:
+    """The members with their pool as ``parent``: the least cell that common sets lead to."""
+    first = F.min("cell").over(Window.partitionBy("class_id")).alias("first")
+    pools = connected_components(members.select("cell", first).distinct())
+    members = lookup(members, pools.toDF("cell", "pool"), "left", key="cell")
+    pool = F.coalesce("pool", "cell").alias("parent")
+    return materialize(members.select(pool, "cell", *_MEMBER, "missed"))
+
+
+def _regrouped(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, size: BlockSize
+) -> tuple[DataFrame, DataFrame]:
+    """The members of each pool's subtrees, or else of its cells, and the pools' ranked bundles."""
+    united = materialize(members.withColumn("cell", F.col("parent")).distinct())
+    united = lookup(united, materialize(_rated(united, size).drop("parent", "cost")), key="cell")
+    ranked = materialize(_ranked(materialize(_bundled(united, sets))))
+    branches = _branches(ranked, threshold)
+    split = _worth_splitting(_total_costs(_rated(members, size)), _rated(branches, size))
+    split = split.withColumnRenamed("cell", "parent")
+
+    # A set that stays in its cells has followed no bundle, so all of them still lie ahead.
+    at_root = ranked.where(F.isnull("bundle")).selectExpr("class_id", "n", "set_key", "0 AS rank")
+    unsplit = lookup(members, split, "left", key="parent").where(F.isnull("is_split"))
+    chosen = [lookup(branches, split, key="parent"), unsplit.join(at_root, ["class_id", "n"])]
+    return materialize(union_all(chosen).drop("is_split")), ranked
+
+
+def _worth_splitting(cells: DataFrame, subtrees: DataFrame) -> DataFrame:
+    """Each ``cell`` that costs clearly more than all its subtrees, marked ``is_split``."""
+    after = _total_costs(subtrees).withColumnRenamed("cost", "after")
+    gains = F.zeroifnull("after") < WORTHWHILE * F.col("cost")
+    split = cells.join(after, "cell", "left").where(gains)
+    return materialize(split.select("cell", F.lit(True).alias("is_split")))
+
+
+def _total_costs(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(F.col("parent").alias("cell")).agg(F.sum("cost").alias("cost"))
+
+
 def _rated(members: DataFrame, size: BlockSize) -> DataFrame:
     """The cells that have strays, each with the ``cost``, in shingles moved, of crossing them."""
     components = members.groupBy("parent", "cell", "component_id").agg(
