@@ -8,7 +8,7 @@ from tests.frames import lose_executor_data
 from tests.llm.corpus import ODD_TEXTS, documents_frame, prose, runs_python
 from tests.llm.plain_merkle import folded, leaf_of, manifest_of, sha256
 from widelogit.llm import merkle
-from widelogit.llm.merkle import build_manifest, fold_proof, proof_digest, verify
+from widelogit.llm.merkle import build_manifest, differences, fold_proof, proof_digest, verify
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -69,3 +69,26 @@ def test_changed_and_missing_documents_and_damaged_proofs_fail(spark):
             intact = folded(leaf, proof[::-1]) if number == 3 else root
             expected.append((number, "intact", intact, number != 3))
     assert_rows(found.select("doc_id", "status", "folded_root", "verified"), expected)
+
+
+def test_added_rows_and_lost_copies_are_found_although_all_proofs_hold(spark):
+    once, twice, changed = (1, "a", "aa", 1, "x"), (None,) * 5, (2, "b", "aa", 1, "y")
+    rows = [once, twice, twice, changed]
+    manifest = build_manifest(documents_frame(spark, rows, SCHEMA))
+
+    def frame(presented):
+        clashing = {"leaf": F.lit("own"), "listed": F.lit(7), "is_listed": F.lit(True)}
+        return documents_frame(spark, presented, SCHEMA).withColumns(clashing)
+
+    def assert_differences(presented, counts):
+        expected = [(row[0], leaf_of(row), *count) for row, count in counts.items()]
+        assert_rows(differences(frame(presented), manifest), expected)
+
+    # The tampering is made up for the test.
+    added, edited = (9, "a", "aa", 5, "added"), (2, "b", "aa", 1, "z")
+    padded = [once, once, twice, changed, added]
+    assert verify(frame(padded), manifest).where("NOT verified").isEmpty()
+    assert_differences(padded, {once: (1, 2), twice: (2, 1), added: (0, 1)})
+    assert_differences([*rows[:3], edited], {changed: (1, 0), edited: (0, 1)})
+    assert_differences([], {once: (1, 0), twice: (2, 0), changed: (1, 0)})
+    assert_differences(rows[::-1], {})

@@ -107,7 +107,7 @@ def verify(documents: DataFrame, manifest: DataFrame, fields: Sequence[str] = FI
     The document is hashed anew and folded with the row's proof, and is verified if that gives the
     root. So a damaged proof fails too. A row's document is the one with its leaf, or else the
     unlisted one with its id, of several the one with the least leaf. Without either it is missing
-    and has no folded root.
+    and has no folded root. Proofs show only inclusion; ``differences`` also finds added rows.
     """
     presented = documents.select(doc_id(), leaf_digest(fields).alias("leaf"))
     listed = manifest.select("doc_id", "leaf", F.lit(True).alias("listed"))
@@ -130,6 +130,22 @@ def verify(documents: DataFrame, manifest: DataFrame, fields: Sequence[str] = FI
     )
 
 
+def differences(
+    documents: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """Each ``doc_id`` and ``leaf`` that is not ``present`` as many times as it is ``listed``.
+
+    This finds what no proof can: rows that were added, and copies that were gained or lost. A
+    changed document gives two rows, for its old and its new leaf. The result is empty exactly if
+    the documents are those of the manifest, in any order; either may be empty, and ids may be null.
+    """
+    present = documents.select(doc_id(), leaf_digest(fields).alias("leaf"))
+    listed = manifest.select("doc_id", "leaf", F.lit(True).alias("is_listed"))
+    both, is_listed = [present.withColumn("is_listed", F.lit(False)), listed], F.col("is_listed")
+    counts = F.count_if(is_listed).alias("listed"), F.count_if(~is_listed).alias("present")
+    return union_all(both).groupBy("doc_id", "leaf").agg(*counts).where("listed <> present")
+
+
 def _tree(source: Column, is_top: bool) -> Column:
     """A tree's name. Unlike a bare source, a struct matches itself in a join if it holds a null."""
     fields = F.lit(is_top).alias("is_top"), source.cast("string").alias("source")
