@@ -13,11 +13,13 @@ from tests.llm.corpus import ODD_TEXTS, documents_frame, prose
 from tests.llm.plain_repair import cheapest_repair, report_of
 from widelogit.llm.auction import Arc, Auction, shortcut
 from widelogit.llm.conversations import ConversationRepair
-from widelogit.llm.edit_lattice import CLOSING, END, START, Costs, layers_by_kind
+from widelogit.llm.edit_lattice import CLOSING, END, START, Costs, layers_by_kind, summary_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 ARCS = st.lists(st.builds(Arc, st.integers(0, 2), st.integers(0, 4), st.none()), max_size=3)
 LATTICES = st.lists(st.lists(ARCS, min_size=3, max_size=3), min_size=1, max_size=5)
+KINDS = st.tuples(st.sampled_from("suua?"), st.sampled_from("+++~-"))
+COSTS = st.builds(Costs, st.integers(0, 4), st.integers(0, 9), st.integers(1, 4), st.integers(0, 4))
 
 
 def all_routes(layers, state):
@@ -43,11 +45,7 @@ def test_the_auction_takes_the_first_cheapest_route_at_feasible_prices(layers, g
 
 
 @settings(max_examples=300, deadline=None)
-@given(
-    st.lists(st.tuples(st.sampled_from("suua?"), st.sampled_from("+++~-")), min_size=1),
-    st.builds(Costs, st.integers(0, 4), st.integers(0, 9), st.integers(1, 4), st.integers(0, 4)),
-    st.integers(0, 100),
-)
+@given(st.lists(KINDS, min_size=1), COSTS, st.integers(0, 100))
 def test_the_lattice_gives_the_best_repair_also_in_two_halves(kinds, costs, cut):
     faults = [{"+": None, "~": "truncated", "-": "blank"}[fault] for _, fault in kinds]
     by_kind = layers_by_kind(costs)
@@ -62,6 +60,14 @@ def test_the_lattice_gives_the_best_repair_also_in_two_halves(kinds, costs, cut)
     assert (halves.cost, halves.arcs[0].target) == (route.cost, route.arcs[cut - 1].target)
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(KINDS, min_size=1, max_size=24), st.integers(1, 3), COSTS, st.booleans())
+def test_a_summary_by_halves_equals_one_of_all_rows_at_once(kinds, repeats, costs, closes):
+    kinds = [*map("".join, kinds * repeats), *[CLOSING] * closes]
+    at_once = shortcut([layers_by_kind(costs)[kind] for kind in kinds])
+    assert summary_of("".join(kinds), costs) == at_once
+
+
 def jumbled_conversations():
     chance = random.Random(0)
     roles = [*["user", "assistant"] * 5, "system", "agent", "User", "tool", "", None]
@@ -115,6 +121,12 @@ def test_a_repaired_row_says_where_it_came_from(spark):
     )
 
 
+@pytest.mark.parametrize("costs", [Costs(insert=0), Costs(delete=-1)])
+def test_costs_without_a_cheapest_repair_are_refused(spark, costs):
+    with pytest.raises(ValueError, match="costs must not be negative"):
+        ConversationRepair(documents_frame(spark, [], SCHEMA), costs)
+
+
 def test_an_empty_table(spark):
     repair = ConversationRepair(documents_frame(spark, [], SCHEMA))
     assert_rows(repair.report(), [])

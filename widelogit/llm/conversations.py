@@ -62,7 +62,7 @@ class ConversationRepair:
     def __init__(self, turns: DataFrame, costs: Costs = Costs(), piece_rows: int = 64):
         if piece_rows < 2:
             raise ValueError("a piece must have room for two rows")
-        self._layers = lattice.layers_by_kind(costs)
+        self._costs = costs.checked()
         self._piece_rows = piece_rows
         rows = turns.select(
             # Unlike a bare id, a struct matches itself in a join if it holds a null.
@@ -135,8 +135,8 @@ class ConversationRepair:
 
     def _borders(self, pieces: DataFrame) -> DataFrame:
         """The states ``origin`` and ``goal`` between which the best route crosses each piece."""
-        of_kinds = functools.partial(_layers_of, self._layers)
-        layer = _per_row(lambda kinds: _stored(shortcut(of_kinds(kinds))), _LAYER)("kinds")
+        costs = self._costs
+        layer = _per_row(lambda kinds: _stored(lattice.summary_of(kinds, costs)), _LAYER)("kinds")
         level = pieces.select(*_PIECE, layer.alias("layer"))
         levels, count, fan_in = [], self._most_pieces, self._piece_rows
         while count > 1:
@@ -156,10 +156,10 @@ class ConversationRepair:
 
     def _plan(self) -> Column:
         """A piece's ``cost`` and ``steps``: its edits, each with the ``place`` of its row."""
-        layers = self._layers
+        costs = self._costs
 
         def plan(kinds: str, origin: int, goal: int) -> tuple[int, list[tuple]]:
-            route = Auction(_layers_of(layers, kinds), goal).route(origin)
+            route = Auction(lattice.layers_of(kinds, costs), goal).route(origin)
             return route.cost, [
                 (*step, None if step.edit == INSERT else place)
                 for place, arc in enumerate(route.arcs)
@@ -287,10 +287,6 @@ def _per_row(function: Callable, result: str, remember: bool = False) -> Callabl
     return apply
 
 
-def _layers_of(by_kind: dict[str, Layer], kinds: str) -> list[Layer]:
-    return [by_kind[kinds[at : at + 2]] for at in range(0, len(kinds), 2)]
-
-
 def _stored(layer: Layer) -> list[list[tuple]]:
     return [[(arc.target, arc.cost) for arc in arcs] for arcs in layer]
 

@@ -5,10 +5,11 @@ far that pattern has come, and each row is a layer whose arcs are the ways to de
 solver sees of a row only its *kind*: two characters, for its role and its fault.
 """
 
+import functools
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from widelogit.llm.auction import Arc, Layer
+from widelogit.llm.auction import Arc, Layer, shortcut
 
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT, END = STATES = range(5)
 
@@ -21,6 +22,9 @@ CLOSING = "$$"
 
 KEEP, REROLE, DELETE, INSERT = "K", "R", "D", "I"
 
+# How many summaries, of about 2 KB each, a worker remembers.
+REMEMBERED_SUMMARIES = 4096
+
 
 class Costs(NamedTuple):
     """What each edit costs, and what a truncated row adds if it stays. Keeping is free."""
@@ -30,6 +34,12 @@ class Costs(NamedTuple):
     insert: int = 2
     truncated: int = 1
 
+    def checked(self) -> Self:
+        """These costs, unless no cheapest repair could be found under them."""
+        if min(self) < 0 or self.insert == 0:
+            raise ValueError("costs must not be negative, and an insertion must cost something")
+        return self
+
 
 class Edit(NamedTuple):
     """An edit's initial, and the ``role`` that it gives if it gives one."""
@@ -38,10 +48,9 @@ class Edit(NamedTuple):
     role: str | None = None
 
 
+@functools.cache
 def layers_by_kind(costs: Costs) -> dict[str, Layer]:
     """The layer of every kind of row. Arcs are labelled with their edits and sorted by them."""
-    if min(costs) < 0 or costs.insert == 0:
-        raise ValueError("costs must not be negative, and an insertion must cost something")
     kinds = [role + fault for role in INITIALS + OTHER for fault in (SOUND, CUT_SHORT, UNUSABLE)]
 
     def arcs(state: int, kind: str) -> Iterator[Arc]:
@@ -58,6 +67,25 @@ def layers_by_kind(costs: Costs) -> dict[str, Layer]:
     }
 
 
+def layers_of(kinds: str, costs: Costs) -> list[Layer]:
+    """The layers of consecutive rows, from their joined kinds."""
+    by_kind = layers_by_kind(costs)
+    return [by_kind[kinds[at : at + 2]] for at in range(0, len(kinds), 2)]
+
+
+@functools.lru_cache(REMEMBERED_SUMMARIES)
+def summary_of(kinds: str, costs: Costs) -> Layer:
+    """The ``shortcut`` through consecutive rows, built from those of their two halves.
+
+    An auction walks its path again whenever a price rises, so its work grows with the square of
+    the number of layers. Halving makes that linear, and the short runs recur in every conversation.
+    """
+    middle = len(kinds) // 4 * 2
+    if not middle:
+        return shortcut(layers_of(kinds, costs))
+    return shortcut([summary_of(kinds[:middle], costs), summary_of(kinds[middle:], costs)])
+
+
 def _due(state: int) -> tuple[str, int]:
     """The role whose turn it is, and the state after it."""
     return ("assistant", AFTER_ASSISTANT) if state == AFTER_USER else ("user", AFTER_USER)
