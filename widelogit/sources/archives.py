@@ -201,15 +201,17 @@ def _extended(frame: DataFrame, fields: pa.Schema) -> StructType:
 def _inspect(archive: dict) -> dict:
     if archive["packing"] is None:
         return {"fault": UNKNOWN_DATASET}
+    findings = {"files": 0, "text_bytes": 0}
     try:
         with _open(archive) as source:
             if not source.peek(1):
                 return {"fault": MISSING}
-            members = unpacking.members(source, archive["packing"])
-            sizes = [unpacking.byte_count(content) for _, content in members]
+            for _, content in unpacking.members(source, archive["packing"]):
+                findings["files"] += 1
+                findings["text_bytes"] += unpacking.byte_count(content)
     except unpacking.DAMAGE:
         return {"fault": DAMAGED}
-    return {"files": len(sizes), "text_bytes": sum(sizes)}
+    return findings
 
 
 def _pieces(archive: dict) -> Iterator[dict]:

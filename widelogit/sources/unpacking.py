@@ -26,7 +26,11 @@ def members(source: BinaryIO, packing: str) -> Iterator[tuple[str | None, Binary
         with tarfile.open(
             fileobj=unzipped, mode="r|", tarinfo=_CheckedHeader, encoding="utf-8", errors="replace"
         ) as tar:
-            yield from ((item.name, tar.extractfile(item)) for item in tar if item.isfile())
+            for item in iter(tar.next, None):
+                # Even as a stream, a tar file would keep the header of every member it has passed.
+                tar.members.clear()
+                if item.isfile():
+                    yield item.name, tar.extractfile(item)
     else:
         raise ValueError(f"unknown packing {packing!r}")
     byte_count(unzipped)
@@ -41,13 +45,17 @@ def line_batches(content: BinaryIO) -> Iterator[list[str]]:
     """Yield the lines of UTF-8 text, some at a time; LF, CRLF and CR each end a line."""
     utf8 = codecs.getincrementaldecoder("utf-8")(errors="replace")
     decoder = io.IncrementalNewlineDecoder(utf8, translate=True)
-    unfinished, at_end = "", False
+    # A line that spans chunks is joined only once it ends, so that each part is copied once.
+    unfinished, at_end = [], False
     while not at_end:
         chunk = content.read(CHUNK_BYTES)
         at_end = not chunk
-        *lines, unfinished = (unfinished + decoder.decode(chunk, at_end)).split("\n")
-        if at_end and unfinished:
-            lines.append(unfinished)
+        *lines, rest = decoder.decode(chunk, at_end).split("\n")
+        if lines:
+            lines[0], unfinished = "".join([*unfinished, lines[0]]), []
+        unfinished.append(rest)
+        if at_end and any(unfinished):
+            lines.append("".join(unfinished))
         if lines:
             yield lines
 
