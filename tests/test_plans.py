@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
-from tests.frames import executed_nodes
+from tests.frames import executed_nodes, samples_frame
 from widelogit.functions.parameters import parameter
 from widelogit.plans.layout import small_table
 from widelogit.plans.lookup import BROADCAST_BUDGET_SETTING, frequency_cutoff, lookup, skew_join
@@ -14,7 +14,7 @@ from widelogit.queries import evaluation, scoring
 from widelogit.queries.inputs import training_samples
 from widelogit.training.descent import Descent, Learner
 from widelogit.training.fitting import train
-from widelogit.training.matrix import SampleMatrix
+from widelogit.training.matrix import SampleMatrix, matrix_size
 
 
 @pytest.fixture
@@ -103,6 +103,16 @@ def test_all_models_share_one_scan_of_the_samples(spark, data_dir):
     assert not any("Cartesian" in node or "NestedLoop" in node for node in nodes)
 
 
+def test_sizing_a_matrix_counts_every_entry_but_reads_no_ids(spark, data_dir):
+    odd = [(1, None), (0, []), (1, [None, (None, 1.0), (2, None), (2, 0.0)])]
+    assert_rows(matrix_size(samples_frame(spark, odd)), [(3, 4)])
+    assert_rows(matrix_size(samples_frame(spark, [])), [(0, 0)])
+
+    plan = matrix_size(training_samples(spark, data_dir))._jdf.queryExecution().sparkPlan()
+    read = plan.collectLeaves().head().requiredSchema().catalogString()
+    assert read == "struct<label:int,features:array<struct<value:double>>>"
+
+
 def test_a_training_pass_shuffles_only_by_feature(spark, data_dir):
     nodes = pass_nodes(spark, data_dir)
     assert [shuffle_key(node) for node in nodes if is_shuffle(node)] == ["feature_id"] * 2

@@ -18,6 +18,15 @@ MIN_PARTITION_ENTRIES = 25_000
 MAX_PARTITION_ENTRIES = 8_000_000
 
 
+def matrix_size(samples: DataFrame) -> DataFrame:
+    """One row with the numbers of ``samples`` and of stored ``entries``, usable or not.
+
+    Entries are counted by their values, which compress far better than the ids that stay unread.
+    """
+    entries = sum_or_zero(F.array_size("features.value"))
+    return samples.agg(F.count("*").alias("samples"), entries.alias("entries"))
+
+
 class SampleMatrix:
     """A cached sparse matrix, partitioned by sample, whose rows never move again.
 
@@ -50,8 +59,7 @@ class SampleMatrix:
         self.keys = [*group, "feature_id"]
         self._identity = list(identity)
 
-        sizes = samples.agg(F.count("*"), sum_or_zero(F.array_size("features"))).first()
-        self.sample_count, self.entry_count = sizes
+        self.sample_count, self.entry_count = matrix_size(samples).first()
         self._partitions = self._partition_count(self.sample_count + self.entry_count)
         placed = compact(samples).repartition(self._partitions, *identity)
         if cluster_by:
