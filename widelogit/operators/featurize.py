@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from widelogit.functions.values import entry
+from widelogit.functions.values import entry, sum_or_zero
 from widelogit.operators.samples import pack_vectors
+from widelogit.plans.layout import task_count
 
 WORD = "[A-Za-z]+"
 HASHED_FEATURES = 1 << 20
+# Counting the words of each text takes many times the memory of the text itself.
+TASK_TEXT_BYTES = 8 << 20
 
 
 def hashed_words(texts: DataFrame, width: int = HASHED_FEATURES) -> DataFrame:
@@ -19,8 +22,10 @@ def hashed_words(texts: DataFrame, width: int = HASHED_FEATURES) -> DataFrame:
     kept = [name for name in texts.columns if name != "text"]
     word = F.explode_outer(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("word")
     digest = F.conv(F.substring(F.md5(F.lower("word")), 1, 15), 16, 10).cast("bigint")
+    text_bytes = texts.agg(sum_or_zero(F.octet_length("text"))).first()[0]
+    tasks = task_count(texts.sparkSession, text_bytes, TASK_TEXT_BYTES)
     # One shuffle of the texts serves both aggregations.
-    words = texts.repartition("sample_id").select(*kept, word)
+    words = texts.repartition(tasks, "sample_id").select(*kept, word)
     counts = words.groupBy(*kept, (digest % width).alias("feature_id")).count()
     return pack_vectors(counts.withColumn("value", F.log10(1 + F.col("count"))), *kept)
 

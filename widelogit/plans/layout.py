@@ -19,9 +19,9 @@ TASK_BYTES = 128 << 20
 MAX_CONCURRENT_JOBS = 8
 
 
-def task_count(spark: SparkSession, input_bytes: int) -> int:
-    """How many tasks that much input deserves: at least one per core."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / TASK_BYTES))
+def task_count(spark: SparkSession, amount: int, per_task: int = TASK_BYTES) -> int:
+    """How many tasks that much input, by default in bytes, deserves: at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
