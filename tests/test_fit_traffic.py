@@ -20,3 +20,10 @@ def test_the_sparse_fit_broadcasts_no_weights(spark, broadcasts_fail):
     fit = minimize(samples_frame(spark, SAMPLES), Penalty(l1=2.0), tolerance=0.02)
     minimum = 2 * (30 * np.log(30 / 28) + 2 * np.log(14))
     assert minimum <= min(row.objective for row in fit.curve.collect()) <= 1.02 * minimum
+
+
+def test_the_ridge_fit_broadcasts_no_weights(spark, broadcasts_fail):
+    fit = minimize(samples_frame(spark, SAMPLES), Penalty(l2_per_entry=0.01), tolerance=0.01)
+    weights = np.linspace(0, 10, 100_001)
+    minimum = 60 * np.min(np.logaddexp(0, -weights) + 0.005 * weights**2)
+    assert min(row.objective for row in fit.curve.collect()) == pytest.approx(minimum, rel=0.01)
