@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widelogit.defaults import INITIAL_WEIGHT, REGULARIZATION, STEP_DECAY
-from widelogit.plans.layout import small_table
+from widelogit.functions.values import sum_or_zero
+from widelogit.plans.layout import small_table, task_count
 from widelogit.plans.lookup import lookup
 from widelogit.schemas import CURVE
 from widelogit.storage import files
 from widelogit.storage.scratch import materialize, scratch_folder
 from widelogit.training.descent import Descent, Learner, report_loss, weights_of
 from widelogit.training.matrix import SampleMatrix
+from widelogit.training.small_groups import train_small_groups
 
 TRAINING_COLUMNS = ["sample_id", "label", "features"]
+# A group with at most this many samples and entries in all is trained inside one task.
+SMALL_GROUP_SLOTS = 1_000_000
 
 
 class Fit(NamedTuple):
@@ -91,14 +95,30 @@ def train_groups(
 ) -> DataFrame:
     """The weights of a separate model for every non-null group, after that many updates.
 
-    ``step_size`` is an expression over ``samples``, the size of a group. All groups share each
-    pass, and the rows of a dominant group are spread over all tasks.
+    ``step_size`` is an expression over ``samples``, the size of a group. Small groups are shuffled
+    once and trained where they land. The large ones share each pass, spread over all tasks.
     """
     samples = samples.where(F.isnotnull(group)).select(group, *TRAINING_COLUMNS)
-    with SampleMatrix(samples, group=[group]) as matrix:
-        descent = _group_descent(matrix, _group_sizes(samples, group), Learner(step_size, reg))
+    slots = (F.count("*") + sum_or_zero(F.array_size("features.value"))).alias("slots")
+    sizes = materialize(samples.groupBy(group).agg(F.count("*").alias("samples"), slots))
+    is_small = F.col("slots") <= SMALL_GROUP_SLOTS
+    groups, large_groups, small_slots = sizes.agg(
+        F.count("*"), F.count_if(~is_small), sum_or_zero(F.when(is_small, F.col("slots")))
+    ).first()
+
+    def samples_of(chosen: DataFrame) -> DataFrame:
+        return lookup(samples, chosen, key=group, max_table_rows=groups)
+
+    steps = sizes.where(is_small).select(group, F.lit(step_size).cast("double").alias("step_size"))
+    tasks = task_count(samples.sparkSession, small_slots, SMALL_GROUP_SLOTS)
+    weights = train_small_groups(samples_of(steps), group, updates, reg, tasks)
+    if not large_groups:
+        return weights
+    large = sizes.where(~is_small).drop("slots")
+    with SampleMatrix(samples_of(large.select(group)), group=[group]) as matrix:
+        descent = _group_descent(matrix, large, Learner(step_size, reg))
         descent.advance(updates)
-    return weights_of(descent.state, group)
+    return weights.unionByName(weights_of(descent.state, group))
 
 
 def group_curves(
