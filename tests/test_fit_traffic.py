@@ -4,6 +4,9 @@ import numpy as np
 import pytest
 
 from tests.frames import samples_frame
+from widelogit.jobs.scoring import fit_and_predict
+from widelogit.storage import files
+from widelogit.storage.written import WrittenTable
 from widelogit.training.optimum import Penalty, minimize
 
 SAMPLES = [(1, [(0, 1.0)])] * 30 + [(0, [(1, 1.0)])] * 30
@@ -27,3 +30,20 @@ def test_the_ridge_fit_broadcasts_no_weights(spark, broadcasts_fail):
     weights = np.linspace(0, 10, 100_001)
     minimum = 60 * np.min(np.logaddexp(0, -weights) + 0.005 * weights**2)
     assert min(row.objective for row in fit.curve.collect()) == pytest.approx(minimum, rel=0.01)
+
+
+def test_later_passes_write_no_more_than_the_first(spark, monkeypatch, tmp_path):
+    sizes, write = [], WrittenTable.__init__
+
+    def measured_write(table, frame, path, *args, **options):
+        write(table, frame, path, *args, **options)
+        if options.get("measures"):
+            sizes.append(files.total_bytes(spark, path))
+
+    monkeypatch.setattr(WrittenTable, "__init__", measured_write)
+    values = np.random.default_rng(0).normal(size=(4, 5000)).tolist()
+    samples = samples_frame(spark, [(i % 2, list(enumerate(x))) for i, x in enumerate(values)])
+    predicted = sorted(fit_and_predict(samples, samples, f"{tmp_path}/model").collect())
+    assert [round(row.probability) for row in predicted] == [0, 1, 0, 1]
+    assert len(sizes) > 3
+    assert max(sizes) < 3 * 8 * 5000
