@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from tests.frames import weights_frame
+from widelogit.operators.attribution import contributions
 from widelogit.operators.featurize import hashed_words
 
 
@@ -13,3 +15,10 @@ def test_more_text_is_hashed_by_more_tasks(spark):
     text_bytes = 50_000
     texts = spark.range(2000).selectExpr("id AS sample_id", f"rpad('a b a', {text_bytes}) AS text")
     assert largest_task(hashed_words(texts)) * text_bytes < 12 << 20
+
+
+def test_more_contributions_are_windowed_by_more_tasks(spark):
+    features = "transform(sequence(0L, 99L), i -> struct(i AS feature_id, 1d AS value))"
+    samples = spark.range(30_000).selectExpr("id AS sample_id", f"{features} AS features")
+    weights = weights_frame(spark, dict.fromkeys(range(100), 0.5))
+    assert largest_task(contributions(samples, weights)) < 600_000

@@ -12,11 +12,13 @@ from widelogit.operators.models import finite_weights
 from widelogit.operators.products import sample_sums
 from widelogit.operators.samples import explode_features, sample_columns
 from widelogit.operators.scoring import attach_weights
-from widelogit.plans.layout import small_table
+from widelogit.plans.layout import small_table, task_count
 from widelogit.plans.windows import top_k
 
 # Contributions are ranked at this precision, so that summation order cannot split a tie.
 STRENGTH_DECIMALS = 9
+# A task holds its entries several times over: to merge repeats, and for each window's sort.
+TASK_ENTRIES = 500_000
 
 
 class Pruning(NamedTuple):
@@ -47,8 +49,9 @@ def contributions(samples: DataFrame, weights: DataFrame) -> DataFrame:
     The result is partitioned by sample, so windows over a sample need no further shuffle.
     """
     entries = attach_weights(explode_features(samples), weights.where(F.col("weight") != 0))
+    stored = samples.agg(sum_or_zero(F.array_size("features.value"))).first()[0]
     return (
-        entries.repartition("sample_id")
+        entries.repartition(task_count(samples.sparkSession, stored, TASK_ENTRIES), "sample_id")
         .groupBy(*sample_columns(samples), "feature_id")
         .agg((F.first("weight") * F.sum("value")).alias("contribution"))
     )
