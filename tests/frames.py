@@ -63,3 +63,11 @@ def executed_nodes(frame: DataFrame) -> list[str]:
         else:
             waiting.extend(node.children().apply(i) for i in range(node.children().size()))
     return nodes
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """The bytes that the session's tasks have written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = context.statusStore().executorList(False)
+    return sum(executors.apply(i).totalShuffleWrite() for i in range(executors.size()))
