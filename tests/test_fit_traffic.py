@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
-from tests.frames import samples_frame
+from tests.frames import samples_frame, shuffled_bytes
 from widelogit.jobs.scoring import fit_and_predict
 from widelogit.storage import files
 from widelogit.storage.written import WrittenTable
+from widelogit.training import optimum
+from widelogit.training.bounds import AveragedBound
 from widelogit.training.optimum import Penalty, minimize
 
 SAMPLES = [(1, [(0, 1.0)])] * 30 + [(0, [(1, 1.0)])] * 30
@@ -47,3 +49,42 @@ def test_later_passes_write_no_more_than_the_first(spark, monkeypatch, tmp_path)
     assert [round(row.probability) for row in predicted] == [0, 1, 0, 1]
     assert len(sizes) > 3
     assert max(sizes) < 3 * 8 * 5000
+
+
+def test_a_large_fit_shuffles_less_and_keeps_its_tolerance(spark, monkeypatch):
+    sizes = [9000, 12000, 15000]
+    entries = [[(3 * k + i, 0.01 + 1e-7 * k) for k in range(n)] for i, n in enumerate(sizes)]
+    samples = samples_frame(spark, [(i % 2, vector) for i, vector in enumerate(entries)])
+    # No two samples share a feature, so each has a minimum of its own, along its margin.
+    margins, lengths = np.linspace(0, 20, 200_001), [sum(x * x for _, x in e) for e in entries]
+    minimum = sum(np.min(np.logaddexp(0, -margins) + 0.005 * margins**2 / n) for n in lengths)
+
+    def bytes_of_a_fit():
+        before = shuffled_bytes(spark)
+        fit = minimize(samples, Penalty(l2_per_entry=0.01), tolerance=0.01)
+        weights = dict(fit.weights.drop("entries").collect())
+        found = [sum(weights[feature] * x for feature, x in vector) for vector in entries]
+        loss = np.logaddexp(0, np.array([1, -1, 1]) * found).sum()
+        assert loss + 0.005 * sum(w * w for w in weights.values()) <= 1.01 * minimum
+        return shuffled_bytes(spark) - before
+
+    as_small = bytes_of_a_fit()
+    monkeypatch.setattr(optimum, "LARGE_FIT_ENTRIES", 0)
+    assert bytes_of_a_fit() < 0.7 * as_small
+
+
+def test_a_fit_beyond_single_precision_goes_on_in_double(spark, monkeypatch):
+    monkeypatch.setattr(optimum, "LARGE_FIT_ENTRIES", 0)
+    samples = samples_frame(spark, [(1, [(0, 1e4)])] * 5 + [(0, [(0, 1e4)])] * 2)
+    weight = minimize(samples, Penalty(l2=1.0), tolerance=1e-4).weights.first().weight
+    assert weight == pytest.approx(np.log(5 / 2) / 1e4, rel=1e-6)
+
+
+def test_an_averaged_bound_is_true_and_beats_that_of_every_point():
+    # The objective is 1 + 50 * |w|^2, with a ridge of 1; each point errs along its own axis.
+    points = 0.01 * np.eye(8)
+    floor, centres = 1 + 50 * 0.01**2 - 0.5, points - 100 * points
+    bound = AveragedBound(floor)
+    for count in range(2, 9):
+        gaps = ((centres[count - 1] - centres[: count - 1]) ** 2).sum(axis=1) / 2
+        assert 1 - 0.5 / count < bound.add(floor, gaps) < 1
