@@ -87,4 +87,6 @@ def test_an_averaged_bound_is_true_and_beats_that_of_every_point():
     bound = AveragedBound(floor)
     for count in range(2, 9):
         gaps = ((centres[count - 1] - centres[: count - 1]) ** 2).sum(axis=1) / 2
-        assert 1 - 0.5 / count < bound.add(floor, gaps) < 1
+        found = bound.add(floor, gaps)
+        assert found == pytest.approx(floor + 0.99**2 / 2 * (1 - 1 / count))
+        assert floor < found < 1
