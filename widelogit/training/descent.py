step_size_probe: list the features and take the gradient in one pass

Symptom: The probe made a pass only to list the features, then read that table twice to look up a starting weight that is the same for all of them.
Evidence: On 300,000 samples, the profiler shows 2,447,587 rows read, 2 broadcasts of the model, 88 MB shuffled, 587 CPU seconds a GB and 94 MB in the largest task.
Fix: A first update from equal weights computes its margins without a lookup, counts entries along with the gradient, and is stored once, as the feature table. one_vs_rest_training starts the same way; its cost was not measured.
Effect: at 1 GB of input CPU 687 -> 421 s, shuffle 1.38 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 8.85 -> 8.51 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 400 -> 252 MB; at 6 GB of input CPU 2581 -> 1514 s, shuffle 11.93 -> 9.73 GB, spill 0.00 -> 0.00 GB, read 56.17 -> 52.63 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 592 -> 394 MB; with hot keys, at 1 GB of input CPU 676 -> 403 s, shuffle 1.38 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 8.85 -> 8.51 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 400 -> 252 MB.

@@ -1,5 +1,6 @@
 """Full-batch gradient descent for one or several models that share their passes over the data."""
 
+import functools
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -83,6 +84,9 @@ class Descent:
     ``start`` may extend the matrix's ``features`` by columns, which are carried along, and by
     rows. Its non-null ``weight`` values replace ``init``. Each update is written to
     ``checkpoints``; by default the state and the iterate before it stay readable.
+
+    Without those two, and if no samples are held out, the starting state is built only on demand.
+    ``advance`` does without it: its first update lists the features as it sums their gradients.
     """
 
     def __init__(
@@ -98,13 +102,25 @@ class Descent:
     ):
         self._matrix = matrix
         self._decay = decay
+        self._init = float(init)
         self._checkpoints = checkpoints or RollingCheckpoints(keep=2)
         self.iteration = first_iteration
-        self.state, counts = _starting_state(matrix, learners, init, start)
+        self._start_from = functools.partial(_starting_state, matrix, learners, init)
+        if start is None and checkpoints is None and not any(each.held_out for each in learners):
+            self._state, counts = None, [F.col("entries")] * len(learners)
+        else:
+            self._state, counts = self._start_from(start)
         self._formulas = _Formulas()
         for i, (learner, entries) in enumerate(zip(learners, counts)):
             self._formulas.add(i, learner, entries)
 
+    @property
+    def state(self) -> DataFrame:
+        """The features with their current weights."""
+        if self._state is None:
+            self._state, _ = self._start_from(None)
+        return self._state
+
     def run(self, iterations: int) -> Iterator[Iterate]:
         """Take the loss until that many iterations are done, updating between each two."""
         while self.iteration < iterations - 1:
@@ -121,24 +137,29 @@ class Descent:
         """Apply one update, in one pass, and return the state and losses from before it."""
         formulas = self._formulas
         losses = formulas.losses if measure else {}
-        summed = self._matrix.accumulate(self.state, self._scored(), formulas.pulls, losses)
+        current = self.state if measure else self._state
+        summed = self._matrix.accumulate(current, self._scored(current), formulas.pulls, losses)
+        if current is None:
+            summed, _ = self._start_from(summed)
         rate = parameter(self._decay**self.iteration)
         moved = {weight: F.col(weight) + rate * step for weight, step in formulas.steps.items()}
         updated = summed.withColumns(moved).drop(*formulas.pulls)
         state, totals = save_pass(self._matrix, self._checkpoints, updated, list(losses))
         before = Iterate(self.iteration, self.state, totals)
-        self.state = state
+        self._state = state
         self.iteration += 1
         return before
 
     def losses(self) -> DataFrame:
         """The losses of the current state; read them before the matrix is released."""
         sums = [sum_or_zero(loss).alias(name) for name, loss in self._formulas.losses.items()]
-        return self._scored().groupBy(self._matrix.group).agg(*sums)
+        return self._scored(self.state).groupBy(self._matrix.group).agg(*sums)
 
-    def _scored(self) -> DataFrame:
-        margins = self._matrix.margins(self.state, self._formulas.margin_weights)
-        return margins.withColumns(self._formulas.probabilities)
+    def _scored(self, state: DataFrame | None) -> DataFrame:
+        weights = self._formulas.margin_weights
+        if state is None:
+            weights = dict.fromkeys(weights, F.lit(self._init))
+        return self._matrix.margins(state, weights).withColumns(self._formulas.probabilities)
 
 
 def save_pass(
@@ -146,10 +167,14 @@ def save_pass(
 ) -> tuple[DataFrame, DataFrame]:
     """Write what a pass has accumulated, and return the new state and the frame of its losses.
 
-    The losses of an ungrouped model are noted during the write, so reading them runs no job.
+    The losses of an ungrouped model are noted during the write, so reading them runs no job. A
+    pass that was the first to list the features takes none, and is kept as the feature table.
     """
     noted = [] if matrix.group else [sum_or_zero(name).alias(name) for name in losses]
-    saved = checkpoints.save(summed, measures=noted, bucket_by=matrix.state_buckets)
+    if matrix.has_features:
+        saved = checkpoints.save(summed, measures=noted, bucket_by=matrix.state_buckets)
+    else:
+        saved = matrix.save_features(summed)
     if noted:
         schema = ", ".join(f"{name} double" for name in losses)
         totals = small_table(matrix.spark, [checkpoints.measured], schema)

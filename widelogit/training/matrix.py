@@ -83,9 +83,17 @@ class SampleMatrix:
         """The ``keys`` of every feature that occurs, with its number of ``entries``."""
         return self.feature_table({}) if self._features is None else self._features
 
+    @property
+    def has_features(self) -> bool:
+        """Whether ``features`` is stored already, so that reading it takes no pass."""
+        return self._features is not None
+
     def feature_table(self, terms: Mapping[str, Column]) -> DataFrame:
         """Compute ``features`` along with further sums over each feature's entries."""
-        sums = feature_sums(self.samples, {"entries": F.lit(1), **terms}, group=self.group)
+        return self.save_features(self.accumulate(None, self.samples, terms))
+
+    def save_features(self, sums: DataFrame) -> DataFrame:
+        """Write what was accumulated without a state, and read ``features`` from it from now on."""
         table = ScratchTable(feature_rows(sums), measures=[F.count("*").alias("features")])
         self._features = table.rows.select(*self.keys, "entries")
         self._feature_count = table.measured.features
@@ -100,20 +108,27 @@ class SampleMatrix:
         return self.keys if self._rare_entries else []
 
     def margins(
-        self, state: DataFrame, weights: Mapping[str, Column], only: Column | None = None
+        self, state: DataFrame | None, weights: Mapping[str, Column], only: Column | None = None
     ) -> DataFrame:
         """The samples, or ``only`` some, with their product with each item of ``weights``.
 
-        ``state`` extends ``features`` by the columns that the weights are computed from.
+        ``state`` extends ``features`` by the columns that the weights are computed from. Constant
+        weights need no state, and then nothing is looked up.
         """
 
         def chosen(rows: DataFrame) -> DataFrame:
             return rows if only is None else rows.where(only)
 
-        cutoff = self._broadcast_cutoff(len(self.keys) + len(weights))
-        columns = [*self.keys, *(weight.alias(name) for name, weight in weights.items())]
         products = [F.expr(f"coalesce(sum(value * {name}), 0d) AS {name}") for name in weights]
+        if state is None:
+            # Fill the cache first, or both sides of the join would compute it.
+            self.samples.count()
+            sums = chosen(self._entries).withColumns(weights).groupBy(self._identity).agg(*products)
+            # A sample with a null identity gets no margin, but its entries have yet to be counted.
+            return chosen(self.samples).join(sums.hint("shuffle_hash"), self._identity, "left")
 
+        cutoff = self._broadcast_cutoff(len(self.keys) + len(weights))
+        columns = [*self.keys, *(weight.alias(name) for name, weight in weights.items())]
         common = F.broadcast(state.where(f"entries >= {cutoff}").select(columns))
         matched = chosen(self._entries).join(common, self.keys, "left")
         sums = matched.groupBy(self._identity).agg(*products)
@@ -135,12 +150,17 @@ class SampleMatrix:
 
     def accumulate(
         self,
-        state: DataFrame,
+        state: DataFrame | None,
         scored: DataFrame,
         terms: Mapping[str, Column],
         totals: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """``state`` joined to the ``feature_sums`` of samples that came from ``margins``."""
+        """``state`` joined to the ``feature_sums`` of samples that came from ``margins``.
+
+        Without a state, the same pass counts each feature's ``entries``, and nothing is joined.
+        """
+        if state is None:
+            return feature_sums(scored, {"entries": F.lit(1), **terms}, totals, self.group)
         sums = feature_sums(scored, terms, totals, self.group)
         return state.join(hash_side(sums, self._feature_count), self.keys, "full")
 
