dataset_profile: shuffle bare feature keys, and read them once

Symptom: Every (file, feature) row carried five counters through a shuffle that was then read twice, once for the files and once for the total.
Evidence: On 240,000 lines, the profiler shows 75 MB of shuffle written and 121 MB read, 5 exchanges, 865 CPU seconds a GB and 126 MB in the largest task.
Fix: Line counts travel in a few rows of their own, so feature rows differ only in their keys, and one aggregation serves both the files and the total. Nothing is broadcast or collected into lists.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 497 -> 429 s, shuffle 0.84 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 2266 -> 2253 s, shuffle 5.63 -> 2.85 GB, spill 2.29 -> 2.36 GB, read 1.30 -> 1.30 GB, longest task 81 -> 88 s, peak JVM execution memory of a task 1577 -> 1611 MB; with hot keys, at 1 GB of input CPU 490 -> 452 s, shuffle 0.84 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 638 -> 570 MB.

@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widelogit.functions.values import sum_or_zero, usable_features
 from widelogit.operators.models import ModelSet, Panel
 from widelogit.operators.samples import explode_features
-from widelogit.plans.layout import union_all
+from widelogit.plans.layout import small_table, union_all
+
+# The kinds of facts about a line: that it exists, its label, the length of its vector, its number
+# of entries with an id, and each of those ids.
+_LINE, _LABEL, _LENGTH, _ENTRIES, _FEATURE = range(5)
 
 
 def dataset_profile(classified: DataFrame) -> DataFrame:
@@ -16,34 +20,35 @@ def dataset_profile(classified: DataFrame) -> DataFrame:
 
     ``num_features`` is the largest id as the text writes it, the width to declare for training.
     """
-    slots = classified.select(
-        "file_name",
-        "label",
-        F.array_size("features").alias("length"),
-        F.posexplode_outer("features.feature_id").alias("slot", "feature_id"),
+    is_total, kind = F.col("is_total"), F.col("kind")
+    # Every fact counts for its file and for the total, so one read of the facts serves both.
+    scoped = _file_facts(classified).withColumn("is_total", F.explode(F.lit([False, True])))
+    # A file's features are distinct already, so only those of the total need a row each.
+    is_pooled = (kind == _FEATURE) & ~is_total
+    merged = scoped.groupBy(
+        "is_total",
+        F.when(is_total, "*").otherwise(F.col("file_name")).alias("file_name"),
+        "kind",
+        F.when(is_pooled, 0).otherwise(F.col("value")).alias("value"),
+    ).agg(
+        F.sum(F.when(is_pooled, 1).otherwise(F.col("lines"))).alias("tally"),
+        F.max(F.when(is_pooled, F.col("value"))).alias("largest"),
     )
-    # A line's own counts ride on its first row, so one parse of the text serves all columns.
-    opens_line = F.zeroifnull("slot") == 0
-    per_feature = slots.groupBy("file_name", "feature_id").agg(
-        F.count_if(opens_line).alias("lines"),
-        F.count_if(opens_line & F.isnotnull("label")).alias("samples"),
-        F.count_if(opens_line & (F.col("label") == 1)).alias("positives"),
-        F.count("feature_id").alias("entries"),
-        F.max("length").alias("max_entries"),
+    # A feature of the total counts once, and a pool stands for its largest id.
+    tally, value = F.greatest("tally", F.lit(1)), F.coalesce("largest", "value")
+    # The total has its row even if there are no lines.
+    empty_total = small_table(
+        classified.sparkSession, [(True, "*")], "is_total boolean not null, file_name string"
     )
-
-    def measures(distinct_features: Column) -> list[Column]:
-        return [
-            *(sum_or_zero(n).alias(n) for n in ("lines", "samples", "positives", "entries")),
-            distinct_features.alias("distinct_features"),
-            F.max("max_entries").alias("max_entries"),
-            (F.max("feature_id") + 1).alias("num_features"),
-        ]
-
-    files = per_feature.groupBy("file_name").agg(*measures(F.count("feature_id")))
-    total = per_feature.agg(*measures(F.count_distinct("feature_id")))
-    return files.select(F.lit(False).alias("is_total"), "*").unionByName(
-        total.withColumns({"is_total": F.lit(True), "file_name": F.lit("*")})
+    scopes = union_all([merged, empty_total]).groupBy("is_total", "file_name")
+    return scopes.agg(
+        sum_or_zero(F.when(kind == _LINE, tally)).alias("lines"),
+        sum_or_zero(F.when(kind == _LABEL, tally)).alias("samples"),
+        sum_or_zero(F.when((kind == _LABEL) & (value == 1), tally)).alias("positives"),
+        sum_or_zero(F.when(kind == _ENTRIES, tally * value)).alias("entries"),
+        sum_or_zero(F.when(kind == _FEATURE, tally)).alias("distinct_features"),
+        F.max(F.when(kind == _LENGTH, value)).cast("int").alias("max_entries"),
+        (F.max(F.when(kind == _FEATURE, value)) + 1).alias("num_features"),
     )
 
 
@@ -106,3 +111,21 @@ def unseen_feature_coverage(
         .groupBy("model_name", *group)
         .agg(*(sum_or_zero(name).alias(name) for name in counts))
     )
+
+
+def _file_facts(classified: DataFrame) -> DataFrame:
+    """The distinct ``(kind, value)`` facts of each file, with the ``lines`` that state them.
+
+    Lines are not counted for features. Those many rows then differ in nothing but their keys, and
+    so compress well in a shuffle.
+    """
+    lines = classified.withColumn("ids", F.array_compact("features.feature_id"))
+    own = F.array(F.lit(1), "label", F.array_size("features"), F.array_size("ids"))
+    # A line lists its own facts ahead of its features, so one parse of the text serves all columns.
+    listed = F.concat(own, F.coalesce("ids", F.array()))
+    facts = lines.select("file_name", F.posexplode_outer(listed).alias("slot", "value"))
+    return (
+        facts.where(F.isnotnull("value"))
+        .groupBy("file_name", F.least("slot", F.lit(_FEATURE)).alias("kind"), "value")
+        .agg(F.count_if(F.col("slot") < _FEATURE).alias("lines"))
+    )
