@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.frames import executed_nodes, shuffled_bytes
-from widelogit.operators.profiles import dataset_profile
+from widelogit.operators.profiles import dataset_profile, feature_statistics
 from widelogit.plans.layout import small_table
 from widelogit.schemas import FEATURES
 from widelogit.sources.libsvm import classify_lines
@@ -15,6 +15,16 @@ def profile_of(spark, lines):
     return dataset_profile(classify_lines(text))
 
 
+def samples_of_many_sources(spark):
+    entry = "struct(bigint(pmod(hash(id, i), 2000)) AS feature_id, sqrt(id + i) AS value)"
+    return spark.range(0, 4000, 1, 4).selectExpr(
+        "id AS sample_id",
+        "id % 97 AS source_id",
+        "int(id % 2) AS label",
+        f"transform(sequence(0, id % 40), i -> {entry}) AS features",
+    )
+
+
 def bytes_shuffled_by(frame):
     before = shuffled_bytes(frame.sparkSession)
     frame.collect()
@@ -68,3 +78,8 @@ def test_the_profile_shuffles_little_more_than_its_keys_and_reads_them_once(spar
     nodes = executed_nodes(profile)
     assert not any(node.startswith("ReusedExchange") for node in nodes)
     assert sum(node.startswith("Range") for node in nodes) == 1
+
+
+def test_finding_repeats_does_not_list_a_samples_ids_for_each_entry(spark):
+    nodes = executed_nodes(feature_statistics(samples_of_many_sources(spark)))
+    assert not any(".feature_id[" in node for node in nodes)

feature_statistics: find repeated ids without copying the vector

Symptom: To compare an entry with its neighbour, the plan rebuilt the sample's whole list of ids, so the work grew with the square of a sample's length.
Evidence: On 300,000 samples, the profiler shows 671 CPU seconds a GB, with 11 s of JVM CPU in the scan stage.
Fix: Take the neighbouring entry first, and then its id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 415 -> 434 s, shuffle 1.20 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.50 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 2250 -> 2176 s, shuffle 7.72 -> 5.08 GB, spill 4.18 -> 2.07 GB, read 1.52 -> 2.99 GB, longest task 87 -> 53 s, peak JVM execution memory of a task 1544 -> 973 MB; with hot keys, at 1 GB of input CPU 383 -> 414 s, shuffle 1.14 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.50 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -57,14 +57,11 @@ def feature_statistics(samples: DataFrame) -> DataFrame:
     ordered = samples.withColumn("features", F.sort_array(usable_features()))
     # For an inner explode, Spark would infer a filter that sorts every vector a second time.
     entries = ordered.select(
-        "source_id",
-        "label",
-        F.col("features.feature_id").alias("ids"),
-        F.posexplode_outer("features").alias("slot", "entry"),
+        "source_id", "label", "features", F.posexplode_outer("features").alias("slot", "entry")
     ).where(F.isnotnull("slot"))
     feature_id, value = F.col("entry.feature_id"), F.col("entry.value")
     # Sorting puts a sample's repeats side by side, so samples are counted without a distinct.
-    is_first = ~feature_id.eqNullSafe(F.get("ids", F.col("slot") - 1))
+    is_first = ~feature_id.eqNullSafe(F.get("features", F.col("slot") - 1)["feature_id"])
     per_source = entries.groupBy(feature_id.alias("feature_id"), "source_id").agg(
         F.count("*").alias("entries"),
         F.count_if(is_first).alias("samples"),
