@@ -1,11 +1,16 @@
 """Exact profiles keep their counts on awkward rows, and shuffle little."""
 
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.frames import executed_nodes, shuffled_bytes
 from widelogit.operators.profiles import dataset_profile, feature_statistics
 from widelogit.plans.layout import small_table
+from widelogit.queries import profiles
+from widelogit.queries.inputs import training_samples
 from widelogit.schemas import FEATURES
 from widelogit.sources.libsvm import classify_lines
 
@@ -83,3 +88,40 @@ def test_the_profile_shuffles_little_more_than_its_keys_and_reads_them_once(spar
 def test_finding_repeats_does_not_list_a_samples_ids_for_each_entry(spark):
     nodes = executed_nodes(feature_statistics(samples_of_many_sources(spark)))
     assert not any(".feature_id[" in node for node in nodes)
+
+
+@pytest.mark.parametrize("rescan", [False, True])
+def test_the_statistics_of_odd_samples(spark, rescan):
+    rows = [
+        *[(1, 10, 1, [(7, 2.0), (8, 0.0), (7, -2.0), (7, math.nan)])] * 2,
+        (2, 11, 0, [(7, 2.0), (-(2**40), 3.0)]),
+        (3, 12, 1, [None, (None, 1.0), (7, None), (8, -math.inf), (6, math.nan)]),
+        (None, None, 1, [(7, 2.0), (9, -4.0)]),
+        (4, 10, None, [(5, 1.0)]),
+        (5, 13, 1, None),
+        (6, 14, 0, []),
+    ]
+    schema = f"sample_id bigint, source_id bigint, label int, features {FEATURES}"
+    expected = [
+        (7, 6, 4, 3, 2, -2.0, 2.0, 2.0),
+        (8, 2, 2, 2, 1, 0.0, 0.0, 0.0),
+        (-(2**40), 1, 1, 0, 1, 3.0, 3.0, 3.0),
+        (9, 1, 1, 1, 0, -4.0, -4.0, 4.0),
+        (5, 1, 1, 0, 1, 1.0, 1.0, 1.0),
+    ]
+    assert_rows(feature_statistics(small_table(spark, rows, schema), rescan=rescan), expected)
+    assert_rows(feature_statistics(small_table(spark, [], schema), rescan=rescan), [])
+
+
+def test_the_statistics_of_many_files_shuffle_less_than_one_pass_would(spark, tmp_path):
+    samples_of_many_sources(spark).write.parquet(f"{tmp_path}/train_samples.parquet")
+    statistics = profiles.feature_statistics(spark, str(tmp_path))
+    one_pass = feature_statistics(training_samples(spark, str(tmp_path), "source_id"))
+    assert bytes_shuffled_by(statistics) < 0.7 * bytes_shuffled_by(one_pass)
+    assert statistics.dtypes == one_pass.dtypes
+    assert_rows(statistics, rows_of(one_pass))
+
+
+def test_the_statistics_of_one_small_file_spread_it_only_once(spark, odd_dir):
+    nodes = executed_nodes(profiles.feature_statistics(spark, odd_dir))
+    assert sum("FileScan" in node for node in nodes) == 1

feature_statistics: shuffle feature and source pairs without statistics

Symptom: Only the count of sources needs a row per feature and source, yet all six statistics travelled on those rows, through two shuffles.
Evidence: On 300,000 samples, the profiler shows 117 MB of shuffle written and read, 101 MB in the largest task, 300,000 rows read and 554 CPU seconds a GB.
Fix: The pairs travel bare, and a second scan sums the statistics by feature, so they are shuffled once. A table of few files, which is spread by a shuffle first, is still read once. Nothing is broadcast or collected into sets.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 415 -> 434 s, shuffle 1.20 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.50 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 2250 -> 2176 s, shuffle 7.72 -> 5.08 GB, spill 4.18 -> 2.07 GB, read 1.52 -> 2.99 GB, longest task 87 -> 53 s, peak JVM execution memory of a task 1544 -> 973 MB; with hot keys, at 1 GB of input CPU 383 -> 414 s, shuffle 1.14 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.50 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -52,8 +52,14 @@ def dataset_profile(classified: DataFrame) -> DataFrame:
     )
 
 
-def feature_statistics(samples: DataFrame) -> DataFrame:
-    """Frequency, reach, class balance and value range of every feature of labelled samples."""
+def feature_statistics(samples: DataFrame, *, rescan: bool = False) -> DataFrame:
+    """Frequency, reach, class balance and value range of every feature of labelled samples.
+
+    Counting sources shuffles every pair of feature and source, so that no task has to hold all
+    sources of a common feature. With ``rescan``, the pairs travel bare, and a second read of the
+    samples sums up the rest by feature alone. That suits a scan of files, but not samples that
+    are shuffled or costly to compute.
+    """
     ordered = samples.withColumn("features", F.sort_array(usable_features()))
     # For an inner explode, Spark would infer a filter that sorts every vector a second time.
     entries = ordered.select(
@@ -62,21 +68,31 @@ def feature_statistics(samples: DataFrame) -> DataFrame:
     feature_id, value = F.col("entry.feature_id"), F.col("entry.value")
     # Sorting puts a sample's repeats side by side, so samples are counted without a distinct.
     is_first = ~feature_id.eqNullSafe(F.get("features", F.col("slot") - 1)["feature_id"])
-    per_source = entries.groupBy(feature_id.alias("feature_id"), "source_id").agg(
-        F.count("*").alias("entries"),
-        F.count_if(is_first).alias("samples"),
-        F.count_if(is_first & (F.col("label") == 1)).alias("positive_samples"),
-        F.min(value).alias("value_min"),
-        F.max(value).alias("value_max"),
-        F.sum(value * value).alias("squares"),
+    terms = entries.select(
+        feature_id.alias("feature_id"),
+        "source_id",
+        value.alias("value_min"),
+        value.alias("value_max"),
+        (value * value).alias("squares"),
+        F.lit(1).alias("entries"),
+        is_first.cast("int").alias("samples"),
+        (is_first & F.col("label").eqNullSafe(1)).cast("int").alias("positive_samples"),
     )
-    return per_source.groupBy("feature_id").agg(
-        *(F.sum(name).alias(name) for name in ("entries", "samples", "positive_samples")),
-        F.count("source_id").alias("sources"),
+    counts = ("entries", "samples", "positive_samples")
+    measures = [
         F.min("value_min").alias("value_min"),
         F.max("value_max").alias("value_max"),
-        F.sqrt(F.sum("squares") / F.sum("entries")).alias("value_rms"),
-    )
+        *(F.sum(name).alias(name) for name in ("squares", *counts)),
+    ]
+    if rescan:
+        sourced = samples.where(F.isnotnull("source_id")).select("source_id", "features")
+        pairs = explode_features(sourced).select("feature_id", "source_id").distinct()
+        parts = union_all([terms.drop("source_id"), pairs])
+    else:
+        parts = terms.groupBy("feature_id", "source_id").agg(*measures)
+    per_feature = parts.groupBy("feature_id").agg(*measures, F.count("source_id").alias("sources"))
+    value_rms = F.sqrt(F.col("squares") / F.col("entries")).alias("value_rms")
+    return per_feature.select("feature_id", *counts, "sources", "value_min", "value_max", value_rms)
 
 
 def unseen_feature_coverage(

@@ -33,7 +33,9 @@ FROM slots GROUP BY ROLLUP (slots.file_name)
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training feature's frequency, reach, class balance and value range."""
     samples = training_samples(spark, data_dir, "source_id")
-    return profiles.feature_statistics(spread(samples, "sample_id"))
+    placed = spread(samples, "sample_id")
+    # A second read of samples that had to be spread would repeat that shuffle.
+    return profiles.feature_statistics(placed, rescan=placed is samples)
 
 
 FEATURE_STATISTICS_SQL = f"""
